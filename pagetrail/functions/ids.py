@@ -15,9 +15,11 @@ def id_digits(raw_id: Column | str) -> Column:
     return F.regexp_replace(raw_id, "[^0-9]+", "")
 
 
-def is_page_id(digits: Column) -> Column:
-    """Whether a string of digits is not empty and at most 2147483647."""
-    return F.isnotnull(digits.try_cast("int"))
+def is_sound_id(raw_id: str) -> Column:
+    """Whether the digits of a raw id are not empty and, read as one number, at most 2147483647."""
+    # An id that starts with a digit and is too short to overflow needs no regular expression.
+    plainly_sound = F.expr(f"{raw_id} >= '0' AND {raw_id} < ':' AND octet_length({raw_id}) < 10")
+    return plainly_sound | F.isnotnull(id_digits(raw_id).try_cast("int"))
 
 
 def to_page_key(page_id: str) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.ids import id_digits, is_page_id
+from pagetrail.functions.ids import id_digits, is_sound_id
 from pagetrail.functions.numbers import usable_count
 from pagetrail.sources.schemas import ARTICLE_COLUMNS, ARTICLE_IDS, CLICK_COLUMNS, CLICK_IDS
 
@@ -21,14 +21,14 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
 
 
 def strip_ids(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Keep only the ASCII digits of the id columns."""
+    """Keep only the ASCII digits of the id columns. They stay text, leading zeros included."""
     return rows.withColumns({name: id_digits(name) for name in ids})
 
 
 def keep_valid_ids(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """Keep rows whose stripped ids are all sound. The ids stay text, leading zeros included."""
+    """Keep rows in which the digits of every id form a number up to 2147483647."""
     for name in ids:
-        rows = rows.where(is_page_id(F.col(name)))
+        rows = rows.where(is_sound_id(name))
     return rows
 
 
@@ -38,7 +38,7 @@ def trim_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _repair(rows: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
-    sound = keep_valid_ids(strip_ids(rows, ids), ids)
+    sound = strip_ids(keep_valid_ids(rows, ids), ids)
     return trim_columns(sound, [name for name in columns if name not in ids])
 
 

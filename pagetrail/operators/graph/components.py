@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by contraction.
 
-Every node merges into the member of its neighbourhood with the lowest hash. That shrinks any graph by a
-constant factor per pass, so even long chains need only a logarithmic number of passes, each cheaper than
-the one before.
+Every node points to the member of its neighbourhood with the lowest hash, follows those pointers a few
+steps and merges into the node that it arrives at. That shrinks a graph by a constant factor per pass, so
+even long chains need only a logarithmic number of passes, each cheaper than the one before.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from pagetrail.operators.graph.groups import between_groups, composed, named_gro
 from pagetrail.operators.graph.links import both_ways, keyed_edges, undirected
 from pagetrail.sources.scratch import ScratchTable, materialise
 
+POINTER_STEPS = 4
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Each ``page`` at either end of a link, with a ``group`` shared by exactly the pages connected to it."""
@@ -19,8 +21,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     merges = []
     while remaining.count or not merges:
         choices = both_ways(remaining.rows).selectExpr("source AS page", "stack(2, source, target) AS choice")
-        lowest = F.expr(f"min_by(choice, xxhash64({len(merges)}, choice)) AS group")
-        merges.append(materialise(choices.groupBy("page").agg(lowest)))
+        pointers = choices.groupBy("page").agg(F.expr("min_by(choice, xxhash64(choice)) AS group"))
+        merges.append(composed([materialise(pointers)] * POINTER_STEPS))
         contracted = ScratchTable(undirected(between_groups(remaining.rows, merges[-1]).where("source != target")))
         remaining.discard()
         remaining = contracted

@@ -7,12 +7,13 @@ position filtering, Xiao et al., 2008). Only those rare sources propose pairs, w
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.graph.links import keyed_edges
 from pagetrail.operators.joins import lookup
+from pagetrail.operators.ranking import with_position
 from pagetrail.sources.scratch import materialise
 
 
@@ -26,8 +27,11 @@ def related_pages(edges: DataFrame, min_shared: int = 3, min_similarity: Fractio
         return f"{shared} >= {min_shared} AND {shared} * {above + below} >= ({size} + {other_size}) * {above}"
 
     links = materialise(keyed_edges(edges.where("prev_id != curr_id")).distinct())
-    # From any source on, a page can share no more than the sources that it has ``left``.
-    early = materialise(_with_positions(links).where(enough("left", "size", "left")))
+    degrees = links.groupBy("source").agg(F.expr("count(*) AS degree"))
+    listed = with_position(lookup(links, degrees, "source"), "target", ["degree", "source"])
+    # From any source on, a page can share no more than the sources that it has left.
+    remaining = listed.selectExpr("source", "target", "size", "size - position + 1 AS left")
+    early = materialise(remaining.where(enough("left", "size", "left")))
     smaller = early.where(enough("left", "size", "size")).toDF("source", "other", "other_size", "other_left")
     candidates = (
         lookup(early, smaller, "source")
@@ -49,18 +53,3 @@ def related_pages(edges: DataFrame, min_shared: int = 3, min_similarity: Fractio
         "shared_sources",
         F.expr("shared_sources / (size + other_size - shared_sources) AS similarity"),
     )
-
-
-def _with_positions(links: DataFrame) -> DataFrame:
-    """Links with the ``size`` of the target's source list and how many are ``left`` from this source on.
-
-    Sources are ordered in bands, by the magnitude of their degree and then by hash, and all of a band get
-    its first position. That errs only towards more candidates, and no window sees more than 64 x 256 rows.
-    """
-    bands = links.groupBy("source").agg(F.expr("length(bin(count(*))) * 256 + pmod(hash(source), 256) AS band"))
-    banded = materialise(lookup(links, bands, "source"))
-    page = Window.partitionBy("target")
-    positions = banded.groupBy("target", "band").count().withColumns(
-        {"size": F.sum("count").over(page), "left": F.sum("count").over(page.orderBy(F.desc("band")))}
-    )
-    return banded.join(positions, ["target", "band"]).select("source", "target", "size", "left")

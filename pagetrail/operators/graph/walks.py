@@ -1,5 +1,7 @@
 """PageRank, with links weighted by their clicks."""
 
+from itertools import combinations_with_replacement, pairwise
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +10,12 @@ from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.graph.links import clicked_links, linked_pages, pinned_links, reader_steps
 from pagetrail.sources.scratch import ScratchTable
 
-STEPS_PER_CYCLE = 12
-REMEMBERED_CHANGES = 8
+STEPS_PER_CYCLE = 8
+# What each of a cycle's steps added to a page's visits, newest first.
+_CHANGES = [f"change_{age}" for age in range(STEPS_PER_CYCLE)]
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
     """The long-run share of time, ``score``, that a reader who follows clicks spends on each page.
 
     With chance ``damping`` the reader follows a click; otherwise, and at a dead end, they jump to any page.
@@ -20,46 +23,46 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     first jump, which spares a sum over dead ends in every step. Iteration ends when no page's visits change
     by more than ``tolerance`` of themselves.
 
-    Islands and tight loops make plain iteration slow, so after each cycle of steps the latest changes are
-    extrapolated (reduced-rank extrapolation), which about halves the number of steps.
+    Islands and tight loops make plain iteration slow, so each cycle of steps ends in an extrapolation of
+    its changes, which halves the number of steps.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
+    if not (0 <= damping < 1 and tolerance >= 1e-12):
+        raise ValueError("the damping must be at least 0 and below 1, and the tolerance at least 1e-12")
     links = clicked_links(edges)
-    changes = [f"change_{age}" for age in range(REMEMBERED_CHANGES)]
     arrived = f"1 + {damping}D * sum(chance * visits)"
     aggregates = [
         F.expr(f"{arrived} AS visits"),
-        F.expr(f"{arrived} - sum(if(stays, visits, 0)) AS change_0"),
-        *[F.expr(f"sum(if(stays, {newer}, 0)) AS {older}") for newer, older in zip(changes, changes[1:])],
+        F.expr(f"{arrived} - sum(if(stays, visits, 0)) AS {_CHANGES[0]}"),
+        *[F.expr(f"sum(if(stays, {newer}, 0)) AS {older}") for newer, older in pairwise(_CHANGES)],
     ]
-    products = ", ".join(f"sum({min(a, b)} * {max(a, b)} / (1 + visits * visits))" for a in changes for b in changes)
+    unsettled = F.expr(f"count_if(abs({_CHANGES[0]}) > {tolerance}D * visits)")
+    pairs = combinations_with_replacement(_CHANGES, 2)
+    products = F.expr(f"array({', '.join(f'sum({a} * {b} / (1 + visits * visits))' for a, b in pairs)})")
 
+    pages = linked_pages(links).selectExpr("page", "1D AS visits", *[f"0D AS {name}" for name in _CHANGES])
+    cycle = None
     with pinned_links(reader_steps(links)) as leaving:
-        stored = ScratchTable(linked_pages(links).selectExpr("page", "1D AS visits", *[f"0D AS {c}" for c in changes]))
-        pages = stored.rows
-        while True:
+        while cycle is None or cycle.metrics["unsettled"]:
             for _ in range(STEPS_PER_CYCLE):
                 pages = leaving(pages).groupBy("target").agg(*aggregates).withColumnRenamed("target", "page")
-            earlier, stored = stored, ScratchTable(
-                pages,
-                total=F.sum("visits"),
-                unsettled=F.expr(f"count_if(abs(change_0) > {tolerance}D * visits)"),
-                products=F.expr(f"array({products})"),
-            )
-            earlier.discard()
-            if not stored.metrics["unsettled"]:
-                break
-            weights = _extrapolation(np.reshape(stored.metrics["products"], (len(changes), -1)))
-            correction = " + ".join(f"{weight}D * {change}" for weight, change in zip(weights, changes))
-            pages = stored.rows.withColumn("visits", F.expr(f"visits + {correction}"))
+            earlier, cycle = cycle, ScratchTable(pages, unsettled=unsettled, products=products)
+            if earlier is not None:
+                earlier.discard()
+            pages = _extrapolated(cycle)
 
-    score = F.col("visits") / F.lit(stored.metrics["total"])
-    return stored.rows.select(from_page_key("page").alias("page_id"), score.alias("score"))
+    total = pages.agg(F.sum("visits")).first()[0]
+    return pages.select(from_page_key("page").alias("page_id"), (F.col("visits") / F.lit(total)).alias("score"))
 
 
-def _extrapolation(products: np.ndarray) -> np.ndarray:
-    """Multiples of the latest changes, newest first, that lead to the blend of iterates that changes least."""
+def _extrapolated(cycle: ScratchTable) -> DataFrame:
+    """Reduced-rank extrapolation: the blend of a cycle's iterates that a further step would change least."""
+    products = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
+    products[np.triu_indices(STEPS_PER_CYCLE)] = cycle.metrics["products"] if cycle.count else 0
+    products += np.triu(products, 1).T
+    if not np.diag(products).all():
+        return cycle.rows
     scale = 1 / np.sqrt(np.diag(products))
     blend = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), scale)
-    return np.cumsum(blend / blend.sum()) - 1
+    weights = np.cumsum(blend / blend.sum()) - 1
+    correction = " + ".join(f"{weight}D * {change}" for weight, change in zip(weights, _CHANGES))
+    return cycle.rows.withColumn("visits", F.expr(f"visits + {correction}"))

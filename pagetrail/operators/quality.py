@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.ids import id_digits, is_page_id
+from pagetrail.functions.ids import is_sound_id
 from pagetrail.functions.json_lines import member_types
 from pagetrail.functions.text import digest, is_blank
 from pagetrail.sources.raw_files import with_parsed_article
@@ -20,7 +20,7 @@ def first_fault(columns: Sequence[str], ids: Sequence[str], null_reason: str = "
     """Why cleaning drops a row, as ``(reason, bad_column)``; null for a row that it keeps."""
     checks = [(null_reason, name, F.isnull(name)) for name in columns]
     checks += [("no_digits", name, ~F.col(name).rlike("[0-9]")) for name in ids]
-    checks += [("id_too_large", name, ~is_page_id(id_digits(name))) for name in ids]
+    checks += [("id_too_large", name, ~is_sound_id(name)) for name in ids]
     faults = [
         F.when(failed, F.struct(F.lit(reason).alias("reason"), F.lit(name).alias("bad_column")))
         for reason, name, failed in checks

@@ -48,17 +48,41 @@ def with_totals_above(
     return banded.join(offsets, "band").withColumns(complete).drop("band")
 
 
+def _in_pieces(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Rows cut into equal ranges of key and order, numbered as ``piece``, so that a hot key spans many."""
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+    # Range bounds come from a sample, so they are fixed by writing before two readers rely on them.
+    return materialise(ranged.withColumn("piece", F.spark_partition_id()))
+
+
+def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``position``, from 1, among the rows of its key, and their number as ``size``.
+
+    ``order`` must be unique within a key. Only the sizes of a key's pieces are added up across tasks.
+    """
+    pieces = _in_pieces(rows, key, order)
+    offsets = (
+        pieces.groupBy(key, "piece")
+        .count()
+        .selectExpr(
+            key,
+            "piece",
+            f"sum(count) OVER (PARTITION BY {key} ORDER BY piece) - count AS earlier",
+            f"sum(count) OVER (PARTITION BY {key}) AS size",
+        )
+    )
+    within = f"OVER (PARTITION BY {key}, piece ORDER BY {', '.join(order)})"
+    return pieces.join(offsets, [key, "piece"]).selectExpr(
+        *rows.columns, f"earlier + row_number() {within} AS position", "size"
+    )
+
+
 def with_adjacent(rows: DataFrame, key: str, order: Sequence[str], value: Column) -> DataFrame:
     """Add ``before`` and ``after``: the ``value`` of the adjacent rows of the same key, like lag and lead.
 
-    ``order`` must be unique within a key. Rows are cut into equal ranges of key and order, so a hot key
-    spans many tasks; only the first and last row of a key in each range are compared across ranges.
+    ``order`` must be unique within a key. Only the first and last row of each piece are passed across tasks.
     """
-    ranged = rows.withColumn("own", value).repartitionByRange(
-        shuffle_partitions(rows.sparkSession), key, *order
-    )
-    # Range bounds come from a sample, so they are fixed by writing before two readers rely on them.
-    pieces = materialise(ranged.withColumn("piece", F.spark_partition_id()))
+    pieces = _in_pieces(rows.withColumn("own", value), key, order)
     position = F.struct(*order)
     across = Window.partitionBy(key).orderBy("piece")
     borders = (

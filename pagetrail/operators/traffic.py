@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pagetrail.operators.cleaning import clean_outside_edges, counted_edges
 from pagetrail.operators.labels import UNKNOWN_TOPIC, with_label
 from pagetrail.operators.ranking import top_k
+from pagetrail.sources.scratch import materialise
 
 
 def link_clicks(edges: DataFrame) -> DataFrame:
@@ -82,12 +83,12 @@ def two_step_paths(edges: DataFrame, k: int = 3) -> DataFrame:
 
 def top_pages_per_topic(edges: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most clicked pages of each topic, with their share of all clicks that reach the topic."""
-    pages = (
-        counted_edges(edges)
-        .groupBy(F.expr("curr_id AS page_id"))
-        .agg(F.min("curr_title").alias("title"), F.sum("clicks").alias("total_clicks"))
+    # The minimum of text takes a sort, so it is taken only after a hash aggregate has shrunk the edges.
+    titles = counted_edges(edges).groupBy("curr_id", "curr_title").agg(F.sum("clicks").alias("clicks"))
+    pages = titles.groupBy(F.expr("curr_id AS page_id")).agg(
+        F.min("curr_title").alias("title"), F.sum("clicks").alias("total_clicks")
     )
-    labelled = with_label(pages, labels, "page_id", "topic", UNKNOWN_TOPIC)
+    labelled = materialise(with_label(pages, labels, "page_id", "topic", UNKNOWN_TOPIC))
     totals = labelled.groupBy("topic").agg(F.sum("total_clicks").alias("topic_clicks"))
     best = top_k(labelled, ["topic"], [F.desc("total_clicks"), "page_id"], k)
     return best.join(totals, "topic").selectExpr(

@@ -60,13 +60,14 @@ class RunLog:
         return sorted((int(number), name) for number, name in paths)
 
 
-def check_health(spark: SparkSession) -> None:
+def check_health(spark: SparkSession) -> DataFrame:
     """Count words on every core, to find a cluster that cannot run tasks or shuffle before work starts."""
     tasks = spark.sparkContext.defaultParallelism
-    texts = spark.range(0, tasks, 1, tasks).selectExpr("'page to page' AS text")
-    counted = dict(word_counts(texts).collect())
+    counts = word_counts(spark.range(0, tasks, 1, tasks).selectExpr("'page to page' AS text"))
+    counted = dict(counts.collect())
     if counted != {"page": 2 * tasks, "to": tasks}:
         raise RuntimeError(f"the health check counted {counted} in {tasks} tasks")
+    return counts
 
 
 def medallion_jobs(

@@ -90,3 +90,19 @@ class CurrentArticles:
     def read(self) -> DataFrame:
         """The articles that exist now; ``revision_id`` is null for those never revised."""
         return self.versions.read().where("NOT deleted").select("id", "text", "title", "revision_id")
+
+
+def merge_click_feed(spark: SparkSession, clickstream: Table, changes: Table, output: str) -> DataFrame:
+    """Merge a batch of click reports into stored totals, which start from the silver edges."""
+    totals = ClickTotals(spark, output)
+    totals.start(read_input(spark, clickstream, output))
+    totals.merge(read_input(spark, changes, output))
+    return totals.read()
+
+
+def merge_article_revisions(spark: SparkSession, articles: Table, changes: Table, output: str) -> DataFrame:
+    """Merge a batch of revisions into stored articles, which start from the silver articles."""
+    current = CurrentArticles(spark, output)
+    current.start(read_input(spark, articles, output))
+    current.merge(read_input(spark, changes, output))
+    return current.read()

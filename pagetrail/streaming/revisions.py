@@ -1,11 +1,15 @@
 """Jobs over a stream of raw article revisions."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetrail.operators.cleaning import clean_revisions
+from pagetrail.operators.labels import STANDARD_TOPICS
+from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.learning.topics import TopicModel
 from pagetrail.operators.revisions import VERSION_SCHEMA, latest_versions, superseding
 from pagetrail.operators.vocabulary import word_counts
@@ -48,22 +52,24 @@ class CurrentWordCounts:
 
 @dataclass(frozen=True)
 class RevisionTopics:
-    """The topic of every edit, by a model that was learned beforehand."""
+    """The topic of every edit, by the word vectors stored at ``word_vectors``."""
 
     spark: SparkSession
     output: str
-    model: TopicModel
+    word_vectors: str
+    topics: Sequence[str] = STANDARD_TOPICS
 
     def start(self, revisions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume scoring. Deletions are skipped, and a resent revision is not scored again."""
         edits = clean_revisions(revisions).where("NOT deleted").select("revision_id", "id", "text")
-        return launch.start_batches(edits.dropDuplicates(["revision_id"]), self._score, self.output, interval)
+        score = partial(self._score, TopicModel(TokenVectors.load(self.spark, self.word_vectors), self.topics))
+        return launch.start_batches(edits.dropDuplicates(["revision_id"]), score, self.output, interval)
 
     def result(self) -> DataFrame:
         """The revisions scored so far."""
         schema = "revision_id bigint, id string, topic string"
         return launch.read_appended(self.spark, f"{self.output}/topics", schema)
 
-    def _score(self, edits: DataFrame, batch: int) -> None:
-        scored = self.model.assign(edits).select("revision_id", "id", "topic")
+    def _score(self, model: TopicModel, edits: DataFrame, batch: int) -> None:
+        scored = model.assign(edits).select("revision_id", "id", "topic")
         launch.append_batch(scored, f"{self.output}/topics", batch)

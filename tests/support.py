@@ -3,10 +3,13 @@
 import datetime
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pagetrail.sources import schemas
 
@@ -27,10 +30,22 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows under a Spark schema. Naive times are taken as UTC."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small DataFrame whose size Spark knows, as it would for a stored table."""
-    columns = spark.createDataFrame([], schema).limit(0).toArrow().schema
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def write_tables(spark: SparkSession, tables: dict[str, list[tuple]], folder: Path) -> str:
+    """Store rows as the standard tables of a data folder."""
+    for name, rows in tables.items():
+        frame(spark, rows, schemas.TABLES[name]).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
 
 
 def edge_frame(spark: SparkSession, links: list[tuple]) -> DataFrame:
