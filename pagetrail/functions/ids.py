@@ -3,23 +3,25 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layout of a page key, from the top: minus the number of leading zeros, the other digits padded to ten
-# places, and their number.
+# Layout of a page key, from the top bit down: minus the number of leading zeros, the other digits padded
+# to ten places, and their number. An id of only zeros sorts before all others, and its key is its length.
 _LENGTH_BITS = 4
 _DIGIT_BITS = 38
-_ALL_ZEROS = -(2**63) + 1
+_ONLY_ZEROS = -(2**63) + 1
 
 
-def id_digits(raw_id: Column | str) -> Column:
+def id_digits(raw_id: str) -> Column:
     """The ASCII digits of a raw id, in order: ``id:51``, ``-51`` and ``5.1`` all give ``51``."""
-    return F.regexp_replace(raw_id, "[^0-9]+", "")
+    # Most ids are clean, and finding that out costs half as much as rebuilding them.
+    is_dirty = F.col(raw_id).rlike("[^0-9]")
+    return F.when(is_dirty, F.regexp_replace(raw_id, "[^0-9]+", "")).otherwise(F.col(raw_id))
 
 
 def is_sound_id(raw_id: str) -> Column:
     """Whether the digits of a raw id are not empty and, read as one number, at most 2147483647."""
     # An id that starts with a digit and is too short to overflow needs no regular expression.
-    plainly_sound = F.expr(f"{raw_id} >= '0' AND {raw_id} < ':' AND octet_length({raw_id}) < 10")
-    return plainly_sound | F.isnotnull(id_digits(raw_id).try_cast("int"))
+    starts_with_digit = (F.col(raw_id) >= "0") & (F.col(raw_id) < ":")
+    return (starts_with_digit & (F.octet_length(raw_id) < 10)) | id_digits(raw_id).try_cast("int").isNotNull()
 
 
 def to_page_key(page_id: str) -> Column:
@@ -29,18 +31,20 @@ def to_page_key(page_id: str) -> Column:
     hash aggregate, where text would need a sort.
     """
     digits = f"trim(LEADING '0' FROM {page_id})"
+    zeros = f"(length({page_id}) - length({digits}))"
+    padded = f"bigint(rpad({digits}, 10, '0'))"
     return F.expr(f"""
-        CASE WHEN {digits} = '' THEN {_ALL_ZEROS}L + length({page_id})
-        ELSE (length({digits}) - length({page_id})) * {2**_DIGIT_BITS}L
-            + shiftleft(bigint(rpad({digits}, 10, '0')), {_LENGTH_BITS}) + length({digits}) END
+        CASE WHEN {digits} = '' THEN {_ONLY_ZEROS}L + length({page_id})
+        ELSE -{zeros} * {2**_DIGIT_BITS}L + shiftleft({padded}, {_LENGTH_BITS}) + length({digits}) END
     """)
 
 
 def from_page_key(key: str) -> Column:
     """The id that :func:`to_page_key` turned into a number."""
+    zeros = f"int(-shiftright({key}, {_DIGIT_BITS}))"
     padded = f"string(shiftright({key} & {2**_DIGIT_BITS - 1}L, {_LENGTH_BITS}))"
+    length = f"int({key} & {2**_LENGTH_BITS - 1})"
     return F.expr(f"""
-        CASE WHEN {key} < {_ALL_ZEROS + 2**31}L THEN repeat('0', int({key} - ({_ALL_ZEROS}L)))
-        ELSE repeat('0', int(-shiftright({key}, {_DIGIT_BITS})))
-            || left({padded}, int({key} & {2**_LENGTH_BITS - 1})) END
+        CASE WHEN {key} < {_ONLY_ZEROS + 2**31}L THEN repeat('0', int({key} - ({_ONLY_ZEROS}L)))
+        ELSE repeat('0', {zeros}) || left({padded}, {length}) END
     """)

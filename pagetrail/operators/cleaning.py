@@ -71,4 +71,4 @@ def clean_outside_edges(clickstream: DataFrame) -> DataFrame:
 
 def counted_edges(edges: DataFrame) -> DataFrame:
     """The edges whose ``n`` is a positive 32-bit integer, with that number as ``clicks``."""
-    return edges.withColumn("clicks", usable_count()).where("clicks > 0")
+    return edges.where(usable_count() > 0).withColumn("clicks", F.col("n").try_cast("int"))

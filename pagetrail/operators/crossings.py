@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.numbers import usable_count
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.joins import lookup
-from pagetrail.operators.labels import UNKNOWN_TOPIC, with_end_topics
+from pagetrail.operators.labels import UNKNOWN_TOPIC, with_label
 from pagetrail.sources.scratch import ScratchTable, materialise
 
 
@@ -16,36 +16,56 @@ def _with_usable_n(edges: DataFrame) -> DataFrame:
     return edges.select("prev_id", "curr_id", F.coalesce(usable_count(), F.lit(0)).alias("n"))
 
 
-def crossings_by_arrival(edges: DataFrame, article_topics: DataFrame) -> DataFrame:
+def crossings_by_arrival(edges: DataFrame, articles: DataFrame) -> DataFrame:
     """Clicks between topics, with each edge weighted by the arrivals at its source page.
 
-    ``article_topics`` has an ``id`` and a ``topic`` per article. An edge makes one arrival per article of
-    its target. Each arrival is matched with every arrival at its source, or once with a null
+    ``articles`` has the ``id``, ``topic`` and ``incoming_edges`` of each article. An edge makes one arrival per
+    article of its target. Each arrival is matched with every arrival at its source, or once with a null
     ``previous_topic`` if there is none, and adds its ``n`` per match.
 
     Listing the matches would take in-degree times out-degree rows for every page. Only their number
     matters, so arrivals at and departures from a page are totalled per topic and the totals multiplied.
     """
-    page_topics = article_topics.groupBy(F.expr("id AS curr_id"), "topic").agg(F.expr("count(*) AS articles"))
-    moves = lookup(_with_usable_n(edges), materialise(page_topics), "curr_id").selectExpr(
-        "topic",
-        """stack(2, curr_id, articles, 0L, 0L, prev_id, 0L, articles, articles * n)
-           AS (page_id, arrivals, departures, clicks)""",
+    pages = materialise(
+        articles.where("incoming_edges > 0")
+        .groupBy("id", "topic")
+        .agg(F.count("*").alias("articles"), F.sum("incoming_edges").alias("arrivals"))
     )
-    per_topic = moves.groupBy("page_id", "topic").agg(
-        F.expr("struct(topic, sum(arrivals) AS arrivals, sum(departures) AS departures, sum(clicks) AS clicks)")
-        .alias("flow")
+    targets = pages.selectExpr("id AS curr_id", "topic AS current_topic", "articles")
+    departures = (
+        lookup(_with_usable_n(edges), targets, "curr_id")
+        .groupBy("prev_id", "current_topic")
+        .agg(F.sum("articles").alias("departures"), F.sum(F.col("articles") * F.col("n")).alias("clicks"))
     )
-    per_page = per_topic.groupBy("page_id").agg(F.collect_list("flow").alias("flows"))
-    matches = per_page.selectExpr(
-        "explode(filter(flows, flow -> flow.departures > 0)) AS outgoing",
-        "filter(flows, flow -> flow.arrivals > 0) AS incoming",
-    ).withColumn("incoming", F.explode_outer("incoming"))
-    return matches.groupBy(
-        F.expr("incoming.topic AS previous_topic"), F.expr("outgoing.topic AS current_topic")
-    ).agg(
-        F.expr("sum(outgoing.departures * coalesce(incoming.arrivals, 1)) AS match_count"),
-        F.expr("sum(outgoing.clicks * coalesce(incoming.arrivals, 1)) AS total_n"),
+    sources = pages.selectExpr("id AS prev_id", "topic AS previous_topic", "arrivals")
+    matches = F.coalesce("arrivals", F.lit(1))
+    return (
+        departures.join(sources, "prev_id", "left")
+        .groupBy("previous_topic", "current_topic")
+        .agg(
+            F.sum(F.col("departures") * matches).alias("match_count"),
+            F.sum(F.col("clicks") * matches).alias("total_n"),
+        )
+    )
+
+
+def totals_between_topics(
+    edges: DataFrame, page_topics: DataFrame, amount: str, default: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``edge_count`` and the sum of ``amount`` per ``previous_topic`` and ``current_topic``.
+
+    ``page_topics`` has one ``topic`` per ``id``; other pages get the ``default``. Edges are totalled as soon as
+    the topic of their target is known, which leaves even the front page with one row per topic.
+    """
+    per_source = (
+        with_label(edges.select(*by, "prev_id", "curr_id", amount), page_topics, "curr_id", "current_topic", default)
+        .groupBy(*by, "prev_id", "current_topic")
+        .agg(F.count("*").alias("edge_count"), F.sum(amount).alias(amount))
+    )
+    return (
+        with_label(per_source, page_topics, "prev_id", "previous_topic", default, may_be_hot=False)
+        .groupBy(*by, "previous_topic", "current_topic")
+        .agg(F.sum("edge_count").alias("edge_count"), F.sum(amount).alias(amount))
     )
 
 
@@ -54,42 +74,32 @@ def crossings_by_edge(edges: DataFrame, page_topics: DataFrame) -> DataFrame:
 
     Edges to a page without a topic are left out; those from one have a null ``previous_topic``.
     """
-    return (
-        with_end_topics(_with_usable_n(edges), page_topics)
-        .where("current_topic IS NOT NULL")
-        .groupBy("previous_topic", "current_topic")
-        .agg(F.expr("count(*) AS edge_count"), F.sum("n").alias("total_n"))
-    )
+    totals = totals_between_topics(_with_usable_n(edges), page_topics, "n")
+    return totals.where("current_topic IS NOT NULL").withColumnRenamed("n", "total_n")
 
 
 def transition_shares(edges: DataFrame, page_topics: DataFrame) -> DataFrame:
     """The chance that a click from one topic leads to another, and its lift over that topic's usual share."""
-    clicks = counted_edges(edges).select("prev_id", "curr_id", "clicks")
-    cells = (
-        with_end_topics(clicks, page_topics, UNKNOWN_TOPIC)
-        .groupBy("previous_topic", "current_topic")
-        .agg(F.expr("count(*) AS edge_count"), F.sum("clicks").alias("total_clicks"))
-    )
-    stored = ScratchTable(cells, clicks=F.sum("total_clicks"))
+    totals = totals_between_topics(counted_edges(edges), page_topics, "clicks", UNKNOWN_TOPIC)
+    cells = ScratchTable(totals.withColumnRenamed("clicks", "total_clicks"), clicks=F.sum("total_clicks"))
     leaving = F.sum("total_clicks").over(Window.partitionBy("previous_topic"))
     reaching = F.sum("total_clicks").over(Window.partitionBy("current_topic"))
-    shares = stored.rows.withColumn("share", F.col("total_clicks") / leaving)
-    return shares.withColumn("lift", F.col("share") / (reaching / F.lit(stored.metrics["clicks"])))
-
-
-def heat_map_cells(crossings: DataFrame) -> DataFrame:
-    """Crossings as a full grid of the topics that occur, with ``total_n`` zero-filled and its ``log_n``.
-
-    The grid is as small as the list of topics squared, so it is laid out from a single row.
-    """
-    cells = crossings.agg(F.collect_list(F.struct("previous_topic", "current_topic", "total_n")).alias("cells"))
-    grid = cells.selectExpr("cells", "explode(array_distinct(cells.previous_topic)) AS previous_topic")
-    grid = grid.selectExpr("*", "explode(array_distinct(cells.current_topic)) AS current_topic")
-    own = "cell -> cell.previous_topic <=> previous_topic AND cell.current_topic = current_topic"
-    totals = grid.selectExpr(
-        "previous_topic", "current_topic", f"coalesce(get(filter(cells, {own}), 0).total_n, 0) AS total_n"
+    shares = cells.rows.withColumn("share", F.col("total_clicks") / leaving)
+    return shares.withColumn("lift", F.col("share") / (reaching / F.lit(cells.metrics["clicks"])))
+
+
+def heat_map_cells(crossings: DataFrame, topics: Sequence[str]) -> DataFrame:
+    """Crossings as a full grid of those ``topics`` that occur, with ``total_n`` zero-filled and its ``log_n``."""
+    # Each cell brings an empty one for every other topic of its row.
+    own_total = F.when(F.col("column") == F.col("current_topic"), F.col("total_n"))
+    grid = (
+        crossings.withColumn("column", F.explode(F.array_distinct(F.lit(list(topics)))))
+        .groupBy("previous_topic", F.col("column").alias("current_topic"))
+        .agg(F.sum(own_total).alias("total_n"))
     )
-    return totals.withColumn("log_n", F.log1p("total_n"))
+    occurs = F.count("total_n").over(Window.partitionBy("current_topic")) > 0
+    cells = grid.withColumn("occurs", occurs).where("occurs").drop("occurs").fillna({"total_n": 0})
+    return cells.withColumn("log_n", F.log1p("total_n"))
 
 
 def transition_matrix(crossings: DataFrame, topics: Sequence[str], log_scale: bool = False) -> DataFrame:
@@ -100,5 +110,5 @@ def transition_matrix(crossings: DataFrame, topics: Sequence[str], log_scale: bo
         .pivot("current_topic", list(topics))
         .sum("total_n")
     )
-    cell = "log1p(coalesce(`{0}`, 0)) AS `{0}`" if log_scale else "coalesce(`{0}`, 0) AS `{0}`"
-    return matrix.selectExpr("previous_topic", *[cell.format(topic) for topic in topics])
+    totals = {topic: F.coalesce(f"`{topic}`", F.lit(0)) for topic in topics}
+    return matrix.withColumns({topic: F.log1p(total) if log_scale else total for topic, total in totals.items()})

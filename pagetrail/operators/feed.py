@@ -1,11 +1,12 @@
 """Reports on the click feed, in which counters send new clicks as they see them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetrail.functions.dates import utc_date, utc_week_start
 from pagetrail.operators.cleaning import clean_reports, counted_edges
-from pagetrail.operators.labels import UNKNOWN_TOPIC, with_end_topics
+from pagetrail.operators.crossings import totals_between_topics
+from pagetrail.operators.labels import UNKNOWN_TOPIC
 from pagetrail.operators.ranking import top_k
 
 
@@ -14,22 +15,19 @@ def distinct_reports(feed: DataFrame, *columns: str) -> DataFrame:
     return clean_reports(feed).select("record_id", *columns).distinct()
 
 
-def _report_totals() -> list[Column]:
-    return [F.expr("count(*) AS report_count"), F.sum("clicks").alias("total_clicks")]
-
-
 def daily_page_clicks(reports: DataFrame) -> DataFrame:
     """Reports and clicks per target page and UTC date of counting. Undated reports are left out."""
     dated = counted_edges(reports).where("counted_at IS NOT NULL")
-    return dated.groupBy(utc_date("counted_at").alias("click_date"), "curr_id").agg(*_report_totals())
+    return dated.groupBy(utc_date("counted_at").alias("click_date"), "curr_id").agg(
+        F.count("*").alias("report_count"), F.sum("clicks").alias("total_clicks")
+    )
 
 
 def weekly_topic_clicks(reports: DataFrame, labels: DataFrame) -> DataFrame:
     """Reports and clicks from topic to topic per UTC week. An undated report goes by its arrival."""
-    week_start = utc_week_start(F.coalesce("counted_at", "received_at")).alias("week_start")
-    clicks = counted_edges(reports).select(week_start, "prev_id", "curr_id", "clicks")
-    crossings = with_end_topics(clicks, labels, UNKNOWN_TOPIC)
-    return crossings.groupBy("week_start", "previous_topic", "current_topic").agg(*_report_totals())
+    weekly = counted_edges(reports).withColumn("week_start", utc_week_start(F.coalesce("counted_at", "received_at")))
+    totals = totals_between_topics(weekly, labels, "clicks", UNKNOWN_TOPIC, by=["week_start"])
+    return totals.withColumnsRenamed({"edge_count": "report_count", "clicks": "total_clicks"})
 
 
 def trending_pages(reports: DataFrame, k: int = 10) -> DataFrame:

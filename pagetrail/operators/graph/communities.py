@@ -1,66 +1,102 @@
 """Communities of pages, by the Louvain method (Blondel et al., 2008) with many pages moving at once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.operators.graph.components import connected_groups
 from pagetrail.operators.graph.groups import between_groups, composed, named_groups, with_end_groups
-from pagetrail.operators.graph.links import both_ways, keyed_edges, undirected
-from pagetrail.operators.joins import SkewedRows, lookup
+from pagetrail.operators.graph.links import both_ways, keyed_edges, pinned_links, undirected
+from pagetrail.operators.joins import lookup
 from pagetrail.sources.scratch import ScratchTable, materialise
 
+SWEEPS_PER_LEVEL = 4
+# One node in so many sits out each sweep, or neighbours could go on trading places.
+_RESTING = 4
+# Among offers that are within this much of each other, all nodes favour the same groups, which then grow.
+_FAVOUR = 0.05
+
 
-def page_communities(edges: DataFrame, sweeps_per_level: Sequence[int] = (5, 4, 3)) -> DataFrame:
+def page_communities(edges: DataFrame, min_gain: float = 0.1) -> DataFrame:
     """Each linked page with the smallest id and the size of its community.
 
     Links are undirected and unweighted. Pages move to the neighbouring community that raises modularity
-    most; then communities become the nodes of the next level. Moves can cut a community in two, so at the
-    end each is split into its connected parts.
+    most; then communities become the nodes of the next level, until a level adds no more than the share
+    ``min_gain`` to modularity. Moves can cut a community in two, so at the end each is split into its
+    connected parts.
     """
     pairs = ScratchTable(undirected(keyed_edges(edges.where("prev_id != curr_id"))))
-    links = both_ways(pairs.rows).selectExpr("*", "1L AS weight")
-    levels = []
-    for sweeps in sweeps_per_level:
-        if levels:
-            merged = between_groups(links, levels[-1]).groupBy("source", "target")
-            links = materialise(merged.agg(F.expr("sum(weight) AS weight")))
-        levels.append(_move_nodes(links, 2 * pairs.count, sweeps))
-    inside = with_end_groups(both_ways(pairs.rows), composed(levels)).selectExpr(
-        "source", "if(source_group = target_group, target, source) AS target"
-    )
+    levels = _levels(both_ways(pairs.rows), 2 * pairs.count, min_gain) if pairs.count else []
+    inside = both_ways(pairs.rows)
+    if levels:
+        # A link between communities becomes a self-link, so that its page stays even if it has no other.
+        inside = with_end_groups(inside, composed(levels)).selectExpr(
+            "source", "if(source_group = target_group, target, source) AS target"
+        )
     return named_groups(connected_groups(inside), "community")
 
 
-def _move_nodes(links: DataFrame, total_degree: int, sweeps: int) -> DataFrame:
+def _levels(links: DataFrame, total_degree: int, min_gain: float) -> list[DataFrame]:
+    """Groupings that each merge groups of the one before; none if nothing beats one group for all pages."""
+    links = links.withColumn("weight", F.lit(1))
+    nodes = _nodes(links, total_degree)
+    levels, modularity = [], 0.0
+    while True:
+        groups = _move_nodes(links, nodes.rows, total_degree)
+        merged = between_groups(links, groups).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+        links = materialise(merged)
+        nodes = _nodes(links, total_degree)
+        gain = nodes.metrics["modularity"] - modularity
+        if gain > 0:
+            levels.append(groups)
+            modularity += gain
+        if gain <= min_gain * modularity:
+            return levels
+
+
+def _nodes(links: DataFrame, total_degree: int) -> ScratchTable:
+    """Each ``page`` of a level with its ``degree``, and the ``modularity`` of taking each for a community."""
+    nodes = links.groupBy(F.col("source").alias("page")).agg(
+        F.sum("weight").alias("degree"), F.expr("sum(if(source = target, weight, 0)) AS inner_weight")
+    )
+    share_inside, share_of_ends = F.col("inner_weight") / total_degree, F.col("degree") / total_degree
+    return ScratchTable(nodes, modularity=F.sum(share_inside - share_of_ends**2))
+
+
+def _move_nodes(links: DataFrame, nodes: DataFrame, total_degree: int) -> DataFrame:
     """One level: the ``group`` of each node, starting with every node alone."""
-    degrees = links.groupBy("target").agg(F.expr("sum(weight) AS degree"))
+    degrees = nodes.selectExpr("page AS target", "degree")
     # Every node has a link of no weight to itself, through which its present group makes an offer too.
-    ties = lookup(links.where("source != target"), degrees, "target").unionByName(
-        degrees.selectExpr("target AS source", "target", "0L AS weight", "degree")
+    to_itself = degrees.selectExpr("target AS source", "target", "0L AS weight", "degree")
+    ties = lookup(links.where("source != target"), degrees, "target").unionByName(to_itself)
+
+    members = nodes.selectExpr("page", "page AS group", "degree")
+    with pinned_links(ties) as leaving:
+        for sweep in range(SWEEPS_PER_LEVEL):
+            volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
+            offers = leaving(lookup(members.drop("degree"), volumes, "group"))
+            chosen = ScratchTable(_choose(offers, total_degree, sweep), restless=F.count_if("restless"))
+            members = chosen.rows.drop("restless")
+            if not chosen.metrics["restless"]:
+                break
+    return members.select("page", "group")
+
+
+def _choose(offers: DataFrame, total_degree: int, sweep: int) -> DataFrame:
+    """The ``group`` that each node takes from those its neighbours are in, and whether it wanted to move."""
+    if sweep == 0:
+        # While all are alone, nodes join only those of higher hash, so that no two swap groups.
+        offers, moves = offers.where("hash(group) >= hash(target)"), F.lit(True)
+    else:
+        moves = F.pmod(F.xxhash64("page"), F.lit(_RESTING)) != sweep % _RESTING
+    per_group = offers.groupBy(F.col("target").alias("page"), "degree", "group", "volume").agg(
+        F.sum("weight").alias("weight"), F.expr("any(source = target) AS present")
     )
-    neighbours = SkewedRows(materialise(ties), "source")
-    nodes = neighbours.rows.where("source = target").selectExpr("source", "source AS group", "degree")
-    for sweep in range(sweeps):
-        volumes = nodes.groupBy("group").agg(F.expr("sum(degree) AS volume"))
-        offers = neighbours.join(nodes.drop("degree")).groupBy("target", "degree", "group").agg(
-            F.expr("sum(weight) AS weight"), F.expr("any(source = target) AS present")
-        )
-        gain = f"weight - degree / {total_degree} * (volume - if(present, degree - 0.5D, 0))"
-        choices = lookup(offers, volumes, "group").groupBy("target", "degree").agg(
-            F.expr(f"max_by(group, {gain} + 1e-19D * hash(group)) AS best"), F.expr("max(if(present, group, NULL)) AS held")
-        )
-        stored = ScratchTable(
-            choices.selectExpr(
-                "target AS source",
-                f"if(pmod(hash(target) + {sweep}, 3) > 0, best, held) AS group",
-                "degree",
-                "best != held AS restless",
-            ),
-            restless=F.count_if("restless"),
-        )
-        nodes = stored.rows.drop("restless")
-        if not stored.metrics["restless"]:
-            break
-    return nodes.selectExpr("source AS page", "group")
+    others_volume = F.expr("volume - if(present, degree, 0)")
+    gain = F.col("weight") - F.col("degree") / total_degree * others_volume
+    favour = F.when(F.col("present"), 1.0).otherwise(F.hash("group") / 2**32 + 0.5)
+    choices = per_group.groupBy("page", "degree").agg(
+        F.max_by("group", gain + _FAVOUR * favour * F.abs(gain)).alias("best"),
+        F.max_by("group", "present").alias("held"),
+    )
+    group = F.when(moves, F.col("best")).otherwise(F.col("held"))
+    return choices.select("page", group.alias("group"), "degree", F.expr("best != held AS restless"))

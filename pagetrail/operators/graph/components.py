@@ -15,20 +15,23 @@ from pagetrail.sources.scratch import ScratchTable, materialise
 POINTER_STEPS = 4
 
 
+def page_components(edges: DataFrame) -> DataFrame:
+    """Each page with the smallest id and the size of the group that edges, in any direction, tie it to."""
+    return named_groups(connected_groups(keyed_edges(edges)), "component")
+
+
 def connected_groups(links: DataFrame) -> DataFrame:
     """Each ``page`` at either end of a link, with a ``group`` shared by exactly the pages connected to it."""
     remaining = ScratchTable(undirected(links))
     merges = []
     while remaining.count or not merges:
-        choices = both_ways(remaining.rows).selectExpr("source AS page", "stack(2, source, target) AS choice")
-        pointers = choices.groupBy("page").agg(F.expr("min_by(choice, xxhash64(choice)) AS group"))
-        merges.append(composed([materialise(pointers)] * POINTER_STEPS))
-        contracted = ScratchTable(undirected(between_groups(remaining.rows, merges[-1]).where("source != target")))
-        remaining.discard()
-        remaining = contracted
+        merges.append(composed([materialise(_pointers(remaining.rows))] * POINTER_STEPS))
+        contracted = between_groups(remaining.rows, merges[-1]).where("source != target")
+        remaining = remaining.replaced_by(undirected(contracted))
     return composed(merges)
 
 
-def page_components(edges: DataFrame) -> DataFrame:
-    """Each page with the smallest id and the size of the group that edges, in any direction, tie it to."""
-    return named_groups(connected_groups(keyed_edges(edges)), "component")
+def _pointers(links: DataFrame) -> DataFrame:
+    """For each ``page``, as its ``group``, whichever of itself and its neighbours has the lowest hash."""
+    choices = both_ways(links).selectExpr("source AS page", "stack(2, source, target) AS choice")
+    return choices.groupBy("page").agg(F.min_by("choice", F.xxhash64("choice")).alias("group"))

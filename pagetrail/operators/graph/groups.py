@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
-from pagetrail.operators.joins import lookup
+from pagetrail.operators.joins import HotKeys, lookup
+from pagetrail.operators.layout import fits_broadcast
 from pagetrail.sources.scratch import materialise
 
 
 def with_end_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``source_group`` and ``target_group``."""
+    grouped = links
     for end in ("source", "target"):
-        links = lookup(links, groups.selectExpr(f"page AS {end}", f"group AS {end}_group"), end)
-    return links
+        of_end = groups.select(F.col("page").alias(end), F.col("group").alias(f"{end}_group"))
+        grouped = lookup(grouped, of_end, end, hot=HotKeys(links, end))
+    return grouped
 
 
 def between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -26,15 +29,18 @@ def between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
 def composed(levels: Sequence[DataFrame]) -> DataFrame:
     """The final group of each page, where every level merges some groups of the level before."""
     groups = levels[0]
-    for level in levels[1:]:
-        merged = lookup(groups, level.selectExpr("page AS group", "group AS merged"), "group", "left")
-        groups = merged.selectExpr("page", "coalesce(merged, group) AS group")
-    return materialise(groups)
+    for number, level in enumerate(levels[1:], 2):
+        merges = level.selectExpr("page AS group", "group AS merged")
+        groups = lookup(groups, merges, "group", "left").selectExpr("page", "coalesce(merged, group) AS group")
+        # Each level has hot groups of its own, and looking for them should not repeat a shuffle.
+        if number == len(levels) or not fits_broadcast(level):
+            groups = materialise(groups)
+    return groups
 
 
 def named_groups(groups: DataFrame, name: str) -> DataFrame:
     """Each ``page_id`` with the smallest id in its group, ``<name>_id``, and with ``<name>_size``."""
-    summary = groups.groupBy("group").agg(F.expr("min(page) AS smallest"), F.expr(f"count(*) AS {name}_size"))
+    summary = groups.groupBy("group").agg(F.min("page").alias("smallest"), F.count("*").alias(f"{name}_size"))
     return lookup(groups, summary, "group").select(
         from_page_key("page").alias("page_id"), from_page_key("smallest").alias(f"{name}_id"), f"{name}_size"
     )

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import to_page_key
 from pagetrail.operators.cleaning import counted_edges
-from pagetrail.operators.joins import SkewedRows, lookup
+from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.session import shuffle_partitions, temporary_settings
 from pagetrail.sources.scratch import ScratchTable, materialise
 
 LINKS_PER_TASK = 1_000_000
 
+# Every step over pinned links has the same plan. Planning it anew at run time would gain nothing, and
+# leaving the step's number out of the generated code lets all steps share one compiled class.
+_REPEATED_PLAN_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def keyed_edges(edges: DataFrame, *columns: Column | str) -> DataFrame:
     """Edges as ``source`` and ``target`` page keys, with any further columns."""
@@ -38,14 +46,14 @@ def linked_pages(links: DataFrame) -> DataFrame:
 
 def busiest_source(links: DataFrame) -> DataFrame:
     """The ``page`` that the most ``edges`` leave, in practice the front page; ties go to the smallest id."""
-    totals = links.groupBy(F.expr("source AS page")).agg(F.sum("edges").alias("edges"))
+    totals = links.groupBy(F.col("source").alias("page")).agg(F.sum("edges").alias("edges"))
     return totals.orderBy(F.desc("edges"), "page").limit(1).select("page")
 
 
 def clicked_links(edges: DataFrame) -> DataFrame:
     """The links that have clicks, stored, with their numbers of ``edges`` and ``clicks``."""
     links = keyed_edges(counted_edges(edges), "clicks").groupBy("source", "target")
-    return materialise(links.agg(F.expr("count(*) AS edges"), F.expr("sum(clicks) AS clicks")))
+    return materialise(links.agg(F.count("*").alias("edges"), F.sum("clicks").alias("clicks")))
 
 
 def reader_steps(links: DataFrame) -> DataFrame:
@@ -54,11 +62,12 @@ def reader_steps(links: DataFrame) -> DataFrame:
     Every page also gets a step to itself, marked ``stays``. It carries the page's own values into the
     aggregate that collects what its neighbours send, which saves joining them back on.
     """
-    totals = links.groupBy("source").agg(F.expr("sum(clicks) AS leaving"))
+    totals = links.groupBy("source").agg(F.sum("clicks").alias("leaving"))
     moves = lookup(links, totals, "source").selectExpr(
         "source", "target", "clicks / leaving AS chance", "false AS stays"
     )
-    return moves.union(linked_pages(links).selectExpr("page", "page", "0D", "true"))
+    stays = linked_pages(links).selectExpr("page AS source", "page AS target", "0D AS chance", "true AS stays")
+    return moves.unionByName(stays)
 
 
 @contextmanager
@@ -67,25 +76,21 @@ def pinned_links(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]
 
     Yields a function that joins rows with one ``page`` each to the links leaving those pages. The links are
     partitioned and cached once, those of hub pages salted over many tasks, so a step shuffles only what it
-    sends. Every step has the same plan, so adaptive planning is switched off inside the block.
+    sends. A cached partition that is lost with its executor is rebuilt from the stored links.
     """
     spark = links.sparkSession
     stored = ScratchTable(links)
-    wanted = max(spark.sparkContext.defaultParallelism, stored.count // LINKS_PER_TASK)
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.shuffle.partitions": str(min(wanted, shuffle_partitions(spark))),
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    skewed = SkewedRows(stored.rows, "source")
-    key = ["source", "salt"] if skewed.hot_keys else ["source"]
-    with temporary_settings(spark, settings):
-        held = (skewed.salted() if skewed.hot_keys else stored.rows).repartition(*key).persist()
+    hubs = HotKeys(stored.rows, "source")
+    key, rows = (["source", "salt"], hubs.salted(stored.rows, "source")) if hubs.salts else (["source"], stored.rows)
+    tasks = min(max(spark.sparkContext.defaultParallelism, stored.count // LINKS_PER_TASK), shuffle_partitions(spark))
+
+    with temporary_settings(spark, {**_REPEATED_PLAN_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}):
+        held = rows.repartition(*key).persist()
 
         def leaving(pages: DataFrame) -> DataFrame:
             sources = pages.withColumnRenamed("page", "source")
-            if skewed.hot_keys:
-                sources = skewed.copied_per_salt(sources)
+            if hubs.salts:
+                sources = hubs.copied_per_salt(sources, "source")
             return held.join(sources.hint("shuffle_hash"), key)
 
         try:

@@ -5,9 +5,10 @@ every page's sources ordered rarest first, two similar pages must share one earl
 position filtering, Xiao et al., 2008). Only those rare sources propose pairs, which are then counted out.
 """
 
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
@@ -17,35 +18,35 @@ from pagetrail.operators.ranking import with_position
 from pagetrail.sources.scratch import materialise
 
 
-def related_pages(edges: DataFrame, min_shared: int = 3, min_similarity: Fraction = Fraction(1, 2)) -> DataFrame:
+@dataclass(frozen=True)
+class _Threshold:
+    """What two pages must have in common, in whole numbers so that a pair right on the line is kept."""
+
+    min_shared: int
+    min_similarity: Fraction
+
+    def met(self, shared: str, size: str, other_size: str) -> Column:
+        """Whether so many shared sources are enough for pages with these numbers of sources."""
+        part, whole = self.min_similarity.as_integer_ratio()
+        common = F.col(shared)
+        union = F.col(size) + F.col(other_size) - common
+        return (common >= self.min_shared) & (common * whole >= union * part)
+
+
+def related_pages(edges: DataFrame, min_shared: int = 3, min_similarity: float = 0.5) -> DataFrame:
     """All pairs of pages with at least ``min_shared`` common sources and this Jaccard similarity."""
     if not 0 < min_similarity <= 1:
         raise ValueError(f"the similarity must be above 0 and at most 1, not {min_similarity}")
-    above, below = Fraction(min_similarity).limit_denominator().as_integer_ratio()
-
-    def enough(shared: str, size: str, other_size: str) -> str:
-        return f"{shared} >= {min_shared} AND {shared} * {above + below} >= ({size} + {other_size}) * {above}"
-
+    threshold = _Threshold(min_shared, Fraction(min_similarity).limit_denominator())
     links = materialise(keyed_edges(edges.where("prev_id != curr_id")).distinct())
-    degrees = links.groupBy("source").agg(F.expr("count(*) AS degree"))
-    listed = with_position(lookup(links, degrees, "source"), "target", ["degree", "source"])
-    # From any source on, a page can share no more than the sources that it has left.
-    remaining = listed.selectExpr("source", "target", "size", "size - position + 1 AS left")
-    early = materialise(remaining.where(enough("left", "size", "left")))
-    smaller = early.where(enough("left", "size", "size")).toDF("source", "other", "other_size", "other_left")
-    candidates = (
-        lookup(early, smaller, "source")
-        .where("other_size < size OR (other_size = size AND other < target)")
-        .where(enough("least(left, other_left)", "size", "other_size"))
-        .select("target", "size", "other", "other_size")
-        .distinct()
-    )
+    candidates = materialise(_candidate_pairs(links, threshold))
+    # Each source of a pair's smaller page is looked for among the links of the greater one.
     pairs = (
-        lookup(materialise(candidates), links.toDF("source", "other"), "other")
+        lookup(links.withColumnRenamed("target", "other"), candidates, "other")
         .join(links, ["source", "target"], "left_semi")
         .groupBy("target", "size", "other", "other_size")
-        .agg(F.expr("count(*) AS shared_sources"))
-        .where(enough("shared_sources", "size", "other_size"))
+        .agg(F.count("*").alias("shared_sources"))
+        .where(threshold.met("shared_sources", "size", "other_size"))
     )
     return pairs.select(
         from_page_key("least(target, other)").alias("page_a"),
@@ -53,3 +54,21 @@ def related_pages(edges: DataFrame, min_shared: int = 3, min_similarity: Fractio
         "shared_sources",
         F.expr("shared_sources / (size + other_size - shared_sources) AS similarity"),
     )
+
+
+def _candidate_pairs(links: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Every ``target`` with each ``other`` page of no greater ``size`` that it could be similar to."""
+    degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
+    listed = with_position(lookup(links, degrees, "source"), "target", ["degree", "source"])
+    # If a source is the first that two pages share, they share at most the sources that each has left.
+    remaining = listed.selectExpr("source", "target", "size", "size - position + 1 AS left")
+    could_match_smaller = materialise(remaining.where(threshold.met("left", "size", "left")))
+    could_match_greater = could_match_smaller.where(threshold.met("left", "size", "size"))
+    return (
+        lookup(could_match_smaller, could_match_greater.toDF("source", "other", "other_size", "other_left"), "source")
+        .where("other_size < size OR (other_size = size AND other < target)")
+        .withColumn("at_most", F.least("left", "other_left"))
+        .where(threshold.met("at_most", "size", "other_size"))
+        .select("target", "size", "other", "other_size")
+        .distinct()
+    )

@@ -7,6 +7,7 @@ from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.graph.links import busiest_source, clicked_links, pinned_links, reader_steps
 from pagetrail.sources.scratch import ScratchTable
 
+# So many steps run as one job before their result is written and checked.
 STEPS_PER_CYCLE = 8
 
 
@@ -17,18 +18,17 @@ def likeliest_routes(edges: DataFrame) -> DataFrame:
     the next, until none rises.
     """
     links = clicked_links(edges)
-    held, offered = "max(if(stays, probability, -1))", "max(if(stays, -1, probability * chance))"
-    aggregates = [F.expr(f"greatest({held}, {offered}) AS probability"), F.expr(f"{offered} > {held} AS rose")]
-    rising = F.count_if("rose")
+    held = F.expr("max(if(stays, probability, -1))")
+    offered = F.expr("max(if(stays, -1, probability * chance))")
+    aggregates = [F.greatest(held, offered).alias("probability"), (offered > held).alias("rose")]
 
     with pinned_links(reader_steps(links)) as leaving:
         start = busiest_source(links).selectExpr("page", "1D AS probability", "true AS rose")
-        stored = ScratchTable(start, rising=rising)
-        while stored.metrics["rising"]:
-            pages = stored.rows
+        reached = ScratchTable(start, rising=F.count_if("rose"))
+        while reached.metrics["rising"]:
+            pages = reached.rows
             for _ in range(STEPS_PER_CYCLE):
                 offers = leaving(pages).where("stays OR rose")
                 pages = offers.groupBy("target").agg(*aggregates).withColumnRenamed("target", "page")
-            earlier, stored = stored, ScratchTable(pages, rising=rising)
-            earlier.discard()
-    return stored.rows.select(from_page_key("page").alias("page_id"), "probability")
+            reached = reached.replaced_by(pages)
+    return reached.rows.select(from_page_key("page").alias("page_id"), "probability")

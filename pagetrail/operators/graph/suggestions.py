@@ -1,31 +1,21 @@
-"""Links that pages lack, learned from the patterns in which existing links occur.
+"""Links that pages lack. A missing link gets the probability of the route that speaks for it most strongly.
 
-Two patterns speak for a link from A to C: C already links to A, or both are tied to some page B. A
-logistic regression learns, from the clicks along such a route and the degrees of its pages, how often the
-direct link is there as well. A missing link gets the probability of its most telling route.
-
-The score of a route is one term for its first leg plus one for its second. So each page's second legs can
-be ranked once, and A needs only as many of B's as it could reject or keep. That makes the top ``k`` exact
-without pairing up all the neighbours of a hub.
+The score of a route is one term for its first leg plus one for its second. So each page's second legs can be
+ranked once, and a page that arrives there needs only as many of them as it could reject or keep. That makes
+the top ``k`` exact without pairing up all the neighbours of a hub.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
-from pagetrail.operators.cleaning import counted_edges
-from pagetrail.operators.graph.links import keyed_edges
+from pagetrail.operators.graph.link_model import page_ties, with_leg_scores
 from pagetrail.operators.joins import lookup
-from pagetrail.operators.ranking import top_k, with_adjacent, with_position
-from pagetrail.sources.scratch import ScratchTable, materialise
+from pagetrail.operators.ranking import top_k, with_position
+from pagetrail.sources.scratch import materialise
 
-# Features of a tie as the first leg of a route, as the second, and as a link that could be returned.
-_FIRST_LEG = ("log1p(sent)", "log1p(received)", "log1p(source_out)")
-_SECOND_LEG = ("log1p(sent)", "log1p(received)", "log1p(source_out + source_in)", "log1p(target_in)")
-_RETURN = ("1D", "log1p(received)", "log1p(source_out)", "log1p(source_in)", "log1p(target_out)", "log1p(target_in)")
-_PATTERNS = {"first_leg": _FIRST_LEG, "second_leg": _SECOND_LEG, "returned": _RETURN}
+# Second legs lie in blocks of this many, so that taking the first so many of a page is an equi-join.
+_LEGS_PER_BLOCK = 16
 
 
 def suggest_links(edges: DataFrame, k: int = 5) -> DataFrame:
@@ -33,8 +23,7 @@ def suggest_links(edges: DataFrame, k: int = 5) -> DataFrame:
 
     ``via_id`` is null where the suggested page already links back.
     """
-    ties = page_ties(edges)
-    best = likeliest_missing_links(with_leg_scores(ties), k)
+    best = likeliest_missing_links(with_leg_scores(page_ties(edges)), k)
     return best.select(
         from_page_key("source").alias("page_id"),
         "place",
@@ -44,74 +33,31 @@ def suggest_links(edges: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def page_ties(edges: DataFrame) -> DataFrame:
-    """Both directions of each linked pair, with clicks ``sent`` and ``received`` and the degrees of its ends."""
-    directed = keyed_edges(counted_edges(edges).where("prev_id != curr_id"), "clicks").selectExpr(
-        "stack(2, source, target, clicks, 0, target, source, 0, clicks) AS (source, target, sent, received)"
-    )
-    totals = F.expr("sum(sent) AS sent"), F.expr("sum(received) AS received")
-    ties = materialise(directed.groupBy("source", "target").agg(*totals))
-    degrees = ties.groupBy("source").agg(F.expr("count_if(sent > 0)"), F.expr("count_if(received > 0)"))
-    for end in ("source", "target"):
-        ties = lookup(ties, degrees.toDF(end, f"{end}_out", f"{end}_in"), end)
-    return materialise(ties)
-
-
-def with_leg_scores(ties: DataFrame) -> DataFrame:
-    """Train the model and add what each tie scores as ``first_leg``, as ``second_leg`` and if ``returned``."""
-    examples = ScratchTable(_examples(ties), linked=F.count_if(F.expr("label = 1")))
-    weights, intercept = [0.0] * sum(map(len, _PATTERNS.values())), 0.0
-    if 0 < examples.metrics["linked"] < examples.count:
-        training = examples.rows.withColumn("features", array_to_vector(F.col("features")))
-        model = LogisticRegression(regParam=1e-3, tol=1e-3).fit(training)
-        weights, intercept = model.coefficients.tolist(), model.intercept
-    unused = iter(weights)
-    sums = {name: " + ".join(f"{next(unused)}D * {term}" for term in terms) for name, terms in _PATTERNS.items()}
-    return ties.selectExpr(
-        "*",
-        f"{intercept}D + {sums['first_leg']} AS first_leg",
-        f"{sums['second_leg']} AS second_leg",
-        f"{intercept}D + {sums['returned']} AS returned",
-    )
-
-
-def _examples(ties: DataFrame) -> DataFrame:
-    """Every tie once as the first leg of a route, and every link as one to return, with ``label`` 1 if linked."""
-    first, second, returned = (f"array({', '.join(terms)})" for terms in _PATTERNS.values())
-    # The ties of a page are shuffled and each is paired with the next, which gives as many routes as ties.
-    shuffled = ties.withColumn("draw", F.xxhash64("source", "target"))
-    paired = with_adjacent(shuffled, "source", ["draw", "target"], F.expr(f"struct(target, {second} AS leg)"))
-    entering = paired.where("after IS NOT NULL").selectExpr(
-        "target AS source", "received AS sent", "sent AS received", "target_out AS source_out", "after.*"
-    )
-    links = ties.where("sent > 0").selectExpr("source", "target", "1D AS label")
-    routes = entering.join(links, ["source", "target"], "left").selectExpr(
-        f"concat({first}, leg, array_repeat(0D, {len(_RETURN)})) AS features", "coalesce(label, 0) AS label"
-    )
-    returns = ties.where("received > 0").selectExpr(
-        f"concat(array_repeat(0D, {len(_FIRST_LEG + _SECOND_LEG)}), {returned})", "double(sent > 0)"
-    )
-    return routes.union(returns)
-
-
-def likeliest_missing_links(scored: DataFrame, k: int) -> DataFrame:
+def likeliest_missing_links(ties: DataFrame, k: int) -> DataFrame:
     """From scored ties, the ``k`` unlinked targets of each source with the best route, and that route."""
-    ranked = with_position(scored.selectExpr("source", "target", "-second_leg AS cost"), "source", ["cost", "target"])
-    # Second legs lie in tiers that double in size, so that taking the first so many is an equi-join.
-    exits = ranked.selectExpr("concat(source, '/', length(bin(position))) AS tier", "position", "target", "cost")
-    entries = scored.selectExpr("source", "target AS via", "first_leg", f"source_out + {k + 1} AS needed")
-    tiers = "explode(transform(sequence(1, length(bin(needed))), tier -> concat(via, '/', tier)))"
-    routes = (
-        lookup(entries.withColumn("tier", F.expr(tiers)), materialise(exits), "tier")
-        .where("position <= needed AND source != target")
-        .selectExpr("source", "target", "via", "first_leg - cost AS score")
-    )
     # An existing link enters with a score that no route can beat, and so removes its pair.
-    direct = scored.selectExpr("source", "target", "target", "if(sent > 0, double('inf'), returned)")
+    direct = ties.selectExpr("source", "target", "target AS via", "if(sent > 0, double('inf'), returned) AS score")
     missing = (
-        routes.union(direct)
+        _promising_routes(ties, k)
+        .unionByName(direct)
         .groupBy("source", "target")
-        .agg(F.expr("max_by(via, score) AS via"), F.expr("max(score) AS score"))
+        .agg(F.max_by("via", "score").alias("via"), F.max("score").alias("score"))
         .where("score < double('inf')")
     )
     return top_k(missing, ["source"], [F.desc("score"), "target"], k)
+
+
+def _promising_routes(ties: DataFrame, k: int) -> DataFrame:
+    """Each tie continued by the best second legs: one for every link of its source, the source, and ``k`` more."""
+    ranked = with_position(ties.selectExpr("source", "target", "-second_leg AS cost"), "source", ["cost", "target"])
+    block = f"xxhash64(source, (position - 1) DIV {_LEGS_PER_BLOCK}) AS block"
+    second_legs = materialise(ranked.selectExpr(block, "source AS middle", "position", "target", "cost"))
+    first_legs = ties.selectExpr(
+        "source", "target AS via", "first_leg", f"least(source_out + 1 + {k}, target_out + target_in) AS needed"
+    )
+    blocks = first_legs.withColumn("block", F.expr(f"explode(sequence(0, (needed - 1) DIV {_LEGS_PER_BLOCK}))"))
+    return (
+        lookup(blocks.withColumn("block", F.xxhash64("via", "block")), second_legs, "block")
+        .where("middle = via AND position <= needed AND target != source")
+        .selectExpr("source", "target", "via", "first_leg - cost AS score")
+    )

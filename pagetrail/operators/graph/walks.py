@@ -3,13 +3,14 @@
 from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.graph.links import clicked_links, linked_pages, pinned_links, reader_steps
 from pagetrail.sources.scratch import ScratchTable
 
+# So many steps run as one job before their result is written and checked.
 STEPS_PER_CYCLE = 8
 # What each of a cycle's steps added to a page's visits, newest first.
 _CHANGES = [f"change_{age}" for age in range(STEPS_PER_CYCLE)]
@@ -24,36 +25,48 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7)
     by more than ``tolerance`` of themselves.
 
     Islands and tight loops make plain iteration slow, so each cycle of steps ends in an extrapolation of
-    its changes, which halves the number of steps.
+    its changes, which about halves the number of steps.
     """
     if not (0 <= damping < 1 and tolerance >= 1e-12):
         raise ValueError("the damping must be at least 0 and below 1, and the tolerance at least 1e-12")
     links = clicked_links(edges)
-    arrived = f"1 + {damping}D * sum(chance * visits)"
-    aggregates = [
-        F.expr(f"{arrived} AS visits"),
-        F.expr(f"{arrived} - sum(if(stays, visits, 0)) AS {_CHANGES[0]}"),
-        *[F.expr(f"sum(if(stays, {newer}, 0)) AS {older}") for newer, older in pairwise(_CHANGES)],
-    ]
-    unsettled = F.expr(f"count_if(abs({_CHANGES[0]}) > {tolerance}D * visits)")
-    pairs = combinations_with_replacement(_CHANGES, 2)
-    products = F.expr(f"array({', '.join(f'sum({a} * {b} / (1 + visits * visits))' for a, b in pairs)})")
+    step = _step_aggregates(damping)
+    unsettled = F.count_if(F.abs(_CHANGES[0]) > tolerance * F.col("visits"))
 
     pages = linked_pages(links).selectExpr("page", "1D AS visits", *[f"0D AS {name}" for name in _CHANGES])
     cycle = None
     with pinned_links(reader_steps(links)) as leaving:
         while cycle is None or cycle.metrics["unsettled"]:
             for _ in range(STEPS_PER_CYCLE):
-                pages = leaving(pages).groupBy("target").agg(*aggregates).withColumnRenamed("target", "page")
-            earlier, cycle = cycle, ScratchTable(pages, unsettled=unsettled, products=products)
-            if earlier is not None:
-                earlier.discard()
+                pages = leaving(pages).groupBy("target").agg(*step).withColumnRenamed("target", "page")
+            if cycle is None:
+                cycle = ScratchTable(pages, unsettled=unsettled, products=_change_products())
+            else:
+                cycle = cycle.replaced_by(pages)
             pages = _extrapolated(cycle)
 
     total = pages.agg(F.sum("visits")).first()[0]
     return pages.select(from_page_key("page").alias("page_id"), (F.col("visits") / F.lit(total)).alias("score"))
 
 
+def _step_aggregates(damping: float) -> list[Column]:
+    """A page's new visits from what its sources send, and its changes, each moved one place back."""
+
+    def own(name: str) -> Column:
+        return F.expr(f"sum(if(stays, {name}, 0))")
+
+    visits = 1 + damping * F.expr("sum(chance * visits)")
+    earlier_changes = [own(newer).alias(older) for newer, older in pairwise(_CHANGES)]
+    return [visits.alias("visits"), (visits - own("visits")).alias(_CHANGES[0]), *earlier_changes]
+
+
+def _change_products() -> Column:
+    """The inner product of every two of a cycle's changes, each taken relative to its page's visits."""
+    pairs = combinations_with_replacement(_CHANGES, 2)
+    sums = ", ".join(f"sum({one} * {other} / (1 + visits * visits))" for one, other in pairs)
+    return F.expr(f"array({sums})")
+
+
 def _extrapolated(cycle: ScratchTable) -> DataFrame:
     """Reduced-rank extrapolation: the blend of a cycle's iterates that a further step would change least."""
     products = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
@@ -61,8 +74,10 @@ def _extrapolated(cycle: ScratchTable) -> DataFrame:
     products += np.triu(products, 1).T
     if not np.diag(products).all():
         return cycle.rows
+    # Changes shrink fast and point nearly the same way, so the system is scaled and slightly damped.
     scale = 1 / np.sqrt(np.diag(products))
     blend = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), scale)
+    # An earlier iterate is the latest one less the changes since.
     weights = np.cumsum(blend / blend.sum()) - 1
     correction = " + ".join(f"{weight}D * {change}" for weight, change in zip(weights, _CHANGES))
     return cycle.rows.withColumn("visits", F.expr(f"visits + {correction}"))

@@ -9,52 +9,25 @@ from pyspark.sql import functions as F
 from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.graph.links import both_ways, busiest_source, keyed_edges, linked_pages
-from pagetrail.operators.joins import SkewedRows, lookup
+from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.sources.scratch import ScratchTable, materialise
 
 WAVES_PER_PRUNING = 4
 
 
-def spread_in_waves(links: DataFrame, seeds: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Every ``page`` that links lead to from the seeds, with its values and the ``wave`` that reached it.
-
-    ``settle`` gets the links that leave the last wave, with that wave's values, and returns one row of new
-    values per ``page``. Only the last wave is ever joined. Now and then links to settled pages are removed,
-    so the long thin end of a search reads almost nothing.
-    """
-    open_links = SkewedRows(links, "source")
-    wave = ScratchTable(seeds)
-    waves, since_pruning = [wave.rows], [wave.rows]
-    while wave.count:
-        settled = reduce(DataFrame.union, since_pruning).select("page")
-        reached = settle(open_links.join(wave.rows.withColumnRenamed("page", "source")))
-        wave = ScratchTable(reached.join(settled, "page", "left_anti"))
-        if wave.count and len(since_pruning) == WAVES_PER_PRUNING:
-            unsettled = lookup(open_links.rows, settled.toDF("target"), "target", "left_anti")
-            open_links, since_pruning = SkewedRows(materialise(unsettled), "source"), []
-        waves.append(wave.rows)
-        since_pruning.append(wave.rows)
-    return reduce(DataFrame.union, (rows.withColumn("wave", F.lit(number)) for number, rows in enumerate(waves)))
-
-
 def click_depth(edges: DataFrame) -> DataFrame:
     """The fewest clicks from the busiest source to each page, and the smallest page one click nearer."""
-    links = materialise(keyed_edges(edges).groupBy("source", "target").agg(F.expr("count(*) AS edges")))
-    reached = spread_in_waves(
-        links.select("source", "target"),
-        busiest_source(links).selectExpr("page", "bigint(NULL) AS via"),
-        lambda offers: offers.groupBy(F.expr("target AS page")).agg(F.expr("min(source) AS via")),
-    )
-    return (
-        linked_pages(links)
-        .join(reached, "page", "left")
-        .select(from_page_key("page").alias("page_id"), F.expr("wave AS depth"), from_page_key("via").alias("via_id"))
+    links = materialise(keyed_edges(edges).groupBy("source", "target").agg(F.count("*").alias("edges")))
+    start = busiest_source(links).selectExpr("page", "bigint(NULL) AS via")
+    reached = spread_in_waves(links.select("source", "target"), start, _smallest_source)
+    pages = linked_pages(links).join(reached, "page", "left")
+    return pages.select(
+        from_page_key("page").alias("page_id"), F.col("wave").alias("depth"), from_page_key("via").alias("via_id")
     )
 
 
-def _heaviest_topic(offers: DataFrame) -> DataFrame:
-    votes = offers.groupBy("target", "topic").agg(F.expr("sum(clicks) AS clicks"))
-    return votes.groupBy(F.expr("target AS page")).agg(F.expr("min(struct(-clicks, topic)).topic AS topic"))
+def _smallest_source(offers: DataFrame) -> DataFrame:
+    return offers.groupBy(F.col("target").alias("page")).agg(F.min("source").alias("via"))
 
 
 def spread_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -68,3 +41,31 @@ def spread_labels(edges: DataFrame, labels: DataFrame) -> DataFrame:
     pages = links.selectExpr("source AS page").distinct().withColumn("id", from_page_key("page"))
     settled = spread_in_waves(links, pages.join(labels, "id").select("page", "topic"), _heaviest_topic)
     return pages.join(settled, "page", "left").selectExpr("id AS page_id", "topic", "wave AS round_no")
+
+
+def _heaviest_topic(offers: DataFrame) -> DataFrame:
+    votes = offers.groupBy("target", "topic").agg(F.sum("clicks").alias("clicks"))
+    return votes.groupBy(F.col("target").alias("page")).agg(F.expr("min(struct(-clicks, topic)).topic AS topic"))
+
+
+def spread_in_waves(links: DataFrame, seeds: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every ``page`` that links lead to from the seeds, with its values and the ``wave`` that reached it.
+
+    ``settle`` gets the links that leave the last wave, with that wave's values, and returns one row of new
+    values per ``page``. Only the last wave is ever joined. Now and then links to settled pages are removed,
+    so the long thin end of a search reads almost nothing.
+    """
+    hubs = HotKeys(links, "source")
+    wave = ScratchTable(seeds)
+    waves, since_pruning = [wave.rows], [wave.rows]
+    while wave.count:
+        settled = reduce(DataFrame.union, since_pruning).select("page")
+        offers = lookup(links, wave.rows.withColumnRenamed("page", "source"), "source", hot=hubs)
+        wave = ScratchTable(settle(offers).join(settled, "page", "left_anti"))
+        if wave.count and len(since_pruning) == WAVES_PER_PRUNING:
+            links = materialise(lookup(links, settled.toDF("target"), "target", "left_anti"))
+            since_pruning = []
+        waves.append(wave.rows)
+        since_pruning.append(wave.rows)
+    numbered = [rows.withColumn("wave", F.lit(number)) for number, rows in enumerate(waves)]
+    return reduce(DataFrame.union, numbered)

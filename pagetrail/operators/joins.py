@@ -1,73 +1,78 @@
 """Joins that stay balanced when one key, such as the front page, holds much of a table."""
 
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.operators.layout import estimated_bytes
+from pagetrail.operators.layout import fits_broadcast
 from pagetrail.session import shuffle_partitions
 
+# A key with no more rows than this is never split.
 HOT_KEY_ROWS_SETTING = "spark.pagetrail.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 20_000
 # A key that is not among this many of the hottest holds less than a 2000th of the rows.
 MAX_HOT_KEYS = 2_000
+# Salts fall on partitions by hash; several small ones per partition even out the collisions.
+_SALTS_PER_PARTITION = 8
+_SIGHTINGS_PER_HOT_KEY = 50
+_LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+class HotKeys:
+    """The values of a column that have too many rows for one task, each with a salt count to match its size.
 
-
-class SkewedRows:
-    """A large table whose join key may be hot, ready to meet tables that have few rows per key.
-
-    A table that passes the size check is broadcast. Beyond that the rows of each hot key are salted over
-    all shuffle partitions, and only those keys of the other table are copied. Which keys count as hot
-    affects the balance of the work, never the result.
+    They are estimated from a sample on first use. The estimate decides how evenly a join is spread, never
+    what it returns.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self.rows = rows
-        self.key = key
+    def __init__(self, rows: DataFrame, column: str):
+        self._keys = rows.select(F.col(column).alias("key"))
 
     @cached_property
-    def hot_keys(self) -> list:
-        """The keys with too many rows for one task; found on first use and then remembered."""
-        limit = int(self.rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        crowded = self.rows.groupBy(self.key).count().where(f"count > {limit}").dropna()
-        return [row[0] for row in crowded.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
-
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, left semi or left anti join with a table that has the key column too."""
-        if how not in ("inner", "left", "left_semi", "left_anti"):
-            raise ValueError(f"a salted join cannot be of type {how}")
-        if fits_broadcast(table):
-            return self.rows.join(F.broadcast(table), self.key, how)
-        if not self.hot_keys:
-            return self.rows.join(table, self.key, how)
-        return self.salted().join(self.copied_per_salt(table), [self.key, "salt"], how).drop("salt")
-
-    def salted(self) -> DataFrame:
-        """The rows with a ``salt``, which is 0 for keys that are not hot."""
+    def salts(self) -> dict:
+        """The number of salts of each hot key, the hottest first. It grows with the cluster, not with the data."""
+        spark = self._keys.sparkSession
+        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / hot_rows)
+        sightings = self._keys.sample(fraction, seed=0).dropna().rollup("key").count()
+        commonest = dict(sightings.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+        total = commonest.pop(None, 0)
+        per_salt = max(hot_rows * fraction, total / (_SALTS_PER_PARTITION * shuffle_partitions(spark)))
+        return {key: math.ceil(count / per_salt) for key, count in commonest.items() if count > per_salt}
+
+    def salted(self, rows: DataFrame, key: str) -> DataFrame:
+        """Rows with a ``salt`` that scatters those of each hot key, and is 0 for the others."""
         # The partition number parts rows that are exact copies and, unlike rand(), is the same on a retry.
-        scatter = F.pmod(F.hash(F.spark_partition_id(), *self.rows.columns), F.lit(self._salts))
-        return self.rows.withColumn("salt", self._if_hot(scatter))
+        scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salt_count(key))
+        return rows.withColumn("salt", self._if_hot(key, scatter))
 
-    def copied_per_salt(self, table: DataFrame) -> DataFrame:
-        """A table with each row once for every salt that its key can have."""
-        return table.withColumn("salt", F.explode(F.sequence(F.lit(0), self._if_hot(F.lit(self._salts - 1)))))
+    def copied_per_salt(self, table: DataFrame, key: str) -> DataFrame:
+        """A table with each row once for every ``salt`` that its key can have."""
+        last_salt = self._if_hot(key, self._salt_count(key) - 1)
+        return table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
-    @property
-    def _salts(self) -> int:
-        # Salts fall on partitions by hash; a few per partition even out the collisions.
-        return 4 * shuffle_partitions(self.rows.sparkSession)
+    def _salt_count(self, key: str) -> Column:
+        position = F.array_position(F.lit(list(self.salts)), F.col(key)).cast("int")
+        return F.get(F.lit(list(self.salts.values())), position - 1)
 
-    def _if_hot(self, value: Column) -> Column:
-        return F.when(F.col(self.key).isin(self.hot_keys), value).otherwise(0)
+    def _if_hot(self, key: str, value: Column) -> Column:
+        return F.when(F.col(key).isin(list(self.salts)), value).otherwise(0)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows whose key may be hot with a table that has few rows per key."""
-    return SkewedRows(rows, key).join(table, how)
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
+    """Join rows whose key may be hot with a table that has few rows per key.
+
+    A table that passes the size check is broadcast. Beyond that the rows of each hot key are salted, and only
+    those keys of the table are copied. Finding the hot keys reads ``rows`` once more; where they are costly to
+    compute or joined repeatedly, pass the ``hot`` keys of the stored rows that they come from.
+    """
+    if how not in _LOOKUP_TYPES:
+        raise ValueError(f"a lookup must be one of {_LOOKUP_TYPES}, not {how}")
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = hot or HotKeys(rows, key)
+    if not hot.salts:
+        return rows.join(table, key, how)
+    return hot.salted(rows, key).join(hot.copied_per_salt(table, key), [key, "salt"], how).drop("salt")

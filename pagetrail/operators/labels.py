@@ -41,14 +41,17 @@ def topic_list(topics: DataFrame) -> list[str]:
 
 
 def with_label(
-    rows: DataFrame, labels: DataFrame, page: str = "id", name: str = "label", default: str | None = None
+    rows: DataFrame,
+    labels: DataFrame,
+    page: str = "id",
+    name: str = "label",
+    default: str | None = None,
+    may_be_hot: bool = True,
 ) -> DataFrame:
-    """Add, as the last column, the ``topic`` that ``labels`` (one row per ``id``) gives each row's page."""
-    labelled = lookup(rows, labels.selectExpr(f"id AS {page}", f"topic AS {name}"), page, "left")
-    return labelled.select(*rows.columns, F.coalesce(name, F.lit(default)).alias(name))
-
+    """Add, as the last column, the ``topic`` that ``labels`` (one row per ``id``) gives each row's page.
 
-def with_end_topics(edges: DataFrame, labels: DataFrame, default: str | None = None) -> DataFrame:
-    """Add ``previous_topic`` and ``current_topic``, the topics of an edge's source and target."""
-    sourced = with_label(edges, labels, "prev_id", "previous_topic", default)
-    return with_label(sourced, labels, "curr_id", "current_topic", default)
+    For rows that are already totalled per page, ``may_be_hot=False`` saves the search for hot pages.
+    """
+    topics = labels.select(F.col("id").alias(page), F.col("topic").alias(name))
+    labelled = lookup(rows, topics, page, "left") if may_be_hot else rows.join(topics, page, "left")
+    return labelled.select(*rows.columns, F.coalesce(name, F.lit(default)).alias(name))

@@ -1,4 +1,4 @@
-"""How rows are laid out over partitions."""
+"""How large rows are, and how they are laid out over partitions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +19,23 @@ def partition_sizes(rows: DataFrame, partitions: int) -> DataFrame:
     return sizes.select(F.lit(partitions).alias("partition_count"), "*")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimiser expects rows to have, from the sizes of the files behind them."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread an input too small to give each core a file split of its own."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * split_bytes else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _estimated_bytes(rows) < cores * _sql_settings(rows).filesMaxPartitionBytes()
+    return rows.repartition(cores) if is_small else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that the optimiser expects rows to have, from the sizes of the files behind them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sql_settings(rows: DataFrame):
+    """The session's settings in parsed form, where sizes such as ``10MB`` are numbers of bytes."""
+    return rows.sparkSession._jsparkSession.sessionState().conf()

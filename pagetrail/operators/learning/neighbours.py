@@ -1,31 +1,21 @@
-"""Nearest neighbours of every vector by cosine similarity, through an inverted-file index.
+"""Nearest neighbours of every vector by cosine similarity. Each is compared only with the cells near to it."""
 
-Vectors are grouped in cells around centroids, and each is compared only with the cells nearest to it. How
-many cells that takes is measured, not assumed: a trial set is searched exactly, and the search then visits
-as many cells as find the requested share of its true neighbours.
-"""
-
-import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import slices, to_lists, to_matrix, unit_rows, unit_vector, vector_sum
+from pagetrail.functions.vectors import to_matrix, unit_rows, unit_vector, vector_sum
 from pagetrail.operators.joins import lookup
+from pagetrail.operators.learning.cells import best_matches, with_cells
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.ranking import top_k
 from pagetrail.session import shuffle_partitions
 from pagetrail.sources.scratch import ScratchTable, materialise
 
-MAX_CELLS = 2**15
-MIN_CELL_ROWS = 256
 TILE_ROWS = 20_000
-TRIAL_QUERIES = 256
-_PRODUCTS_PER_STEP = 2**20
 _COMMON_CELL = -1
 
 
@@ -44,116 +34,63 @@ def nearest_neighbours(
     Similarities are exact; about ``recall`` of the neighbours are the truly nearest.
     """
     directions = vectors.select("id", unit_vector("vector", dimensions).alias("vector"))
-    points = materialise(directions.selectExpr("*", "concat(xxhash64(vector), xxhash64(0, vector)) AS twins"))
-    # Of equal vectors one searches for all, and only the first k + 1 can be among anyone's nearest.
-    distinct = ScratchTable(top_k(points, ["twins"], ["id"], k + 1).selectExpr("*", "place = 1 AS searches"))
-    if distinct.count == 0:
+    # Equal vectors share a 128-bit hash. One of them searches for all, and only the first k + 1 of them can
+    # be among anyone's nearest.
+    points = materialise(directions.selectExpr("*", "concat(xxhash64(vector), '/', xxhash64(0, vector)) AS twins"))
+    findable = ScratchTable(top_k(points, ["twins"], ["id"], k + 1).withColumn("searches", F.col("place") == 1))
+    if findable.count == 0:
         return points.selectExpr("id", "1 AS place", "id AS similar_id", "0D AS similarity")
 
-    cells = min(math.ceil(distinct.count / MIN_CELL_ROWS), math.isqrt(distinct.count), MAX_CELLS)
-    drawn = distinct.rows.orderBy(F.xxhash64("id")).limit(cells + TRIAL_QUERIES).select("vector").toArrow()
-    drawn = to_matrix(drawn["vector"], dimensions)
-    centroids = _centred(distinct.rows, drawn[:cells])
-    probes = _probes_needed(distinct.rows, centroids, drawn[-TRIAL_QUERIES:], k, recall)
-    placed = materialise(distinct.rows.withColumn("cells", _nearest_cells(centroids, probes)))
-
-    found = _search_cells(placed, dimensions, k + 1, tile_rows)
+    found = _search_cells(materialise(with_cells(findable, dimensions, k, recall)), dimensions, k + 1, tile_rows)
     order = [F.desc("similarity"), "similar_id"]
-    shared = materialise(top_k(found, ["twins"], order, k + 1).drop("place"))
-    others = lookup(points.select("id", "twins"), shared, "twins").where("id != similar_id")
+    per_vector = materialise(top_k(found, ["twins"], order, k + 1).drop("place"))
+    others = lookup(points.select("id", "twins"), per_vector, "twins").where("id != similar_id")
     return top_k(others, ["id"], order, k).select("id", "place", "similar_id", "similarity")
 
 
-def _best_matches(queries: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
-    """For each query, the row numbers of up to ``k`` candidates with the greatest products, best first."""
-    k = min(k, len(candidates))
-    best = np.empty((len(queries), k), np.int32)
-    for part in slices(len(queries), 1 + _PRODUCTS_PER_STEP // len(candidates)):
-        products = queries[part] @ candidates.T
-        top = np.argpartition(products, -k, axis=1)[:, -k:]
-        best[part] = np.take_along_axis(top, np.argsort(-np.take_along_axis(products, top, 1), axis=1), 1)
-    return best
-
-
-def _nearest_cells(centroids: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(_best_matches(to_matrix(vectors, centroids.shape[1]), centroids, count))
-
-    return nearest_cells("vector")
-
-
-def _centred(points: DataFrame, seeds: np.ndarray) -> np.ndarray:
-    """Each seed moved to the mean direction of the points nearest to it."""
-    dimensions = seeds.shape[1]
-    assigned = points.withColumn("cell", _nearest_cells(seeds, 1)[0])
-    sums = assigned.groupBy("cell").agg(vector_sum("vector", dimensions).alias("vector")).toArrow()
-    return unit_rows(to_matrix(sums.sort_by("cell")["vector"], dimensions)).astype(np.float32)
-
-
-def _probes_needed(points: DataFrame, centroids: np.ndarray, trials: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a trial vector must visit for ``recall`` of the true neighbours to lie in them."""
-    visit_order = np.argsort(np.argsort(-trials @ centroids.T, axis=1), axis=1).astype(np.int32) + 1
-
-    def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = to_matrix(batch["vector"], centroids.shape[1])
-            best = _best_matches(trials, vectors, k + 1)
-            trial, neighbours = np.repeat(np.arange(len(trials)), best.shape[1]), vectors[best.ravel()]
-            visit = visit_order[trial, _best_matches(neighbours, centroids, 1)[:, 0]]
-            similarity = np.einsum("ij,ij->i", trials[trial], neighbours)
-            yield pa.record_batch({"trial": trial, "similarity": similarity, "visit": visit})
-
-    found = points.select("vector").mapInArrow(search_exactly, "trial bigint, similarity float, visit int")
-    nearest = top_k(found, ["trial"], [F.desc("similarity"), "visit"], k + 1)
-    visits = [row.visit for row in nearest.where("place > 1 AND similarity != 0").collect()]
-    return int(np.quantile(visits or [1], recall, method="higher"))
-
-
-def _search_cells(placed: DataFrame, dimensions: int, k: int, tile_rows: int) -> DataFrame:
+def _search_cells(points: DataFrame, dimensions: int, k: int, tile_rows: int) -> DataFrame:
     """The ``k`` best members of each cell that a searching vector visits.
 
-    A cell with many members or visitors is cut into tiles of about ``tile_rows`` on either side. The ``k``
-    smallest ids form a cell that all visit: no search comes back short, and a zero vector, to which all
-    are equally near, gets the smallest ids.
+    The ``k`` smallest ids form a cell that all visit: no search comes back short, and a zero vector, to
+    which all are equally near, gets the smallest ids.
     """
-    smallest = [row.id for row in placed.select("id").orderBy("id").limit(k).collect()]
+    smallest = [row.id for row in points.select("id").orderBy("id").limit(k).collect()]
     home = F.when(F.col("id").isin(smallest), _COMMON_CELL).otherwise(F.col("cells")[0])
-    members = placed.select(home.alias("cell"), "id", "vector")
-    visitors = placed.where("searches").selectExpr(
-        f"explode(array_append(cells, {_COMMON_CELL})) AS cell", "twins", "vector AS query"
-    )
-    # At most MAX_CELLS + 1 rows.
-    grid = F.broadcast(
-        members.selectExpr("cell", "true AS member")
-        .union(visitors.selectExpr("cell", "false"))
-        .groupBy("cell")
-        .agg(
-            F.expr(f"ceil(count_if(member) / {tile_rows}) AS across"),
-            F.expr(f"ceil(count_if(NOT member) / {tile_rows}) AS down"),
-        )
-        .where("across > 0 AND down > 0")
+    members = points.select(home.alias("cell"), "id", "vector")
+    visitors = points.where("searches").select(
+        F.explode(F.array_append("cells", _COMMON_CELL)).alias("cell"), "twins", F.col("vector").alias("query")
     )
-    member_tiles = members.join(grid, "cell").selectExpr(
-        "cell", "pmod(xxhash64(id), across) AS x", "explode(sequence(0, down - 1)) AS y", "id", "vector"
+    visitor_tiles, member_tiles = _in_tiles(visitors, members, tile_rows)
+    return visitor_tiles.cogroup(member_tiles).applyInArrow(
+        partial(_search_tile, dimensions=dimensions, k=k), "twins string, similar_id string, similarity double"
     )
-    visitor_tiles = visitors.join(grid, "cell").selectExpr(
-        "cell", "explode(sequence(0, across - 1)) AS x", "pmod(xxhash64(twins), down) AS y", "twins", "query"
+
+
+def _in_tiles(visitors: DataFrame, members: DataFrame, tile_rows: int) -> tuple[GroupedData, GroupedData]:
+    """Both sides of every cell cut into a grid, so that no task gets more than about ``tile_rows`` of either."""
+    sides = members.selectExpr("cell", "true AS is_member").union(visitors.selectExpr("cell", "false"))
+    grids = sides.groupBy("cell").agg(
+        F.ceil(F.count_if("is_member") / tile_rows).alias("across"),
+        F.ceil(F.count_if(~F.col("is_member")) / tile_rows).alias("down"),
     )
+    # One row per cell, of which there are at most MAX_CELLS + 1.
+    grids = F.broadcast(grids.where("across > 0 AND down > 0"))
 
-    def by_tile(side: DataFrame) -> GroupedData:
-        tiled = side.withColumn("tile", F.concat_ws("/", "cell", "x", "y")).drop("cell", "x", "y")
+    def by_tile(side: DataFrame, x: str, y: str) -> GroupedData:
+        placed = side.join(grids, "cell").selectExpr("*", f"{x} AS x", f"{y} AS y")
+        tiled = placed.select(F.concat_ws("/", "cell", "x", "y").alias("tile"), *side.drop("cell").columns)
         return tiled.repartition(shuffle_partitions(side.sparkSession), "tile").groupBy("tile")
 
-    return by_tile(visitor_tiles).cogroup(by_tile(member_tiles)).applyInArrow(
-        partial(_search_tile, dimensions=dimensions, k=k), "twins string, similar_id string, similarity double"
+    return (
+        by_tile(visitors, x="explode(sequence(0, across - 1))", y="pmod(xxhash64(twins), down)"),
+        by_tile(members, x="pmod(xxhash64(id), across)", y="explode(sequence(0, down - 1))"),
     )
 
 
 def _search_tile(visitors: pa.Table, members: pa.Table, *, dimensions: int, k: int) -> pa.Table:
     members = members.sort_by("id")
     queries, candidates = to_matrix(visitors["query"], dimensions), to_matrix(members["vector"], dimensions)
-    best = _best_matches(queries, candidates, k) if len(members) else np.empty((len(visitors), 0), np.int32)
+    best = best_matches(queries, candidates, k)
     # Worked out again term by term, a pair's similarity is the same from either side.
     similarity = (unit_rows(queries)[:, None] * unit_rows(candidates)[best]).sum(axis=2)
     return pa.table(

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pagetrail.session import shuffle_partitions
@@ -18,7 +18,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     hot group brings only ``k`` rows from each.
     """
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("place", place).where(f"place <= {k}")
+    return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -26,33 +26,20 @@ def first_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column |
     return top_k(rows, by, order, 1).drop("place")
 
 
-def with_totals_above(
-    histogram: DataFrame, by: Sequence[str], value: str, totals: Mapping[str, str]
-) -> DataFrame:
+def with_totals_above(histogram: DataFrame, by: Sequence[str], value: str, totals: Mapping[str, str]) -> DataFrame:
     """Running totals down a histogram, which has one row per group and integer ``value``.
 
     ``totals`` maps each new column to the column that it sums over the group's rows of greater value.
     Values are cut into bands of 65,536: one window runs inside a band and one over the sums of the bands,
     so that for 32-bit values neither sees more than 65,536 rows.
     """
-
-    def running(column: str, partition: Sequence[str], order: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(F.desc(order))
-        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
-
     banded = histogram.withColumn("band", F.struct(*by, F.shiftright(value, _BAND_BITS).alias("number")))
     band_sums = banded.groupBy("band").agg(*[F.sum(column).alias(name) for name, column in totals.items()])
-    group = [f"band.{name}" for name in by]
-    offsets = band_sums.withColumns({name: running(name, group, "band.number") for name in totals})
-    complete = {name: F.col(name) + running(column, ["band"], value) for name, column in totals.items()}
-    return banded.join(offsets, "band").withColumns(complete).drop("band")
-
-
-def _in_pieces(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Rows cut into equal ranges of key and order, numbered as ``piece``, so that a hot key spans many."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
-    # Range bounds come from a sample, so they are fixed by writing before two readers rely on them.
-    return materialise(ranged.withColumn("piece", F.spark_partition_id()))
+    over_bands = Window.partitionBy(*[f"band.{name}" for name in by]).orderBy(F.desc("band.number"))
+    in_band = Window.partitionBy("band").orderBy(F.desc(value))
+    higher_bands = band_sums.withColumns({name: _sum_before(name, over_bands) for name in totals})
+    complete = {name: F.col(name) + _sum_before(column, in_band) for name, column in totals.items()}
+    return banded.join(higher_bands, "band").withColumns(complete).drop("band")
 
 
 def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -61,42 +48,42 @@ def with_position(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     ``order`` must be unique within a key. Only the sizes of a key's pieces are added up across tasks.
     """
     pieces = _in_pieces(rows, key, order)
-    offsets = (
-        pieces.groupBy(key, "piece")
-        .count()
-        .selectExpr(
-            key,
-            "piece",
-            f"sum(count) OVER (PARTITION BY {key} ORDER BY piece) - count AS earlier",
-            f"sum(count) OVER (PARTITION BY {key}) AS size",
-        )
-    )
-    within = f"OVER (PARTITION BY {key}, piece ORDER BY {', '.join(order)})"
-    return pieces.join(offsets, [key, "piece"]).selectExpr(
-        *rows.columns, f"earlier + row_number() {within} AS position", "size"
+    of_key, in_piece = Window.partitionBy(key), Window.partitionBy(key, "piece").orderBy(*order)
+    sizes = pieces.groupBy(key, "piece").count()
+    offsets = sizes.withColumns(
+        {"earlier": _sum_before("count", of_key.orderBy("piece")), "size": F.sum("count").over(of_key)}
     )
+    position = F.col("earlier") + F.row_number().over(in_piece)
+    return pieces.join(offsets, [key, "piece"]).select(*rows.columns, position.alias("position"), "size")
 
 
-def with_adjacent(rows: DataFrame, key: str, order: Sequence[str], value: Column) -> DataFrame:
-    """Add ``before`` and ``after``: the ``value`` of the adjacent rows of the same key, like lag and lead.
+def with_adjacent(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``before`` and ``after``: structs of these columns of the adjacent rows of a key, like lag and lead.
 
     ``order`` must be unique within a key. Only the first and last row of each piece are passed across tasks.
     """
-    pieces = _in_pieces(rows.withColumn("own", value), key, order)
-    position = F.struct(*order)
-    across = Window.partitionBy(key).orderBy("piece")
-    borders = (
-        pieces.groupBy(key, "piece")
-        .agg(F.min_by("own", position).alias("opening"), F.max_by("own", position).alias("closing"))
-        .select(
-            key,
-            "piece",
-            F.lag("closing").over(across).alias("before"),
-            F.lead("opening").over(across).alias("after"),
-        )
-        .where("before IS NOT NULL OR after IS NOT NULL")
+    pieces = _in_pieces(rows, key, order)
+    own, position = F.struct(*columns), F.struct(*order)
+    over_pieces, in_piece = Window.partitionBy(key).orderBy("piece"), Window.partitionBy(key, "piece").orderBy(*order)
+    ends = pieces.groupBy(key, "piece").agg(
+        F.min_by(own, position).alias("first"), F.max_by(own, position).alias("last")
     )
-    within = f"OVER (PARTITION BY {key}, piece ORDER BY {', '.join(order)})"
-    return pieces.join(borders, [key, "piece"], "left").selectExpr(
-        *rows.columns, f"lag(own, 1, before) {within} AS before", f"lead(own, 1, after) {within} AS after"
+    borders = ends.select(
+        key, "piece", F.lag("last").over(over_pieces).alias("before"), F.lead("first").over(over_pieces).alias("after")
+    ).where("before IS NOT NULL OR after IS NOT NULL")
+    return pieces.join(borders, [key, "piece"], "left").select(
+        *rows.columns,
+        F.coalesce(F.lag(own).over(in_piece), "before").alias("before"),
+        F.coalesce(F.lead(own).over(in_piece), "after").alias("after"),
     )
+
+
+def _sum_before(column: str, window: WindowSpec) -> Column:
+    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)
+
+
+def _in_pieces(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Rows cut into equal ranges of key and order, numbered as ``piece``, so that a hot key spans many."""
+    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+    # Range bounds come from a sample, so they are fixed by writing before two readers rely on them.
+    return materialise(ranged.withColumn("piece", F.spark_partition_id()))

@@ -38,7 +38,7 @@ def length_history(revisions: DataFrame) -> DataFrame:
     lengths = revisions.selectExpr(
         "revision_id", "id", "edited_at", "if(deleted, NULL, length(text)) AS text_length"
     ).distinct()
-    timeline = with_adjacent(lengths, "id", ["edited_at", "revision_id"], F.struct("edited_at", "text_length"))
+    timeline = with_adjacent(lengths, "id", ["edited_at", "revision_id"], ["edited_at", "text_length"])
     return timeline.where("text_length IS NOT NULL").selectExpr(
         "revision_id",
         "id",

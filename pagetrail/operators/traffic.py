@@ -88,7 +88,7 @@ def top_pages_per_topic(edges: DataFrame, labels: DataFrame, k: int = 10) -> Dat
     pages = titles.groupBy(F.expr("curr_id AS page_id")).agg(
         F.min("curr_title").alias("title"), F.sum("clicks").alias("total_clicks")
     )
-    labelled = materialise(with_label(pages, labels, "page_id", "topic", UNKNOWN_TOPIC))
+    labelled = materialise(with_label(pages, labels, "page_id", "topic", UNKNOWN_TOPIC, may_be_hot=False))
     totals = labelled.groupBy("topic").agg(F.sum("total_clicks").alias("topic_clicks"))
     best = top_k(labelled, ["topic"], [F.desc("total_clicks"), "page_id"], k)
     return best.join(totals, "topic").selectExpr(

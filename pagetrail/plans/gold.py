@@ -63,5 +63,5 @@ def topic_crossings(
     texts = read_input(spark, articles, target).select("id", "text")
     clicked = materialise(with_incoming_edges(texts, edges).where("incoming_edges > 0"))
     model = TopicModel(learn_word_vectors(clicked, weight="incoming_edges", settings=settings), topics)
-    article_topics = model.assign(clicked).select("id", "topic")
-    return write_table(crossings.heat_map_cells(crossings.crossings_by_arrival(edges, article_topics)), target)
+    totals = crossings.crossings_by_arrival(edges, model.assign(clicked))
+    return write_table(crossings.heat_map_cells(totals, topics), target)

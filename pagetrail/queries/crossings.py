@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.operators import crossings
+from pagetrail.operators.articles import with_incoming_edges
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.labels import STANDARD_TOPICS, UNKNOWN_TOPIC, with_label
 from pagetrail.queries.inputs import editor_labels, silver_articles, silver_edges, sql_with
@@ -10,9 +11,9 @@ from pagetrail.queries.inputs import editor_labels, silver_articles, silver_edge
 
 def label_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic-to-topic clicks with each edge weighted by the arrivals at its source, as in the heat map."""
-    ids = silver_articles(spark, data_dir).select("id")
-    article_topics = with_label(ids, editor_labels(spark, data_dir), name="topic", default=UNKNOWN_TOPIC)
-    return crossings.crossings_by_arrival(silver_edges(spark, data_dir), article_topics)
+    edges, ids = silver_edges(spark, data_dir), silver_articles(spark, data_dir).select("id")
+    labelled = with_label(ids, editor_labels(spark, data_dir), name="topic", default=UNKNOWN_TOPIC)
+    return crossings.crossings_by_arrival(edges, with_incoming_edges(labelled, edges))
 
 
 LABEL_CROSSINGS_SQL = f"""{sql_with("edges", "texts")},

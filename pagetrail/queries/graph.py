@@ -36,7 +36,7 @@ def label_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities that readers move within, with editors' labels alongside for comparison only."""
     found = communities.page_communities(silver_edges(spark, data_dir))
-    labelled = with_label(found, editor_labels(spark, data_dir), "page_id")
+    labelled = with_label(found, editor_labels(spark, data_dir), "page_id", may_be_hot=False)
     return labelled.select("page_id", "label", "community_id", "community_size")
 
 

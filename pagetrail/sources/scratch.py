@@ -18,13 +18,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="pagetrail-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder is not None:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pagetrail-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -33,24 +32,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/pagetrail/{application}/{name}-{uuid.uuid4().hex}"
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute rows once for several readers."""
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), "error")
+
+
 class ScratchTable:
     """Rows written to scratch space, with their ``count`` and any further aggregates taken on the way."""
 
     def __init__(self, rows: DataFrame, **metrics: Column):
         observation = Observation()
         aggregates = [metric.alias(name) for name, metric in metrics.items()]
-        observed = rows.observe(observation, F.expr("count(*) AS count"), *aggregates)
+        observed = rows.observe(observation, F.count("*").alias("count"), *aggregates)
         self._path = scratch_path(rows.sparkSession, "rows")
+        self._metric_columns = metrics
         self.rows = write_table(observed, self._path, "error")
         self.metrics = observation.get
         self.count = self.metrics["count"]
 
+    def replaced_by(self, rows: DataFrame) -> "ScratchTable":
+        """The next state of a loop, with the same metrics. This one is discarded once that is written."""
+        successor = ScratchTable(rows, **self._metric_columns)
+        self.discard()
+        return successor
+
     def discard(self) -> None:
         """Remove the files once nothing will read them again."""
         file_system, location = locate(self.rows.sparkSession, self._path)
         file_system.delete(location, True)
-
-
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers."""
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"), "error")
