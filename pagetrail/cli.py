@@ -1,25 +1,40 @@
 """The command line: ``python -m pagetrail <job> ...``, or the same arguments under ``spark-submit``."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetrail.operators.labels import STANDARD_TOPICS
+from pagetrail.operators.learning.skipgram import SkipGram
 from pagetrail.plans import bronze, gold, medallion, merges, models, silver
 from pagetrail.queries.catalogue import all_queries
 from pagetrail.session import build_session
 from pagetrail.sources.tables import SAVE_MODES, write_table
 from pagetrail.streaming import commands
 
+
+def _partition_count(text: str) -> int | None:
+    return None if text == "auto" else int(text)
+
+
+def _skip_gram_settings(text: str) -> SkipGram:
+    types = {field.name: field.type for field in dataclasses.fields(SkipGram)}
+    pairs = [setting.split("=") for setting in text.split(",")]
+    if any(name not in types for name, _ in pairs):
+        raise argparse.ArgumentTypeError(f"the settings are {', '.join(types)}")
+    return SkipGram(**{name: types[name](value) for name, value in pairs})
+
+
 _PATH_HELP = {
     "source": "folder or table to read",
     "clickstream": "silver click table",
     "articles": "silver article table",
     "labels": "table of editors' labels",
     "word_vectors": "stored word vectors",
+    "cells": "gold table of topic crossings",
     "changes": "table with a batch of changes",
     "folder": "folder in which files land",
     "data_dir": "folder of the standard tables",
@@ -32,16 +47,15 @@ _PATH_HELP = {
 _ARGUMENTS = {
     **{name: {"help": text} for name, text in _PATH_HELP.items()},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-    "partitions": {
-        "type": lambda text: None if text == "auto" else int(text),
-        "help": "number of partitions of a bronze table, or 'auto' for one per file split",
-    },
+    "partitions": {"type": _partition_count, "help": "partitions of a bronze table; 'auto' for one per file split"},
     "delimiter": {"type": lambda text: text.replace("\\t", "\t"), "help": "field separator"},
     "mode": {"choices": SAVE_MODES, "help": "what to do if the table exists"},
     "header": {"action": argparse.BooleanOptionalAction, "help": "whether each file starts with a header"},
     "columns_from_header": {"action": "store_true", "help": "take column names and order from the header"},
     "k": {"type": int, "help": "length of each list"},
     "topics": {"nargs": "+", "help": "topic words; the earlier wins a tie"},
+    "settings": {"type": _skip_gram_settings, "help": "word vector settings, e.g. 'dimensions=50,seed=1'"},
+    "log_scale": {"action": "store_true", "help": "give ln(1 + clicks) in place of clicks"},
     "fraction": {"type": float, "help": "share of the pages to draw"},
     "seed": {"type": int, "help": "seed of the draw"},
     "resume": {"action": "store_true", "help": "keep the tables that earlier attempts finished"},
@@ -64,11 +78,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "clean-articles": silver.clean_articles,
     "split-clickstream": silver.split_clickstream,
     "quarantine-article-lines": silver.quarantine_article_lines,
+    "quarantine-article-files": silver.quarantine_article_files,
     "sample-pages": silver.sample_pages,
     "most-frequent-pages": gold.most_frequent_pages,
     "long-tail-curve": gold.long_tail_curve,
     "article-length-by-topic": gold.article_length_by_topic,
     "topic-crossings": gold.topic_crossings,
+    "topic-matrix": gold.topic_matrix,
     "health-check": medallion.check_health,
     "run-medallion": medallion.run_medallion,
     "train-word-vectors": models.train_word_vectors,

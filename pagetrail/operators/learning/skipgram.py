@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pagetrail.functions.text import tokens
 from pagetrail.functions.vectors import GRID_STEP, slices, to_lists, to_matrix, vector_sum
@@ -71,14 +70,14 @@ class ContextModel:
     @classmethod
     def whitened(cls, settings: SkipGram, noise: np.ndarray, vectors: np.ndarray) -> "ContextModel":
         """The same span in a basis that is orthonormal under the noise, where plain gradients point well."""
-        scale = np.sqrt(noise)[:, None]
-        left, _, right = np.linalg.svd(vectors * scale, full_matrices=False)
-        return cls(settings, noise.astype(np.float32), (left @ right / scale).astype(np.float32))
+        variances, axes = np.linalg.eigh(np.einsum("ci,cj->ij", vectors * noise[:, None], vectors))
+        whitening = (axes / np.sqrt(variances.clip(1e-12 * variances.max()))) @ axes.T
+        return cls(settings, noise.astype(np.float32), np.einsum("ci,ij->cj", vectors, whitening).astype(np.float32))
 
     def stepped(self, gradient: np.ndarray, spread: np.ndarray) -> "ContextModel":
         """The model after one step, given the gradient and the second moment of the word vectors."""
         damped = spread + (1e-6 * np.trace(spread) + 1e-12) * np.eye(len(spread))
-        step = np.linalg.solve(damped, gradient.T).T / self.noise[:, None]
+        step = np.einsum("ci,ij->cj", gradient, np.linalg.inv(damped)) / self.noise[:, None]
         return self.whitened(self.settings, self.noise, self.vectors + (1 + 1 / self.settings.negatives) * step)
 
     def fit_words(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -65,3 +65,10 @@ def topic_crossings(
     model = TopicModel(learn_word_vectors(clicked, weight="incoming_edges", settings=settings), topics)
     totals = crossings.crossings_by_arrival(edges, model.assign(clicked))
     return write_table(crossings.heat_map_cells(totals, topics), target)
+
+
+def topic_matrix(
+    spark: SparkSession, cells: Table, target: str, topics: Sequence[str] = STANDARD_TOPICS, log_scale: bool = False
+) -> DataFrame:
+    """Lay stored topic crossings out as the heat map shows them: a row per previous topic, a column per topic."""
+    return write_table(crossings.transition_matrix(read_input(spark, cells, target), topics, log_scale), target)

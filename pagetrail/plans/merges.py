@@ -1,6 +1,6 @@
 """Stored tables that batches of changes keep current. A batch may come again, whole or in part."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.numbers import usable_count
@@ -16,6 +16,13 @@ _TOTALS_SCHEMA = (
 )
 
 
+def _next_merge(table: KeyedTable) -> int:
+    batch = table.next_batch()
+    if batch == 0:
+        raise RuntimeError(f"{table.path} must be started before anything is merged into it")
+    return batch
+
+
 class ClickTotals:
     """Total clicks per source, target and type.
 
@@ -25,39 +32,46 @@ class ClickTotals:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
         self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS_SCHEMA, _EDGE_KEY)
+        self._reports_path = f"{path}/reports"
 
     def start(self, edges: DataFrame) -> None:
         """Write the totals of the silver edges, unless the table has been started already."""
-        self.totals.upsert(0, _summed(_as_totals(edges, "0L", "timestamp(NULL)")))
+        never = F.lit(None).cast("timestamp")
+        self.totals.upsert(0, _summed(_as_totals(edges, feed_records=0, last_received_at=never)))
 
     def merge(self, feed: DataFrame) -> None:
         """Add the raw reports whose ``record_id`` has not been merged before."""
-        batch = self.totals.next_batch()
-        if batch == 0:
-            raise RuntimeError(f"{self.path} must be started before anything is merged into it")
+        batch = _next_merge(self.totals)
         reports = distinct_reports(feed, *_EDGE_KEY, "n", "received_at")
+        reports = reports.withColumn("arrival", F.unix_micros("received_at"))
         if batch > 1:
-            seen = self.spark.read.schema("record_id bigint").parquet(*map(self._reports, range(1, batch)))
-            reports = reports.join(seen, "record_id", "left_anti")
-        amounts = _summed(_as_totals(write_table(reports, self._reports(batch)), "1L", "received_at"))
+            reports = reports.join(self._seen_before(batch, feed), "record_id", "left_anti")
+        new_reports = write_table(reports, f"{self._reports_path}/batch={batch}")
+        amounts = _summed(_as_totals(new_reports, feed_records=1, last_received_at=F.col("received_at")))
         self.totals.upsert(batch, _summed(amounts.unionByName(self.totals.read(matching=amounts))))
 
     def read(self) -> DataFrame:
         """The current totals."""
         return self.totals.read()
 
-    def _reports(self, batch: int) -> str:
-        return f"{self.path}/reports/batch={batch}"
+    def _seen_before(self, batch: int, feed: DataFrame) -> DataFrame:
+        """The merged reports that a feed could repeat.
+
+        A resent report keeps its ``received_at``, so the scan can skip all history outside the feed's span.
+        """
+        first, last = feed.select(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
+        earlier = [f"{self._reports_path}/batch={number}" for number in range(1, batch)]
+        merged = self.spark.read.schema("record_id bigint, arrival bigint").parquet(*earlier)
+        return merged.where(F.col("arrival").between(first, last)).select("record_id")
 
 
-def _as_totals(edges: DataFrame, feed_records: str, last_received_at: str) -> DataFrame:
-    return edges.withColumn("n", usable_count()).selectExpr(
+def _as_totals(edges: DataFrame, feed_records: int, last_received_at: Column) -> DataFrame:
+    return edges.select(
         *_EDGE_KEY,
-        "coalesce(n, 0L) AS total_n",
-        f"{feed_records} AS feed_records",
-        f"{last_received_at} AS last_received_at",
+        F.coalesce(usable_count(), F.lit(0)).alias("total_n"),
+        F.lit(feed_records).alias("feed_records"),
+        last_received_at.alias("last_received_at"),
     )
 
 
@@ -81,9 +95,7 @@ class CurrentArticles:
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply those raw revisions that are newer than what the table holds."""
-        batch = self.versions.next_batch()
-        if batch == 0:
-            raise RuntimeError(f"{self.versions.path} must be started before anything is merged into it")
+        batch = _next_merge(self.versions)
         incoming = latest_versions(clean_revisions(revisions))
         self.versions.upsert(batch, superseding(incoming, self.versions.read(matching=incoming)).drop("replaces"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagetrail.operators import cleaning, quality, sampling
 from pagetrail.plans.concurrency import run_together
 from pagetrail.sources.filesystem import require_apart
+from pagetrail.sources.raw_files import read_numbered_lines
 from pagetrail.sources.tables import Table, read_input, write_table
 
 
@@ -35,6 +36,12 @@ def quarantine_article_lines(spark: SparkSession, source: Table, quarantine: str
     return write_table(quality.rejected_article_lines(read_input(spark, source, quarantine)), quarantine)
 
 
+def quarantine_article_files(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
+    """From a folder of article files, store the lines that will not reach silver, with file, position and reason."""
+    require_apart(spark, source, quarantine)
+    return quarantine_article_lines(spark, read_numbered_lines(spark, source), quarantine)
+
+
 def sample_pages(
     spark: SparkSession, clickstream: Table, articles: Table, target: str, fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:

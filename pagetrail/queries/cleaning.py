@@ -1,5 +1,7 @@
 """Cleaning, step by step and as a whole, and reports on the quality of the bronze data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.operators import cleaning, layout, quality
@@ -13,6 +15,38 @@ _BRONZE_IDS = {"clickstream": CLICK_IDS, "articles": ARTICLE_IDS}
 _BRONZE_COLUMNS = {"clickstream": CLICK_COLUMNS, "articles": ARTICLE_COLUMNS}
 
 
+def _complete_sql(columns: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click rows after the first cleaning step: those without any null, otherwise unchanged."""
+    return cleaning.drop_incomplete(load(spark, data_dir, "clickstream"))
+
+
+DROP_INCOMPLETE_SQL = f"SELECT * FROM clickstream WHERE {_complete_sql(CLICK_COLUMNS)}"
+
+
+def normalise_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click rows after the second cleaning step: ids reduced to their digits, but not yet checked."""
+    return cleaning.strip_ids(drop_incomplete(spark, data_dir), CLICK_IDS)
+
+
+NORMALISE_IDS_SQL = f"""
+    SELECT * REPLACE ({digits_sql("prev_id")} AS prev_id, {digits_sql("curr_id")} AS curr_id)
+    FROM ({DROP_INCOMPLETE_SQL})"""
+
+
+def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click rows after the third cleaning step: both ids fit 32 bits, and only trimming is left to do."""
+    return cleaning.strip_ids(cleaning.keep_valid_ids(drop_incomplete(spark, data_dir), CLICK_IDS), CLICK_IDS)
+
+
+VALID_IDS_SQL = f"""
+    SELECT * FROM ({NORMALISE_IDS_SQL})
+    WHERE try_cast(prev_id AS INTEGER) IS NOT NULL AND try_cast(curr_id AS INTEGER) IS NOT NULL"""
+
+
 def clean_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver click table: complete rows with sound ids, stripped and trimmed."""
     return silver.clean_clickstream(spark, load(spark, data_dir, "clickstream"), scratch_path(spark, "silver"))
@@ -77,7 +111,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _funnel_sql(table: str) -> str:
     columns, ids = _BRONZE_COLUMNS[table], _BRONZE_IDS[table]
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+    complete = _complete_sql(columns)
     sound = " AND ".join(map(sound_id_sql, ids))
     stripped = " OR ".join(f"{name} != {digits_sql(name)}" for name in ids)
     padded = " OR ".join(f"{name} != trim({name}, ' ')" for name in columns if name not in ids)

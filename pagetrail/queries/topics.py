@@ -72,6 +72,12 @@ def topic_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.topic_crossings(spark, edges, articles, scratch_path(spark, "gold"), topic_words(spark, data_dir))
 
 
+def topic_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map of clicks between learned topics in wide form, with a log-scaled column per topic."""
+    cells, topics = topic_crossings(spark, data_dir), topic_words(spark, data_dir)
+    return gold.topic_matrix(spark, cells, scratch_path(spark, "gold"), topics, log_scale=True)
+
+
 def topic_crossings_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks between learned topics, with one topic per page and every edge counted once."""
     page_topics = _topic_model(spark, data_dir).page_topics(silver_articles(spark, data_dir))

@@ -9,6 +9,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to a folder, that match a glob pattern."""
     literal = "".join("\\" + char if char in "*?[]{}" else char for char in folder)

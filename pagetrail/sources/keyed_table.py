@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetrail.sources.filesystem import create_marker, list_matching
+from pagetrail.sources.tables import no_rows
 
 _CHANGES = "_CHANGES"
 _WHOLE = "_WHOLE"
@@ -20,9 +21,7 @@ class KeyedTable:
     written, which bounds the folders that a reader has to merge.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 16):
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -37,15 +36,15 @@ class KeyedTable:
         """The current rows: all, or those whose key occurs in ``matching``."""
         batches = self._live_batches()
         if not batches:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
         rows = reader.parquet(*map(self._folder, batches))
         if matching is not None:
             rows = rows.join(matching.select(self.key), self.key, "left_semi")
         if len(batches) > 1:
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
-            rows = rows.withColumn("batch", age).where("batch = 1")
-        return rows.drop("batch")
+            recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
+            rows = rows.withColumn("recency", recency).where("recency = 1")
+        return rows.drop("batch", "recency")
 
     def upsert(self, batch: int, changed: DataFrame) -> None:
         """Insert or replace rows, given one per key, unless this batch has been applied before."""

@@ -1,15 +1,16 @@
 """Raw deliveries: delimited click files and JSON Lines article files.
 
-Each function takes ``spark.read`` or ``spark.readStream``, so batch and streaming loads parse alike.
+The parsing readers take ``spark.read`` or ``spark.readStream``, so batch and streaming loads parse alike.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pagetrail.functions.json_lines import parse_object
 from pagetrail.functions.text import is_blank
 from pagetrail.sources import schemas
+from pagetrail.sources.scratch import materialise
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -47,6 +48,22 @@ def read_article_files(reader: Reader, folder: str) -> DataFrame:
     verbatim in ``corrupt_record``; it never affects another row.
     """
     lines = reader.text(folder, recursiveFileLookup=True).toDF("line").where(~is_blank("line"))
-    return with_parsed_article(lines).selectExpr(
-        "article.*", "if(article IS NULL, line, NULL) AS corrupt_record"
+    return with_parsed_article(lines).selectExpr("article.*", "if(article IS NULL, line, NULL) AS corrupt_record")
+
+
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of the text files in a folder, with its ``file_name`` and its ``line_no`` from 1.
+
+    A large file is read in splits, side by side. A first pass counts the lines of each split, so that the
+    second can number them without sorting or gathering a file.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
     )
+    splits = lines.groupBy("file_name", "split").agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    offsets = materialise(splits.select("file_name", "split", (last_line_no - F.col("last_row")).alias("offset")))
+    return lines.join(offsets, ["file_name", "split"]).selectExpr("file_name", "row + offset AS line_no", "line")

@@ -25,6 +25,11 @@ def read_input(spark: SparkSession, table: Table, *targets: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the optimiser so, which then drops it from unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write rows as a Parquet table and return the table as it then stands."""
     rows.write.mode(mode).parquet(path)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from pagetrail.session import temporary_settings
+from pagetrail.sources.filesystem import exists
+from pagetrail.sources.tables import no_rows
 
 # State on the executors' disks instead of their heaps, with only each batch's changes saved.
 _STATE_SETTINGS = {
@@ -22,9 +24,7 @@ def file_reader(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def read_parquet_stream(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of Parquet files as they land in a folder or below it."""
     return file_reader(spark, files_per_batch).schema(schema).parquet(folder, recursiveFileLookup=True)
 
@@ -62,5 +62,7 @@ def append_batch(rows: DataFrame, table: str, number: int) -> None:
 
 
 def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows that :func:`append_batch` added to a table."""
+    """All rows that :func:`append_batch` added to a table; none before the first batch."""
+    if not exists(spark, table):
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(table, recursiveFileLookup=True)

@@ -16,6 +16,7 @@ TITLES = [None, "", "  ", " Padded ", "\tTabbed", "\xa0Fixed", "Ünï", "～", "
 WORDS = ["art", "Art", "music", "MUSIC.", "science", "ÄB", "äb", "𠮷", "～", "a\xa0b", "", "x\ty", "z\x0b"]
 TEXTS = [None, "", "   ", "\t\n", " \tlead", "trail\n\n ", "one", "🔭" * 4]
 TOPICS = ["art", "music", "science", "miscellany", "unknown"]
+TYPES = ["link"] * 6 + ["link ", "LINK", "", None]
 START = datetime(2025, 3, 3)
 
 CLICK_LINES = [
@@ -65,7 +66,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def edge() -> tuple:
         source, target = None if rng.random() < 0.1 else page(), page()
         count = rng.choice(BAD_COUNTS if rng.random() < 0.15 else COUNTS)
-        return source, target, count, title(source), title(target), rng.choice(["link"] * 6 + ["link ", "LINK", "", None])
+        return source, target, count, title(source), title(target), rng.choice(TYPES)
 
     def report(record_id: int) -> tuple:
         counted = START + timedelta(hours=rng.randrange(0, 20 * 24, 6), microseconds=rng.choice([0, -1]))
