@@ -1,3 +1,5 @@
+"""The Spark session and the folders of tables that the tests share."""
+
 import pytest
 
 from pagetrail.operators.joins import HOT_KEY_ROWS_SETTING
@@ -10,6 +12,7 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -46,6 +46,7 @@ ARTICLE_LINES = [
     ' \t{"title": "T", "text": "caf\\u00e9 \\"x\\" \\\\", "id": 2} ',
     '{"\\u0069d": "\\u0033", "text": "music", "title": "T", "ID": "4", "": 0}',
     '{"id": 5, "text": "12", "title": "true", "a": [1, "x"], "b": {"id": 1}, "c": 1.0, "d": 1e3, "e": false}',
+    '{"id": 99999999999999999999999, "text": "", "title": " "}',
     '{"id": -6, "text": "[", "title": "{", "c": 7, "d": null}',
 ]
 

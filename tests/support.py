@@ -1,8 +1,12 @@
 """Helpers shared by the tests."""
 
+import contextlib
 import datetime
+import io
 import math
 import os
+import re
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pagetrail.queries.inputs import sql_with
 from pagetrail.sources import schemas
 
 
@@ -30,6 +35,37 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def cleaned(folder: str, table: str, columns: str) -> list[tuple]:
+    """Columns of one of the cleaned tables that ``sql_with`` defines, worked out without Spark."""
+    return as_rows(run_sql(f"{sql_with(table)} SELECT {columns} FROM {table}", folder))
+
+
+def labels_by_page(folder: str, condition: str = "true") -> dict[str, str]:
+    """The topics that editors gave to pages."""
+    return dict(as_rows(run_sql(f"SELECT id, topic FROM article_labels WHERE {condition}", folder)))
+
+
+def split_tokens(text: str) -> list[str]:
+    """The tokens of a text, worked out without Spark."""
+    pieces = re.split("[ \t\n\x0b\f\r]", text.lower())
+    while text and pieces and not pieces[-1]:
+        pieces.pop()
+    return pieces
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> None:
+    """Write a text file, and any folders that it needs."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     """Rows under a Spark schema. Naive times are taken as UTC."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
