@@ -34,7 +34,8 @@ def to_page_key(page_id: str) -> Column:
     zeros = f"(length({page_id}) - length({digits}))"
     padded = f"bigint(rpad({digits}, 10, '0'))"
     return F.expr(f"""
-        CASE WHEN {digits} = '' THEN {_ONLY_ZEROS}L + length({page_id})
+        CASE WHEN {page_id} >= '1' THEN shiftleft(bigint(rpad({page_id}, 10, '0')), {_LENGTH_BITS}) + length({page_id})
+        WHEN {digits} = '' THEN {_ONLY_ZEROS}L + length({page_id})
         ELSE -{zeros} * {2**_DIGIT_BITS}L + shiftleft({padded}, {_LENGTH_BITS}) + length({digits}) END
     """)
 

@@ -56,17 +56,17 @@ def clicked_links(edges: DataFrame) -> DataFrame:
     return materialise(links.agg(F.count("*").alias("edges"), F.sum("clicks").alias("clicks")))
 
 
-def reader_steps(links: DataFrame) -> DataFrame:
+def reader_steps(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Clicked links with the ``chance`` that a click on the source takes them.
 
-    Every page also gets a step to itself, marked ``stays``. It carries the page's own values into the
+    Every ``page`` also gets a step to itself, marked ``stays``. It carries the page's own values into the
     aggregate that collects what its neighbours send, which saves joining them back on.
     """
     totals = links.groupBy("source").agg(F.sum("clicks").alias("leaving"))
     moves = lookup(links, totals, "source").selectExpr(
         "source", "target", "clicks / leaving AS chance", "false AS stays"
     )
-    stays = linked_pages(links).selectExpr("page AS source", "page AS target", "0D AS chance", "true AS stays")
+    stays = pages.selectExpr("page AS source", "page AS target", "0D AS chance", "true AS stays")
     return moves.unionByName(stays)
 
 
@@ -80,7 +80,8 @@ def pinned_links(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]
     """
     spark = links.sparkSession
     stored = ScratchTable(links)
-    hubs = HotKeys(stored.rows, "source")
+    # Salts cost a second shuffle in every step, which pays only for a hub that would double a task's work.
+    hubs = HotKeys(stored.rows, "source", tolerated=1)
     key, rows = (["source", "salt"], hubs.salted(stored.rows, "source")) if hubs.salts else (["source"], stored.rows)
     tasks = min(max(spark.sparkContext.defaultParallelism, stored.count // LINKS_PER_TASK), shuffle_partitions(spark))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
-from pagetrail.operators.graph.links import busiest_source, clicked_links, pinned_links, reader_steps
+from pagetrail.operators.graph.links import busiest_source, clicked_links, linked_pages, pinned_links, reader_steps
 from pagetrail.sources.scratch import ScratchTable
 
 # So many steps run as one job before their result is written and checked.
@@ -22,7 +22,7 @@ def likeliest_routes(edges: DataFrame) -> DataFrame:
     offered = F.expr("max(if(stays, -1, probability * chance))")
     aggregates = [F.greatest(held, offered).alias("probability"), (offered > held).alias("rose")]
 
-    with pinned_links(reader_steps(links)) as leaving:
+    with pinned_links(reader_steps(links, linked_pages(links))) as leaving:
         start = busiest_source(links).selectExpr("page", "1D AS probability", "true AS rose")
         reached = ScratchTable(start, rising=F.count_if("rose"))
         while reached.metrics["rising"]:

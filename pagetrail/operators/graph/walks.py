@@ -1,6 +1,6 @@
 """PageRank, with links weighted by their clicks."""
 
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,72 +12,70 @@ from pagetrail.sources.scratch import ScratchTable
 
 # So many steps run as one job before their result is written and checked.
 STEPS_PER_CYCLE = 8
-# What each of a cycle's steps added to a page's visits, newest first.
-_CHANGES = [f"change_{age}" for age in range(STEPS_PER_CYCLE)]
+# A page keeps the ``results`` of so many cycles and the ``changes`` that they made, newest first.
+CYCLES_KEPT = 4
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-7) -> DataFrame:
     """The long-run share of time, ``score``, that a reader who follows clicks spends on each page.
 
     With chance ``damping`` the reader follows a click; otherwise, and at a dead end, they jump to any page.
     The scores are in proportion to the ``visits`` of one reader starting on every page and stopping at the
-    first jump, which spares a sum over dead ends in every step. Iteration ends when no page's visits change
-    by more than ``tolerance`` of themselves.
+    first jump, which spares a sum over dead ends in every step. Iteration ends when, for every page, the
+    changes still to come are estimated at less than ``tolerance`` of its visits.
 
-    Islands and tight loops make plain iteration slow, so each cycle of steps ends in an extrapolation of
-    its changes, which about halves the number of steps.
+    Islands and tight loops make plain iteration slow, so each cycle of steps starts from a blend of the last
+    few results (Anderson acceleration).
     """
     if not (0 <= damping < 1 and tolerance >= 1e-12):
         raise ValueError("the damping must be at least 0 and below 1, and the tolerance at least 1e-12")
     links = clicked_links(edges)
-    step = _step_aggregates(damping)
-    unsettled = F.count_if(F.abs(_CHANGES[0]) > tolerance * F.col("visits"))
-
-    pages = linked_pages(links).selectExpr("page", "1D AS visits", *[f"0D AS {name}" for name in _CHANGES])
-    cycle = None
-    with pinned_links(reader_steps(links)) as leaving:
-        while cycle is None or cycle.metrics["unsettled"]:
+    arriving = F.expr(f"1 + {damping}D * sum(chance * visits)")
+    shrink = damping**STEPS_PER_CYCLE
+    unsettled = F.expr(f"count_if(abs(changes[0]) * {shrink / (1 - shrink)}D > {tolerance}D * results[0])")
+
+    nothing_yet = f"array_repeat(0D, {CYCLES_KEPT})"
+    start = linked_pages(links).selectExpr("page", f"{nothing_yet} AS results", f"{nothing_yet} AS changes")
+    cycle = ScratchTable(start, unsettled=unsettled, products=_change_products(), total=F.expr("sum(results[0])"))
+    pages = cycle.rows.withColumn("visits", F.lit(1.0))
+    with pinned_links(reader_steps(links, pages)) as leaving:
+        while cycle.count:
+            walked = pages.select("page", "visits")
             for _ in range(STEPS_PER_CYCLE):
-                pages = leaving(pages).groupBy("target").agg(*step).withColumnRenamed("target", "page")
-            if cycle is None:
-                cycle = ScratchTable(pages, unsettled=unsettled, products=_change_products())
-            else:
-                cycle = cycle.replaced_by(pages)
-            pages = _extrapolated(cycle)
-
-    total = pages.agg(F.sum("visits")).first()[0]
-    return pages.select(from_page_key("page").alias("page_id"), (F.col("visits") / F.lit(total)).alias("score"))
-
+                walked = leaving(walked).groupBy("target").agg(arriving).toDF("page", "visits")
+            cycle = cycle.replaced_by(_with_result(pages, walked))
+            if not cycle.metrics["unsettled"]:
+                break
+            pages = cycle.rows.withColumn("visits", _best_blend(cycle.metrics["products"]))
 
-def _step_aggregates(damping: float) -> list[Column]:
-    """A page's new visits from what its sources send, and its changes, each moved one place back."""
+    score = F.col("results")[0] / F.lit(cycle.metrics["total"])
+    return cycle.rows.select(from_page_key("page").alias("page_id"), score.alias("score"))
 
-    def own(name: str) -> Column:
-        return F.expr(f"sum(if(stays, {name}, 0))")
 
-    visits = 1 + damping * F.expr("sum(chance * visits)")
-    earlier_changes = [own(newer).alias(older) for newer, older in pairwise(_CHANGES)]
-    return [visits.alias("visits"), (visits - own("visits")).alias(_CHANGES[0]), *earlier_changes]
+def _with_result(pages: DataFrame, walked: DataFrame) -> DataFrame:
+    """Each page's history with the outcome of one more cycle in front."""
+    return pages.join(walked.toDF("page", "result").hint("shuffle_hash"), "page").selectExpr(
+        "page",
+        f"array(result) || slice(results, 1, {CYCLES_KEPT - 1}) AS results",
+        f"array(result - visits) || slice(changes, 1, {CYCLES_KEPT - 1}) AS changes",
+    )
 
 
 def _change_products() -> Column:
-    """The inner product of every two of a cycle's changes, each taken relative to its page's visits."""
-    pairs = combinations_with_replacement(_CHANGES, 2)
-    sums = ", ".join(f"sum({one} * {other} / (1 + visits * visits))" for one, other in pairs)
+    """The inner product of every two changes. Weighted by 1 / visits, as here, each step shrinks a change."""
+    pairs = combinations_with_replacement(range(CYCLES_KEPT), 2)
+    sums = ", ".join(f"sum(changes[{one}] * changes[{other}] / greatest(results[0], 1))" for one, other in pairs)
     return F.expr(f"array({sums})")
 
 
-def _extrapolated(cycle: ScratchTable) -> DataFrame:
-    """Reduced-rank extrapolation: the blend of a cycle's iterates that a further step would change least."""
-    products = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
-    products[np.triu_indices(STEPS_PER_CYCLE)] = cycle.metrics["products"] if cycle.count else 0
+def _best_blend(change_products: list[float]) -> Column:
+    """The blend of a page's results, with weights that sum to 1, under which all changes cancel out best."""
+    products = np.zeros((CYCLES_KEPT, CYCLES_KEPT))
+    products[np.triu_indices(CYCLES_KEPT)] = change_products
     products += np.triu(products, 1).T
-    if not np.diag(products).all():
-        return cycle.rows
+    ages = np.flatnonzero(np.diag(products))
     # Changes shrink fast and point nearly the same way, so the system is scaled and slightly damped.
-    scale = 1 / np.sqrt(np.diag(products))
-    blend = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), scale)
-    # An earlier iterate is the latest one less the changes since.
-    weights = np.cumsum(blend / blend.sum()) - 1
-    correction = " + ".join(f"{weight}D * {change}" for weight, change in zip(weights, _CHANGES))
-    return cycle.rows.withColumn("visits", F.expr(f"visits + {correction}"))
+    scale = 1 / np.sqrt(np.diag(products)[ages])
+    scaled = products[np.ix_(ages, ages)] * np.outer(scale, scale) + 1e-12 * np.eye(len(ages))
+    weights = scale * np.linalg.solve(scaled, scale)
+    return F.expr(" + ".join(f"{weight}D * results[{age}]" for weight, age in zip(weights / weights.sum(), ages)))

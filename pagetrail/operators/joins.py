@@ -24,11 +24,12 @@ class HotKeys:
     """The values of a column that have too many rows for one task, each with a salt count to match its size.
 
     They are estimated from a sample on first use. The estimate decides how evenly a join is spread, never
-    what it returns.
+    what it returns. A key is left whole while it is within ``tolerated`` times a task's fair share of rows.
     """
 
-    def __init__(self, rows: DataFrame, column: str):
+    def __init__(self, rows: DataFrame, column: str, tolerated: float = 1 / _SALTS_PER_PARTITION):
         self._keys = rows.select(F.col(column).alias("key"))
+        self._tolerated = tolerated
 
     @cached_property
     def salts(self) -> dict:
@@ -38,9 +39,10 @@ class HotKeys:
         fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / hot_rows)
         sightings = self._keys.sample(fraction, seed=0).dropna().rollup("key").count()
         commonest = dict(sightings.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-        total = commonest.pop(None, 0)
-        per_salt = max(hot_rows * fraction, total / (_SALTS_PER_PARTITION * shuffle_partitions(spark)))
-        return {key: math.ceil(count / per_salt) for key, count in commonest.items() if count > per_salt}
+        fair_share = commonest.pop(None, 0) / shuffle_partitions(spark)
+        per_salt = max(hot_rows * fraction, fair_share / _SALTS_PER_PARTITION)
+        too_many = max(per_salt, self._tolerated * fair_share)
+        return {key: math.ceil(count / per_salt) for key, count in commonest.items() if count > too_many}
 
     def salted(self, rows: DataFrame, key: str) -> DataFrame:
         """Rows with a ``salt`` that scatters those of each hot key, and is 0 for the others."""
