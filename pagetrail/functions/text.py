@@ -1,10 +1,13 @@
 """Splitting text into words and tokens."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Space, tab, line feed, vertical tab, form feed and carriage return.
-ASCII_WHITESPACE = " \t\n\x0b\f\r"
+# ASCII whitespace other than the space: tab, line feed, vertical tab, form feed and carriage return.
+_OTHER_WHITESPACE = "\t\n\x0b\f\r"
+_TO_SPACES = bytes.maketrans(_OTHER_WHITESPACE.encode(), b" " * len(_OTHER_WHITESPACE))
 
 
 def words(text: Column | str) -> Column:
@@ -12,18 +15,29 @@ def words(text: Column | str) -> Column:
     return F.split(text, " ")
 
 
-def tokens(text: Column | str) -> Column:
+def tokens(text: str) -> Column:
     """The tokens that models learn from, equal to those of Spark ML's ``Tokenizer``.
 
     Text is lower-cased and split at each ASCII whitespace character. Empty tokens stay, except at the end;
     an empty text gives one empty token, a text of only whitespace none.
     """
     # Lower-casing under the root collation does not depend on the locale of the executors.
-    lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
-    whitespace = F.lit(ASCII_WHITESPACE)
-    only_whitespace = F.regexp_like(text, F.lit(r"\A\s++\z"))
-    pieces = F.split(F.rtrim(lowered, whitespace), r"\s")
-    return F.when(only_whitespace, F.array()).otherwise(pieces)
+    lowered = F.expr(f"lower({text} COLLATE UNICODE) COLLATE UTF8_BINARY")
+    return F.when(_is_only_whitespace(text), F.array()).otherwise(_split_at_whitespace(lowered))
+
+
+def token_count(text: str) -> Column:
+    """The number of :func:`tokens` of a text."""
+    return F.when(_is_only_whitespace(text), 0).otherwise(F.size(_split_at_whitespace(F.col(text)))).cast("bigint")
+
+
+def token_lists(texts: pa.Array) -> pa.ListArray:
+    """The :func:`tokens` of a batch of texts, or null for none. Texts reach Python faster than their tokens do."""
+
+    def spaced(text: str) -> bytes | None:
+        return text.lower().encode().translate(_TO_SPACES).rstrip(b" ") or None
+
+    return pc.split_pattern(pa.array([text and spaced(text) for text in texts.to_pylist()], pa.string()), " ")
 
 
 def is_blank(line: Column | str) -> Column:
@@ -34,3 +48,14 @@ def is_blank(line: Column | str) -> Column:
 def digest(text: Column | str) -> Column:
     """A 32-byte stand-in for a text, to group or join by without shuffling the text itself."""
     return F.unhex(F.sha2(text, 256))
+
+
+def _is_only_whitespace(text: str) -> Column:
+    return (F.col(text) < "!") & F.col(text).rlike(r"\A\s++\z")
+
+
+def _split_at_whitespace(text: Column) -> Column:
+    # A split at one fixed character needs no regular expression, which more than pays for the replacing.
+    for separator in _OTHER_WHITESPACE:
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.split(F.rtrim(text), " ")

@@ -31,17 +31,16 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)
 
 
+def on_grid(matrix: np.ndarray) -> np.ndarray:
+    """Values rounded to multiples of ``GRID_STEP``, in single precision."""
+    return (np.rint(matrix / GRID_STEP) * GRID_STEP).astype(np.float32)
+
+
 def slices(length: int, step: int) -> Iterator[slice]:
     """Cut a range into pieces, to bound the memory that a batch takes."""
     return (slice(start, min(start + step, length)) for start in range(0, length, step))
 
 
-def vector_sum(vector: str, dimensions: int, weight: str = "1D") -> Column:
-    """The element-wise sum of a group's vectors, as an aggregate that combines before the shuffle."""
-    sums = ", ".join(f"sum({vector}[{index}] * {weight})" for index in range(dimensions))
-    return F.expr(f"array({sums})")
-
-
 def unit_vector(vector: Column | str, dimensions: int) -> Column:
     """A vector scaled to length 1, in single precision."""
 
@@ -65,6 +64,17 @@ def cosine_similarities(vector: Column | str, prototypes: np.ndarray) -> Column:
     return cosines(vector)
 
 
+def components_along(vector: Column | str, prototypes: np.ndarray) -> Column:
+    """How far a vector reaches in the direction of each row of a small matrix; 0 for a row of zeros."""
+    directions = unit_rows(prototypes)
+
+    @F.arrow_udf("array<float>")
+    def components(vectors: pa.Array) -> pa.Array:
+        return to_lists(on_grid(to_matrix(vectors, directions.shape[1]) @ directions.T))
+
+    return components(vector)
+
+
 def best_choice(scores: str, choices: list) -> Column:
     """The choice that goes with the greatest of an array of scores, the earliest on ties."""
     return F.get(F.lit(choices), F.expr(f"int(array_position({scores}, array_max({scores}))) - 1"))

@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import slices, to_lists, to_matrix, unit_rows, vector_sum
+from pagetrail.functions.vectors import slices, to_lists, to_matrix, unit_rows
+from pagetrail.operators.learning.reduction import sum_vectors
 from pagetrail.operators.ranking import top_k
 from pagetrail.sources.scratch import ScratchTable
 
@@ -33,16 +34,16 @@ def with_cells(points: ScratchTable, dimensions: int, k: int, recall: float) ->
 
 
 def best_matches(queries: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
-    """For each query, the row numbers of up to ``k`` candidates with the greatest products, best first."""
+    """For each query, the row numbers of up to ``k`` candidates by descending product, then by row number."""
     k = min(k, len(candidates))
     best = np.empty((len(queries), k), np.int32)
     if k == 0:
         return best
     for part in slices(len(queries), 1 + _PRODUCTS_PER_STEP // len(candidates)):
         products = queries[part] @ candidates.T
-        top = np.argpartition(products, -k, axis=1)[:, -k:]
-        order = np.argsort(-np.take_along_axis(products, top, axis=1), axis=1)
-        best[part] = np.take_along_axis(top, order, axis=1)
+        for place in range(k):
+            best[part, place] = products.argmax(axis=1)
+            products[np.arange(len(products)), best[part, place]] = -np.inf
     return best
 
 
@@ -65,7 +66,7 @@ def _centred(points: DataFrame, seeds: np.ndarray) -> np.ndarray:
     """Each seed moved to the mean direction of the points nearest to it."""
     dimensions = seeds.shape[1]
     assigned = points.withColumn("cell", _nearest_cells(seeds, 1)[0])
-    sums = assigned.groupBy("cell").agg(vector_sum("vector", dimensions).alias("vector")).toArrow()
+    sums = sum_vectors(assigned, "cell", dimensions).toArrow()
     return unit_rows(to_matrix(sums.sort_by("cell")["vector"], dimensions)).astype(np.float32)
 
 

@@ -14,87 +14,98 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.functions.text import token_lists
 from pagetrail.functions.vectors import slices
-from pagetrail.session import shuffle_partitions
+from pagetrail.operators.learning.reduction import combine_partials
 
-COUNTS_SCHEMA = "token string, occurrences bigint, contexts array<int>, counts array<float>"
-POSITIONS_PER_STEP = 1_000_000
-# Up to this many tasks, the partial rows of even the commonest token are less than a task's fair share.
-TASKS_PER_SALT = 256
+COUNTS_SCHEMA = "token string, occurrences bigint, sightings double, contexts array<smallint>, counts array<float>"
+MAX_BUCKETS = 2**15
+# Few enough for the pairs of a step to stay in the processor's cache.
+_POSITIONS_PER_STEP = 2**14
+_GAP = -1
 
 
 def token_hashes(tokens: pa.Array) -> np.ndarray:
-    """A 32-bit hash of each token, the same in every process."""
+    """A 32-bit hash of each token, the same in every process and equal to Spark's ``crc32``."""
     return np.fromiter(map(zlib.crc32, tokens.cast(pa.binary()).to_pylist()), np.uint32, len(tokens))
 
 
 def context_counts(texts: DataFrame, window: int, buckets: int) -> DataFrame:
-    """One row per token of ``tokens``, each text counting as often as its integer ``weight`` says.
+    """One row per token of ``text``, each text counting as often as its integer ``weight`` says.
 
     A context at distance ``d`` adds ``window + 1 - d``, in proportion to the chance that skip-gram's
-    randomly shortened window reaches it. Pairs are summed inside each batch, so they are never shuffled.
+    randomly shortened window reaches it; ``sightings`` is the sum of a token's ``counts``. Pairs are summed
+    inside each batch, so they are never shuffled.
     """
-    counts = texts.select("tokens", "weight").mapInArrow(
-        partial(_count_pairs, window=window, buckets=buckets), COUNTS_SCHEMA
-    )
-    tasks = shuffle_partitions(texts.sparkSession)
-    if tasks > TASKS_PER_SALT:
-        salt = F.spark_partition_id() % (1 + tasks // TASKS_PER_SALT)
-        counts = _merged(counts.repartition(tasks, "token", salt))
-    return _merged(counts.repartition(tasks, "token"))
+    count_pairs = partial(_count_pairs, window=window, buckets=buckets)
+    partials = texts.select("text", "weight").mapInArrow(count_pairs, COUNTS_SCHEMA)
+    return combine_partials(partials, "token", _add_counts)
 
 
-def _merged(counts: DataFrame) -> DataFrame:
-    return counts.sortWithinPartitions("token").mapInArrow(_merge_sorted, COUNTS_SCHEMA)
+def bucket_totals(counts: DataFrame, buckets: int) -> np.ndarray:
+    """How often each bucket is seen as a context, which is as often as its tokens see one."""
+    bucket = F.crc32(F.col("token").cast("binary")) % buckets
+    seen, totals = counts.groupBy(bucket).sum("sightings").toArrow().columns
+    return np.bincount(seen.to_numpy(), totals.to_numpy(), buckets)
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     distances = np.r_[-window:0, 1 : window + 1]
     nearness = window + 1 - np.abs(distances)
     for batch in batches:
-        encoded = batch["tokens"].flatten().dictionary_encode()
+        lists = token_lists(batch["text"])
+        encoded = lists.flatten().dictionary_encode()
         token = encoded.indices.to_numpy().astype(np.int64)
-        text = pc.list_parent_indices(batch["tokens"]).to_numpy()
+        text = pc.list_parent_indices(lists).to_numpy()
         weight = batch["weight"].to_numpy()[text]
-        context = np.pad((token_hashes(encoded.dictionary) % buckets)[token], window)
-        owner = np.pad(text, window, constant_values=-1)
-        for part in slices(len(token), POSITIONS_PER_STEP):
-            around = np.arange(part.start, part.stop)[:, None] + window + distances
-            in_text = owner[around] == text[part, None]
-            cells = (token[part, None] * buckets + context[around])[in_text]
-            amounts = (weight[part, None] * nearness)[in_text]
-            occurrences = np.bincount(token[part], weight[part], len(encoded.dictionary))
-            yield _sum_cells(encoded.dictionary, occurrences, cells, amounts, buckets)
-
-
-def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the rows of each token, holding back the last token of a batch in case it goes on."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        encoded = rows["token"].dictionary_encode()
-        token = encoded.indices.to_numpy().astype(np.int64)
-        cell_token = token[pc.list_parent_indices(rows["contexts"]).to_numpy()]
-        cells = cell_token * 2**31 + rows["contexts"].flatten().to_numpy()
-        occurrences = np.bincount(token, rows["occurrences"].to_numpy())
-        merged = _sum_cells(encoded.dictionary, occurrences, cells, rows["counts"].flatten().to_numpy(), 2**31)
-        yield merged[:-1]
-        held = [merged[-1:].cast(batch.schema)]
-    yield from (rows.cast(merged.schema) for rows in held)
-
-
-def _sum_cells(
-    tokens: pa.Array, occurrences: np.ndarray, cells: np.ndarray, amounts: np.ndarray, width: int
-) -> pa.RecordBatch:
-    """Rows of ``COUNTS_SCHEMA`` from amounts in cells numbered ``token * width + context``."""
-    distinct, group = np.unique(cells, return_inverse=True)
-    present = np.flatnonzero(occurrences)
-    offsets = np.append(np.searchsorted(distinct, present * width), len(distinct)).astype(np.int32)
+        # Texts are laid out in a line, with gaps between them that no window reaches across.
+        slot = np.arange(len(token)) + window * (text + 1)
+        line = np.full(len(token) + window * (len(batch) + 1), _GAP, np.int16)
+        line[slot] = (token_hashes(encoded.dictionary) % buckets)[token]
+
+        sorted_tokens, positions = _sorted_with_positions(token)
+        for part in slices(len(token), _POSITIONS_PER_STEP):
+            first, at = sorted_tokens[part.start], positions[part]
+            row, around = sorted_tokens[part] - first, line[slot[at, None] + distances]
+            cells = (row[:, None] * MAX_BUCKETS + around)[around != _GAP]
+            amounts = (weight[at, None] * nearness)[around != _GAP]
+            occurrences = np.bincount(row, weight[at])
+            yield _count_rows(encoded.dictionary.slice(first, len(occurrences)), occurrences, cells, amounts)
+
+
+def _add_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
+    encoded = rows["token"].dictionary_encode()
+    token = encoded.indices.to_numpy().astype(np.int64)
+    cell_token = token[pc.list_parent_indices(rows["contexts"]).to_numpy()]
+    cells = cell_token * MAX_BUCKETS + rows["contexts"].flatten().to_numpy()
+    occurrences = np.bincount(token, rows["occurrences"].to_numpy())
+    return _count_rows(encoded.dictionary, occurrences, cells, rows["counts"].flatten().to_numpy())
+
+
+def _count_rows(tokens: pa.Array, occurrences: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``COUNTS_SCHEMA`` from amounts in cells numbered ``row * MAX_BUCKETS + context``."""
+    sorted_cells, positions = _sorted_with_positions(cells)
+    starts = np.flatnonzero(np.diff(sorted_cells, prepend=-1) > 0)
+    counts = np.add.reduceat(amounts[positions], starts)
+    row, contexts = np.divmod(sorted_cells[starts], MAX_BUCKETS)
+    offsets = np.searchsorted(row, np.arange(len(tokens) + 1)).astype(np.int32)
     return pa.record_batch(
         {
-            "token": tokens.take(present),
-            "occurrences": occurrences[present].astype(np.int64),
-            "contexts": pa.ListArray.from_arrays(offsets, (distinct % width).astype(np.int32)),
-            "counts": pa.ListArray.from_arrays(offsets, np.bincount(group, amounts).astype(np.float32)),
+            "token": tokens,
+            "occurrences": occurrences.astype(np.int64),
+            "sightings": np.bincount(row, counts, len(tokens)).astype(np.float64),
+            "contexts": pa.ListArray.from_arrays(offsets, contexts.astype(np.int16)),
+            "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.float32)),
         }
     )
+
+
+def _sorted_with_positions(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and where each of them stood."""
+    bits = len(values).bit_length()
+    if values.max(initial=0) >= 2 ** (63 - bits):
+        positions = np.argsort(values)
+        return values[positions], positions
+    # Sorting values with their positions in the low bits is several times faster than argsort.
+    packed = np.sort(values << bits | np.arange(len(values)))
+    return packed >> bits, packed & (2**bits - 1)

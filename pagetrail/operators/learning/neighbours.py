@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import to_matrix, unit_rows, unit_vector, vector_sum
+from pagetrail.functions.vectors import to_matrix, unit_rows, unit_vector
 from pagetrail.operators.joins import lookup
 from pagetrail.operators.learning.cells import best_matches, with_cells
+from pagetrail.operators.learning.reduction import sum_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.ranking import top_k
 from pagetrail.session import shuffle_partitions
@@ -21,8 +22,7 @@ _COMMON_CELL = -1
 
 def similar_pages(articles: DataFrame, words: TokenVectors, k: int = 5) -> DataFrame:
     """For each ``id``, the ``k`` others whose articles, taken together, have the most similar content."""
-    total = vector_sum("vector", words.dimensions).alias("vector")
-    pages = words.with_sum(articles.select("id", "text")).groupBy("id").agg(total)
+    pages = sum_vectors(words.with_sum(articles.select("id", "text")), "id", words.dimensions)
     return nearest_neighbours(pages, words.dimensions, k)
 
 
@@ -31,7 +31,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For rows of unique ``id`` and ``vector``: ``k`` others each, as ``place``, ``similar_id``, ``similarity``.
 
-    Similarities are exact; about ``recall`` of the neighbours are the truly nearest.
+    Similarities are exact to single precision; about ``recall`` of the neighbours are the truly nearest.
     """
     directions = vectors.select("id", unit_vector("vector", dimensions).alias("vector"))
     # Equal vectors share a 128-bit hash. One of them searches for all, and only the first k + 1 of them can

@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import best_choice, cosine_similarities, vector_sum
+from pagetrail.functions.vectors import best_choice, cosine_similarities
 from pagetrail.operators.labels import UNKNOWN_TOPIC
+from pagetrail.operators.learning.reduction import sum_vectors
 from pagetrail.sources.scratch import materialise
 
 PROTOTYPES_PER_PASS = 256
@@ -25,7 +26,8 @@ def nearest_prototype(embeddings: DataFrame, dimensions: int, per_pass: int = PR
     best = embeddings.selectExpr(
         "vec_id", "label", f"{valid} AS valid", "embedding", "string(NULL) AS nearest", "double(NULL) AS similarity"
     ).withColumn("embedding", F.expr(f"if(valid, embedding, array_repeat(0F, {dimensions}))"))
-    sums = best.where("valid AND label IS NOT NULL").groupBy("label").agg(vector_sum("embedding", dimensions))
+    members = best.where("valid AND label IS NOT NULL").withColumnRenamed("embedding", "vector")
+    sums = sum_vectors(members, "label", dimensions)
     for number, (labels, prototypes) in enumerate(_in_label_order(sums, per_pass)):
         scored = (materialise(best) if number else best).withColumn(
             "scores", cosine_similarities("embedding", prototypes)

@@ -20,15 +20,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pagetrail.functions.text import tokens
-from pagetrail.functions.vectors import GRID_STEP, slices, to_lists, to_matrix, vector_sum
+from pagetrail.functions.vectors import on_grid, slices, to_lists, to_matrix
 from pagetrail.operators.layout import use_all_cores
-from pagetrail.operators.learning.cooccurrence import context_counts, token_hashes
+from pagetrail.operators.learning.cooccurrence import MAX_BUCKETS, bucket_totals, context_counts, token_hashes
+from pagetrail.operators.learning.reduction import add_vectors, combine_partials
 from pagetrail.operators.learning.token_vectors import VECTORS_SCHEMA, TokenVectors
 from pagetrail.sources.scratch import scratch_path
 from pagetrail.sources.tables import write_table
 
-MAX_CONTEXT_CELLS = 2**24
+# The context vectors go to every task; with at most MAX_BUCKETS of them they stay within 64 MB.
+MAX_DIMENSIONS = 512
 _CELLS_PER_STEP = 2**16
 # The logistic loss never curves by more than 1/4, so a step that assumes over half of that cannot raise it.
 _CURVATURE = 1 / 7
@@ -53,10 +54,12 @@ class SkipGram:
     seed: int = 42
 
     def __post_init__(self):
-        if not 0 < self.dimensions <= self.context_buckets <= MAX_CONTEXT_CELLS / max(self.dimensions, 1):
-            raise ValueError(
-                f"need 0 < dimensions <= context_buckets, and their product at most {MAX_CONTEXT_CELLS}"
-            )
+        if not 0 < self.dimensions <= MAX_DIMENSIONS:
+            raise ValueError(f"dimensions must lie from 1 to {MAX_DIMENSIONS}")
+        if not self.dimensions <= self.context_buckets <= MAX_BUCKETS:
+            raise ValueError(f"context_buckets must lie from dimensions to {MAX_BUCKETS}")
+        if min(self.window, self.negatives, self.word_steps) < 1:
+            raise ValueError("window, negatives and word_steps must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -110,9 +113,7 @@ def learn_word_vectors(
     A ``weight`` column of positive integers makes each text count that often.
     """
     weighted = use_all_cores(texts.selectExpr("text", f"bigint({weight or 1}) AS weight"))
-    counts = context_counts(
-        weighted.withColumn("tokens", tokens("text")), settings.window, settings.context_buckets
-    ).persist()
+    counts = context_counts(weighted, settings.window, settings.context_buckets).persist()
     try:
         model = fit_contexts(counts, settings)
         vectors = counts.mapInArrow(partial(_word_vectors, model=model), VECTORS_SCHEMA)
@@ -125,14 +126,12 @@ def learn_word_vectors(
 def fit_contexts(counts: DataFrame, settings: SkipGram) -> ContextModel:
     """Train the context vectors on the output of :func:`context_counts`."""
     buckets, dimensions = settings.context_buckets, settings.dimensions
-    sightings = counts.selectExpr("inline(arrays_zip(contexts, counts))").groupBy("contexts").sum("counts")
-    context, total = sightings.toArrow().columns
-    noise = 1.0 + np.bincount(context.to_numpy(), total.to_numpy(), buckets)
+    noise = 1.0 + bucket_totals(counts, buckets)
     start = np.random.default_rng(settings.seed).standard_normal((buckets, dimensions))
     model = ContextModel.whitened(settings, noise / noise.sum(), start)
     for _ in range(settings.context_steps):
         per_task = counts.mapInArrow(partial(_step_sums, model=model), "position int, sums array<double>")
-        summed = per_task.groupBy("position").agg(vector_sum("sums", dimensions).alias("sums")).toArrow()
+        summed = combine_partials(per_task, "position", partial(add_vectors, dimensions=dimensions)).toArrow()
         sums = np.zeros((buckets + dimensions, dimensions))
         sums[summed["position"].to_numpy()] = to_matrix(summed["sums"], dimensions)
         model = model.stepped(sums[:buckets], sums[buckets:])
@@ -169,5 +168,4 @@ def _word_vectors(batches: Iterator[pa.RecordBatch], model: ContextModel) -> Ite
         words = np.vstack([model.fit_words(seen)[0] for seen in _dense_blocks(batch, settings)])
         # A faint offset of its own gives a direction even to a token that never has a neighbour.
         offset = (np.outer(~token_hashes(batch["token"]), scramble) / 2**32 - 0.5) * 1e-3
-        vectors = (np.rint((words + offset) / GRID_STEP) * GRID_STEP).astype(np.float32)
-        yield batch.select(["token", "occurrences"]).append_column("vector", to_lists(vectors))
+        yield batch.select(["token", "occurrences"]).append_column("vector", to_lists(on_grid(words + offset)))

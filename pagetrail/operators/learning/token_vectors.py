@@ -10,15 +10,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.text import digest, tokens
-from pagetrail.functions.vectors import slices, to_lists, to_matrix, vector_sum
+from pagetrail.functions.text import digest, token_count, token_lists
+from pagetrail.functions.vectors import components_along, slices, to_lists, to_matrix
 from pagetrail.operators.joins import lookup
 from pagetrail.operators.layout import use_all_cores
+from pagetrail.operators.learning.reduction import sum_vectors
 from pagetrail.sources.scratch import materialise
 
 VECTORS_SCHEMA = "token string, occurrences bigint, vector array<float>"
 MAX_BROADCAST_BYTES = 128 * 2**20
-_TOKENS_PER_STEP = 2**12
+_TOKENS_PER_STEP = 2**10
 
 
 class TokenVectors:
@@ -48,19 +49,24 @@ class TokenVectors:
         vectors = [found.get(word, np.zeros(self.dimensions)) for word in wanted]
         return np.reshape(vectors, (len(wanted), self.dimensions))
 
+    def along(self, prototypes: np.ndarray) -> "TokenVectors":
+        """The components of every vector along a few others. Fewer dimensions are less to broadcast and add."""
+        table = self.table.withColumn("vector", components_along("vector", prototypes))
+        return TokenVectors(table, len(prototypes), self.broadcast_bytes)
+
     def with_sum(self, texts: DataFrame) -> DataFrame:
         """Add ``vector``, the sum over the tokens of ``text``. Unknown tokens count as zeros."""
         texts = use_all_cores(texts)
         if self._rare_below == 0:
-            return texts.withColumn("vector", self._sum_common(tokens("text")))
+            return texts.withColumn("vector", self._sum_common())
         keyed = texts.withColumn("text_key", F.base64(digest("text")))
         joined = lookup(keyed, self._rare_sums(keyed), "text_key", "left")
         rare_sum = F.coalesce("rare_sum", F.array_repeat(F.lit(0.0), self.dimensions))
-        return joined.select(*texts.columns, self._sum_common(tokens("text"), rare_sum).alias("vector"))
+        return joined.select(*texts.columns, self._sum_common(rare_sum).alias("vector"))
 
     def with_mean(self, texts: DataFrame) -> DataFrame:
         """Add ``vector``, the mean over all tokens of ``text`` or zeros without any, and ``token_count``."""
-        summed = self.with_sum(texts).withColumn("token_count", F.size(tokens("text")).cast("bigint"))
+        summed = self.with_sum(texts).withColumn("token_count", token_count("text"))
         return summed.withColumn("vector", F.expr("transform(vector, x -> x / greatest(token_count, 1))"))
 
     @cached_property
@@ -82,13 +88,14 @@ class TokenVectors:
         shared = common["token"].combine_chunks(), to_matrix(common["vector"], self.dimensions)
         return self.table.sparkSession.sparkContext.broadcast(shared)
 
-    def _sum_common(self, token_list: Column, *addends: Column) -> Column:
-        """The sum of the vectors of a list's common tokens and of any further vectors."""
+    def _sum_common(self, *addends: Column) -> Column:
+        """The sum of the vectors of the common tokens of ``text`` and of any further vectors."""
         common, dimensions = self._common, self.dimensions
 
         @F.arrow_udf("array<double>")
-        def sum_tokens(lists: pa.Array, *others: pa.Array) -> pa.Array:
+        def sum_tokens(texts: pa.Array, *others: pa.Array) -> pa.Array:
             vocabulary, vectors = common.value
+            lists = token_lists(texts)
             index = pc.index_in(lists.flatten(), vocabulary)
             text = pc.list_parent_indices(lists).filter(index.is_valid()).to_numpy()
             index = index.drop_null().to_numpy()
@@ -98,20 +105,21 @@ class TokenVectors:
                 sums[text[part][starts]] += np.add.reduceat(vectors[index[part]].astype(np.float64), starts)
             return to_lists(sums)
 
-        return sum_tokens(token_list, *addends)
+        return sum_tokens("text", *addends)
 
     def _rare_sums(self, keyed: DataFrame) -> DataFrame:
         """Per distinct text, the sum over those of its tokens that are not broadcast."""
         common = self._common
 
         @F.arrow_udf("array<string>")
-        def not_common(lists: pa.Array) -> pa.Array:
+        def not_common(texts: pa.Array) -> pa.Array:
+            lists = token_lists(texts)
             rare = pc.invert(pc.is_in(lists.flatten(), common.value[0]))
             text = pc.list_parent_indices(lists).filter(rare).to_numpy()
             offsets = np.searchsorted(text, np.arange(len(lists) + 1)).astype(np.int32)
             return pa.ListArray.from_arrays(offsets, lists.flatten().filter(rare))
 
-        wanted = materialise(keyed.select("text_key", not_common(tokens("text")).alias("rare")).distinct())
+        wanted = materialise(keyed.select("text_key", not_common("text").alias("rare")).distinct())
         vectors = self.table.where(f"occurrences < {self._rare_below}").select("token", "vector")
         found = lookup(wanted.selectExpr("text_key", "explode(rare) AS token"), vectors, "token")
-        return materialise(found.groupBy("text_key").agg(vector_sum("vector", self.dimensions).alias("rare_sum")))
+        return materialise(sum_vectors(found, "text_key", self.dimensions).toDF("text_key", "rare_sum"))

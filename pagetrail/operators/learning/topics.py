@@ -20,12 +20,18 @@ class TopicModel:
         self.words = words
         self.topics = list(topics)
         self.prototypes = words.of_words(self.topics)
+        self._leanings = words.along(self.prototypes)
 
     def assign(self, texts: DataFrame) -> DataFrame:
-        """Add the ``similarities`` of ``text`` to all topics, in their order, and the nearest ``topic``.
+        """Add the ``topic`` that is most cosine-similar to the mean token vector of ``text``.
 
-        A cosine does not depend on length, so the sum of the token vectors serves for their mean.
+        The length of that vector scales all its cosines alike, so it is enough to add up how far each token
+        leans towards each topic.
         """
+        return self._leanings.with_sum(texts).withColumn("topic", best_choice("vector", self.topics)).drop("vector")
+
+    def compare(self, texts: DataFrame) -> DataFrame:
+        """Add the cosine ``similarities`` of ``text`` to all topics, in their order, and the nearest ``topic``."""
         scored = self.words.with_sum(texts).select(
             *texts.columns, cosine_similarities("vector", self.prototypes).alias("similarities")
         )

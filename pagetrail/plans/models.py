@@ -27,7 +27,7 @@ def assign_topics(
 ) -> DataFrame:
     """Give every article its nearest topic by stored word vectors, and store the assignment."""
     model = TopicModel(TokenVectors.load(spark, word_vectors), topics)
-    return write_table(model.assign(read_input(spark, articles, target)).drop("text"), target)
+    return write_table(model.compare(read_input(spark, articles, target)).drop("text"), target)
 
 
 def classify_topics(spark: SparkSession, articles: Table, labels: Table, target: str) -> DataFrame:

@@ -3,9 +3,12 @@
 import pytest
 
 from pagetrail.operators.joins import HOT_KEY_ROWS_SETTING
+from pagetrail.operators.learning.skipgram import learn_word_vectors
+from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.session import build_session, temporary_settings
+from tests.corpus import themed_articles
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +48,22 @@ def odd_dir(spark, tmp_path_factory):
 def empty_dir(spark, tmp_path_factory):
     tables = {name: rows if name == "topics" else [] for name, rows in odd_tables().items()}
     return write_tables(spark, tables, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def corpus(spark):
+    """Articles of known themes, as ``id``, ``text`` and ``theme``."""
+    return frame(spark, themed_articles(), "id string, text string, theme string")
+
+
+@pytest.fixture(scope="session")
+def corpus_words_path(corpus, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model") / "words")
+    learn_word_vectors(corpus, path)
+    return path
+
+
+@pytest.fixture(scope="session")
+def corpus_words(spark, corpus_words_path):
+    """The word vectors learned from the corpus, read back from where they were stored."""
+    return TokenVectors.load(spark, corpus_words_path)
