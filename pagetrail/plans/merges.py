@@ -1,6 +1,6 @@
 """Stored tables that batches of changes keep current. A batch may come again, whole or in part."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.numbers import usable_count
@@ -37,8 +37,7 @@ class ClickTotals:
 
     def start(self, edges: DataFrame) -> None:
         """Write the totals of the silver edges, unless the table has been started already."""
-        never = F.lit(None).cast("timestamp")
-        self.totals.upsert(0, _summed(_as_totals(edges, feed_records=0, last_received_at=never)))
+        self.totals.upsert(0, _edge_totals(edges, "0L AS feed_records", "timestamp(NULL) AS last_received_at"))
 
     def merge(self, feed: DataFrame) -> None:
         """Add the raw reports whose ``record_id`` has not been merged before."""
@@ -48,8 +47,8 @@ class ClickTotals:
         if batch > 1:
             reports = reports.join(self._seen_before(batch, feed), "record_id", "left_anti")
         new_reports = write_table(reports, f"{self._reports_path}/batch={batch}")
-        amounts = _summed(_as_totals(new_reports, feed_records=1, last_received_at=F.col("received_at")))
-        self.totals.upsert(batch, _summed(amounts.unionByName(self.totals.read(matching=amounts))))
+        amounts = _edge_totals(new_reports, "count(*) AS feed_records", "max(received_at) AS last_received_at")
+        self.totals.add(batch, amounts, greatest=["last_received_at"])
 
     def read(self) -> DataFrame:
         """The current totals."""
@@ -66,21 +65,9 @@ class ClickTotals:
         return merged.where(F.col("arrival").between(first, last)).select("record_id")
 
 
-def _as_totals(edges: DataFrame, feed_records: int, last_received_at: Column) -> DataFrame:
-    return edges.select(
-        *_EDGE_KEY,
-        F.coalesce(usable_count(), F.lit(0)).alias("total_n"),
-        F.lit(feed_records).alias("feed_records"),
-        last_received_at.alias("last_received_at"),
-    )
-
-
-def _summed(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_EDGE_KEY).agg(
-        F.sum("total_n").alias("total_n"),
-        F.sum("feed_records").alias("feed_records"),
-        F.max("last_received_at").alias("last_received_at"),
-    )
+def _edge_totals(edges: DataFrame, *further_aggregates: str) -> DataFrame:
+    total_n = F.coalesce(F.sum(usable_count()), F.lit(0)).alias("total_n")
+    return edges.groupBy(*_EDGE_KEY).agg(total_n, *map(F.expr, further_aggregates))
 
 
 class CurrentArticles:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagetrail.sources.filesystem import create_marker, list_matching
+from pagetrail.sources.scratch import ScratchTable
 from pagetrail.sources.tables import no_rows
 
 _CHANGES = "_CHANGES"
@@ -37,14 +38,11 @@ class KeyedTable:
         batches = self._live_batches()
         if not batches:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
-        rows = reader.parquet(*map(self._folder, batches))
-        if matching is not None:
-            rows = rows.join(matching.select(self.key), self.key, "left_semi")
-        if len(batches) > 1:
-            recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
-            rows = rows.withColumn("recency", recency).where("recency = 1")
-        return rows.drop("batch", "recency")
+        if matching is not None or len(batches) == 1:
+            return self._newest(batches, matching)
+        # Most rows are in the oldest batch. While the later keys are few, it is only filtered, not shuffled.
+        untouched = self._scan(batches[:1]).join(self._scan(batches[1:]), self.key, "left_anti")
+        return self._newest(batches[1:]).unionByName(untouched.drop("batch"))
 
     def upsert(self, batch: int, changed: DataFrame) -> None:
         """Insert or replace rows, given one per key, unless this batch has been applied before."""
@@ -57,16 +55,42 @@ class KeyedTable:
         changed.write.mode("overwrite").parquet(self._folder(batch))
         create_marker(self.spark, f"{self._folder(batch)}/{_WHOLE if compact else _CHANGES}")
 
-    def add(self, batch: int, amounts: DataFrame) -> None:
-        """Add to the totals of known keys and insert new ones. Every column outside the key is summed."""
-        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.key]
-        self.upsert(batch, amounts.unionByName(self.read(matching=amounts)).groupBy(self.key).agg(*sums))
+    def add(self, batch: int, amounts: DataFrame, greatest: Sequence[str] = ()) -> None:
+        """Add amounts, given one row per key, to the totals of known keys and insert those of new ones.
+
+        Every column outside the key is summed, unless it is one of which the ``greatest`` value is kept.
+        """
+        if not self._live_batches():
+            self.upsert(batch, amounts)
+            return
+        leading = F.col(self.key[0])
+        stored = ScratchTable(amounts, low=F.min(leading), high=F.max(leading))
+        # If the key starts with a date, this range lets the scan skip the history that a batch does not reach.
+        in_reach = leading.between(F.lit(stored.metrics["low"]), F.lit(stored.metrics["high"]))
+        known = self.read(matching=stored.rows).where(in_reach)
+        values = [name for name in amounts.columns if name not in self.key]
+        totals = [(F.max(name) if name in greatest else F.sum(name)).alias(name) for name in values]
+        self.upsert(batch, stored.rows.unionByName(known).groupBy(self.key).agg(*totals))
+        stored.discard()
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for the owner of the table to expire."""
         live = self._live_batches()
         return [self._folder(batch) for batch in self._markers() if batch not in live]
 
+    def _scan(self, batches: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
+        return reader.parquet(*map(self._folder, batches))
+
+    def _newest(self, batches: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(batches)
+        if matching is not None:
+            rows = rows.join(matching.select(self.key), self.key, "left_semi")
+        if len(batches) > 1:
+            recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
+            rows = rows.withColumn("recency", recency).where("recency = 1")
+        return rows.drop("batch", "recency")
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 

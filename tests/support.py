@@ -90,6 +90,27 @@ def edge_frame(spark: SparkSession, links: list[tuple]) -> DataFrame:
     return frame(spark, rows, schemas.CLICKS)
 
 
+def report(record_id: int, day: int, n: str = "1", target: str | None = "2", hours_late: int | None = 0) -> tuple:
+    """A row of the click feed, received on a day of March 2025; undated if ``hours_late`` is None."""
+    received = datetime.datetime(2025, 3, day)
+    counted = None if hours_late is None else received - datetime.timedelta(hours=hours_late)
+    return record_id, counted, received, "1", target, n, "A", "B", "link"
+
+
+def revision(revision_id: int, page: str, day: int, text: str | None) -> tuple:
+    """An edit made on a day of March 2025, or without a text a deletion."""
+    edited = datetime.datetime(2025, 3, day)
+    return revision_id, edited, edited, page, text, None if text is None else "T", text is None
+
+
+class Stop(Exception):
+    """Stands for the loss of the application."""
+
+
+def stop(*_) -> None:
+    raise Stop
+
+
 def as_rows(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as tuples, with instants as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
