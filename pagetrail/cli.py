@@ -12,6 +12,7 @@ from pagetrail.operators.learning.skipgram import SkipGram
 from pagetrail.plans import bronze, gold, medallion, merges, models, silver
 from pagetrail.queries.catalogue import all_queries
 from pagetrail.session import build_session
+from pagetrail.sources.scratch import scratch_scope
 from pagetrail.sources.tables import SAVE_MODES, write_table
 from pagetrail.streaming import commands
 
@@ -129,6 +130,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("pagetrail").setLevel(logging.INFO)
     spark = build_session(f"pagetrail {arguments['job']}", arguments["master"])
-    result = JOBS[arguments["job"]](spark, **{name: arguments[name] for name in arguments if name in _ARGUMENTS})
-    if arguments["show"] > 0:
-        result.show(arguments["show"], truncate=not arguments["whole_values"])
+    with scratch_scope(spark):
+        result = JOBS[arguments["job"]](spark, **{name: arguments[name] for name in arguments if name in _ARGUMENTS})
+        if arguments["show"] > 0:
+            result.show(arguments["show"], truncate=not arguments["whole_values"])

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.numbers import power_of_two_floor, rounded_mean, usable_count
 from pagetrail.operators.cleaning import counted_edges
-from pagetrail.operators.joins import lookup
+from pagetrail.operators.joins import lookup, salted_join
+from pagetrail.operators.layout import text_fits_broadcast
 from pagetrail.operators.ranking import with_totals_above
 from pagetrail.sources.scratch import materialise
 
@@ -23,12 +24,17 @@ def length_stats(articles: DataFrame) -> DataFrame:
 
 def clicks_with_article(edges: DataFrame, articles: DataFrame) -> DataFrame:
     """Every edge with the ``text`` of its target: once per article of that id, so not at all without one."""
-    return lookup(edges, articles.selectExpr("id AS curr_id", "text"), "curr_id").select(*edges.columns, "text")
+    texts = articles.selectExpr("id AS curr_id", "text")
+    if text_fits_broadcast(texts):
+        joined = edges.join(F.broadcast(texts), "curr_id")
+    else:
+        joined = salted_join(edges, texts.hint("merge"), "curr_id")
+    return joined.select(*edges.columns, "text")
 
 
-def with_incoming_edges(articles: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``incoming_edges``, the number of edges that reach each article's page."""
-    reached = edges.groupBy(F.expr("curr_id AS id")).agg(F.expr("count(*) AS incoming_edges"))
+def with_incoming_edges(articles: DataFrame, edges: DataFrame, weight: str | None = None) -> DataFrame:
+    """Add ``incoming_edges``, the number that reach each article's page; a row stands for ``weight`` edges."""
+    reached = edges.groupBy(F.expr("curr_id AS id")).agg(F.expr(f"sum({weight or 1}) AS incoming_edges"))
     return lookup(articles, reached, "id", "left").fillna({"incoming_edges": 0})
 
 

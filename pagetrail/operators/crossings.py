@@ -9,6 +9,7 @@ from pagetrail.functions.numbers import usable_count
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.joins import lookup
 from pagetrail.operators.labels import UNKNOWN_TOPIC, with_label
+from pagetrail.operators.layout import fits_broadcast
 from pagetrail.sources.scratch import ScratchTable, materialise
 
 
@@ -16,12 +17,18 @@ def _with_usable_n(edges: DataFrame) -> DataFrame:
     return edges.select("prev_id", "curr_id", F.coalesce(usable_count(), F.lit(0)).alias("n"))
 
 
-def crossings_by_arrival(edges: DataFrame, articles: DataFrame) -> DataFrame:
+def link_totals(edges: DataFrame) -> DataFrame:
+    """Per ``prev_id`` and ``curr_id``, stored: the ``edge_count`` and the sum of the usable ``n``."""
+    links = _with_usable_n(edges).groupBy("prev_id", "curr_id")
+    return materialise(links.agg(F.count("*").alias("edge_count"), F.sum("n").alias("n")))
+
+
+def crossings_by_arrival(links: DataFrame, articles: DataFrame) -> DataFrame:
     """Clicks between topics, with each edge weighted by the arrivals at its source page.
 
-    ``articles`` has the ``id``, ``topic`` and ``incoming_edges`` of each article. An edge makes one arrival per
-    article of its target. Each arrival is matched with every arrival at its source, or once with a null
-    ``previous_topic`` if there is none, and adds its ``n`` per match.
+    ``links`` are :func:`link_totals`, and ``articles`` has each article's ``id``, ``topic`` and
+    ``incoming_edges``. An edge makes one arrival per article of its target. Each arrival is matched with every
+    arrival at its source, or once with a null ``previous_topic`` if there is none, and adds its ``n`` per match.
 
     Listing the matches would take in-degree times out-degree rows for every page. Only their number
     matters, so arrivals at and departures from a page are totalled per topic and the totals multiplied.
@@ -33,9 +40,9 @@ def crossings_by_arrival(edges: DataFrame, articles: DataFrame) -> DataFrame:
     )
     targets = pages.selectExpr("id AS curr_id", "topic AS current_topic", "articles")
     departures = (
-        lookup(_with_usable_n(edges), targets, "curr_id")
+        lookup(links, targets, "curr_id")
         .groupBy("prev_id", "current_topic")
-        .agg(F.sum("articles").alias("departures"), F.sum(F.col("articles") * F.col("n")).alias("clicks"))
+        .agg(F.expr("sum(articles * edge_count) AS departures"), F.expr("sum(articles * n) AS clicks"))
     )
     sources = pages.selectExpr("id AS prev_id", "topic AS previous_topic", "arrivals")
     matches = F.coalesce("arrivals", F.lit(1))
@@ -57,16 +64,18 @@ def totals_between_topics(
     ``page_topics`` has one ``topic`` per ``id``; other pages get the ``default``. Edges are totalled as soon as
     the topic of their target is known, which leaves even the front page with one row per topic.
     """
-    per_source = (
-        with_label(edges.select(*by, "prev_id", "curr_id", amount), page_topics, "curr_id", "current_topic", default)
-        .groupBy(*by, "prev_id", "current_topic")
-        .agg(F.count("*").alias("edge_count"), F.sum(amount).alias(amount))
-    )
-    return (
-        with_label(per_source, page_topics, "prev_id", "previous_topic", default, may_be_hot=False)
-        .groupBy(*by, "previous_topic", "current_topic")
-        .agg(F.sum("edge_count").alias("edge_count"), F.sum(amount).alias(amount))
-    )
+
+    def totalled(rows: DataFrame, *ends: str) -> DataFrame:
+        return rows.groupBy(*by, *ends).agg(F.sum("edge_count").alias("edge_count"), F.sum(amount).alias(amount))
+
+    links = edges.selectExpr(*by, "prev_id", "curr_id", "1 AS edge_count", amount)
+    if not fits_broadcast(page_topics):
+        # The join will shuffle, so edges that recur are totalled first.
+        links = materialise(totalled(links, "prev_id", "curr_id"))
+    to_topics = with_label(links, page_topics, "curr_id", "current_topic", default)
+    per_source = totalled(to_topics, "prev_id", "current_topic")
+    from_topics = with_label(per_source, page_topics, "prev_id", "previous_topic", default, may_be_hot=False)
+    return totalled(from_topics, "previous_topic", "current_topic")
 
 
 def crossings_by_edge(edges: DataFrame, page_topics: DataFrame) -> DataFrame:

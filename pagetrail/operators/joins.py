@@ -66,14 +66,23 @@ class HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
     """Join rows whose key may be hot with a table that has few rows per key.
 
-    A table that passes the size check is broadcast. Beyond that the rows of each hot key are salted, and only
-    those keys of the table are copied. Finding the hot keys reads ``rows`` once more; where they are costly to
-    compute or joined repeatedly, pass the ``hot`` keys of the stored rows that they come from.
+    A table that passes the size check is broadcast; beyond that it is a :func:`salted_join`.
     """
     if how not in _LOOKUP_TYPES:
         raise ValueError(f"a lookup must be one of {_LOOKUP_TYPES}, not {how}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how, hot)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """A join in which the rows of each hot key are scattered, and only those keys of the table are copied.
+
+    Finding the hot keys reads ``rows`` once more; where they are costly to compute or joined repeatedly, pass
+    the ``hot`` keys of the stored rows that they come from.
+    """
     hot = hot or HotKeys(rows, key)
     if not hot.salts:
         return rows.join(table, key, how)

@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagetrail.session import shuffle_partitions
+
+_STORED_BYTES_PER_TASK = 8 * 2**20
+
 
 def spread_evenly(rows: DataFrame, partitions: int) -> DataFrame:
     """Deal rows out in turn to exactly this many partitions, so that no key can skew them."""
@@ -24,6 +28,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def text_fits_broadcast(rows: DataFrame) -> bool:
+    """The same for rows with a ``text``, which is measured: copies of a long one take no room in a file."""
+    if not fits_broadcast(rows):
+        return False
+    (text_bytes,) = rows.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    return text_bytes <= _sql_settings(rows).autoBroadcastJoinThreshold()
+
+
+def task_count(rows: DataFrame) -> int:
+    """Tasks for costly work on rows: one per core, and more for large input, up to the session's shuffle width."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _STORED_BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread an input too small to give each core a file split of its own."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

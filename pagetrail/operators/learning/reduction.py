@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.vectors import to_lists, to_matrix
-from pagetrail.session import shuffle_partitions
+from pagetrail.operators.layout import task_count
 
 # Turns a batch into one row per key, in the order in which the keys first occur.
 Combine = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -24,7 +24,7 @@ def combine_partials(partials: DataFrame, key: str, combine: Combine) -> DataFra
     Sorted rows stream through ``combine``, so no key's rows are ever held at once. On a wide cluster they
     first meet in several salted groups per key.
     """
-    tasks = shuffle_partitions(partials.sparkSession)
+    tasks = task_count(partials)
 
     def combined(shuffled: DataFrame) -> DataFrame:
         return shuffled.sortWithinPartitions(key).mapInArrow(partial(_combine_sorted, combine=combine), partials.schema)

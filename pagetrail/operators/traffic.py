@@ -28,15 +28,15 @@ def page_traffic(edges: DataFrame) -> DataFrame:
     return traffic.withColumn("onward_ratio", F.try_divide("out_clicks", "in_clicks"))
 
 
-def _strongest_exits(links: DataFrame, k: int) -> DataFrame:
-    """Each page's ``k`` most clicked links, with their ``place`` and all the clicks ``leaving`` the page."""
-    leaving = links.groupBy("prev_id").agg(F.sum("clicks").alias("leaving"))
-    return top_k(links, ["prev_id"], [F.desc("clicks"), "curr_id"], k).join(leaving, "prev_id")
+def _clicks_leaving(links: DataFrame) -> DataFrame:
+    return links.groupBy("prev_id").agg(F.sum("clicks").alias("leaving"))
 
 
 def top_next_pages(edges: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` pages that readers of each page open most often, with their share of its clicks."""
-    return _strongest_exits(link_clicks(edges), k).selectExpr(
+    links = link_clicks(edges)
+    best = top_k(links, ["prev_id"], [F.desc("clicks"), "curr_id"], k)
+    return best.join(_clicks_leaving(links), "prev_id").selectExpr(
         "prev_id", "place", "curr_id", "clicks AS total_clicks", "clicks / leaving AS share"
     )
 
@@ -59,21 +59,24 @@ def reciprocal_links(edges: DataFrame) -> DataFrame:
 def two_step_paths(edges: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` strongest routes of three different pages through each page.
 
-    Strength is the product of the clicks on both steps, so the best routes use the best links. Of a page's
-    links on one side, one may be a self-link and one may lead back to the page on the other side; a link
-    behind the first ``k + 2`` is thus always beaten ``k`` times. Pairing only those is exact, and a hub
-    costs no more than any other page.
+    Strength is the product of the clicks on both steps, so the best routes use the best links. The route over
+    a page's ``i``-th entry and ``j``-th exit is the weakest of ``i * j``, of which at most ``min(i, j)`` lead
+    back to where they started. Pairing only the first ``k + 1`` links of each side is therefore exact, and a
+    hub costs no more than any other page.
     """
-    links = link_clicks(edges)
-    entries = top_k(links, ["curr_id"], [F.desc("clicks"), "prev_id"], k + 2).selectExpr(
-        "prev_id AS first_id", "curr_id AS middle_id", "clicks AS entering"
+    links = materialise(link_clicks(edges))
+    steps = links.where("prev_id != curr_id")
+    entries = top_k(steps, ["curr_id"], [F.desc("clicks"), "prev_id"], k + 1).selectExpr(
+        "prev_id AS first_id", "curr_id AS middle_id", "clicks AS entering", "place AS i"
     )
-    exits = _strongest_exits(links, k + 2).selectExpr(
-        "prev_id AS middle_id", "curr_id AS last_id", "clicks", "leaving"
+    exits = (
+        top_k(steps, ["prev_id"], [F.desc("clicks"), "curr_id"], k + 1)
+        .join(_clicks_leaving(links), "prev_id")
+        .selectExpr("prev_id AS middle_id", "curr_id AS last_id", "clicks", "leaving", "place AS j")
     )
     paths = (
         entries.join(exits, "middle_id")
-        .where("NOT (first_id IN (middle_id, last_id) OR last_id IN (middle_id, first_id))")
+        .where(f"first_id != last_id AND i * j - least(i, j) <= {k}")
         .withColumn("strength", F.expr("CAST(entering AS decimal(19, 0)) * clicks"))
     )
     return top_k(paths, ["middle_id"], [F.desc("strength"), "first_id", "last_id"], k).selectExpr(

@@ -26,12 +26,13 @@ def tokenise(texts: DataFrame) -> DataFrame:
 def corpus_vocabulary(articles: DataFrame, edges: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Every token and topic word, counted with each article once and with each once per incoming edge."""
     weighted = tokenise(use_all_cores(with_incoming_edges(articles, edges).select("text", "incoming_edges")))
-    # In a sorted list a token's first occurrence is the one that differs from the token before it.
-    occurrences = weighted.selectExpr("incoming_edges", "sort_array(tokens) AS tokens").selectExpr(
-        "incoming_edges",
-        "inline(transform(tokens, (token, i) -> struct(token, NOT token <=> get(tokens, i - 1) AS is_first)))",
+    # An article's distinct tokens follow all of its tokens, so one pass counts occurrences and holders.
+    entries = weighted.selectExpr("incoming_edges", "size(tokens) AS size", "tokens").selectExpr(
+        "incoming_edges", "size", "posexplode(tokens || array_distinct(tokens)) AS (position, token)"
+    )
+    tallies = entries.selectExpr(
+        "token", "int(position < size) AS seen", "1 - seen AS holders", "seen * incoming_edges AS incoming_edges"
     )
-    tallies = occurrences.selectExpr("token", "1 AS seen", "int(is_first) AS holders", "incoming_edges")
     topic_words = F.array(*map(F.lit, topics)).cast("array<string>")
     listed = articles.sparkSession.range(0, 1, 1, 1).select(F.explode(topic_words).alias("token"))
     return (

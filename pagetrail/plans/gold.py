@@ -59,11 +59,11 @@ def topic_crossings(
 
     The word vectors are learned from what readers see: each text counts once per incoming edge.
     """
-    edges = read_input(spark, clickstream, target)
+    links = crossings.link_totals(read_input(spark, clickstream, target))
     texts = read_input(spark, articles, target).select("id", "text")
-    clicked = materialise(with_incoming_edges(texts, edges).where("incoming_edges > 0"))
+    clicked = materialise(with_incoming_edges(texts, links, "edge_count").where("incoming_edges > 0"))
     model = TopicModel(learn_word_vectors(clicked, weight="incoming_edges", settings=settings), topics)
-    totals = crossings.crossings_by_arrival(edges, model.assign(clicked))
+    totals = crossings.crossings_by_arrival(links, model.assign(clicked))
     return write_table(crossings.heat_map_cells(totals, topics), target)
 
 

@@ -11,9 +11,9 @@ from pagetrail.queries.inputs import editor_labels, silver_articles, silver_edge
 
 def label_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic-to-topic clicks with each edge weighted by the arrivals at its source, as in the heat map."""
-    edges, ids = silver_edges(spark, data_dir), silver_articles(spark, data_dir).select("id")
+    links, ids = crossings.link_totals(silver_edges(spark, data_dir)), silver_articles(spark, data_dir).select("id")
     labelled = with_label(ids, editor_labels(spark, data_dir), name="topic", default=UNKNOWN_TOPIC)
-    return crossings.crossings_by_arrival(edges, with_incoming_edges(labelled, edges))
+    return crossings.crossings_by_arrival(links, with_incoming_edges(labelled, links, "edge_count"))
 
 
 LABEL_CROSSINGS_SQL = f"""{sql_with("edges", "texts")},

@@ -6,6 +6,9 @@ true size, so that later joins are planned on facts and not on estimates.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from pagetrail.sources.filesystem import locate
 from pagetrail.sources.tables import write_table
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without one."""
@@ -28,8 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used yet, grouped by application for easy expiry."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/pagetrail/{application}/{name}-{uuid.uuid4().hex}"
+    parent = _scope_folder.get() or f"{shared_folder(spark)}/pagetrail/{spark.sparkContext.applicationId}"
+    return f"{parent}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own and remove it afterwards. Results must be used or stored inside."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        _remove_scratch(spark, folder)
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -58,5 +75,10 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Remove the files once nothing will read them again."""
-        file_system, location = locate(self.rows.sparkSession, self._path)
-        file_system.delete(location, True)
+        _remove_scratch(self.rows.sparkSession, self._path)
+
+
+def _remove_scratch(spark: SparkSession, own_path: str) -> None:
+    """Only for paths that :func:`scratch_path` made up for this module in this run."""
+    file_system, location = locate(spark, own_path)
+    file_system.delete(location, True)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from pagetrail.session import temporary_settings
 from pagetrail.sources.filesystem import exists
+from pagetrail.sources.scratch import scratch_scope
 from pagetrail.sources.tables import no_rows
 
 # State on the executors' disks instead of their heaps, with only each batch's changes saved.
@@ -39,18 +40,18 @@ def start_batches(
     rows: DataFrame, apply: Callable[[DataFrame, int], None], output: str, interval: str | None
 ) -> StreamingQuery:
     """Start a stream that hands the new or changed rows of each batch, computed once, to ``apply``."""
+    spark = rows.sparkSession
 
     def apply_once(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
             # State is saved only if a batch is read in full, even one that turns out to be applied already.
             batch.write.format("noop").mode("append").save()
-            with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with scratch_scope(spark), temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 apply(batch, number)
         finally:
             batch.unpersist()
 
-    spark = rows.sparkSession
     unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     with temporary_settings(spark, unset):
         return start(rows.writeStream.outputMode("update").foreachBatch(apply_once), output, interval)

@@ -14,7 +14,7 @@ from pagetrail.operators.learning.topics import TopicModel
 from pagetrail.operators.revisions import VERSION_SCHEMA, latest_versions, superseding
 from pagetrail.operators.vocabulary import word_counts
 from pagetrail.sources.keyed_table import KeyedTable
-from pagetrail.sources.scratch import ScratchTable
+from pagetrail.sources.scratch import materialise
 from pagetrail.streaming import launch
 
 
@@ -40,14 +40,13 @@ class CurrentWordCounts:
     def _apply(self, revisions: DataFrame, batch: int) -> None:
         versions = KeyedTable(self.spark, f"{self.output}/versions", VERSION_SCHEMA, ["id"])
         incoming = latest_versions(revisions)
-        changes = ScratchTable(superseding(incoming, versions.read(matching=incoming)))
-        added_and_withdrawn = changes.rows.selectExpr(
+        changes = materialise(superseding(incoming, versions.read(matching=incoming)))
+        added_and_withdrawn = changes.selectExpr(
             "stack(2, if(deleted, NULL, text), 1, if(replaces.deleted, NULL, replaces.text), -1) AS (text, sign)"
         )
         # Counts go first: until the versions are stored too, a replay works out the very same changes.
         self._counts.add(batch, word_counts(added_and_withdrawn, weight="sign").where("word_count != 0"))
-        versions.upsert(batch, changes.rows.drop("replaces"))
-        changes.discard()
+        versions.upsert(batch, changes.drop("replaces"))
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pagetrail.plans.concurrency import run_together
 from pagetrail.session import temporary_settings
-from pagetrail.sources.scratch import ScratchTable, materialise, shared_folder
+from pagetrail.sources.scratch import ScratchTable, materialise, scratch_scope, shared_folder
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder_of_the_session(spark):
@@ -29,6 +30,16 @@ def test_a_replaced_table_is_removed_and_its_metrics_carry_on(spark):
     assert not Path(first_file.removeprefix("file://")).exists()
 
 
+def test_a_scope_removes_the_tables_written_inside_it_and_no_others(spark):
+    def written() -> Path:
+        return Path(materialise(spark.range(0, 3, 1, 1)).inputFiles()[0].removeprefix("file://"))
+
+    before = written()
+    with scratch_scope(spark):
+        inside = [written(), *run_together(spark, written)]
+    assert [file.exists() for file in (before, *inside, written())] == [True, False, False, True]
+
+
 def test_temporary_settings_are_undone_after_a_failure(spark):
     with pytest.raises(KeyError), temporary_settings(spark, {"spark.sql.shuffle.partitions": "3", "my.setting": "x"}):
         raise KeyError
