@@ -12,16 +12,17 @@ _ONLY_ZEROS = -(2**63) + 1
 
 def id_digits(raw_id: str) -> Column:
     """The ASCII digits of a raw id, in order: ``id:51``, ``-51`` and ``5.1`` all give ``51``."""
+    text = F.col(raw_id).cast("string")
     # Most ids are clean, and finding that out costs half as much as rebuilding them.
-    is_dirty = F.col(raw_id).rlike("[^0-9]")
-    return F.when(is_dirty, F.regexp_replace(raw_id, "[^0-9]+", "")).otherwise(F.col(raw_id))
+    return F.when(text.rlike("[^0-9]"), F.regexp_replace(text, "[^0-9]+", "")).otherwise(text)
 
 
 def is_sound_id(raw_id: str) -> Column:
     """Whether the digits of a raw id are not empty and, read as one number, at most 2147483647."""
+    text = F.col(raw_id).cast("string")
     # An id that starts with a digit and is too short to overflow needs no regular expression.
-    starts_with_digit = (F.col(raw_id) >= "0") & (F.col(raw_id) < ":")
-    return (starts_with_digit & (F.octet_length(raw_id) < 10)) | id_digits(raw_id).try_cast("int").isNotNull()
+    starts_with_digit = (text >= "0") & (text < ":")
+    return (starts_with_digit & (F.octet_length(text) < 10)) | id_digits(raw_id).try_cast("int").isNotNull()
 
 
 def to_page_key(page_id: str) -> Column:
