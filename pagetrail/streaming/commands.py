@@ -108,7 +108,8 @@ def stream_revision_topics(
     files_per_batch: int | None = None,
     interval: str | None = None,
     topics: Sequence[str] = STANDARD_TOPICS,
+    max_disorder: str | None = None,
 ) -> DataFrame:
     """Give each revision that lands a topic, by stored word vectors."""
-    job = RevisionTopics(spark, output, word_vectors, topics)
+    job = RevisionTopics(spark, output, word_vectors, topics, max_disorder)
     return _run(job, folder, ARTICLE_REVISIONS, files_per_batch, interval)

@@ -12,19 +12,12 @@ from pagetrail.operators.pages import mention_counts, top_mentions
 from pagetrail.sources import schemas
 from pagetrail.sources.keyed_table import KeyedTable
 from pagetrail.streaming import launch
+from pagetrail.streaming.resends import without_resends
 
 
 def first_reports(feed: DataFrame, max_disorder: str | None) -> DataFrame:
-    """The cleaned reports of a stream, each ``record_id`` once.
-
-    By default ids are remembered for good, so reports may come in any order. A feed that is known never to
-    run more than ``max_disorder`` (say ``"2 days"``) behind its greatest ``received_at`` can say so, and
-    older ids are forgotten.
-    """
-    reports = clean_reports(feed)
-    if max_disorder is None:
-        return reports.dropDuplicates(["record_id"])
-    return reports.withWatermark("received_at", max_disorder).dropDuplicates(["record_id", "received_at"])
+    """The cleaned reports of a stream, each once; ``max_disorder`` is as for :func:`without_resends`."""
+    return without_resends(clean_reports(feed), "record_id", max_disorder)
 
 
 @dataclass(frozen=True)

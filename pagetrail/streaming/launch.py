@@ -10,12 +10,14 @@ from pagetrail.sources.filesystem import exists
 from pagetrail.sources.scratch import scratch_scope
 from pagetrail.sources.tables import no_rows
 
-# State on the executors' disks instead of their heaps, with only each batch's changes saved.
 _STATE_SETTINGS = {
+    # State on the executors' disks instead of their heaps, with only each batch's changes saved.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No output waits for a watermark, so a batch without input would only write empty tables.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

@@ -1,0 +1,27 @@
+"""Dropping the rows that a sender delivers more than once."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def without_resends(rows: DataFrame, id_column: str, max_disorder: str | None = None) -> DataFrame:
+    """The rows of a stream, each id once. A resent row is an exact copy, ``received_at`` included.
+
+    By default ids are remembered for good, so rows may come in any order. A stream that is known never to
+    run more than ``max_disorder`` (say ``"2 days"``) behind its greatest ``received_at`` can say so, and
+    older ids are forgotten.
+    """
+
+    def one_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[id_column], return_index=True)
+            yield batch.take(firsts)
+
+    # A stream is not combined before its shuffle, so a row resent without end would swamp one task.
+    thinned = rows.mapInArrow(one_per_id, rows.schema)
+    if max_disorder is None:
+        return thinned.dropDuplicates([id_column])
+    return thinned.withWatermark("received_at", max_disorder).dropDuplicates([id_column, "received_at"])

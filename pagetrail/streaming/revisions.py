@@ -16,6 +16,7 @@ from pagetrail.operators.vocabulary import word_counts
 from pagetrail.sources.keyed_table import KeyedTable
 from pagetrail.sources.scratch import materialise
 from pagetrail.streaming import launch
+from pagetrail.streaming.resends import without_resends
 
 
 @dataclass(frozen=True)
@@ -57,12 +58,13 @@ class RevisionTopics:
     output: str
     word_vectors: str
     topics: Sequence[str] = STANDARD_TOPICS
+    max_disorder: str | None = None
 
     def start(self, revisions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume scoring. Deletions are skipped, and a resent revision is not scored again."""
-        edits = clean_revisions(revisions).where("NOT deleted").select("revision_id", "id", "text")
+        edits = without_resends(clean_revisions(revisions).where("NOT deleted"), "revision_id", self.max_disorder)
         score = partial(self._score, TopicModel(TokenVectors.load(self.spark, self.word_vectors), self.topics))
-        return launch.start_batches(edits.dropDuplicates(["revision_id"]), score, self.output, interval)
+        return launch.start_batches(edits, score, self.output, interval)
 
     def result(self) -> DataFrame:
         """The revisions scored so far."""
