@@ -53,6 +53,7 @@ _ARGUMENTS = {
     "mode": {"choices": SAVE_MODES, "help": "what to do if the table exists"},
     "header": {"action": argparse.BooleanOptionalAction, "help": "whether each file starts with a header"},
     "columns_from_header": {"action": "store_true", "help": "take column names and order from the header"},
+    "extra_members": {"nargs": "+", "help": "further JSON members to keep in bronze"},
     "k": {"type": int, "help": "length of each list"},
     "topics": {"nargs": "+", "help": "topic words; the earlier wins a tie"},
     "settings": {"type": _skip_gram_settings, "help": "word vector settings, e.g. 'dimensions=50,seed=1'"},

@@ -72,8 +72,7 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total_degree: int) -> DataFr
     members = nodes.selectExpr("page", "page AS group", "degree")
     with pinned_links(ties) as leaving:
         for sweep in range(SWEEPS_PER_LEVEL):
-            volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
-            offers = leaving(lookup(members.drop("degree"), volumes, "group"))
+            offers = leaving(_with_volumes(members) if sweep else members.withColumnRenamed("degree", "volume"))
             chosen = ScratchTable(_choose(offers, total_degree, sweep), restless=F.count_if("restless"))
             members = chosen.rows.drop("restless")
             if not chosen.metrics["restless"]:
@@ -81,6 +80,12 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, total_degree: int) -> DataFr
     return members.select("page", "group")
 
 
+def _with_volumes(members: DataFrame) -> DataFrame:
+    """Each node with the ``volume`` of its group, the sum of all its degrees, in place of its own."""
+    volumes = members.groupBy("group").agg(F.sum("degree").alias("volume"))
+    return lookup(members.drop("degree"), volumes, "group")
+
+
 def _choose(offers: DataFrame, total_degree: int, sweep: int) -> DataFrame:
     """The ``group`` that each node takes from those its neighbours are in, and whether it wanted to move."""
     if sweep == 0:

@@ -5,8 +5,8 @@ regression learns, from the clicks along such a route and the degrees of its pag
 is there as well. Its log-odds for a route through B are one term for the first leg plus one for the second.
 """
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +61,8 @@ def _fit(examples: DataFrame) -> tuple[list[float], float]:
     if stored.metrics["linked"] in (0, stored.count):
         return [0.0] * sum(map(len, _FEATURES.values())), 0.0
     training = stored.rows.withColumns({"features": array_to_vector(F.col("features")), "label": F.expr("int(label)")})
-    model = LogisticRegression(regParam=1e-3, tol=1e-3).fit(training)
+    # With so few features, Newton's method needs far fewer passes than LogisticRegression's solver.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(training)
     stored.discard()
     return model.coefficients.tolist(), model.intercept
 

@@ -25,7 +25,7 @@ def partition_sizes(rows: DataFrame, partitions: int) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    return _estimated_bytes(_plan(rows)) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def text_fits_broadcast(rows: DataFrame) -> bool:
@@ -39,20 +39,30 @@ def text_fits_broadcast(rows: DataFrame) -> bool:
 def task_count(rows: DataFrame) -> int:
     """Tasks for costly work on rows: one per core, and more for large input, up to the session's shuffle width."""
     spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _STORED_BYTES_PER_TASK)
+    wanted = max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // _STORED_BYTES_PER_TASK)
     return min(wanted, shuffle_partitions(spark))
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread an input too small to give each core a file split of its own."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _estimated_bytes(rows) < cores * _sql_settings(rows).filesMaxPartitionBytes()
+    is_small = _input_bytes(rows) < cores * _sql_settings(rows).filesMaxPartitionBytes()
     return rows.repartition(cores) if is_small else rows
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimiser expects rows to have, from the sizes of the files behind them."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all that rows are computed from. Unlike the estimate for the rows, it is not inflated by joins."""
+    inputs = _plan(rows).collectLeaves()
+    return sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _estimated_bytes(plan) -> int:
+    """The size that the optimiser expects a plan's rows to have, from the sizes of the files behind them."""
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def _sql_settings(rows: DataFrame):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.text import digest, token_count, token_lists
 from pagetrail.functions.vectors import components_along, slices, to_lists, to_matrix
-from pagetrail.operators.joins import lookup
+from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.learning.reduction import sum_vectors
 from pagetrail.sources.scratch import materialise
@@ -60,9 +60,10 @@ class TokenVectors:
         if self._rare_below == 0:
             return texts.withColumn("vector", self._sum_common())
         keyed = texts.withColumn("text_key", F.base64(digest("text")))
-        joined = lookup(keyed, self._rare_sums(keyed), "text_key", "left")
-        rare_sum = F.coalesce("rare_sum", F.array_repeat(F.lit(0.0), self.dimensions))
-        return joined.select(*texts.columns, self._sum_common(rare_sum).alias("vector"))
+        summed = keyed.withColumn("vector", self._sum_common())
+        joined = lookup(summed, self._rare_sums(keyed), "text_key", "left", hot=HotKeys(keyed, "text_key"))
+        whole_sum = F.coalesce(F.zip_with("vector", "rare_sum", lambda common, rare: common + rare), "vector")
+        return joined.select(*texts.columns, whole_sum.alias("vector"))
 
     def with_mean(self, texts: DataFrame) -> DataFrame:
         """Add ``vector``, the mean over all tokens of ``text`` or zeros without any, and ``token_count``."""
@@ -88,24 +89,24 @@ class TokenVectors:
         shared = common["token"].combine_chunks(), to_matrix(common["vector"], self.dimensions)
         return self.table.sparkSession.sparkContext.broadcast(shared)
 
-    def _sum_common(self, *addends: Column) -> Column:
-        """The sum of the vectors of the common tokens of ``text`` and of any further vectors."""
+    def _sum_common(self) -> Column:
+        """The sum of the vectors of the common tokens of ``text``."""
         common, dimensions = self._common, self.dimensions
 
         @F.arrow_udf("array<double>")
-        def sum_tokens(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        def sum_tokens(texts: pa.Array) -> pa.Array:
             vocabulary, vectors = common.value
             lists = token_lists(texts)
             index = pc.index_in(lists.flatten(), vocabulary)
             text = pc.list_parent_indices(lists).filter(index.is_valid()).to_numpy()
             index = index.drop_null().to_numpy()
-            sums = sum((to_matrix(other, dimensions) for other in others), np.zeros((len(lists), dimensions)))
+            sums = np.zeros((len(lists), dimensions))
             for part in slices(len(index), _TOKENS_PER_STEP):
                 starts = np.flatnonzero(np.diff(text[part], prepend=-1))
                 sums[text[part][starts]] += np.add.reduceat(vectors[index[part]].astype(np.float64), starts)
             return to_lists(sums)
 
-        return sum_tokens("text", *addends)
+        return sum_tokens("text")
 
     def _rare_sums(self, keyed: DataFrame) -> DataFrame:
         """Per distinct text, the sum over those of its tokens that are not broadcast."""

@@ -1,6 +1,7 @@
 """Raw files to bronze: the delivered values, unchanged, in evenly sized Parquet files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,11 +37,15 @@ def ingest_clickstream(
 
 
 def ingest_articles(
-    spark: SparkSession, source: str, target: str, partitions: int | None = DEFAULT_PARTITIONS
+    spark: SparkSession,
+    source: str,
+    target: str,
+    partitions: int | None = DEFAULT_PARTITIONS,
+    extra_members: Sequence[str] = (),
 ) -> DataFrame:
     """Load a folder of JSON Lines article files into a bronze table, replacing what it held."""
     require_apart(spark, source, target)
-    return _write_bronze(read_article_files(spark.read, source), target, partitions, "overwrite")
+    return _write_bronze(read_article_files(spark.read, source, extra_members), target, partitions, "overwrite")
 
 
 def _write_bronze(rows: DataFrame, target: str, partitions: int | None, mode: str) -> DataFrame:

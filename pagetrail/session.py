@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows down loops that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Such loops come back to more than the 100 generated classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -3,6 +3,8 @@
 The parsing readers take ``spark.read`` or ``spark.readStream``, so batch and streaming loads parse alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -35,20 +37,22 @@ def read_click_files(
     return reader.csv(folder, sep=delimiter, header=header, escape='"', recursiveFileLookup=True)
 
 
-def with_parsed_article(lines: DataFrame) -> DataFrame:
+def with_parsed_article(lines: DataFrame, extra_members: Sequence[str] = ()) -> DataFrame:
     """Add ``article``: the id, text and title in ``line``, or null if it is not one JSON object."""
+    article = parse_object("line", (*schemas.ARTICLE_COLUMNS, *extra_members))
     # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
-    return lines.withColumn("article", F.explode(F.array(parse_object("line", schemas.ARTICLE_COLUMNS))))
+    return lines.withColumn("article", F.explode(F.array(article)))
 
 
-def read_article_files(reader: Reader, folder: str) -> DataFrame:
+def read_article_files(reader: Reader, folder: str, extra_members: Sequence[str] = ()) -> DataFrame:
     """JSON Lines files as ``id``, ``text``, ``title`` and ``corrupt_record``.
 
-    Blank lines are skipped and other members ignored. A malformed line gives three nulls and is kept
-    verbatim in ``corrupt_record``; it never affects another row.
+    Blank lines are skipped. Other members are ignored unless named as ``extra_members``, which are kept as
+    text. A malformed line gives nulls and is kept verbatim in ``corrupt_record``; it never affects another row.
     """
     lines = reader.text(folder, recursiveFileLookup=True).toDF("line").where(~is_blank("line"))
-    return with_parsed_article(lines).selectExpr("article.*", "if(article IS NULL, line, NULL) AS corrupt_record")
+    parsed = with_parsed_article(lines, extra_members)
+    return parsed.selectExpr("article.*", "if(article IS NULL, line, NULL) AS corrupt_record")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

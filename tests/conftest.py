@@ -1,6 +1,7 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pagetrail.operators.joins import HOT_KEY_ROWS_SETTING
 from pagetrail.operators.learning.skipgram import learn_word_vectors
@@ -8,7 +9,7 @@ from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.session import build_session, temporary_settings
 from tests.corpus import themed_articles
 from tests.odd_tables import odd_tables
-from tests.support import frame, write_tables
+from tests.support import assert_scalable_plan, frame, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +27,18 @@ def spark():
 
 
 @pytest.fixture
-def salted(spark):
-    """Makes small tables behave like huge ones: nothing is broadcast, and most keys count as hot."""
+def salted(spark, monkeypatch):
+    """Makes small tables behave like huge ones: nothing is broadcast, and most keys count as hot.
+
+    The plan of every table that is written on the way must be one that could run on huge tables too.
+    """
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        assert_scalable_plan(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"}):
         yield
 

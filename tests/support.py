@@ -66,6 +66,11 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No join pairs all rows with all, and no Python function is called row by row."""
+    assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(rows))
+
+
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     """Rows under a Spark schema. Naive times are taken as UTC."""
     columns = to_arrow_schema(StructType.fromDDL(schema))

@@ -71,6 +71,12 @@ def test_save_modes(spark, tmp_path):
     assert load("5", "overwrite") == ["5"]
 
 
+def test_further_members_can_be_kept(spark, tmp_path):
+    write_lines(tmp_path / "raw/a.jsonl", ['{"id": 1, "views": 20, "tags": ["a"], "other": 0}'])
+    loaded = bronze.ingest_articles(spark, f"{tmp_path}/raw", f"{tmp_path}/bronze", extra_members=["views", "tags"])
+    assert_rows(loaded, [("1", None, None, "20", '["a"]', None)])
+
+
 def test_articles_survive_a_round_trip_among_bad_lines(spark, tmp_path):
     articles, bad_lines = odd_tables()["articles"], ['{"id": "1", "text": "cut of', "not json", '{"id": "1"} junk']
     lines = [json.dumps({"title": title, "extra": [1], "text": text, "id": page}) for page, text, title in articles]

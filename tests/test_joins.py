@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pagetrail.operators.articles import clicks_with_article
 from pagetrail.operators.joins import HOT_KEY_ROWS_SETTING, HotKeys, lookup
 from pagetrail.session import temporary_settings
-from tests.support import as_rows, assert_rows, frame, plan_of
+from pagetrail.sources.scratch import materialise
+from tests.support import as_rows, assert_rows, edge_frame, frame, plan_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -28,6 +30,11 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark):
     assert "Broadcast" not in plan_of(lookup(rows, spark.range(10**9), "id"))
 
 
+def test_texts_that_are_small_only_on_disk_are_not_broadcast(spark):
+    copies = materialise(spark.range(0, 200, 1, 1).selectExpr("string(id) AS id", "repeat('copy ', 20000) AS text"))
+    assert "Broadcast" not in plan_of(clicks_with_article(edge_frame(spark, [(1, 2)]), copies))
+
+
 def test_salts_are_in_proportion_to_a_key(spark):
     rows = spark.range(1_200_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 12 = 1 THEN -2 ELSE id END AS key")
     salts = HotKeys(rows, "key").salts

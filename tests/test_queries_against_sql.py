@@ -3,7 +3,7 @@
 import pytest
 
 from pagetrail.queries.catalogue import all_queries, sql_of
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, assert_scalable_plan, data_dir
 
 WITH_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
 WITHOUT_SQL = [pytest.param(query, id=name) for name, query in all_queries().items() if not sql_of(query)]
@@ -17,7 +17,9 @@ def test_on_sample_tables(spark, query):
 
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_on_odd_rows_with_salted_joins(spark, odd_dir, salted, query):
-    assert_matches_sql(query(spark, odd_dir), sql_of(query), odd_dir)
+    result = query(spark, odd_dir)
+    assert_scalable_plan(result)
+    assert_matches_sql(result, sql_of(query), odd_dir)
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
