@@ -16,6 +16,11 @@ def rounded_mean(total: str, count: str) -> Column:
     return F.expr(f"double(round(CAST({total} AS decimal(19, 0)) / CAST({count} AS decimal(19, 0)), 2))")
 
 
+def as_bigint(*totals: str) -> dict[str, Column]:
+    """Decimal totals as 64-bit integers, for ``withColumns``. One that is too large is null, never wrapped."""
+    return {name: F.col(name).try_cast("bigint") for name in totals}
+
+
 def power_of_two_floor(value: str) -> Column:
     """The greatest power of two not above a 32-bit value, or 0 for 0."""
     return F.expr(f"if({value} = 0, 0, shiftleft(1, length(bin({value})) - 1))")

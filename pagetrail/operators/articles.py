@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.numbers import power_of_two_floor, rounded_mean, usable_count
 from pagetrail.operators.cleaning import counted_edges
-from pagetrail.operators.joins import lookup, salted_join
+from pagetrail.operators.joins import join_large, lookup
 from pagetrail.operators.layout import text_fits_broadcast
 from pagetrail.operators.ranking import with_totals_above
 from pagetrail.sources.scratch import materialise
@@ -28,7 +28,7 @@ def clicks_with_article(edges: DataFrame, articles: DataFrame) -> DataFrame:
     if text_fits_broadcast(texts):
         joined = edges.join(F.broadcast(texts), "curr_id")
     else:
-        joined = salted_join(edges, texts.hint("merge"), "curr_id")
+        joined = join_large(edges, texts, "curr_id")
     return joined.select(*edges.columns, "text")
 
 

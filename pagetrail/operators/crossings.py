@@ -32,6 +32,7 @@ def crossings_by_arrival(links: DataFrame, articles: DataFrame) -> DataFrame:
 
     Listing the matches would take in-degree times out-degree rows for every page. Only their number
     matters, so arrivals at and departures from a page are totalled per topic and the totals multiplied.
+    For a hub of a large site those products outgrow 64 bits, so ``match_count`` and ``total_n`` are decimals.
     """
     pages = materialise(
         articles.where("incoming_edges > 0")
@@ -45,7 +46,7 @@ def crossings_by_arrival(links: DataFrame, articles: DataFrame) -> DataFrame:
         .agg(F.expr("sum(articles * edge_count) AS departures"), F.expr("sum(articles * n) AS clicks"))
     )
     sources = pages.selectExpr("id AS prev_id", "topic AS previous_topic", "arrivals")
-    matches = F.coalesce("arrivals", F.lit(1))
+    matches = F.coalesce("arrivals", F.lit(1)).cast("decimal(19, 0)")
     return (
         departures.join(sources, "prev_id", "left")
         .groupBy("previous_topic", "current_topic")

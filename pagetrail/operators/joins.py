@@ -44,16 +44,16 @@ class HotKeys:
         too_many = max(per_salt, self._tolerated * fair_share)
         return {key: math.ceil(count / per_salt) for key, count in commonest.items() if count > too_many}
 
-    def salted(self, rows: DataFrame, key: str) -> DataFrame:
+    def salted(self, rows: DataFrame, key: str, salt: str = "salt") -> DataFrame:
         """Rows with a ``salt`` that scatters those of each hot key, and is 0 for the others."""
         # The partition number parts rows that are exact copies and, unlike rand(), is the same on a retry.
         scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salt_count(key))
-        return rows.withColumn("salt", self._if_hot(key, scatter))
+        return rows.withColumn(salt, self._if_hot(key, scatter))
 
-    def copied_per_salt(self, table: DataFrame, key: str) -> DataFrame:
+    def copied_per_salt(self, table: DataFrame, key: str, salt: str = "salt") -> DataFrame:
         """A table with each row once for every ``salt`` that its key can have."""
         last_salt = self._if_hot(key, self._salt_count(key) - 1)
-        return table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return table.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def _salt_count(self, key: str) -> Column:
         position = F.array_position(F.lit(list(self.salts)), F.col(key)).cast("int")
@@ -66,24 +66,27 @@ class HotKeys:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
     """Join rows whose key may be hot with a table that has few rows per key.
 
-    A table that passes the size check is broadcast; beyond that it is a :func:`salted_join`.
+    A table that passes the size check is broadcast. Beyond that the rows of each hot key are salted, and only
+    those keys of the table are copied. Finding the hot keys reads ``rows`` once more; where they are costly to
+    compute or joined repeatedly, pass the ``hot`` keys of the stored rows that they come from.
     """
     if how not in _LOOKUP_TYPES:
         raise ValueError(f"a lookup must be one of {_LOOKUP_TYPES}, not {how}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how, hot)
-
-
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
-) -> DataFrame:
-    """A join in which the rows of each hot key are scattered, and only those keys of the table are copied.
-
-    Finding the hot keys reads ``rows`` once more; where they are costly to compute or joined repeatedly, pass
-    the ``hot`` keys of the stored rows that they come from.
-    """
     hot = hot or HotKeys(rows, key)
     if not hot.salts:
         return rows.join(table, key, how)
     return hot.salted(rows, key).join(hot.copied_per_salt(table, key), [key, "salt"], how).drop("salt")
+
+
+def join_large(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join that never broadcasts and in which a key may be hot on either side, or on both."""
+    keys, hot_left, hot_right = [key], HotKeys(left, key), HotKeys(right, key)
+    if hot_left.salts:
+        keys.append("left_salt")
+        left, right = hot_left.salted(left, key, "left_salt"), hot_left.copied_per_salt(right, key, "left_salt")
+    if hot_right.salts:
+        keys.append("right_salt")
+        right, left = hot_right.salted(right, key, "right_salt"), hot_right.copied_per_salt(left, key, "right_salt")
+    return left.join(right.hint("merge"), keys).drop("left_salt", "right_salt")

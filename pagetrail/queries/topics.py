@@ -5,6 +5,7 @@ Each query trains its own model. Jobs that should share one store it with ``plan
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetrail.functions.numbers import as_bigint
 from pagetrail.operators import crossings
 from pagetrail.operators.labels import with_label
 from pagetrail.operators.learning import clusters, neighbours, prototypes
@@ -66,15 +67,19 @@ def article_length_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.article_length_by_topic(spark, articles, scratch_path(spark, "gold"), topics)
 
 
-def topic_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of the heat map of clicks between the learned topics of clicked articles."""
+def _gold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, articles = silver_edges(spark, data_dir), silver_articles(spark, data_dir)
     return gold.topic_crossings(spark, edges, articles, scratch_path(spark, "gold"), topic_words(spark, data_dir))
 
 
+def topic_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the heat map of clicks between the learned topics of clicked articles."""
+    return _gold_crossings(spark, data_dir).withColumns(as_bigint("total_n"))
+
+
 def topic_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of clicks between learned topics in wide form, with a log-scaled column per topic."""
-    cells, topics = topic_crossings(spark, data_dir), topic_words(spark, data_dir)
+    cells, topics = _gold_crossings(spark, data_dir), topic_words(spark, data_dir)
     return gold.topic_matrix(spark, cells, scratch_path(spark, "gold"), topics, log_scale=True)
 
 

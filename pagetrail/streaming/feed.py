@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagetrail.operators.cleaning import clean_reports, counted_edges
 from pagetrail.operators.feed import daily_page_clicks, weekly_topic_clicks
 from pagetrail.operators.pages import mention_counts, top_mentions
+from pagetrail.plans.concurrency import run_together
 from pagetrail.sources import schemas
 from pagetrail.sources.keyed_table import KeyedTable
 from pagetrail.streaming import launch
@@ -84,8 +85,11 @@ class DailyPageClicks:
     def _add(self, reports: DataFrame, batch: int) -> None:
         delay = "unix_micros(received_at) - unix_micros(counted_at)"
         on_time = f"coalesce({delay} <= {self.late_after_hours * 3_600_000_000}, false)"
-        launch.append_batch(reports.where(f"NOT {on_time}"), f"{self.output}/set_aside", batch)
-        self._totals.add(batch, daily_page_clicks(reports.where(on_time)))
+        run_together(
+            self.spark,
+            lambda: launch.append_batch(reports.where(f"NOT {on_time}"), f"{self.output}/set_aside", batch),
+            lambda: self._totals.add(batch, daily_page_clicks(reports.where(on_time))),
+        )
 
 
 @dataclass(frozen=True)

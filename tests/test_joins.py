@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetrail.operators.articles import clicks_with_article
-from pagetrail.operators.joins import HOT_KEY_ROWS_SETTING, HotKeys, lookup
+from pagetrail.operators.joins import HOT_KEY_ROWS_SETTING, HotKeys, join_large, lookup
 from pagetrail.session import temporary_settings
 from pagetrail.sources.scratch import materialise
 from tests.support import as_rows, assert_rows, edge_frame, frame, plan_of
@@ -19,6 +19,13 @@ def test_lookup_equals_a_plain_join(spark, either_join, how):
     assert_rows(lookup(rows, table, "key", how), as_rows(rows.join(table, "key", how)))
 
 
+def test_keys_that_are_hot_on_either_side_are_joined_in_full(spark, salted):
+    left_keys, right_keys = ["both", "left"] * 20 + ["right", None], ["both", "right"] * 15 + ["left", "unused"]
+    left = frame(spark, [(key, number % 7) for number, key in enumerate(left_keys)], "key string, one int")
+    right = frame(spark, [(key, number) for number, key in enumerate(right_keys)], "key string, other int")
+    assert_rows(join_large(left, right, "key"), as_rows(left.join(right, "key")))
+
+
 def test_joins_that_salting_would_change_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")

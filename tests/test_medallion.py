@@ -9,10 +9,11 @@ from statistics import mean
 
 import pytest
 
+from pagetrail.operators.crossings import crossings_by_arrival, heat_map_cells
 from pagetrail.plans import gold, medallion, silver
 from pagetrail.sources import schemas
 from tests.corpus import THEMES, themed_articles
-from tests.support import Stop, as_rows, assert_rows, write_lines
+from tests.support import Stop, as_rows, assert_rows, frame, write_lines
 
 TOPICS = [*THEMES, "absent"]
 ARTICLES = [article for article in themed_articles() if article[2] and len(article[1]) < 1000]
@@ -90,6 +91,13 @@ def test_crossings_equal_those_from_listing_every_match(spark, totals, output, t
     assert_rows(matrix, [(a, *(expected[a, b] for b in TOPICS)) for a in [*THEMES, None]])
 
 
+def test_crossings_through_a_huge_hub_stay_exact(spark):
+    links = frame(spark, [("1", "1", 10**11, 10**14 + 1)], "prev_id string, curr_id string, edge_count long, n long")
+    hub = frame(spark, [("1", "art", 10**11)], "id string, topic string, incoming_edges long")
+    total = 10**25 + 10**11
+    assert_rows(heat_map_cells(crossings_by_arrival(links, hub), TOPICS), [("art", "art", total, math.log(total))])
+
+
 def test_a_stop_halts_later_layers_and_a_resume_redoes_only_the_rest(spark, source, totals, tmp_path, monkeypatch):
     def write_part_and_stop(spark, bronze: str, target: str) -> None:
         spark.read.parquet(bronze).select(*schemas.ARTICLE_COLUMNS).limit(3).write.parquet(target)
