@@ -75,6 +75,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, target: str | None
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "ingest-clickstream": bronze.ingest_clickstream,
+    "offer-delivery": bronze.offer_delivery,
     "ingest-articles": bronze.ingest_articles,
     "clean-clickstream": silver.clean_clickstream,
     "clean-articles": silver.clean_articles,

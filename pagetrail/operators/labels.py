@@ -1,9 +1,12 @@
 """Topics of pages: the standard list, and attaching a table of ``id`` and ``topic`` to other rows."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.operators.joins import lookup
+from pagetrail.sources.scratch import materialise
 
 # The standard topic words, in the order that settles ties.
 STANDARD_TOPICS = (
@@ -30,6 +33,7 @@ STANDARD_TOPICS = (
 )
 UNKNOWN_TOPIC = "unknown"
 MAX_TOPICS = 1_000
+LABELS_PER_PASS = 256
 
 
 def topic_list(topics: DataFrame) -> list[str]:
@@ -40,6 +44,19 @@ def topic_list(topics: DataFrame) -> list[str]:
     return [row.topic for row in rows]
 
 
+def in_label_order(classes: DataFrame, per_pass: int) -> Iterator[list[list]]:
+    """The columns of a table with one row per ``label``, fetched so many rows at a time.
+
+    A model with a few classes thus takes one pass over its input, and no number of them is too many.
+    """
+    remaining = classes
+    while rows := remaining.orderBy("label").limit(per_pass).collect():
+        yield [list(column) for column in zip(*rows)]
+        if len(rows) < per_pass:
+            return
+        remaining = materialise(remaining.where(F.col("label") > rows[-1].label))
+
+
 def with_label(
     rows: DataFrame,
     labels: DataFrame,

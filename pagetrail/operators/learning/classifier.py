@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pagetrail.functions.text import tokens
 from pagetrail.functions.vectors import GRID_STEP, best_choice
 from pagetrail.operators.joins import lookup
-from pagetrail.operators.labels import MAX_TOPICS
+from pagetrail.operators.labels import LABELS_PER_PASS, in_label_order
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.learning.token_vectors import TokenVectors
-from pagetrail.sources.scratch import materialise
+from pagetrail.sources.scratch import ScratchTable, materialise
 
 # The part of a label's token distribution that is taken from the corpus as a whole. A fixed part, unlike
 # adding a count to every token, does not favour large labels over small ones.
@@ -21,23 +21,51 @@ _BACKGROUND = 0.7
 
 @dataclass(frozen=True)
 class TopicClassifier:
-    """Per label its log prior, and per token the log likelihood ratio that it adds to each label."""
-
-    labels: list[str]
-    log_priors: list[float]
-    evidence: TokenVectors | None
-
-    def predict(self, texts: DataFrame) -> DataFrame:
-        """Add the ``predicted`` label of ``text`` and the model's probability for it, ``confidence``."""
-        if not self.labels:
-            return texts.selectExpr("*", "string(NULL) AS predicted", "0D AS confidence")
-        scores = F.zip_with("vector", F.lit(self.log_priors), lambda evidence, prior: evidence + prior)
-        scored = self.evidence.with_sum(texts).withColumn("scores", scores)
-        return scored.withColumn("top", F.array_max("scores")).select(
-            *texts.columns,
-            best_choice("scores", self.labels).alias("predicted"),
-            F.expr("1 / aggregate(scores, 0D, (total, score) -> total + exp(score - top)) AS confidence"),
+    """Per ``label`` and ``token``: the training texts that hold the token, and the ``texts`` that start with it."""
+
+    counts: DataFrame
+    all_holders: int
+
+    def predict(self, texts: DataFrame, per_pass: int = LABELS_PER_PASS) -> DataFrame:
+        """Add the ``predicted`` label of ``text`` and the model's probability for it, ``confidence``.
+
+        Labels are scored ``per_pass`` at a time. A text carries its ``top`` score from pass to pass, and the
+        ``mass`` of all labels so far relative to that one.
+        """
+        best = texts.selectExpr("*", "string(NULL) AS predicted", "double('-inf') AS top", "0D AS mass")
+        classes = self.counts.groupBy("label").sum("texts", "holders")
+        for number, (labels, text_counts, holders) in enumerate(in_label_order(classes, per_pass)):
+            log_priors = F.lit([math.log(count) for count in text_counts])
+            scored = (
+                self._evidence(labels, holders)
+                .with_sum(materialise(best) if number else best)
+                .withColumn("scores", F.zip_with("vector", log_priors, lambda evidence, prior: evidence + prior))
+                .withColumn("new_top", F.greatest("top", F.array_max("scores")))
+            )
+            predicted = F.when(F.expr("new_top > top"), best_choice("scores", labels)).otherwise(F.col("predicted"))
+            mass = F.expr("aggregate(scores, mass * exp(top - new_top), (sum, score) -> sum + exp(score - new_top))")
+            best = scored.select(*texts.columns, predicted, "new_top", mass).toDF(*best.columns)
+        return best.select(*texts.columns, "predicted", F.expr("coalesce(try_divide(1, mass), 0) AS confidence"))
+
+    def _evidence(self, labels: list[str], holders: list[int]) -> TokenVectors:
+        """Per token, the log likelihood ratio that it adds to each of these labels."""
+        of_these_labels = F.when(F.col("label").isin(labels), F.struct("label", "holders"))
+        per_token = (
+            self.counts.dropna()
+            .groupBy("token")
+            .agg(
+                F.sum("holders").alias("occurrences"),
+                F.map_from_entries(F.collect_list(of_these_labels)).alias("holders"),
+                F.lit(labels).alias("labels"),
+                F.lit([count / self.all_holders for count in holders]).alias("shares"),
+            )
         )
+        ratio = f"{_BACKGROUND}D + {1 - _BACKGROUND}D * coalesce(holders[label], 0) / occurrences / share"
+        on_grid = f"float(rint(ln({ratio}) / {GRID_STEP}D) * {GRID_STEP}D)"
+        evidence = per_token.selectExpr(
+            "token", "occurrences", f"zip_with(labels, shares, (label, share) -> {on_grid}) AS vector"
+        )
+        return TokenVectors(materialise(evidence), len(labels))
 
 
 def train_classifier(examples: DataFrame) -> TopicClassifier:
@@ -45,31 +73,11 @@ def train_classifier(examples: DataFrame) -> TopicClassifier:
     held = use_all_cores(examples.select("label", "text")).select(
         "label", F.posexplode_outer(F.array_distinct(tokens("text"))).alias("position", "token")
     )
-    counts = materialise(
-        held.groupBy("label", "token").agg(
-            F.expr("count(*) AS holders"), F.expr("count_if(coalesce(position, 0) = 0) AS texts")
-        )
-    )
-    classes = counts.groupBy("label").sum("texts", "holders").orderBy("label").limit(MAX_TOPICS + 1).collect()
-    if len(classes) > MAX_TOPICS:
-        raise ValueError(f"a classifier can tell at most {MAX_TOPICS} labels apart")
-    if not classes:
-        return TopicClassifier([], [], None)
-    labels, texts, sizes = map(list, zip(*classes))
-
-    per_token = counts.dropna().groupBy("token").agg(
-        F.sum("holders").alias("occurrences"),
-        F.expr("map_from_entries(collect_list(struct(label, holders))) AS holders"),
-        F.lit(labels).alias("labels"),
-        F.lit([size / sum(sizes) for size in sizes]).alias("shares"),
-    )
-    ratio = f"{_BACKGROUND}D + {1 - _BACKGROUND}D * coalesce(holders[label], 0) / occurrences / share"
-    on_grid = f"float(rint(ln({ratio}) / {GRID_STEP}D) * {GRID_STEP}D)"
-    evidence = per_token.selectExpr(
-        "token", "occurrences", f"zip_with(labels, shares, (label, share) -> {on_grid}) AS vector"
+    counts = held.groupBy("label", "token").agg(
+        F.expr("count(*) AS holders"), F.expr("count_if(coalesce(position, 0) = 0) AS texts")
     )
-    log_priors = [math.log(count / sum(texts)) for count in texts]
-    return TopicClassifier(labels, log_priors, TokenVectors(materialise(evidence), len(labels)))
+    stored = ScratchTable(counts, holders=F.sum("holders"))
+    return TopicClassifier(stored.rows, stored.metrics["holders"])
 
 
 def with_folds(articles: DataFrame, labels: DataFrame) -> DataFrame:

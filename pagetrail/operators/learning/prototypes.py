@@ -1,25 +1,20 @@
 """Nearest-prototype classification of ready-made vectors."""
 
-from collections.abc import Iterator
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.vectors import best_choice, cosine_similarities
-from pagetrail.operators.labels import UNKNOWN_TOPIC
+from pagetrail.operators.labels import LABELS_PER_PASS, UNKNOWN_TOPIC, in_label_order
 from pagetrail.operators.learning.reduction import sum_vectors
 from pagetrail.sources.scratch import materialise
 
-PROTOTYPES_PER_PASS = 256
-
 
-def nearest_prototype(embeddings: DataFrame, dimensions: int, per_pass: int = PROTOTYPES_PER_PASS) -> DataFrame:
+def nearest_prototype(embeddings: DataFrame, dimensions: int, per_pass: int = LABELS_PER_PASS) -> DataFrame:
     """For each ``vec_id``, the ``label`` whose mean ``embedding`` is most cosine-similar to its own.
 
     Ties go to the smallest label. A vector of the wrong size or with a missing or infinite element is
-    ``unknown``. Prototypes reach the tasks ``per_pass`` at a time, so a few classes take one pass and no
-    number of them is too many.
+    ``unknown``. Prototypes reach the tasks ``per_pass`` at a time.
     """
     finite = "forall(embedding, x -> abs(x) < double('inf'))"
     valid = f"coalesce(size(embedding) = {dimensions} AND {finite}, false)"
@@ -28,14 +23,15 @@ def nearest_prototype(embeddings: DataFrame, dimensions: int, per_pass: int = PR
     ).withColumn("embedding", F.expr(f"if(valid, embedding, array_repeat(0F, {dimensions}))"))
     members = best.where("valid AND label IS NOT NULL").withColumnRenamed("embedding", "vector")
     sums = sum_vectors(members, "label", dimensions)
-    for number, (labels, prototypes) in enumerate(_in_label_order(sums, per_pass)):
+    for number, (labels, prototypes) in enumerate(in_label_order(sums, per_pass)):
         scored = (materialise(best) if number else best).withColumn(
-            "scores", cosine_similarities("embedding", prototypes)
+            "scores", cosine_similarities("embedding", np.array(prototypes))
         )
         keeps_lead = F.expr("similarity >= array_max(scores)")
+        challenger = best_choice("scores", labels).cast("string")
         best = scored.withColumns(
             {
-                "nearest": F.when(keeps_lead, F.col("nearest")).otherwise(best_choice("scores", labels)),
+                "nearest": F.when(keeps_lead, F.col("nearest")).otherwise(challenger),
                 "similarity": F.greatest("similarity", F.array_max("scores")),
             }
         ).drop("scores")
@@ -44,12 +40,3 @@ def nearest_prototype(embeddings: DataFrame, dimensions: int, per_pass: int = PR
         f"coalesce(if(valid, nearest, NULL), '{UNKNOWN_TOPIC}') AS nearest_label",
         "if(valid, similarity, NULL) AS similarity",
     )
-
-
-def _in_label_order(prototypes: DataFrame, size: int) -> Iterator[tuple[list[str], np.ndarray]]:
-    remaining = prototypes
-    while rows := remaining.orderBy("label").limit(size).collect():
-        yield [str(label) for label, _ in rows], np.array([vector for _, vector in rows])
-        if len(rows) < size:
-            return
-        remaining = materialise(remaining.where(F.col("label") > rows[-1].label))

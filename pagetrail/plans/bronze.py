@@ -3,7 +3,9 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetrail.operators.layout import spread_evenly
 from pagetrail.sources import schemas
@@ -36,6 +38,27 @@ def ingest_clickstream(
     return _write_bronze(read_click_files(spark.read, source, delimiter, header, schema), target, partitions, mode)
 
 
+def offer_delivery(spark: SparkSession, source: str, target: str, mode: str = "append") -> DataFrame:
+    """Load tab-separated click files onto a bronze table, and report whether it refused and what it now holds.
+
+    The one row of the report has the table's ``row_count`` and its ``target_count`` of distinct target pages.
+    """
+    refused = False
+    try:
+        ingest_clickstream(spark, source, target, partitions=None, mode=mode)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        refused = True
+    table = spark.read.schema(schemas.CLICKS).parquet(target)
+    return table.select(
+        F.lit(mode).alias("save_mode"),
+        F.lit(refused).alias("refused"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("curr_id").alias("target_count"),
+    )
+
+
 def ingest_articles(
     spark: SparkSession,
     source: str,

@@ -71,6 +71,15 @@ def test_save_modes(spark, tmp_path):
     assert load("5", "overwrite") == ["5"]
 
 
+def test_an_offered_delivery_reports_a_refusal_but_raises_other_errors(spark, tmp_path):
+    write_lines(tmp_path / "raw/a.tsv", [HEADER, "1\t2", "3\t2", "4"])
+    for mode, refused, rows in [("error", False, 3), ("append", False, 6), ("error", True, 6)]:
+        outcome = bronze.offer_delivery(spark, f"{tmp_path}/raw", f"{tmp_path}/bronze", mode)
+        assert_rows(outcome, [(mode, refused, rows, 1)])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        bronze.offer_delivery(spark, f"{tmp_path}/missing", f"{tmp_path}/bronze")
+
+
 def test_further_members_can_be_kept(spark, tmp_path):
     write_lines(tmp_path / "raw/a.jsonl", ['{"id": 1, "views": 20, "tags": ["a"], "other": 0}'])
     loaded = bronze.ingest_articles(spark, f"{tmp_path}/raw", f"{tmp_path}/bronze", extra_members=["views", "tags"])

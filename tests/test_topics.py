@@ -139,6 +139,11 @@ def test_the_classifier_learns_nothing_from_held_out_labels(spark, corpus, tmp_p
     assert "held-out labels: 0.0" in caplog.text
 
 
+def test_labels_may_be_scored_in_several_passes(corpus):
+    trained = classifier.train_classifier(corpus.selectExpr("coalesce(theme, 'odd') AS label", "text"))
+    assert_rows(trained.predict(corpus, per_pass=2), as_rows(trained.predict(corpus)))
+
+
 def test_a_classifier_without_examples_predicts_nothing(spark):
     untrained = classifier.train_classifier(frame(spark, [], "label string, text string"))
     assert_rows(untrained.predict(frame(spark, [("art",)], "text string")), [("art", None, 0.0)])
