@@ -89,20 +89,24 @@ class ContextModel:
         Negative contexts enter by their expected number, not by drawing them, so training is repeatable.
         """
         settings = self.settings
-        trials = seen + settings.negatives * seen.sum(axis=1, keepdims=True) * self.noise
+        sightings = seen.sum(axis=1, keepdims=True)
+        # Each word's problem is scaled to size 1, or the cubes of a common word's counts would overflow.
+        size = 1 + sightings
+        hits, shrinkage = seen / size, settings.shrinkage / size
+        trials = hits + settings.negatives * sightings / size * self.noise
         words = np.zeros((len(seen), settings.dimensions), np.float32)
         logits = np.full(seen.shape, -np.log(settings.negatives), np.float32)
-        residual = seen - trials / (1 + settings.negatives)
+        residual = hits - trials / (1 + settings.negatives)
         for _ in range(settings.word_steps):
-            gradient = residual @ self.vectors - settings.shrinkage * words
+            gradient = residual @ self.vectors - shrinkage * words
             change = gradient @ self.vectors.T
-            slope = np.einsum("ij,ij->i", gradient, gradient)
-            curvature = _CURVATURE * np.einsum("ij,ij->i", trials * change, change) + settings.shrinkage * slope
-            length = (slope / np.maximum(curvature, 1e-30))[:, None]
+            slope = np.vecdot(gradient, gradient, keepdims=True)
+            curvature = _CURVATURE * np.vecdot(trials * change, change, keepdims=True) + shrinkage * slope
+            length = slope / np.maximum(curvature, 1e-30)
             words += length * gradient
             logits += length * change
-            residual = seen - trials * (0.5 + 0.5 * np.tanh(0.5 * logits))
-        return words, residual
+            residual = hits - trials * (0.5 + 0.5 * np.tanh(0.5 * logits))
+        return words, residual * size
 
 
 def learn_word_vectors(

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pagetrail.operators.learning import reduction
 from pagetrail.operators.learning.cooccurrence import bucket_totals, context_counts
@@ -89,6 +90,12 @@ def test_a_weight_stands_for_copies_of_a_text(spark, corpus_words):
     assert all(np.allclose(found[token], expected[token], atol=1e-3) for token in expected)
 
 
+def test_weights_as_large_as_a_hub_can_have(corpus):
+    vectors = vectors_in(learn_word_vectors(corpus.withColumn("edges", F.lit(10**11)), weight="edges").table)
+    assert all(np.isfinite(vector).all() for vector in vectors.values())
+    assert cosine(vectors["m1"], vectors["music"]) > 0.9 > 0.5 > cosine(vectors["m1"], vectors["science"])
+
+
 def test_texts_without_any_pair_of_words(spark):
     words = learn_word_vectors(frame(spark, [("one",), ("",), ("\t",)], "text string"))
     assert {token: vector.any() for token, vector in vectors_in(words.table).items()} == {"one": True, "": True}
