@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.graph.link_model import page_ties, with_leg_scores
 from pagetrail.operators.joins import lookup
+from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.ranking import top_k, with_position
 from pagetrail.sources.scratch import materialise
 
@@ -52,7 +53,7 @@ def _promising_routes(ties: DataFrame, k: int) -> DataFrame:
     ranked = with_position(ties.selectExpr("source", "target", "-second_leg AS cost"), "source", ["cost", "target"])
     block = f"xxhash64(source, (position - 1) DIV {_LEGS_PER_BLOCK}) AS block"
     second_legs = materialise(ranked.selectExpr(block, "source AS middle", "position", "target", "cost"))
-    first_legs = ties.selectExpr(
+    first_legs = use_all_cores(ties).selectExpr(
         "source", "target AS via", "first_leg", f"least(source_out + 1 + {k}, target_out + target_in) AS needed"
     )
     blocks = first_legs.withColumn("block", F.expr(f"explode(sequence(0, (needed - 1) DIV {_LEGS_PER_BLOCK}))"))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.vectors import to_matrix, unit_rows, unit_vector
 from pagetrail.operators.joins import lookup
+from pagetrail.operators.layout import task_count
 from pagetrail.operators.learning.cells import best_matches, with_cells
 from pagetrail.operators.learning.reduction import sum_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.ranking import top_k
-from pagetrail.session import shuffle_partitions
 from pagetrail.sources.scratch import ScratchTable, materialise
 
 TILE_ROWS = 20_000
@@ -75,11 +75,12 @@ def _in_tiles(visitors: DataFrame, members: DataFrame, tile_rows: int) -> tuple[
     )
     # One row per cell, of which there are at most MAX_CELLS + 1.
     grids = F.broadcast(grids.where("across > 0 AND down > 0"))
+    tasks = task_count(members)
 
     def by_tile(side: DataFrame, x: str, y: str) -> GroupedData:
         placed = side.join(grids, "cell").selectExpr("*", f"{x} AS x", f"{y} AS y")
         tiled = placed.select(F.concat_ws("/", "cell", "x", "y").alias("tile"), *side.drop("cell").columns)
-        return tiled.repartition(shuffle_partitions(side.sparkSession), "tile").groupBy("tile")
+        return tiled.repartition(tasks, "tile").groupBy("tile")
 
     return (
         by_tile(visitors, x="explode(sequence(0, across - 1))", y="pmod(xxhash64(twins), down)"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.numbers import usable_count
 from pagetrail.operators.cleaning import counted_edges
+from pagetrail.operators.layout import task_count
 from pagetrail.operators.ranking import with_totals_above
-from pagetrail.session import shuffle_partitions
 from pagetrail.sources.scratch import materialise
 
 RANKS_PER_PIECE = 2**16
@@ -28,13 +28,12 @@ def curve_steps(histogram: DataFrame) -> DataFrame:
     return steps.selectExpr("n", "rank_start", "rank_start + count - 1 AS rank_end")
 
 
-def expand_steps(steps: DataFrame, ranks_per_piece: int = RANKS_PER_PIECE) -> DataFrame:
-    """One row per ``edge_rank`` from ``rank_start`` to ``rank_end``; long steps are shared out in pieces."""
+def expand_steps(steps: DataFrame, tasks: int, ranks_per_piece: int = RANKS_PER_PIECE) -> DataFrame:
+    """One row per ``edge_rank`` from ``rank_start`` to ``rank_end``. So many tasks share the steps, in pieces."""
     kept = [name for name in steps.columns if name not in ("rank_start", "rank_end")]
     pieces = steps.withColumn("rank_start", F.expr(f"explode(sequence(rank_start, rank_end, {ranks_per_piece}))"))
     ranks = f"sequence(rank_start, least(rank_end, rank_start + {ranks_per_piece - 1}))"
-    shared_out = pieces.repartition(shuffle_partitions(steps.sparkSession))
-    return shared_out.selectExpr(f"explode({ranks}) AS edge_rank", *kept)
+    return pieces.repartition(tasks).selectExpr(f"explode({ranks}) AS edge_rank", *kept)
 
 
 def _steps_per_type(edges: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def power_law_fit(edges: DataFrame) -> DataFrame:
         "type", "ln(clicks) AS y", "edges_above + 1 AS rank_start", "edges_above + edges AS rank_end"
     )
     fits = (
-        expand_steps(steps)
+        expand_steps(steps, task_count(edges))
         .selectExpr("type", "y", "ln(edge_rank) AS x")
         .groupBy("type")
         .agg(

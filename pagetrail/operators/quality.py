@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.ids import is_sound_id
 from pagetrail.functions.json_lines import member_types
 from pagetrail.functions.text import digest, is_blank
+from pagetrail.operators.layout import use_all_cores
 from pagetrail.sources.raw_files import with_parsed_article
 from pagetrail.sources.schemas import ARTICLE_COLUMNS, ARTICLE_IDS, CLICK_IDS
 from pagetrail.sources.scratch import ScratchTable
@@ -94,7 +95,7 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 def json_member_census(lines: DataFrame) -> DataFrame:
     """Which members and value types the JSON objects in ``line`` hold, and in what share of them."""
-    objects = with_parsed_article(lines).where("article IS NOT NULL")
+    objects = with_parsed_article(use_all_cores(lines.select("line"))).where("article IS NOT NULL")
     members = objects.select(F.posexplode_outer(member_types("line")).alias("position", "entry"))
     # Every object has one first member or none at all, so the same pass also counts the objects.
     counts = members.groupBy("entry.member", "entry.json_type").agg(

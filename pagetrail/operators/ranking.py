@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pagetrail.session import shuffle_partitions
+from pagetrail.operators.layout import task_count
 from pagetrail.sources.scratch import materialise
 
 _BAND_BITS = 16
@@ -84,6 +84,6 @@ def _sum_before(column: str, window: WindowSpec) -> Column:
 
 def _in_pieces(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Rows cut into equal ranges of key and order, numbered as ``piece``, so that a hot key spans many."""
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), key, *order)
+    ranged = rows.repartitionByRange(task_count(rows), key, *order)
     # Range bounds come from a sample, so they are fixed by writing before two readers rely on them.
     return materialise(ranged.withColumn("piece", F.spark_partition_id()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagetrail.operators import crossings, long_tail, pages
 from pagetrail.operators.articles import length_stats, with_incoming_edges
 from pagetrail.operators.labels import STANDARD_TOPICS
+from pagetrail.operators.layout import task_count
 from pagetrail.operators.learning.skipgram import SkipGram, learn_word_vectors
 from pagetrail.operators.learning.topics import TopicModel
 from pagetrail.sources.scratch import ScratchTable, materialise
@@ -24,12 +25,11 @@ def most_frequent_pages(spark: SparkSession, clickstream: Table, target: str, k:
 
 def long_tail_curve(spark: SparkSession, clickstream: Table, target: str) -> DataFrame:
     """Rank all edges by their click count, and report how many have no usable one."""
-    histogram = ScratchTable(
-        long_tail.count_histogram(read_input(spark, clickstream, target)),
-        unusable=F.expr("coalesce(sum(if(n IS NULL, count, 0)), 0)"),
-    )
+    edges = read_input(spark, clickstream, target)
+    unusable = F.expr("coalesce(sum(if(n IS NULL, count, 0)), 0)")
+    histogram = ScratchTable(long_tail.count_histogram(edges), unusable=unusable)
     log.info("%d edges have an unusable n and are not on the curve", histogram.metrics["unusable"])
-    return write_table(long_tail.expand_steps(long_tail.curve_steps(histogram.rows)), target)
+    return write_table(long_tail.expand_steps(long_tail.curve_steps(histogram.rows), task_count(edges)), target)
 
 
 def article_length_by_topic(

@@ -46,4 +46,4 @@ def test_top_k_is_limited_before_the_shuffle(rows):
 
 def test_long_steps_are_expanded_in_pieces(spark):
     steps = frame(spark, [(9, 0, 0), (5, 1, 8), (2, 9, 30)], "n int, rank_start bigint, rank_end bigint")
-    assert_rows(expand_steps(steps, ranks_per_piece=4), enumerate([9] + [5] * 8 + [2] * 22))
+    assert_rows(expand_steps(steps, tasks=3, ranks_per_piece=4), enumerate([9] + [5] * 8 + [2] * 22))
