@@ -88,6 +88,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "article-length-by-topic": gold.article_length_by_topic,
     "topic-crossings": gold.topic_crossings,
     "topic-matrix": gold.topic_matrix,
+    "word-count": gold.word_count,
     "health-check": medallion.check_health,
     "run-medallion": medallion.run_medallion,
     "train-word-vectors": models.train_word_vectors,

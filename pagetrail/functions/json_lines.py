@@ -4,25 +4,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SHORT_UNICODE_ESCAPE = r"\\(?<!\\\\)(?:\\\\)*+u(?![0-9a-fA-F]{4})"
 
 
 def parse_object(line: Column | str, members: tuple[str, ...]) -> Column:
     """The named members of a line as a struct of text, or null unless the line is exactly one JSON object.
 
     Spark's parser stops after the first value and would pass ``{...} junk`` or two records glued together.
-    The line is therefore parsed inside an array, followed by an end mark made from its own hash: the mark
-    comes out as the second and last element only if the line was one whole value.
+    The line is therefore parsed in an array, between two marks made from its own hash: they come out as the
+    first and last of three elements only if the line was one whole value.
     """
     mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{members[0]}":"'), mark, F.lit('"}]'))
+    marker = F.concat(F.lit(f'{{"{members[0]}":"'), mark, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"values":['), marker, F.lit(","), line, F.lit(","), marker, F.lit("]}"))
     fields = ", ".join(f"`{member}`: string" for member in members)
-    parsed = F.from_json(wrapped, f"array<struct<{fields}>>", _STANDARD_JSON)
+    # The parser carries on past some faults inside a value, and tells of them only in this extra column.
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "fault"}
+    parsed = F.from_json(wrapped, f"struct<values: array<struct<{fields}>>, fault: string>", options)
 
-    def first_if_whole(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & (F.get(values, 1)[members[0]] == mark), F.get(values, 0))
+    def object_if_whole(result: Column) -> Column:
+        values = result["values"]
+        opens, closes = (F.get(values, index)[members[0]] == mark for index in (0, 2))
+        return F.when(result["fault"].isNull() & (F.size(values) == 3) & opens & closes, F.get(values, 1))
 
     # The lambda names the parsed value, so that a line is parsed once however often it is looked at.
-    return F.transform(F.array(parsed), first_if_whole)[0]
+    return F.when(~_has_disguised_escape(line), F.transform(F.array(parsed), object_if_whole)[0])
+
+
+def _has_disguised_escape(line: Column | str) -> Column:
+    """Spark's parser takes some non-ASCII characters for hex digits, and so passes a broken Unicode escape."""
+    at_risk = F.contains(line, F.lit("\\u")) & (F.octet_length(line) > F.length(line))
+    return at_risk & F.regexp_like(line, F.lit(_SHORT_UNICODE_ESCAPE))
 
 
 def member_types(line: Column | str) -> Column:

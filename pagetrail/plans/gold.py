@@ -1,4 +1,4 @@
-"""Silver to gold: the tables behind the four standard charts."""
+"""Silver to gold: the tables behind the four standard charts, and word counts."""
 
 import logging
 from collections.abc import Sequence
@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.operators import crossings, long_tail, pages
+from pagetrail.operators import crossings, long_tail, pages, vocabulary
 from pagetrail.operators.articles import length_stats, with_incoming_edges
 from pagetrail.operators.labels import STANDARD_TOPICS
-from pagetrail.operators.layout import task_count
+from pagetrail.operators.layout import task_count, use_all_cores
 from pagetrail.operators.learning.skipgram import SkipGram, learn_word_vectors
+from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.learning.topics import TopicModel
 from pagetrail.sources.scratch import ScratchTable, materialise
 from pagetrail.sources.tables import Table, read_input, write_table
@@ -38,10 +39,14 @@ def article_length_by_topic(
     target: str,
     topics: Sequence[str] = STANDARD_TOPICS,
     settings: SkipGram = SkipGram(),
+    word_vectors: str | None = None,
 ) -> DataFrame:
-    """Learn word vectors, give every article a topic and report text lengths per topic, largest first."""
+    """Learn word vectors, give every article a topic and report text lengths per topic, largest first.
+
+    With stored ``word_vectors`` nothing is learned, which keeps topics comparable from run to run.
+    """
     texts = read_input(spark, articles, target).select("text")
-    model = TopicModel(learn_word_vectors(texts, settings=settings), topics)
+    model = TopicModel(_stored_or_learned(word_vectors, texts, settings), topics)
     stats = length_stats(model.assign(texts).withColumn("length", F.length("text")))
     # There is one row per topic, so a single file can hold them in order.
     return write_table(stats.repartition(1).sortWithinPartitions(F.desc("article_count"), "topic"), target)
@@ -54,15 +59,17 @@ def topic_crossings(
     target: str,
     topics: Sequence[str] = STANDARD_TOPICS,
     settings: SkipGram = SkipGram(),
+    word_vectors: str | None = None,
 ) -> DataFrame:
     """Learn the topics of clicked articles and total the clicks from topic to topic, for a heat map.
 
-    The word vectors are learned from what readers see: each text counts once per incoming edge.
+    Unless stored ``word_vectors`` are given, they are learned from what readers see: each text counts once per
+    incoming edge.
     """
     links = crossings.link_totals(read_input(spark, clickstream, target))
     texts = read_input(spark, articles, target).select("id", "text")
     clicked = materialise(with_incoming_edges(texts, links, "edge_count").where("incoming_edges > 0"))
-    model = TopicModel(learn_word_vectors(clicked, weight="incoming_edges", settings=settings), topics)
+    model = TopicModel(_stored_or_learned(word_vectors, clicked, settings, weight="incoming_edges"), topics)
     totals = crossings.crossings_by_arrival(links, model.assign(clicked))
     return write_table(crossings.heat_map_cells(totals, topics), target)
 
@@ -72,3 +79,17 @@ def topic_matrix(
 ) -> DataFrame:
     """Lay stored topic crossings out as the heat map shows them: a row per previous topic, a column per topic."""
     return write_table(crossings.transition_matrix(read_input(spark, cells, target), topics, log_scale), target)
+
+
+def word_count(spark: SparkSession, source: Table, target: str) -> DataFrame:
+    """Count the space-separated words in the ``text`` column of any table."""
+    texts = use_all_cores(read_input(spark, source, target).select("text"))
+    return write_table(vocabulary.word_counts(texts), target)
+
+
+def _stored_or_learned(
+    path: str | None, texts: DataFrame, settings: SkipGram, weight: str | None = None
+) -> TokenVectors:
+    if path is not None:
+        return TokenVectors.load(texts.sparkSession, path)
+    return learn_word_vectors(texts, weight=weight, settings=settings)

@@ -14,7 +14,7 @@ _WHOLE = "_WHOLE"
 
 
 class KeyedTable:
-    """A table with one row per key, to which one writer applies numbered batches.
+    """A table with one row per non-null key, to which one writer applies numbered batches.
 
     A batch writes only the rows it changes, to ``batch=<number>``, and counts once its marker file exists;
     readers take the newest row of each key. So an upsert costs what it changes, a stop in mid-write is

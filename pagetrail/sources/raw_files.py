@@ -26,8 +26,8 @@ def read_click_files(
 ) -> DataFrame:
     """Delimited files as text columns, untrimmed and unconverted.
 
-    Blank lines are skipped, empty and missing fields are null and surplus fields are dropped. With
-    ``schema=None`` the header line names the columns, for deliveries in another layout.
+    Lines of nothing but spaces and control characters are skipped, empty and missing fields are null and surplus
+    fields are dropped. With ``schema=None`` the header line names the columns, for deliveries in another layout.
     """
     if schema is not None:
         reader = reader.schema(schema)

@@ -91,6 +91,17 @@ def test_crossings_equal_those_from_listing_every_match(spark, totals, output, t
     assert_rows(matrix, [(a, *(expected[a, b] for b in TOPICS)) for a in [*THEMES, None]])
 
 
+def test_a_gold_job_can_use_stored_word_vectors(spark, corpus_words_path, tmp_path):
+    articles = frame(spark, [("m1",), ("m2 m3",), ("s1",)], "text string")
+    stats = gold.article_length_by_topic(spark, articles, str(tmp_path), TOPICS, word_vectors=corpus_words_path)
+    assert as_rows(stats) == [("music", 2, 3.5, 2, 5), ("science", 1, 2.0, 2, 2)]
+
+
+def test_words_are_counted_as_they_stand(spark, tmp_path):
+    counts = gold.word_count(spark, frame(spark, [("a A  a",), (None,), ("",)], "text string"), str(tmp_path))
+    assert_rows(counts, [("a", 2), ("A", 1), ("", 2)])
+
+
 def test_crossings_through_a_huge_hub_stay_exact(spark):
     links = frame(spark, [("1", "1", 10**11, 10**14 + 1)], "prev_id string, curr_id string, edge_count long, n long")
     hub = frame(spark, [("1", "art", 10**11)], "id string, topic string, incoming_edges long")
