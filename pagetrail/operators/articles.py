@@ -32,10 +32,14 @@ def clicks_with_article(edges: DataFrame, articles: DataFrame) -> DataFrame:
     return joined.select(*edges.columns, "text")
 
 
-def with_incoming_edges(articles: DataFrame, edges: DataFrame, weight: str | None = None) -> DataFrame:
-    """Add ``incoming_edges``, the number that reach each article's page; a row stands for ``weight`` edges."""
-    reached = edges.groupBy(F.expr("curr_id AS id")).agg(F.expr(f"sum({weight or 1}) AS incoming_edges"))
-    return lookup(articles, reached, "id", "left").fillna({"incoming_edges": 0})
+def reached_pages(edges: DataFrame, weight: str | None = None) -> DataFrame:
+    """The ``id`` of every target page with its number of ``incoming_edges``; a row stands for ``weight`` edges."""
+    return edges.groupBy(F.expr("curr_id AS id")).agg(F.expr(f"sum({weight or 1}) AS incoming_edges"))
+
+
+def with_incoming_edges(articles: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``incoming_edges``, the number of edges that reach each article's page."""
+    return lookup(articles, reached_pages(edges), "id", "left").fillna({"incoming_edges": 0})
 
 
 def coverage_gaps(edges: DataFrame, articles: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetrail.functions.numbers import usable_count
+from pagetrail.operators.articles import reached_pages
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.joins import lookup
 from pagetrail.operators.labels import UNKNOWN_TOPIC, with_label
@@ -26,18 +27,18 @@ def link_totals(edges: DataFrame) -> DataFrame:
 def crossings_by_arrival(links: DataFrame, articles: DataFrame) -> DataFrame:
     """Clicks between topics, with each edge weighted by the arrivals at its source page.
 
-    ``links`` are :func:`link_totals`, and ``articles`` has each article's ``id``, ``topic`` and
-    ``incoming_edges``. An edge makes one arrival per article of its target. Each arrival is matched with every
-    arrival at its source, or once with a null ``previous_topic`` if there is none, and adds its ``n`` per match.
+    ``links`` are :func:`link_totals`, and ``articles`` has each article's ``id`` and ``topic``. An edge makes
+    one arrival per article of its target. Each arrival is matched with every arrival at its source, or once with
+    a null ``previous_topic`` if there is none, and adds its ``n`` per match.
 
     Listing the matches would take in-degree times out-degree rows for every page. Only their number
     matters, so arrivals at and departures from a page are totalled per topic and the totals multiplied.
     For a hub of a large site those products outgrow 64 bits, so ``match_count`` and ``total_n`` are decimals.
     """
     pages = materialise(
-        articles.where("incoming_edges > 0")
-        .groupBy("id", "topic")
-        .agg(F.count("*").alias("articles"), F.sum("incoming_edges").alias("arrivals"))
+        articles.groupBy("id", "topic")
+        .agg(F.count("*").alias("articles"))
+        .join(reached_pages(links, "edge_count"), "id")
     )
     targets = pages.selectExpr("id AS curr_id", "topic AS current_topic", "articles")
     departures = (
@@ -45,7 +46,7 @@ def crossings_by_arrival(links: DataFrame, articles: DataFrame) -> DataFrame:
         .groupBy("prev_id", "current_topic")
         .agg(F.expr("sum(articles * edge_count) AS departures"), F.expr("sum(articles * n) AS clicks"))
     )
-    sources = pages.selectExpr("id AS prev_id", "topic AS previous_topic", "arrivals")
+    sources = pages.selectExpr("id AS prev_id", "topic AS previous_topic", "articles * incoming_edges AS arrivals")
     matches = F.coalesce("arrivals", F.lit(1)).cast("decimal(19, 0)")
     return (
         departures.join(sources, "prev_id", "left")

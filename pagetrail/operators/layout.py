@@ -44,9 +44,9 @@ def task_count(rows: DataFrame) -> int:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Before costly work per row, spread an input too small to give each core a file split of its own."""
+    """Before costly work per row, spread an input too small to give even every fourth core a full file split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _input_bytes(rows) < cores * _sql_settings(rows).filesMaxPartitionBytes()
+    is_small = _input_bytes(rows) < cores / 4 * _sql_settings(rows).filesMaxPartitionBytes()
     return rows.repartition(cores) if is_small else rows
 
 

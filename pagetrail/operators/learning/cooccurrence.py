@@ -20,6 +20,8 @@ from pagetrail.operators.learning.reduction import combine_partials
 
 COUNTS_SCHEMA = "token string, occurrences bigint, sightings double, contexts array<smallint>, counts array<float>"
 MAX_BUCKETS = 2**15
+# The more text is counted at once, the fewer partial rows are shuffled. It takes about ten times this in memory.
+_TEXT_BYTES_AT_ONCE = 24 * 2**20
 # Few enough for the pairs of a step to stay in the processor's cache.
 _POSITIONS_PER_STEP = 2**14
 _GAP = -1
@@ -49,10 +51,22 @@ def bucket_totals(counts: DataFrame, buckets: int) -> np.ndarray:
     return np.bincount(seen.to_numpy(), totals.to_numpy(), buckets)
 
 
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _TEXT_BYTES_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     distances = np.r_[-window:0, 1 : window + 1]
     nearness = window + 1 - np.abs(distances)
-    for batch in batches:
+    for batch in _enlarged(batches):
         lists = token_lists(batch["text"])
         encoded = lists.flatten().dictionary_encode()
         token = encoded.indices.to_numpy().astype(np.int64)

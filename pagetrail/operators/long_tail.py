@@ -47,9 +47,7 @@ def _steps_per_type(edges: DataFrame) -> DataFrame:
 def click_concentration(edges: DataFrame) -> DataFrame:
     """Per edge type: the Gini coefficient, the share of the top 1% of edges, and the edges that make 80%."""
     steps = materialise(_steps_per_type(edges))
-    totals = steps.groupBy("type").agg(
-        F.sum("edges").alias("edge_count"), F.sum("volume").alias("total_clicks")
-    )
+    totals = steps.groupBy("type").agg(F.sum("edges").alias("edge_count"), F.sum("volume").alias("total_clicks"))
     # Each of a step's edges adds its clicks once per edge below the step and takes them off once per edge
     # above it. These products outgrow 64 bits.
     inequality = "CAST(volume AS decimal(19, 0)) * (edge_count - edges - 2 * edges_above)"
@@ -61,9 +59,7 @@ def click_concentration(edges: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"double(sum({inequality})) / edge_count / total_clicks AS gini"),
             F.expr(f"sum({edges_in_head} * clicks) / total_clicks AS head_share"),
-            F.expr(
-                f"sum(greatest(0, least(edges, ({still_needed} + clicks - 1) DIV clicks))) AS edges_for_80"
-            ),
+            F.expr(f"sum(greatest(0, least(edges, ({still_needed} + clicks - 1) DIV clicks))) AS edges_for_80"),
         )
     )
 

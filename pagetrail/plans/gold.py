@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.operators import crossings, long_tail, pages, vocabulary
-from pagetrail.operators.articles import length_stats, with_incoming_edges
+from pagetrail.operators.articles import length_stats, reached_pages
+from pagetrail.operators.joins import lookup
 from pagetrail.operators.labels import STANDARD_TOPICS
 from pagetrail.operators.layout import task_count, use_all_cores
 from pagetrail.operators.learning.skipgram import SkipGram, learn_word_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.learning.topics import TopicModel
-from pagetrail.sources.scratch import ScratchTable, materialise
+from pagetrail.sources.scratch import ScratchTable
 from pagetrail.sources.tables import Table, read_input, write_table
 
 log = logging.getLogger(__name__)
@@ -68,9 +69,9 @@ def topic_crossings(
     """
     links = crossings.link_totals(read_input(spark, clickstream, target))
     texts = read_input(spark, articles, target).select("id", "text")
-    clicked = materialise(with_incoming_edges(texts, links, "edge_count").where("incoming_edges > 0"))
+    clicked = lookup(texts, reached_pages(links, "edge_count"), "id")
     model = TopicModel(_stored_or_learned(word_vectors, clicked, settings, weight="incoming_edges"), topics)
-    totals = crossings.crossings_by_arrival(links, model.assign(clicked))
+    totals = crossings.crossings_by_arrival(links, model.assign(texts))
     return write_table(crossings.heat_map_cells(totals, topics), target)
 
 

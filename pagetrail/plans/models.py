@@ -10,6 +10,7 @@ from pagetrail.operators.learning.classifier import held_out_accuracy, train_cla
 from pagetrail.operators.learning.skipgram import SkipGram, learn_word_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.learning.topics import TopicModel
+from pagetrail.sources.scratch import materialise
 from pagetrail.sources.tables import Table, read_input, write_table
 
 log = logging.getLogger(__name__)
@@ -32,8 +33,9 @@ def assign_topics(
 
 def classify_topics(spark: SparkSession, articles: Table, labels: Table, target: str) -> DataFrame:
     """Train on the labels that are not held out, predict a topic for every article and report accuracy."""
-    folded = with_folds(read_input(spark, articles, target), read_input(spark, labels, target))
-    classifier = train_classifier(folded.where("fold = 'train'"))
-    predictions = write_table(classifier.predict(folded).drop("text"), target)
+    texts, given = read_input(spark, articles, target), read_input(spark, labels, target)
+    classifier = train_classifier(with_folds(texts, given).where("fold = 'train'"))
+    predicted = materialise(classifier.predict(texts).drop("text"))
+    predictions = write_table(with_folds(predicted, given), target)
     log.info("accuracy on the held-out labels: %s", held_out_accuracy(predictions))
     return predictions

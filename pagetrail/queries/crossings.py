@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.functions.numbers import as_bigint
 from pagetrail.operators import crossings
-from pagetrail.operators.articles import with_incoming_edges
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.labels import STANDARD_TOPICS, UNKNOWN_TOPIC, with_label
 from pagetrail.queries.inputs import editor_labels, silver_articles, silver_edges, sql_with
@@ -14,8 +13,7 @@ def label_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic-to-topic clicks with each edge weighted by the arrivals at its source, as in the heat map."""
     links, ids = crossings.link_totals(silver_edges(spark, data_dir)), silver_articles(spark, data_dir).select("id")
     labelled = with_label(ids, editor_labels(spark, data_dir), name="topic", default=UNKNOWN_TOPIC)
-    totals = crossings.crossings_by_arrival(links, with_incoming_edges(labelled, links, "edge_count"))
-    return totals.withColumns(as_bigint("match_count", "total_n"))
+    return crossings.crossings_by_arrival(links, labelled).withColumns(as_bigint("match_count", "total_n"))
 
 
 LABEL_CROSSINGS_SQL = f"""{sql_with("edges", "texts")},

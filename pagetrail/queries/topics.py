@@ -92,7 +92,8 @@ def topic_crossings_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic for every article from a classifier trained on the labels that are not held out."""
     articles, labels = silver_articles(spark, data_dir), editor_labels(spark, data_dir)
-    return models.classify_topics(spark, articles, labels, scratch_path(spark, "predictions"))
+    predictions = models.classify_topics(spark, articles, labels, scratch_path(spark, "predictions"))
+    return predictions.select("id", "title", "label", "fold", "predicted", "confidence")
 
 
 def article_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

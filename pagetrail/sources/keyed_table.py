@@ -17,7 +17,7 @@ class KeyedTable:
     """A table with one row per non-null key, to which one writer applies numbered batches.
 
     A batch writes only the rows it changes, to ``batch=<number>``, and counts once its marker file exists;
-    readers take the newest row of each key. So an upsert costs what it changes, a stop in mid-write is
+    readers take the newest row of each key. So a merge rewrites nothing else, a stop in mid-write is
     invisible and a batch that comes again is skipped. Every ``compact_every`` batches the whole table is
     written, which bounds the folders that a reader has to merge.
     """

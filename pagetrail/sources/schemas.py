@@ -11,9 +11,7 @@ RAW_LINES = "file_name string, line_no bigint, line string"
 TOPICS = "topic string, list_order int"
 ARTICLE_LABELS = "id string, topic string, held_out boolean"
 CLICK_FEED = f"record_id bigint, counted_at timestamp, received_at timestamp, {CLICKS}"
-ARTICLE_REVISIONS = (
-    f"revision_id bigint, edited_at timestamp, received_at timestamp, {ARTICLES}, deleted boolean"
-)
+ARTICLE_REVISIONS = f"revision_id bigint, edited_at timestamp, received_at timestamp, {ARTICLES}, deleted boolean"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 
 TABLES = {

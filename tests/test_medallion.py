@@ -104,7 +104,7 @@ def test_words_are_counted_as_they_stand(spark, tmp_path):
 
 def test_crossings_through_a_huge_hub_stay_exact(spark):
     links = frame(spark, [("1", "1", 10**11, 10**14 + 1)], "prev_id string, curr_id string, edge_count long, n long")
-    hub = frame(spark, [("1", "art", 10**11)], "id string, topic string, incoming_edges long")
+    hub = frame(spark, [("1", "art")], "id string, topic string")
     total = 10**25 + 10**11
     assert_rows(heat_map_cells(crossings_by_arrival(links, hub), TOPICS), [("art", "art", total, math.log(total))])
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pagetrail.operators.learning import reduction
+from pagetrail.operators.learning import cooccurrence, reduction
 from pagetrail.operators.learning.cooccurrence import bucket_totals, context_counts
 from pagetrail.operators.learning.skipgram import SkipGram, fit_contexts, learn_word_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
@@ -20,6 +20,7 @@ from tests.support import as_rows, assert_rows, frame, split_tokens
 def in_small_pieces(spark, monkeypatch):
     """Makes the rows of a key span several Arrow batches and meet in salted groups first."""
     monkeypatch.setattr(reduction, "TASKS_PER_SALT", 3)
+    monkeypatch.setattr(cooccurrence, "_TEXT_BYTES_AT_ONCE", 1000)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         yield
 
