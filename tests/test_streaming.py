@@ -85,6 +85,22 @@ def test_daily_clicks_set_late_and_undated_reports_aside(spark, stream, max_diso
     assert_rows(DailyPageClicks(spark, str(stream.output)).set_aside(), first[1:])
 
 
+def test_a_running_stream_takes_files_one_by_one_and_thins_out_resends(spark, stream):
+    for number, reports in enumerate([[report(1, 3, "1")] * 900, [report(1, 3, "1"), report(2, 3, "2")]]):
+        pq.write_table(arrow_table(reports, schemas.CLICK_FEED), stream.landing / f"{number}.parquet")
+    job = DailyPageClicks(spark, str(stream.output))
+    feed = read_parquet_stream(spark, str(stream.landing), schemas.CLICK_FEED, files_per_batch=1)
+    running = job.start(feed, interval="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert running.isActive
+    finally:
+        running.stop()
+    assert_rows(job.result(), [(date(2025, 3, 3), "2", 2, 3)])
+    states = [batch.stateOperators[0] for batch in running.recentProgress if batch.numInputRows]
+    assert [state.customMetrics["numDroppedDuplicateRows"] for state in states] == [0, 1]
+
+
 def test_a_late_report_corrects_its_week(spark, stream, tmp_path):
     frame(spark, [("2", "art", True)], schemas.ARTICLE_LABELS).write.parquet(f"{tmp_path}/labels")
     first = [report(1, 9, "1"), report(2, 10, "2", hours_late=None)]
