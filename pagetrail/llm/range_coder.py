@@ -13,7 +13,8 @@ import numpy as np
 from pagetrail.llm.arrays import offsets_of
 
 MAX_ID = 2**20 - 1
-LANE_IDS = 512
+# Not a power of two, with which the ids of one step would compete for the same lines of the processor's cache.
+LANE_IDS = 400
 _WEIGHT_BITS = 10
 _ORDER_2_BITS = 18
 _REFRESH_STEPS = 64

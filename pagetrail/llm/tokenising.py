@@ -1,20 +1,22 @@
 """Token ids from a tokenizer of the ``tokenizers`` library, which is asked about each distinct word only once."""
 
 import json
+import re
 import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
-from pagetrail.llm.arrays import offsets_of
+from pagetrail.llm.arrays import offsets_of, text_bytes
 
 MAX_KNOWN_PIECES = 1_000_000
 _ID_LISTS = pa.list_(pa.int32())
-_WORDS_PER_CALL = 256
+_TEXTS_PER_CALL = 256
 _LATIN_LETTERS = string.ascii_letters + "".join(char for char in map(chr, range(0xC0, 0x100)) if char.isalpha())
-_END_MARKS = ".,;:!?"
+# All ASCII punctuation but that which starts a contraction or a special token.
+_END_MARKS = string.punctuation.replace("'", "").replace("<", "")
 # The configuration of tokenizers that lower-case their input, drop white space and cut at the end of letters.
 _WORDWISE_NORMALISERS = [
     {"type": "NFC"},
@@ -49,8 +51,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; none for a null."""
         parts = [pa.array([], _ID_LISTS)]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].fill_null("").to_pylist()
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL].fill_null("").to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
@@ -61,11 +63,10 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        # A lower-case run of letters needs no normalising and no splitting, which would take half of the time.
-        self._merger = Tokenizer(tokenizer.model)
-        self._merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._spelling = {ord(letter): as_bytes.pre_tokenize_str(letter)[0][0] for letter in _LATIN_LETTERS}
+        # The model sees each byte as a character of its own.
+        ((spelled, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(_LATIN_LETTERS)
+        self._spelling = np.arange(256, dtype="<u2")
+        self._spelling[list(_LATIN_LETTERS.encode())] = list(map(ord, spelled))
         vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
@@ -90,7 +91,7 @@ class WordEncoder(TextEncoder):
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Each word is two pieces: its lower-cased letters and the marks after them, or else itself and nothing."""
-        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_END_MARKS}]*$")
+        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{re.escape(_END_MARKS)}]*$")
         heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _END_MARKS)), words)
         tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), "")
         pieces = pa.concat_arrays([self._known, heads, tails]).dictionary_encode()
@@ -101,15 +102,15 @@ class WordEncoder(TextEncoder):
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         only_letters = pc.match_substring_regex(pieces, f"^[{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
-        parts = [super().encode(pieces.filter(~only_letters)), self._merge(pieces.filter(only_letters).to_pylist())]
+        parts = [super().encode(pieces.filter(~only_letters)), self._merge(pieces.filter(only_letters))]
         places = np.where(only_letters, len(parts[0]) + np.cumsum(only_letters), np.cumsum(~only_letters)) - 1
         return pa.concat_arrays(parts).take(places)
 
-    def _merge(self, words: list[str]) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            line = " ".join(words[start : start + _WORDS_PER_CALL]).translate(self._spelling)
-            ids += self._merger.encode_batch_fast([line], add_special_tokens=False)[0].ids
-        values = np.array(ids, np.int32)
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """Lower-case letters go straight to the model. Normalising and splitting would cost twice as much again."""
+        data, offsets = text_bytes(words)
+        spelled = self._spelling[np.insert(data, offsets[1:], ord(" "))].tobytes().decode("utf-16-le").split(" ")
+        tokenize = self._tokenizer.model.tokenize
+        values = np.array([token.id for word in spelled[:-1] for token in tokenize(word)], np.int32)
         lengths = np.diff(np.flatnonzero(self._ends_word[values]), prepend=-1)
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
