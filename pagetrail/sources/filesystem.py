@@ -32,11 +32,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is the source, holds it or lies in it: writing there would damage the input."""
-    first, second = (_qualified(spark, path) for path in (source, target))
+    first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, target))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"output {target} overlaps input {source}")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out, so that it means the same everywhere."""
     file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString().rstrip("/") + "/"
+    return file_system.makeQualified(location).toString()
