@@ -1,55 +1,61 @@
 """Communities of pages, by the Louvain method (Blondel et al., 2008) with many pages moving at once."""
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.operators.graph.components import connected_groups
 from pagetrail.operators.graph.groups import between_groups, composed, named_groups, with_end_groups
-from pagetrail.operators.graph.links import both_ways, keyed_edges, pinned_links, undirected
-from pagetrail.operators.joins import lookup
-from pagetrail.sources.scratch import ScratchTable, materialise
+from pagetrail.operators.graph.links import both_ways, hubs_of, keyed_edges, pinned_links, undirected
+from pagetrail.operators.joins import HotKeys, lookup
+from pagetrail.session import in_session
+from pagetrail.sources.scratch import ScratchTable
 
-SWEEPS_PER_LEVEL = 4
+# Moves made at once can cancel out, so one sweep without gain does not end a level yet.
+_PATIENCE = 2
 # One node in so many sits out each sweep, or neighbours could go on trading places.
 _RESTING = 4
 # Among offers that are within this much of each other, all nodes favour the same groups, which then grow.
 _FAVOUR = 0.05
 
 
-def page_communities(edges: DataFrame, min_gain: float = 0.1) -> DataFrame:
+def page_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each linked page with the smallest id and the size of its community.
 
-    Links are undirected and unweighted. Pages move to the neighbouring community that raises modularity
-    most; then communities become the nodes of the next level, until a level adds no more than the share
-    ``min_gain`` to modularity. Moves can cut a community in two, so at the end each is split into its
-    connected parts.
+    Links are undirected and unweighted. Sweep after sweep, pages move to the neighbouring community that raises
+    modularity most; then communities become the nodes of the next level. Sweeps and levels both go on until
+    modularity rises by no more than ``tolerance``. Moves can cut a community in two, so at the end each is split
+    into its connected parts.
     """
     pairs = ScratchTable(undirected(keyed_edges(edges.where("prev_id != curr_id"))))
-    levels = _levels(both_ways(pairs.rows), 2 * pairs.count, min_gain) if pairs.count else []
-    inside = both_ways(pairs.rows)
+    inside, hubs = both_ways(pairs.rows), hubs_of(pairs)
+    levels = _levels(inside, hubs, 2 * pairs.count, tolerance) if pairs.count else []
     if levels:
         # A link between communities becomes a self-link, so that its page stays even if it has no other.
-        inside = with_end_groups(inside, composed(levels)).selectExpr(
+        inside = with_end_groups(inside, composed(levels), hubs).selectExpr(
             "source", "if(source_group = target_group, target, source) AS target"
         )
     return named_groups(connected_groups(inside), "community")
 
 
-def _levels(links: DataFrame, total_degree: int, min_gain: float) -> list[DataFrame]:
+def _levels(links: DataFrame, hubs: HotKeys, total_degree: int, tolerance: float) -> list[DataFrame]:
     """Groupings that each merge groups of the one before; none if nothing beats one group for all pages."""
     links = links.withColumn("weight", F.lit(1))
     nodes = _nodes(links, total_degree)
     levels, modularity = [], 0.0
     while True:
-        groups = _move_nodes(links, nodes.rows, total_degree)
-        merged = between_groups(links, groups).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-        links = materialise(merged)
+        groups = _move_nodes(links, nodes.rows, hubs, total_degree, tolerance)
+        between = between_groups(links, groups, hubs).groupBy("source", "target")
+        merged = ScratchTable(between.agg(F.sum("weight").alias("weight")))
+        links, hubs = merged.rows, hubs_of(merged)
         nodes = _nodes(links, total_degree)
         gain = nodes.metrics["modularity"] - modularity
         if gain > 0:
             levels.append(groups)
             modularity += gain
-        if gain <= min_gain * modularity:
+        if gain <= tolerance:
             return levels
 
 
@@ -62,22 +68,26 @@ def _nodes(links: DataFrame, total_degree: int) -> ScratchTable:
     return ScratchTable(nodes, modularity=F.sum(share_inside - share_of_ends**2))
 
 
-def _move_nodes(links: DataFrame, nodes: DataFrame, total_degree: int) -> DataFrame:
-    """One level: the ``group`` of each node, starting with every node alone."""
+def _move_nodes(links: DataFrame, nodes: DataFrame, hubs: HotKeys, total_degree: int, tolerance: float) -> DataFrame:
+    """One level: the ``group`` of each node in the best grouping found, starting with every node alone."""
     degrees = nodes.selectExpr("page AS target", "degree")
     # Every node has a link of no weight to itself, through which its present group makes an offer too.
     to_itself = degrees.selectExpr("target AS source", "target", "0L AS weight", "degree")
-    ties = lookup(links.where("source != target"), degrees, "target").unionByName(to_itself)
+    ties = lookup(links.where("source != target"), degrees, "target", hot=hubs).unionByName(to_itself)
 
     members = nodes.selectExpr("page", "page AS group", "degree")
+    best, highest, idle = members, -math.inf, 0
     with pinned_links(ties) as leaving:
-        for sweep in range(SWEEPS_PER_LEVEL):
+        for sweep in itertools.count():
             offers = leaving(_with_volumes(members) if sweep else members.withColumnRenamed("degree", "volume"))
-            chosen = ScratchTable(_choose(offers, total_degree, sweep), restless=F.count_if("restless"))
-            members = chosen.rows.drop("restless")
-            if not chosen.metrics["restless"]:
-                break
-    return members.select("page", "group")
+            choices = _choose(offers, total_degree, sweep)
+            chosen = ScratchTable(choices, restless=F.count_if("restless"), modularity=F.sum("held_share"))
+            idle = 0 if chosen.metrics["modularity"] > highest + tolerance else idle + 1
+            if chosen.metrics["modularity"] > highest:
+                best, highest = members, chosen.metrics["modularity"]
+            if idle == _PATIENCE or not chosen.metrics["restless"]:
+                return in_session(links.sparkSession, best.select("page", "group"))
+            members = chosen.rows.select("page", "group", "degree")
 
 
 def _with_volumes(members: DataFrame) -> DataFrame:
@@ -87,7 +97,10 @@ def _with_volumes(members: DataFrame) -> DataFrame:
 
 
 def _choose(offers: DataFrame, total_degree: int, sweep: int) -> DataFrame:
-    """The ``group`` that each node takes from those its neighbours are in, and whether it wanted to move."""
+    """The ``group`` that each node takes from those its neighbours are in, and whether it wanted to move.
+
+    ``held_share`` is what the node added to modularity before it moved, apart from its link to itself.
+    """
     if sweep == 0:
         # While all are alone, nodes join only those of higher hash, so that no two swap groups.
         offers, moves = offers.where("hash(group) >= hash(target)"), F.lit(True)
@@ -102,6 +115,7 @@ def _choose(offers: DataFrame, total_degree: int, sweep: int) -> DataFrame:
     choices = per_group.groupBy("page", "degree").agg(
         F.max_by("group", gain + _FAVOUR * favour * F.abs(gain)).alias("best"),
         F.max_by("group", "present").alias("held"),
+        F.expr(f"sum(if(present, weight - degree / {total_degree} * volume, 0)) / {total_degree} AS held_share"),
     )
     group = F.when(moves, F.col("best")).otherwise(F.col("held"))
-    return choices.select("page", group.alias("group"), "degree", F.expr("best != held AS restless"))
+    return choices.select("page", group.alias("group"), "degree", "held_share", F.expr("best != held AS restless"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.operators.graph.groups import between_groups, composed, named_groups
-from pagetrail.operators.graph.links import both_ways, keyed_edges, undirected
+from pagetrail.operators.graph.links import both_ways, hubs_of, keyed_edges, tasks_for, undirected
 from pagetrail.sources.scratch import ScratchTable, materialise
 
 POINTER_STEPS = 4
@@ -25,9 +25,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
     remaining = ScratchTable(undirected(links))
     merges = []
     while remaining.count or not merges:
-        merges.append(composed([materialise(_pointers(remaining.rows))] * POINTER_STEPS))
-        contracted = between_groups(remaining.rows, merges[-1]).where("source != target")
-        remaining = remaining.replaced_by(undirected(contracted))
+        hubs, tasks = hubs_of(remaining), tasks_for(remaining)
+        pointers = materialise(_pointers(remaining.rows).coalesce(tasks))
+        merges.append(composed([pointers] * POINTER_STEPS, hubs))
+        contracted = between_groups(remaining.rows, merges[-1], hubs).where("source != target")
+        remaining = remaining.replaced_by(undirected(contracted).coalesce(tasks))
     return composed(merges)
 
 

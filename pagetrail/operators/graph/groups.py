@@ -1,6 +1,7 @@
 """Groupings of pages: tables of ``page`` and ``group``, as components and communities produce them."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,31 +12,36 @@ from pagetrail.operators.layout import fits_broadcast
 from pagetrail.sources.scratch import materialise
 
 
-def with_end_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``source_group`` and ``target_group``."""
-    grouped = links
+def with_end_groups(links: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Add ``source_group`` and ``target_group``, given the pages that are hot at either end."""
     for end in ("source", "target"):
         of_end = groups.select(F.col("page").alias(end), F.col("group").alias(f"{end}_group"))
-        grouped = lookup(grouped, of_end, end, hot=HotKeys(links, end))
-    return grouped
+        links = lookup(links, of_end, end, hot=hubs)
+    return links
 
 
-def between_groups(links: DataFrame, groups: DataFrame) -> DataFrame:
+def between_groups(links: DataFrame, groups: DataFrame, hubs: HotKeys) -> DataFrame:
     """Links with each end replaced by its group."""
     renamed = {"source_group": "source", "target_group": "target"}
-    return with_end_groups(links, groups).drop("source", "target").withColumnsRenamed(renamed)
-
-
-def composed(levels: Sequence[DataFrame]) -> DataFrame:
-    """The final group of each page, where every level merges some groups of the level before."""
-    groups = levels[0]
-    for number, level in enumerate(levels[1:], 2):
-        merges = level.selectExpr("page AS group", "group AS merged")
-        groups = lookup(groups, merges, "group", "left").selectExpr("page", "coalesce(merged, group) AS group")
-        # Each level has hot groups of its own, and looking for them should not repeat a shuffle.
-        if number == len(levels) or not fits_broadcast(level):
-            groups = materialise(groups)
-    return groups
+    return with_end_groups(links, groups, hubs).drop("source", "target").withColumnsRenamed(renamed)
+
+
+def composed(levels: Sequence[DataFrame], hot: HotKeys | None = None) -> DataFrame:
+    """The final group of each page, where every stored level merges some groups of the level before.
+
+    Levels are joined from the last, which is the smallest, so every join's key is a column of a stored table.
+    Their ``hot`` groups need not be looked for if the caller knows them.
+    """
+    groups = levels[-1]
+    for above, level in pairwise(reversed(levels)):
+        merges = groups.selectExpr("page AS group", "group AS merged")
+        # There are as many merges as the level above has rows, but the optimiser only knows that level's size.
+        if fits_broadcast(above):
+            merged = level.join(F.broadcast(merges), "group", "left")
+        else:
+            merged = lookup(level, merges, "group", "left", hot)
+        groups = merged.selectExpr("page", "coalesce(merged, group) AS group")
+    return materialise(groups) if len(levels) > 1 else groups
 
 
 def named_groups(groups: DataFrame, name: str) -> DataFrame:

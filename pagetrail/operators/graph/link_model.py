@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.graph.links import keyed_edges
 from pagetrail.operators.joins import HotKeys, lookup
-from pagetrail.operators.ranking import with_adjacent
+from pagetrail.operators.ranking import with_position
 from pagetrail.sources.scratch import ScratchTable, materialise
 
+ROUTES_PER_TIE = 2
 # The features of a tie in each of the roles that it can play.
 _FEATURES = {
     "first_leg": ["log1p(sent)", "log1p(received)", "log1p(source_out)"],
@@ -39,16 +40,21 @@ def page_ties(edges: DataFrame) -> DataFrame:
     ties = materialise(
         directed.groupBy("source", "target").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))
     )
-    degrees = ties.groupBy("source").agg(F.count_if(F.col("sent") > 0), F.count_if(F.col("received") > 0))
+    degrees = ties.groupBy("source").agg(F.expr("count_if(sent > 0)"), F.expr("count_if(received > 0)"), F.count("*"))
     hubs = HotKeys(ties, "source")
     for end in ("source", "target"):
-        ties = lookup(ties, degrees.toDF(end, f"{end}_out", f"{end}_in"), end, hot=hubs)
+        ties = lookup(ties, degrees.toDF(end, f"{end}_out", f"{end}_in", f"{end}_ties"), end, hot=hubs)
     return materialise(ties)
 
 
-def with_leg_scores(ties: DataFrame) -> DataFrame:
-    """Train the model and add what each tie scores as ``first_leg``, as ``second_leg`` and if ``returned``."""
-    coefficients, intercept = _fit(_examples(ties))
+def with_leg_scores(ties: DataFrame, routes_per_tie: int = ROUTES_PER_TIE) -> DataFrame:
+    """Train the model and add what each tie scores as ``first_leg``, as ``second_leg`` and if ``returned``.
+
+    A hub has the square of its ties as routes, so the model is fitted on ``routes_per_tie`` random ones of each.
+    """
+    if routes_per_tie < 1:
+        raise ValueError(f"routes_per_tie must be at least 1, not {routes_per_tie}")
+    coefficients, intercept = _fit(_examples(ties, routes_per_tie))
     unused = iter(coefficients)
     scores = {role: sum(next(unused) * F.expr(term) for term in terms) for role, terms in _FEATURES.items()}
     # Every route starts with one of these two, and so gets the intercept once.
@@ -62,32 +68,45 @@ def _fit(examples: DataFrame) -> tuple[list[float], float]:
         return [0.0] * sum(map(len, _FEATURES.values())), 0.0
     training = stored.rows.withColumns({"features": array_to_vector(F.col("features")), "label": F.expr("int(label)")})
     # With so few features, Newton's method needs far fewer passes than LogisticRegression's solver.
-    model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-2).fit(training)
+    model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-5).fit(training)
     stored.discard()
     return model.coefficients.tolist(), model.intercept
 
 
-def _examples(ties: DataFrame) -> DataFrame:
-    """Every tie once as the first leg of a route, and every link as one to return; ``label`` is true if linked."""
-    # The ties of a page are shuffled and each is paired with the next, which gives as many routes as ties.
-    shuffled = ties.withColumns({"draw": F.xxhash64("source", "target"), "onward": _features("second_leg")})
-    paired = with_adjacent(shuffled, "source", ["draw", "target"], ["target", "onward"]).where("after IS NOT NULL")
-    # The first of the two is walked backwards, from its target to the page in the middle.
-    routes = paired.selectExpr(
-        "target AS source", "received AS sent", "sent AS received", "target_out AS source_out", "after.*"
-    )
+def _examples(ties: DataFrame, routes_per_tie: int) -> DataFrame:
+    """Routes that start with each tie, and every link as one to return; ``label`` is true if the ends are linked."""
     links = ties.where("sent > 0").selectExpr("source", "target", "true AS linked")
-    through_a_page = routes.join(links, ["source", "target"], "left").select(
-        F.concat(_features("first_leg"), "onward", _absent("returned")).alias("features"),
-        F.col("linked").isNotNull().alias("label"),
+    routes = _random_routes(ties, routes_per_tie).join(links, ["source", "target"], "left")
+    through_a_page = (
+        _as_if_missing(routes, F.isnotnull("linked"))
+        .withColumn("first", _features("first_leg"))
+        .select("label", "first", "target_in", "second.*")
+        .select(F.concat("first", _features("second_leg"), _absent("returned")).alias("features"), "label")
     )
-    straight_back = ties.where("received > 0").select(
-        F.concat(_absent("first_leg"), _absent("second_leg"), _features("returned")).alias("features"),
-        (F.col("sent") > 0).alias("label"),
+    straight_back = _as_if_missing(ties.where("received > 0"), F.col("sent") > 0).select(
+        F.concat(_absent("first_leg"), _absent("second_leg"), _features("returned")).alias("features"), "label"
     )
     return through_a_page.unionByName(straight_back)
 
 
+def _random_routes(ties: DataFrame, count: int) -> DataFrame:
+    """Each tie with ``count`` random ``second`` legs, and with ``target`` and ``target_in`` those of the far end."""
+    second_legs = with_position(ties, "source", ["target"]).selectExpr(
+        "source AS via", "position", "target", "target_in", "struct(sent, received, source_out, source_in) AS second"
+    )
+    draws = [F.pmod(F.xxhash64("source", "target", F.lit(draw)), "target_ties") + 1 for draw in range(count)]
+    first_legs = ties.withColumn("position", F.explode(F.array_distinct(F.array(*draws)))).selectExpr(
+        "source", "target AS via", "position", "sent", "received", "source_out"
+    )
+    return first_legs.join(second_legs, ["via", "position"]).where("source != target")
+
+
+def _as_if_missing(pairs: DataFrame, is_linked: Column) -> DataFrame:
+    """Label pairs, and take their own link out of their degrees, where it would give the label away."""
+    own = is_linked.cast("int")
+    return pairs.withColumns({"label": is_linked, **{name: F.col(name) - own for name in ("source_out", "target_in")}})
+
+
 def _features(role: str) -> Column:
     return F.array(*map(F.expr, _FEATURES[role]))
 

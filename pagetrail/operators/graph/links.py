@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pagetrail.functions.ids import to_page_key
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.joins import HotKeys, lookup
-from pagetrail.session import shuffle_partitions, temporary_settings
+from pagetrail.session import in_session, shuffle_partitions, side_session
 from pagetrail.sources.scratch import ScratchTable, materialise
 
 LINKS_PER_TASK = 1_000_000
@@ -39,6 +39,17 @@ def undirected(links: DataFrame) -> DataFrame:
     return links.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
 
 
+def hubs_of(links: ScratchTable) -> HotKeys:
+    """The pages that are hot at either end of stored links, for all joins on those links to share."""
+    return HotKeys(both_ways(links.rows), "source", count=2 * links.count)
+
+
+def tasks_for(links: ScratchTable) -> int:
+    """Tasks for a pass over stored links: one per core, and more for many links, up to the shuffle width."""
+    spark = links.rows.sparkSession
+    return min(max(spark.sparkContext.defaultParallelism, links.count // LINKS_PER_TASK), shuffle_partitions(spark))
+
+
 def linked_pages(links: DataFrame) -> DataFrame:
     """Every ``page`` at either end of a link."""
     return links.selectExpr("stack(2, source, target) AS page").distinct()
@@ -56,18 +67,18 @@ def clicked_links(edges: DataFrame) -> DataFrame:
     return materialise(links.agg(F.count("*").alias("edges"), F.sum("clicks").alias("clicks")))
 
 
+def link_chances(links: DataFrame) -> DataFrame:
+    """Clicked links with the ``chance`` that a click on the source takes them."""
+    totals = links.groupBy("source").agg(F.sum("clicks").alias("leaving"))
+    return lookup(links, totals, "source").selectExpr("source", "target", "clicks / leaving AS chance")
+
+
 def reader_steps(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Clicked links with the ``chance`` that a click on the source takes them.
+    """The :func:`link_chances`, and a step of no chance from every ``page`` to itself.
 
-    Every ``page`` also gets a step to itself, marked ``stays``. It carries the page's own values into the
-    aggregate that collects what its neighbours send, which saves joining them back on.
+    That step keeps the page in the aggregate that collects what its neighbours send, even if it has none.
     """
-    totals = links.groupBy("source").agg(F.sum("clicks").alias("leaving"))
-    moves = lookup(links, totals, "source").selectExpr(
-        "source", "target", "clicks / leaving AS chance", "false AS stays"
-    )
-    stays = pages.selectExpr("page AS source", "page AS target", "0D AS chance", "true AS stays")
-    return moves.unionByName(stays)
+    return link_chances(links).unionByName(pages.selectExpr("page AS source", "page AS target", "0D AS chance"))
 
 
 @contextmanager
@@ -77,25 +88,26 @@ def pinned_links(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]
     Yields a function that joins rows with one ``page`` each to the links leaving those pages. The links are
     partitioned and cached once, those of hub pages salted over many tasks, so a step shuffles only what it
     sends. A cached partition that is lost with its executor is rebuilt from the stored links.
+
+    Steps run in a session of their own, whose settings reach no other job. Hand results back with ``in_session``.
     """
-    spark = links.sparkSession
     stored = ScratchTable(links)
+    settings = {**_REPEATED_PLAN_SETTINGS, "spark.sql.shuffle.partitions": str(tasks_for(stored))}
+    rows, key = in_session(side_session(links.sparkSession, settings), stored.rows), ["source"]
     # Salts cost a second shuffle in every step, which pays only for a hub that would double a task's work.
-    hubs = HotKeys(stored.rows, "source", tolerated=1)
-    key, rows = (["source", "salt"], hubs.salted(stored.rows, "source")) if hubs.salts else (["source"], stored.rows)
-    tasks = min(max(spark.sparkContext.defaultParallelism, stored.count // LINKS_PER_TASK), shuffle_partitions(spark))
-
-    with temporary_settings(spark, {**_REPEATED_PLAN_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}):
-        held = rows.repartition(*key).persist()
-
-        def leaving(pages: DataFrame) -> DataFrame:
-            sources = pages.withColumnRenamed("page", "source")
-            if hubs.salts:
-                sources = hubs.copied_per_salt(sources, "source")
-            return held.join(sources.hint("shuffle_hash"), key)
-
-        try:
-            yield leaving
-        finally:
-            held.unpersist()
-            stored.discard()
+    hubs = HotKeys(stored.rows, "source", tolerated=1, count=stored.count)
+    if hubs.salts:
+        rows, key = hubs.salted(rows, "source"), ["source", "salt"]
+    held = rows.repartition(*key).persist()
+
+    def leaving(pages: DataFrame) -> DataFrame:
+        sources = pages.withColumnRenamed("page", "source")
+        if hubs.salts:
+            sources = hubs.copied_per_salt(sources, "source")
+        return held.join(sources.hint("shuffle_hash"), key)
+
+    try:
+        yield leaving
+    finally:
+        held.unpersist()
+        stored.discard()

@@ -1,7 +1,7 @@
 """Pages that readers reach from mostly the same sources: an exact set-similarity join.
 
 Pairing all targets of a source is out of the question, since the front page leads nearly everywhere. With
-every page's sources ordered rarest first, two similar pages must share one early in both lists (prefix and
+every page's sources ordered rarest first, two similar pages must share two early in both lists (prefix and
 position filtering, Xiao et al., 2008). Only those rare sources propose pairs, which are then counted out.
 """
 
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.graph.links import keyed_edges
-from pagetrail.operators.joins import lookup
+from pagetrail.operators.joins import join_pairs, lookup
 from pagetrail.operators.ranking import with_position
 from pagetrail.sources.scratch import materialise
 
+_MATCHES = 2
+
 
 @dataclass(frozen=True)
 class _Threshold:
@@ -42,7 +44,7 @@ def related_pages(edges: DataFrame, min_shared: int = 3, min_similarity: float =
     candidates = materialise(_candidate_pairs(links, threshold))
     # Each source of a pair's smaller page is looked for among the links of the greater one.
     pairs = (
-        lookup(links.withColumnRenamed("target", "other"), candidates, "other")
+        join_pairs(links.withColumnRenamed("target", "other"), candidates, "other")
         .join(links, ["source", "target"], "left_semi")
         .groupBy("target", "size", "other", "other_size")
         .agg(F.count("*").alias("shared_sources"))
@@ -60,15 +62,19 @@ def _candidate_pairs(links: DataFrame, threshold: _Threshold) -> DataFrame:
     """Every ``target`` with each ``other`` page of no greater ``size`` that it could be similar to."""
     degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
     listed = with_position(lookup(links, degrees, "source"), "target", ["degree", "source"])
-    # If a source is the first that two pages share, they share at most the sources that each has left.
-    remaining = listed.selectExpr("source", "target", "size", "size - position + 1 AS left")
+    matches = min(max(threshold.min_shared, 1), _MATCHES)
+    # If a source is among the first few that two pages share, they share at most those and what each has left.
+    remaining = listed.selectExpr("source", "target", "size", f"least(size - position + {matches}, size) AS left")
     could_match_smaller = materialise(remaining.where(threshold.met("left", "size", "left")))
     could_match_greater = could_match_smaller.where(threshold.met("left", "size", "size"))
+    others = could_match_greater.toDF("source", "other", "other_size", "other_left")
     return (
-        lookup(could_match_smaller, could_match_greater.toDF("source", "other", "other_size", "other_left"), "source")
+        join_pairs(could_match_smaller, others, "source")
         .where("other_size < size OR (other_size = size AND other < target)")
         .withColumn("at_most", F.least("left", "other_left"))
         .where(threshold.met("at_most", "size", "other_size"))
-        .select("target", "size", "other", "other_size")
-        .distinct()
+        .groupBy("target", "size", "other", "other_size")
+        .count()
+        .where(F.col("count") >= matches)
+        .drop("count")
     )

@@ -1,14 +1,18 @@
 """The likeliest click routes from the front page."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
-from pagetrail.operators.graph.links import busiest_source, clicked_links, linked_pages, pinned_links, reader_steps
+from pagetrail.operators.graph.links import busiest_source, clicked_links, link_chances, pinned_links
+from pagetrail.session import in_session
 from pagetrail.sources.scratch import ScratchTable
 
 # So many steps run as one job before their result is written and checked.
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 4
 
 
 def likeliest_routes(edges: DataFrame) -> DataFrame:
@@ -18,17 +22,23 @@ def likeliest_routes(edges: DataFrame) -> DataFrame:
     the next, until none rises.
     """
     links = clicked_links(edges)
-    held = F.expr("max(if(stays, probability, -1))")
-    offered = F.expr("max(if(stays, -1, probability * chance))")
-    aggregates = [F.greatest(held, offered).alias("probability"), (offered > held).alias("rose")]
-
-    with pinned_links(reader_steps(links, linked_pages(links))) as leaving:
+    with pinned_links(link_chances(links)) as leaving:
         start = busiest_source(links).selectExpr("page", "1D AS probability", "true AS rose")
         reached = ScratchTable(start, rising=F.count_if("rose"))
         while reached.metrics["rising"]:
-            pages = reached.rows
-            for _ in range(STEPS_PER_CYCLE):
-                offers = leaving(pages).where("stays OR rose")
-                pages = offers.groupBy("target").agg(*aggregates).withColumnRenamed("target", "page")
-            reached = reached.replaced_by(pages)
-    return reached.rows.select(from_page_key("page").alias("page_id"), "probability")
+            reached = reached.replaced_by(_cycle(reached.rows, leaving))
+    return in_session(edges.sparkSession, reached.rows).select(from_page_key("page").alias("page_id"), "probability")
+
+
+def _cycle(reached: DataFrame, leaving: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """All pages after a few more steps. Only the frontier, the pages that beat their stored value, meets the links."""
+    stored = reached.selectExpr("page", "probability AS stored").hint("shuffle_hash")
+    frontier, found = reached.where("rose"), []
+    for step in range(1, STEPS_PER_CYCLE + 1):
+        offers = leaving(frontier).groupBy("target").agg(F.expr("max(probability * chance)"))
+        compared = offers.toDF("page", "probability").join(stored, "page", "left")
+        frontier = compared.where("probability > coalesce(stored, -1)").drop("stored")
+        found.append(frontier.withColumn("is_last", F.lit(step == STEPS_PER_CYCLE)))
+    known = reduce(DataFrame.union, [*found, reached.withColumn("rose", F.lit(False))])
+    rose = F.expr("max(if(is_last, probability, -1)) > max(if(is_last, -1, probability))")
+    return known.groupBy("page").agg(F.max("probability").alias("probability"), rose.alias("rose"))

@@ -1,30 +1,33 @@
 """Links that pages lack. A missing link gets the probability of the route that speaks for it most strongly.
 
 The score of a route is one term for its first leg plus one for its second. So each page's second legs can be
-ranked once, and a page that arrives there needs only as many of them as it could reject or keep. That makes
-the top ``k`` exact without pairing up all the neighbours of a hub.
+ranked once, and a page that arrives there follows them only while the next could still enter its list. That
+makes the top ``k`` exact without pairing up all the neighbours of a hub.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
-from pagetrail.operators.graph.link_model import page_ties, with_leg_scores
-from pagetrail.operators.joins import lookup
+from pagetrail.operators.graph.link_model import ROUTES_PER_TIE, page_ties, with_leg_scores
+from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.ranking import top_k, with_position
-from pagetrail.sources.scratch import materialise
+from pagetrail.sources.scratch import ScratchTable, materialise
 
 # Second legs lie in blocks of this many, so that taking the first so many of a page is an equi-join.
-_LEGS_PER_BLOCK = 16
+_LEGS_PER_BLOCK = 8
+# Each pass reaches this many times as far down the second legs as the one before.
+_GROWTH = 8
 
 
-def suggest_links(edges: DataFrame, k: int = 5) -> DataFrame:
+def suggest_links(edges: DataFrame, k: int = 5, routes_per_tie: int = ROUTES_PER_TIE) -> DataFrame:
     """For each page, the ``k`` likeliest missing links, with the page ``via_id`` that speaks for each.
 
-    ``via_id`` is null where the suggested page already links back.
+    ``via_id`` is null where the suggested page already links back. ``routes_per_tie`` bounds the sample of routes
+    that the model is fitted on; the suggestions are the best of all routes.
     """
-    best = likeliest_missing_links(with_leg_scores(page_ties(edges)), k)
+    best = likeliest_missing_links(with_leg_scores(page_ties(edges), routes_per_tie), k)
     return best.select(
         from_page_key("source").alias("page_id"),
         "place",
@@ -36,29 +39,43 @@ def suggest_links(edges: DataFrame, k: int = 5) -> DataFrame:
 
 def likeliest_missing_links(ties: DataFrame, k: int) -> DataFrame:
     """From scored ties, the ``k`` unlinked targets of each source with the best route, and that route."""
-    # An existing link enters with a score that no route can beat, and so removes its pair.
-    direct = ties.selectExpr("source", "target", "target AS via", "if(sent > 0, double('inf'), returned) AS score")
-    missing = (
-        _promising_routes(ties, k)
-        .unionByName(direct)
-        .groupBy("source", "target")
-        .agg(F.max_by("via", "score").alias("via"), F.max("score").alias("score"))
-        .where("score < double('inf')")
-    )
-    return top_k(missing, ["source"], [F.desc("score"), "target"], k)
-
-
-def _promising_routes(ties: DataFrame, k: int) -> DataFrame:
-    """Each tie continued by the best second legs: one for every link of its source, the source, and ``k`` more."""
     ranked = with_position(ties.selectExpr("source", "target", "-second_leg AS cost"), "source", ["cost", "target"])
     block = f"xxhash64(source, (position - 1) DIV {_LEGS_PER_BLOCK}) AS block"
     second_legs = materialise(ranked.selectExpr(block, "source AS middle", "position", "target", "cost"))
+    # At worst a tie needs one second leg for every link of its source, one for the source itself, and k more.
     first_legs = use_all_cores(ties).selectExpr(
-        "source", "target AS via", "first_leg", f"least(source_out + 1 + {k}, target_out + target_in) AS needed"
+        "source", "target AS via", "first_leg", f"least(source_out + 1 + {k}, target_ties) AS needed"
     )
-    blocks = first_legs.withColumn("block", F.expr(f"explode(sequence(0, (needed - 1) DIV {_LEGS_PER_BLOCK}))"))
+    best = ties.where("sent = 0").selectExpr("source", "target", "target AS via", "returned AS score")
+    hubs, followed = HotKeys(ties, "source"), 0
+    while True:
+        reach = max(_LEGS_PER_BLOCK, _GROWTH * followed)
+        routes = _routes(first_legs, second_legs, followed, reach)
+        best = materialise(_best_missing(routes.unionByName(best.drop("place")), ties, k))
+        next_legs = second_legs.where(f"position = {reach + 1}").selectExpr("middle AS via", "cost")
+        kth = best.where(f"place = {k}").selectExpr("source", "score AS kth")
+        unfinished = lookup(first_legs.where(f"needed > {reach}"), next_legs, "via", hot=hubs)
+        promising = lookup(unfinished, kth, "source", "left", hubs).where("kth IS NULL OR first_leg - cost >= kth")
+        remaining = ScratchTable(promising.select(first_legs.columns))
+        if not remaining.count:
+            return best
+        first_legs, followed = use_all_cores(remaining.rows), reach
+
+
+def _routes(first_legs: DataFrame, second_legs: DataFrame, followed: int, reach: int) -> DataFrame:
+    """Each first leg continued by the second legs that it needs after position ``followed``, up to ``reach``."""
+    last = f"(least(needed, {reach}) - 1) DIV {_LEGS_PER_BLOCK}"
+    blocks = first_legs.withColumn("block", F.expr(f"explode(sequence({followed // _LEGS_PER_BLOCK}, {last}))"))
     return (
         lookup(blocks.withColumn("block", F.xxhash64("via", "block")), second_legs, "block")
         .where("middle = via AND position <= needed AND target != source")
         .selectExpr("source", "target", "via", "first_leg - cost AS score")
     )
+
+
+def _best_missing(routes: DataFrame, ties: DataFrame, k: int) -> DataFrame:
+    # An existing link enters with a score that no route can beat, and so removes its pair.
+    links = ties.where("sent > 0").selectExpr("source", "target", "target AS via", "double('inf') AS score")
+    pairs = routes.unionByName(links).groupBy("source", "target")
+    scored = pairs.agg(F.max_by("via", "score").alias("via"), F.max("score").alias("score"))
+    return top_k(scored.where("score < double('inf')"), ["source"], [F.desc("score"), "target"], k)

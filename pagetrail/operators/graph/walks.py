@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.graph.links import clicked_links, linked_pages, pinned_links, reader_steps
+from pagetrail.session import in_session
 from pagetrail.sources.scratch import ScratchTable
 
 # So many steps run as one job before their result is written and checked.
@@ -49,12 +50,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-7)
             pages = cycle.rows.withColumn("visits", _best_blend(cycle.metrics["products"]))
 
     score = F.col("results")[0] / F.lit(cycle.metrics["total"])
-    return cycle.rows.select(from_page_key("page").alias("page_id"), score.alias("score"))
+    ranked = in_session(edges.sparkSession, cycle.rows)
+    return ranked.select(from_page_key("page").alias("page_id"), score.alias("score"))
 
 
 def _with_result(pages: DataFrame, walked: DataFrame) -> DataFrame:
     """Each page's history with the outcome of one more cycle in front."""
-    return pages.join(walked.toDF("page", "result").hint("shuffle_hash"), "page").selectExpr(
+    results = walked.toDF("page", "result").hint("shuffle_hash")
+    return results.join(pages, "page").selectExpr(
         "page",
         f"array(result) || slice(results, 1, {CYCLES_KEPT - 1}) AS results",
         f"array(result - visits) || slice(changes, 1, {CYCLES_KEPT - 1}) AS changes",

@@ -3,7 +3,7 @@
 import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.operators.layout import fits_broadcast
@@ -12,11 +12,11 @@ from pagetrail.session import shuffle_partitions
 # A key with no more rows than this is never split.
 HOT_KEY_ROWS_SETTING = "spark.pagetrail.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-# A key that is not among this many of the hottest holds less than a 2000th of the rows.
-MAX_HOT_KEYS = 2_000
 # Salts fall on partitions by hash; several small ones per partition even out the collisions.
 _SALTS_PER_PARTITION = 8
 _SIGHTINGS_PER_HOT_KEY = 50
+# A joined pair that is filtered or counted at once costs about this much less than a shuffled row.
+_PAIRS_PER_ROW = 50
 _LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -25,20 +25,28 @@ class HotKeys:
 
     They are estimated from a sample on first use. The estimate decides how evenly a join is spread, never
     what it returns. A key is left whole while it is within ``tolerated`` times a task's fair share of rows.
+    Rows whose ``count`` is known to be too small for any hot key are not read at all.
     """
 
-    def __init__(self, rows: DataFrame, column: str, tolerated: float = 1 / _SALTS_PER_PARTITION):
+    def __init__(
+        self, rows: DataFrame, column: str, tolerated: float = 1 / _SALTS_PER_PARTITION, count: float = math.inf
+    ):
         self._keys = rows.select(F.col(column).alias("key"))
         self._tolerated = tolerated
+        self._count = count
 
     @cached_property
     def salts(self) -> dict:
         """The number of salts of each hot key, the hottest first. It grows with the cluster, not with the data."""
         spark = self._keys.sparkSession
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        hot_rows = _hot_key_rows(spark)
+        if self._count <= hot_rows:
+            return {}
         fraction = min(1.0, _SIGHTINGS_PER_HOT_KEY / hot_rows)
         sightings = self._keys.sample(fraction, seed=0).dropna().rollup("key").count()
-        commonest = dict(sightings.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+        # No more keys than this can each fill a salt; one more row holds the total.
+        most_keys = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+        commonest = dict(sightings.orderBy(F.desc("count"), "key").limit(most_keys + 1).collect())
         fair_share = commonest.pop(None, 0) / shuffle_partitions(spark)
         per_salt = max(hot_rows * fraction, fair_share / _SALTS_PER_PARTITION)
         too_many = max(per_salt, self._tolerated * fair_share)
@@ -90,3 +98,33 @@ def join_large(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         keys.append("right_salt")
         right, left = hot_right.salted(right, key, "right_salt"), hot_right.copied_per_salt(left, key, "right_salt")
     return left.join(right.hint("merge"), keys).drop("left_salt", "right_salt")
+
+
+def join_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of stored, distinct rows in which a key's work is the product of its rows on the two sides.
+
+    Where that product is large, both sides are cut into blocks and every two blocks meet in a task of their own.
+    """
+    spark = left.sparkSession
+    block_rows = math.isqrt(_PAIRS_PER_ROW * _hot_key_rows(spark))
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    counts = sides.groupBy(key).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    crowded = ScratchTable(counts.where(f"double(lefts) * rights > {block_rows**2}"))
+    if not crowded.count:
+        return left.join(right, key)
+    keys = [key, "lefts_block", "rights_block"]
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        blocks = {side: F.expr(f"coalesce(ceil({side} / {block_rows}), 1)") for side in (own, other)}
+        placed = lookup(rows, crowded.rows, key, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), blocks[own]).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(f"{other}_block"),
+        )
+        return placed.repartition(shuffle_partitions(spark), *keys).hint("merge")
+
+    return in_blocks(left, "lefts", "rights").join(in_blocks(right, "rights", "lefts"), keys).drop(*keys[1:])
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

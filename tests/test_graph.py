@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetrail.operators.graph import communities, components, link_model, related, suggestions, walks
+from pagetrail.operators.graph.links import pinned_links
 from pagetrail.queries import graph
 from pagetrail.queries.inputs import silver_edges
 from tests import graph_search
@@ -152,6 +153,25 @@ def test_suggestions_find_hidden_links_far_more_often_than_popular_pages_do(spar
     by_popularity = sum(b in [page for page in popular if (a, page) not in shown][:5] for a, b in hidden)
     assert len(suggested & hidden) > 1.5 * by_popularity
 
+    by_chance = [(page, target) in hidden for page, _, target, *_ in sorted(rows, key=lambda row: row[-1])]
+    assert sum(by_chance[len(rows) // 2 :]) > 2 * sum(by_chance[: len(rows) // 2])
+
+
+def test_a_link_does_not_show_in_its_own_features(spark):
+    def returned_examples(links: list[tuple]) -> set[tuple]:
+        examples = link_model._examples(link_model.page_ties(edge_frame(spark, links)), routes_per_tie=1)
+        return {(tuple(features), label) for features, label in as_rows(examples)}
+
+    ((features, label),) = returned_examples([(2, 1)])
+    assert not label and returned_examples([(2, 1), (1, 2)]) == {(features, True)}
+
+
+def test_iterating_leaves_the_session_alone(spark):
+    before = spark.conf.getAll
+    with pinned_links(spark.range(3).selectExpr("id AS source", "id + 1 AS target")) as leaving:
+        assert spark.conf.getAll == before
+        assert_rows(leaving(spark.range(1).toDF("page")), [(0, 1)])
+
 
 def test_suggestions_without_any_pattern_to_learn_from(spark):
     assert_rows(suggestions.suggest_links(edge_frame(spark, [(2, 1)])), [("1", 1, "2", None, 0.5)])

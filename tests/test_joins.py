@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetrail.operators.articles import clicks_with_article
-from pagetrail.operators.joins import HOT_KEY_ROWS_SETTING, HotKeys, join_large, lookup
+from pagetrail.operators.joins import HOT_KEY_ROWS_SETTING, HotKeys, join_large, join_pairs, lookup
 from pagetrail.session import temporary_settings
 from pagetrail.sources.scratch import materialise
 from tests.support import as_rows, assert_rows, edge_frame, frame, plan_of
@@ -26,6 +26,14 @@ def test_keys_that_are_hot_on_either_side_are_joined_in_full(spark, salted):
     assert_rows(join_large(left, right, "key"), as_rows(left.join(right, "key")))
 
 
+def test_the_pairs_of_a_dense_key_are_spread_over_tasks(spark):
+    rows = materialise(spark.range(6000).selectExpr("if(id < 5000, -1, id) AS key", "id"))
+    pairs = join_pairs(rows, rows.toDF("key", "other"), "key")
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000**2 + 1000
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_joins_that_salting_would_change_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), "id", "full")
