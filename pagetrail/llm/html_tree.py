@@ -48,7 +48,7 @@ def parse(html: str) -> list[Node]:
     An element's ``names`` are the lower-cased words of its class, id and role.
     """
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     builder.close()
     builder.end_from(0)
     return builder.nodes
@@ -93,6 +93,10 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.nodes.append(Node(TEXT, self._open[-1], len(self.nodes) + 1, data))
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """In HTML, ``<![`` opens a comment. Some versions of the base class raise an error at most such places."""
+        return self.parse_bogus_comment(start, report)
+
     def end_from(self, number: int) -> None:
         """End an open element and all that are open inside it."""
         while self._open and self._open[-1] >= number:
