@@ -10,9 +10,9 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pagetrail.sources.filesystem import exists, locate
+from pagetrail.sources.filesystem import exists, qualified
 from pagetrail.sources.tables import write_table
 
 INDEX_FOLDER = "_index"
@@ -22,12 +22,6 @@ _BUFFER_BYTES = 2**20
 PartWriter = Callable[[Iterator[pa.RecordBatch], BinaryIO], Iterator[pa.RecordBatch]]
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """A path with its file system spelled out, so that it means the same on every machine."""
-    file_system, location = locate(spark, path)
-    return file_system.makeQualified(location).toString()
-
-
 def part_path(folder: str, part: int, suffix: str) -> str:
     return f"{folder}/part-{part:06d}{suffix}"
 

@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 
 from pagetrail.llm import range_coder
 from pagetrail.llm.arrays import binary_array, bounded_slices, offsets_of, text_batches
-from pagetrail.llm.files import INDEX_FOLDER, open_file, part_path, qualified, write_parts
+from pagetrail.llm.files import INDEX_FOLDER, open_file, part_path, write_parts
 from pagetrail.llm.sharing import share
 from pagetrail.llm.tokenising import TextEncoder
 from pagetrail.operators.layout import task_count
 from pagetrail.operators.ranking import with_totals_above
 from pagetrail.session import shuffle_partitions
+from pagetrail.sources.filesystem import qualified
 
 SUFFIX = ".tokens"
 BLOCK_TOKENS = 2**21
@@ -36,7 +37,7 @@ _MAGIC = b"PTK1"
 _FRAME, _SIZES = "<4sI", "<QI"
 _FRAME_BYTES, _SIZES_BYTES = struct.calcsize(_FRAME), struct.calcsize(_SIZES)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-_BATCH_BYTES = 20 * 2**20
+_BATCH_BYTES = 9 * 2**20
 _INDEX = "offset bigint, n_bytes bigint, tokens_before bigint, n_tokens bigint"
 
 
