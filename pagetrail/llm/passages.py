@@ -20,7 +20,7 @@ from pagetrail.llm.exchange import PARCELS, Exchange, unpack
 
 PASSAGES = "family int, chunk bigint, doc_id bigint, row_key bigint, start int, text binary"
 _ROW_BYTES = 64
-_SENT_BYTES = 32 * 2**20
+_SENT_BYTES = 16 * 2**20
 # Windows are hashed this many at a time, and no passage holds more.
 _STEP = 2**15
 # A place that names a family is this long a part of a document.

@@ -29,7 +29,7 @@ from pagetrail.llm.suffix_array import common_prefixes, merged_order, suffix_arr
 from pagetrail.operators.joins import lookup
 from pagetrail.sources.scratch import ScratchTable, materialise
 
-CHUNK_BYTES = 8 * 2**20
+CHUNK_BYTES = 5 * 2**20
 SHARD_BYTES = 2**19
 # One string is merged from about this many shards at a time.
 MERGE_FAN_IN = 4096
