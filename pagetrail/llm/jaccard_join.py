@@ -22,7 +22,8 @@ from pagetrail.llm.arrays import offsets_of
 from pagetrail.llm.neighbourhoods import neighbourhood_members, profile_documents, shingle_sets
 from pagetrail.llm.shingles import HashLists
 from pagetrail.operators.graph.components import connected_groups
-from pagetrail.operators.joins import lookup
+from pagetrail.operators.graph.links import tasks_for
+from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.ranking import first_per_group
 from pagetrail.sources.scratch import ScratchTable, materialise
@@ -51,18 +52,21 @@ def similar_components(
     exact = Fraction(threshold).limit_denominator(10**6)
     texts = use_all_cores(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     profiles = profile_documents(texts, width)
-    copies = _equal_sets(profiles.rows)
-    members = _needed_members(neighbourhood_members(texts, profiles, width, exact), copies)
-    tiles = _Tiles(materialise(_attach(texts, members, "left_semi")), width, exact, tile_shingles)
+    join = _Join(profiles, width, exact, tile_shingles)
+    copies = join.equal_sets()
+    members = join.needed_members(neighbourhood_members(texts, profiles, width, exact), copies)
+    member_texts = materialise(_attach(texts, members, "left_semi"))
 
-    sized = tiles.with_blocks(members.rows, ["neighbourhood"])
-    components = _components(copies.rows.drop("is_redundant").toDF("source", "target").union(tiles.within(sized)))
-    further = tiles.across(_with_component(sized.rows.where("blocks > 1").drop("blocks"), components))
+    links = join.links_within_blocks(member_texts, members).union(copies.drop("is_redundant"))
+    components = join.components(links)
     result = _with_component(profiles.rows.select("doc_id", "n_shingles"), components)
-    if further is not None and further.count:
-        merged = _components(further.rows).toDF("component_id", "merged_id")
-        result = lookup(materialise(result), merged, "component_id", "left")
-        result = result.withColumn("component_id", F.coalesce("merged_id", "component_id"))
+    if (members.metrics["most_blocks"] or 0) > 1:
+        large = _with_component(members.rows.where("blocks > 1").drop("blocks"), components)
+        further = ScratchTable(join.links_across_blocks(member_texts, large))
+        if further.count:
+            merged = join.components(further.rows).toDF("component_id", "merged_id")
+            result = lookup(result, merged, "component_id", "left", HotKeys(components, "component_id"))
+            result = result.withColumn("component_id", F.coalesce("merged_id", "component_id"))
     return result.select("doc_id", "n_shingles", "component_id")
 
 
@@ -82,56 +86,103 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     return kept.select("row.*")
 
 
-class _Tiles:
-    """Joins members of neighbourhoods in tiles, and returns links from ``source`` to ``target``."""
+class _Join:
+    """The steps of the join on narrow tables of ids, and the tiles in which texts meet."""
 
-    def __init__(self, texts: DataFrame, width: int, threshold: Fraction, capacity: int):
-        self._texts, self._width, self._threshold, self._capacity = texts, width, threshold, capacity
+    def __init__(self, profiles: ScratchTable, width: int, threshold: Fraction, capacity: int):
+        self._profiles, self._width, self._threshold, self._capacity = profiles, width, threshold, capacity
 
-    def with_blocks(self, members: DataFrame, keys: list[str]) -> ScratchTable:
-        """Members with the number of ``blocks`` that all members with their keys fill."""
-        keyed = members.withColumn("key", F.xxhash64(*keys))
-        sizes = keyed.groupBy("key").agg(F.ceil(F.sum("weight") / self._capacity).alias("blocks"))
-        sized = lookup(keyed, materialise(sizes.where("blocks > 1")), "key", "left").fillna(1, "blocks").drop("key")
-        return ScratchTable(sized, weight=F.sum("weight"), most=F.max("blocks"))
+    def equal_sets(self) -> DataFrame:
+        """Each ``doc_id`` with the set of a smaller one, its ``original``. It ``is_redundant`` if it has no other."""
+        filled = self._profiles.rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        sets = filled.selectExpr("doc_id", "hex(fingerprint) AS set")
+        groups = sets.groupBy("set").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
+        originals = self._store(groups.where("original < last").drop("last")).rows
+        hot = HotKeys(sets, "set", count=self._profiles.count)
+        by_id = lookup(sets, originals, "set", "left", hot).groupBy("doc_id")
+        is_copy = F.coalesce(F.col("original") < F.col("doc_id"), F.lit(False))
+        copies = by_id.agg(
+            F.collect_set(F.when(is_copy, F.col("original"))).alias("of"), F.every(is_copy).alias("is_redundant")
+        )
+        return self._store(copies.select("doc_id", F.explode("of").alias("original"), "is_redundant")).rows
+
+    def needed_members(self, members: DataFrame, copies: DataFrame) -> ScratchTable:
+        """Members with their ``weight`` and the ``blocks`` that their neighbourhood fills.
 
-    def within(self, members: ScratchTable) -> DataFrame:
+        Copies are left out, and so are members for which no other is small enough.
+        """
+        # The shuffle of this join keeps the finding of members from being narrowed along with their storing.
+        stored = self._store(members.join(copies.where("is_redundant").hint("merge"), "doc_id", "left_anti"))
+        weighted = stored.rows.withColumn("weight", F.col("size") + _DOCUMENT_WEIGHT)
+        groups = weighted.groupBy("neighbourhood").agg(
+            F.min("size").alias("smallest"), F.count("*").alias("members"), self._blocks()
+        )
+        hot = HotKeys(weighted, "neighbourhood", count=stored.count)
+        needed = lookup(weighted, groups.where("members > 1"), "neighbourhood", hot=hot).where("reach >= smallest")
+        narrow = needed.select("neighbourhood", "doc_id", "weight", "blocks")
+        return self._store(narrow, weight=F.sum("weight"), most_blocks=F.max("blocks"))
+
+    def links_within_blocks(self, texts: DataFrame, members: ScratchTable) -> DataFrame:
         """All links of the neighbourhoods that fit a tile, and those within random blocks of the others."""
-        tiles = max(1, math.ceil((members.metrics["weight"] or 0) / self._capacity))
-        places = [F.pmod(F.xxhash64("neighbourhood", _block(draw)), F.lit(2 * tiles)) for draw in (1, 2)]
-        return self._join(members.rows.select(F.explode(F.array(*places)).alias("tile"), "doc_id", "doc_id"))
+        tiles = 2 * max(1, math.ceil((members.metrics["weight"] or 0) / self._capacity))
+        blocks = [_draw(number, 2 * F.col("blocks") - 1) for number in (1, 2)]
+        tile = F.explode(F.array(*(F.pmod(F.xxhash64("neighbourhood", block), F.lit(tiles)) for block in blocks)))
+        return self._links(texts, members.rows.select(tile, "doc_id", "doc_id"))
 
-    def across(self, members: DataFrame) -> ScratchTable | None:
-        """The links between the components of large neighbourhoods, if there are any such neighbourhoods.
+    def links_across_blocks(self, texts: DataFrame, members: DataFrame) -> DataFrame:
+        """The links between the components of large neighbourhoods.
 
         A component that fills blocks of its own is a ``side``, and all others together are one more, null. Every
         two blocks make a tile, unless both belong to the same component.
         """
-        if members.isEmpty():
-            return None
-        by_component = self.with_blocks(materialise(members), ["neighbourhood", "component_id"]).rows
-        sided = by_component.withColumn("side", F.when(F.col("blocks") > 1, F.col("component_id"))).drop("blocks")
-        dealt = self.with_blocks(sided, ["neighbourhood", "side"]).rows
-        dealt = dealt.withColumn("block", F.xxhash64("neighbourhood", F.isnull("side"), "side", _block(3)))
-        blocks = dealt.select("neighbourhood", "side", "block").distinct()
+        keyed = self._store(members.withColumn("key", F.concat_ws(" ", "neighbourhood", "component_id")))
+        parts = keyed.rows.groupBy("key", "neighbourhood", "component_id").agg(F.sum("weight").alias("weight"))
+        side = F.when(F.col("weight") > self._capacity, F.col("component_id")).alias("side")
+        sides = self._store(parts.groupBy("neighbourhood", side).agg(self._blocks())).rows
+        large = sides.dropna().selectExpr("concat_ws(' ', neighbourhood, side) AS key", "side", "blocks")
+        mixed = sides.where("side IS NULL").selectExpr("neighbourhood", "blocks AS mixed_blocks")
+        dealt = keyed.rows
+        for key, table in {"key": large, "neighbourhood": mixed}.items():
+            dealt = lookup(dealt, table, key, "left", HotKeys(keyed.rows, key, count=keyed.count))
+
+        def block(number: Column) -> Column:
+            return F.xxhash64("neighbourhood", F.isnull("side"), "side", number).alias("block")
+
+        numbered = sides.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        blocks = numbered.select("neighbourhood", "side", block(F.col("number")))
         pairs = blocks.join(blocks.toDF("neighbourhood", "other_side", "other"), "neighbourhood")
         tiles = pairs.where("block <= other AND coalesce(side != other_side, true)").selectExpr(
             "xxhash64(block, other) AS tile", "explode(array(block, other)) AS block"
         )
-        return ScratchTable(self._join(dealt.join(tiles, "block").select("tile", "doc_id", "component_id")))
+        placed = dealt.select("doc_id", "component_id", block(_draw(3, F.coalesce("blocks", "mixed_blocks"))))
+        return self._links(texts, placed.join(tiles, "block").select("tile", "doc_id", "component_id"))
+
+    def components(self, links: DataFrame) -> DataFrame:
+        """Each linked ``doc_id`` with its ``component_id``."""
+        groups = connected_groups(links)
+        smallest = self._store(groups.groupBy("group").agg(F.min("page").alias("component_id"))).rows
+        return self._store(lookup(groups, smallest, "group").selectExpr("page AS doc_id", "component_id")).rows
 
-    def _join(self, places: DataFrame) -> DataFrame:
+    def _links(self, texts: DataFrame, places: DataFrame) -> DataFrame:
+        """Links from ``source`` to ``target`` between the labels that documents have in their tiles."""
         width, threshold = self._width, self._threshold
 
         def links(tile: pa.Table) -> pa.Table:
             return _tile_links(tile, width, threshold)
 
-        stored = ScratchTable(places.toDF("tile", "doc_id", "label").distinct())
-        return _attach(self._texts, stored, "inner").groupBy("tile").applyInArrow(links, "source long, target long")
+        stored = self._store(places.toDF("tile", "doc_id", "label").distinct())
+        return _attach(texts, stored, "inner").groupBy("tile").applyInArrow(links, "source long, target long")
+
+    def _blocks(self) -> Column:
+        return F.ceil(F.sum("weight") / self._capacity).alias("blocks")
 
+    def _store(self, rows: DataFrame, **metrics: Column) -> ScratchTable:
+        """A table of ids needs far fewer tasks and files than the texts for which the shuffle width is chosen."""
+        return ScratchTable(rows.coalesce(tasks_for(self._profiles)), **metrics)
 
-def _block(draw: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(draw), "doc_id"), "blocks")
+
+def _draw(number: int, choices: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(number), "doc_id"), choices)
 
 
 def _tile_links(tile: pa.Table, width: int, threshold: Fraction) -> pa.Table:
@@ -148,32 +199,5 @@ def _attach(rows: DataFrame, table: ScratchTable, how: str) -> DataFrame:
     return rows.join(F.broadcast(table.rows) if table.count <= MAX_BROADCAST_ROWS else table.rows, "doc_id", how)
 
 
-def _equal_sets(profiles: DataFrame) -> ScratchTable:
-    """Each ``doc_id`` that has the set of a smaller one, the ``original``; it ``is_redundant`` if it has no other."""
-    sets = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL").selectExpr("doc_id", "hex(fingerprint) AS set")
-    groups = sets.groupBy("set").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    originals = materialise(groups.where("original < last").drop("last"))
-    is_copy = F.coalesce(F.col("original") < F.col("doc_id"), F.lit(False))
-    by_id = lookup(sets, originals, "set", "left").groupBy("doc_id")
-    copies = by_id.agg(F.collect_set(F.when(is_copy, F.col("original"))).alias("of"), F.every(is_copy).alias("only"))
-    return ScratchTable(copies.selectExpr("doc_id", "explode(of) AS original", "only AS is_redundant"))
-
-
-def _needed_members(members: DataFrame, copies: ScratchTable) -> ScratchTable:
-    """Members with their ``weight``, without copies and without those for which no partner is small enough."""
-    originals = members.join(copies.rows.where("is_redundant"), "doc_id", "left_anti")
-    distinct = materialise(originals.groupBy("neighbourhood", "doc_id", "size").agg(F.max("reach").alias("reach")))
-    groups = distinct.groupBy("neighbourhood").agg(F.min("size").alias("smallest"), F.count("*").alias("members"))
-    needed = lookup(distinct, groups.where("members > 1"), "neighbourhood").where("reach >= smallest")
-    return ScratchTable(needed.select("neighbourhood", "doc_id", (F.col("size") + _DOCUMENT_WEIGHT).alias("weight")))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """Each linked ``doc_id`` with its ``component_id``."""
-    groups = connected_groups(links)
-    smallest = groups.groupBy("group").agg(F.min("page").alias("component_id"))
-    return materialise(lookup(groups, smallest, "group").selectExpr("page AS doc_id", "component_id"))
-
-
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))

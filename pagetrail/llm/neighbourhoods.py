@@ -3,6 +3,10 @@
 All shingles of the corpus are put in one order, the frequent ones last. Two similar documents then share one of
 their first few shingles. Each shingle stands for a neighbourhood, named after a document that has it, and as near
 copies agree on most of these names, a document belongs to few.
+
+In a large corpus most documents share a shingle with some other by chance, and each such match would cost a
+shuffle of the text. So prefixes are lengthened in proportion to that cost, and a document joins a neighbourhood
+only if correspondingly many of its prefix shingles have a partner.
 """
 
 from collections.abc import Iterator
@@ -40,8 +44,11 @@ SHINGLES_PER_BUCKET = 2**21
 _BATCH_BYTES = 16 * 2**20
 _HASHED_BYTES = 2**19
 _REPORTED_FROM = 3
+_SHINGLES_PER_EXTRA_MATCH = 25
 _FREQUENT = np.uint64(2**63)
 _PROFILE = "doc_id bigint, n_shingles bigint, fingerprint binary, repeated array<struct<shingle: bigint, docs: bigint>>"
+_LARGEST_SIZE = 2**31 - 1
+_ENTRY = ("doc_id", "size", "position")
 _MEMBERS = "neighbourhood bigint, doc_id bigint, size int, reach int"
 
 
@@ -76,10 +83,14 @@ def neighbourhood_members(texts: DataFrame, profiles: ScratchTable, width: int,
             yield from exchange.pack(entries, scramble(keys)).to_batches()
 
     def match(parcels: pa.Table) -> pa.Table:
-        return _members(unpack(parcels))
+        matched = _matched_entries(unpack(parcels), threshold)
+        return exchange.pack(matched, scramble(matched["doc_id"].to_numpy()))
+
+    def count(parcels: pa.Table) -> pa.Table:
+        return _members(unpack(parcels), threshold)
 
-    parcels = texts.dropna(subset="doc_id").mapInArrow(send, PARCELS)
-    return exchange.deliver(parcels).applyInArrow(match, _MEMBERS)
+    by_shingle = exchange.deliver(texts.dropna(subset="doc_id").mapInArrow(send, PARCELS))
+    return exchange.deliver(by_shingle.applyInArrow(match, PARCELS)).applyInArrow(count, _MEMBERS)
 
 
 class _ShingleOrder(NamedTuple):
@@ -131,10 +142,15 @@ def _repeated_shingles(sets: HashLists) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(reports, ["shingle", "docs"]))
 
 
+def _extra(size: np.ndarray) -> np.ndarray:
+    """The shingles by which the prefix of a set of this size is lengthened."""
+    return size // _SHINGLES_PER_EXTRA_MATCH
+
+
 def _prefix_entries(batch: pa.RecordBatch, order: _ShingleOrder, width: int, threshold: Fraction) -> pa.Table:
     """An entry for each shingle of each prefix. Its ``key`` is the shingle or, if ``is_named``, the neighbourhood."""
     sets = order.arrange(shingles(pc.ascii_lower(batch["text"]), width))
-    lengths = np.minimum(sets.sizes, sets.sizes - least_partner_size(sets.sizes, threshold) + 1)
+    lengths = np.minimum(sets.sizes, sets.sizes - least_partner_size(sets.sizes, threshold) + 1 + _extra(sets.sizes))
     row, position = owners(lengths), ranges(0, lengths)
     values, size = sets.values[sets.offsets[row] + position], sets.sizes[row]
     is_named, keys = values >= _FREQUENT, values.view(np.int64)
@@ -144,31 +160,41 @@ def _prefix_entries(batch: pa.RecordBatch, order: _ShingleOrder, width: int, thr
         "is_named": is_named,
         "doc_id": batch["doc_id"].to_numpy()[row],
         "size": size.astype(np.int32),
-        "reach": greatest_partner_size(size, size - position, threshold).clip(max=2**31 - 1).astype(np.int32),
+        "position": position.astype(np.int32),
     }
-    return pa.table(entries).filter(changes(keys, is_named, row))
+    return pa.table(entries)
 
 
-def _members(entries: pa.Table) -> pa.Table:
-    """Name the neighbourhood of each rare shingle, keeping only entries that have a partner of fitting size."""
-    key, is_named, ids, size, reach = (
-        entries[name].to_numpy() for name in ("key", "is_named", "doc_id", "size", "reach")
-    )
+def _matched_entries(entries: pa.Table, threshold: Fraction) -> pa.Table:
+    """The named entries, and those of rare shingles that have a partner of fitting size, by ``neighbourhood``."""
+    key, is_named = entries["key"].to_numpy(), entries["is_named"].to_numpy()
     ordered = np.sort(key[~is_named]).view(np.uint64)
     shared = HashIndex(np.unique(ordered[~changes(ordered)])).matches(key.view(np.uint64))[0]
-    shared = shared[~is_named[shared]]
-    shared = shared[np.lexsort((size[shared], key[shared]))]
-    is_first = changes(key[shared])
+    lists = entries.take(shared[~is_named[shared]]).sort_by([("key", "ascending"), ("size", "ascending")])
+    key, ids, size, position = (lists[name].to_numpy().astype(np.int64) for name in ("key", *_ENTRY))
+    reach = greatest_partner_size(size, np.minimum(size, size - position + _extra(size)), threshold)
     # Lifting each list above the one before keeps the comparisons below from crossing into another.
-    lift = np.cumsum(is_first) << 32
-    lifted_size, lifted_reach = lift + size[shared], lift + reach[shared]
-    has_partner = np.zeros(len(shared), bool)
+    lift = np.cumsum(changes(key)) << 32
+    lifted_size, lifted_reach = lift + size, lift + reach.clip(max=_LARGEST_SIZE)
+    has_partner = np.zeros(len(lists), bool)
     has_partner[:-1] = lifted_size[1:] <= lifted_reach[:-1]
     has_partner[1:] |= lifted_size[1:] <= np.maximum.accumulate(lifted_reach)[:-1]
-    shared = shared[has_partner]
-    names = over_runs(np.minimum, ids[shared], changes(key[shared]))
-    chosen = np.concatenate([shared, np.flatnonzero(is_named)])
-    members = entries.select(["doc_id", "size", "reach"]).take(chosen)
-    members = members.add_column(0, "neighbourhood", pa.array(np.concatenate([names, key[is_named]])))
+    names = over_runs(np.minimum, ids[has_partner], changes(key[has_partner]))
+    matched = pa.concat_tables([lists.filter(has_partner).set_column(0, "key", [names]), entries.filter(is_named)])
+    return matched.select(["key", *_ENTRY]).rename_columns({"key": "neighbourhood"})
+
+
+def _members(matched: pa.Table, threshold: Fraction) -> pa.Table:
+    """An entry can be the first shingle shared with a partner only if enough matched entries follow it in time."""
+    matched = matched.sort_by([(name, "ascending") for name in _ENTRY])
+    ids, size, position = (matched[name].to_numpy().astype(np.int64) for name in _ENTRY)
+    smallest = least_partner_size(size, threshold)
+    # Even the smallest possible partner has lengthened its prefix this much.
+    extra = _extra(smallest)
+    last = np.arange(len(ids)) + extra
+    overlap = np.minimum(size, size - position.take(last, mode="clip") + extra)
+    enough = (last <= over_runs(np.maximum, np.arange(len(ids)), changes(ids, size))) & (overlap >= smallest)
+    reach = greatest_partner_size(size, overlap, threshold).clip(max=_LARGEST_SIZE).astype(np.int32)
+    members = matched.append_column("reach", [reach]).filter(enough)
     distinct = members.group_by(["neighbourhood", "doc_id", "size"], use_threads=False).aggregate([("reach", "max")])
     return distinct.rename_columns({"reach_max": "reach"})
