@@ -94,12 +94,21 @@ class WordEncoder(TextEncoder):
         is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{re.escape(_END_MARKS)}]*$")
         heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _END_MARKS)), words)
         tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), "")
-        pieces = pa.concat_arrays([self._known, heads, tails]).dictionary_encode()
-        piece_ids = pa.concat_arrays([self._known_ids, self._encode_pieces(pieces.dictionary[len(self._known) :])])
-        ids = piece_ids.take(pieces.indices.to_numpy()[len(self._known) :].reshape(2, -1).T.ravel())
-        self._known, self._known_ids = pieces.dictionary[:MAX_KNOWN_PIECES], piece_ids[:MAX_KNOWN_PIECES]
+        pieces = pa.concat_arrays([heads, tails]).dictionary_encode()
+        ids = self._recall(pieces.dictionary).take(pieces.indices.to_numpy().reshape(2, -1).T.ravel())
         return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
 
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. The many known ones are looked up among these, which needs a smaller table."""
+        found = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new)])
+        self._known, self._known_ids = pa.concat_arrays([self._known, new])[:MAX_KNOWN_PIECES], ids[:MAX_KNOWN_PIECES]
+        return ids.take(places)
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         only_letters = pc.match_substring_regex(pieces, f"^[{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
         parts = [super().encode(pieces.filter(~only_letters)), self._merge(pieces.filter(only_letters))]
