@@ -1,13 +1,10 @@
 """Splitting text into words and tokens."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII whitespace other than the space: tab, line feed, vertical tab, form feed and carriage return.
 _OTHER_WHITESPACE = "\t\n\x0b\f\r"
-_TO_SPACES = bytes.maketrans(_OTHER_WHITESPACE.encode(), b" " * len(_OTHER_WHITESPACE))
 
 
 def words(text: Column | str) -> Column:
@@ -31,15 +28,6 @@ def token_count(text: str) -> Column:
     return F.when(_is_only_whitespace(text), 0).otherwise(F.size(_split_at_whitespace(F.col(text)))).cast("bigint")
 
 
-def token_lists(texts: pa.Array) -> pa.ListArray:
-    """The :func:`tokens` of a batch of texts, or null for none. Texts reach Python faster than their tokens do."""
-
-    def spaced(text: str) -> bytes | None:
-        return text.lower().encode().translate(_TO_SPACES).rstrip(b" ") or None
-
-    return pc.split_pattern(pa.array([text and spaced(text) for text in texts.to_pylist()], pa.string()), " ")
-
-
 def is_blank(line: Column | str) -> Column:
     """Whether a raw line is empty or holds only spaces and tabs."""
     return F.regexp_like(line, F.lit(r"\A[ \t]*+\z"))

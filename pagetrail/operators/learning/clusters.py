@@ -9,9 +9,13 @@ from pagetrail.functions.vectors import unit_vector
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.sources.scratch import ScratchTable
 
+_NO_LIMIT = 2**31 - 1
 
-def cluster_texts(texts: DataFrame, words: TokenVectors, clusters: int = 20, seed: int = 42) -> DataFrame:
-    """Replace ``text`` by a ``cluster_no`` from k-means.
+
+def cluster_texts(
+    texts: DataFrame, words: TokenVectors, clusters: int = 20, seed: int = 42, tolerance: float = 1e-4
+) -> DataFrame:
+    """Replace ``text`` by a ``cluster_no`` from k-means, run until no centre moves by more than ``tolerance``.
 
     Vectors are scaled to length 1 first, so that texts group by what they are about and not by how strongly.
     """
@@ -19,6 +23,7 @@ def cluster_texts(texts: DataFrame, words: TokenVectors, clusters: int = 20, see
     points = ScratchTable(directions.drop("text"))
     if points.count == 0:
         return points.rows.drop("vector").selectExpr("*", "0 AS cluster_no")
-    k_means = KMeans(k=clusters, seed=seed, tol=0.01, featuresCol="vector", predictionCol="cluster_no")
+    k_means = KMeans(k=clusters, seed=seed, tol=tolerance, maxIter=_NO_LIMIT)
+    k_means.setFeaturesCol("vector").setPredictionCol("cluster_no")
     features = points.rows.withColumn("vector", array_to_vector(F.col("vector")))
     return k_means.fit(features).transform(features).drop("vector")

@@ -1,25 +1,25 @@
-"""How often each token stands near each context: all that skip-gram needs to know of a corpus.
+"""How often each token stands near each other token: all that skip-gram needs to know of a corpus.
 
-Contexts are tokens hashed into a fixed number of buckets. A token's counts thus fit in one row of bounded
-size however common it is, while the number of tokens is free to grow.
+The commonest tokens, as many as may be broadcast, have their rank as ``id``. Every other token has a negative id,
+63 bits of its hash. A token's counts are cut into rows of bounded size, however many contexts it has.
 """
 
-import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pagetrail.functions.text import token_lists
+from pagetrail.functions.text import tokens
 from pagetrail.functions.vectors import slices
 from pagetrail.operators.learning.reduction import combine_partials
 
-COUNTS_SCHEMA = "token string, occurrences bigint, sightings double, contexts array<smallint>, counts array<float>"
-MAX_BUCKETS = 2**15
+COUNTS_SCHEMA = "key binary, id bigint, piece bigint, contexts array<int>, counts array<float>"
+CONTEXTS_PER_PIECE = 2**16
 # The more text is counted at once, the fewer partial rows are shuffled. It takes about ten times this in memory.
 _TEXT_BYTES_AT_ONCE = 24 * 2**20
 # Few enough for the pairs of a step to stay in the processor's cache.
@@ -27,28 +27,30 @@ _POSITIONS_PER_STEP = 2**14
 _GAP = -1
 
 
-def token_hashes(tokens: pa.Array) -> np.ndarray:
-    """A 32-bit hash of each token, the same in every process and equal to Spark's ``crc32``."""
-    return np.fromiter(map(zlib.crc32, tokens.cast(pa.binary()).to_pylist()), np.uint32, len(tokens))
+def token_hashes(names: pa.Array) -> np.ndarray:
+    """A negative 64-bit hash of each token, the same in every process."""
+    as_bytes = names.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pd.util.hash_array(as_bytes, categorize=False).view(np.int64) | np.int64(-(2**63))
 
 
-def context_counts(texts: DataFrame, window: int, buckets: int) -> DataFrame:
-    """One row per token of ``text``, each text counting as often as its integer ``weight`` says.
+def token_ids(names: pa.Array, common: pa.Array) -> np.ndarray:
+    """Each token's rank among the common tokens, or else its hash."""
+    ids = pc.index_in(names, common).fill_null(-1).to_numpy().astype(np.int64)
+    ids[ids < 0] = token_hashes(names.filter(ids < 0))
+    return ids
 
-    A context at distance ``d`` adds ``window + 1 - d``, in proportion to the chance that skip-gram's
-    randomly shortened window reaches it; ``sightings`` is the sum of a token's ``counts``. Pairs are summed
-    inside each batch, so they are never shuffled.
-    """
-    count_pairs = partial(_count_pairs, window=window, buckets=buckets)
-    partials = texts.select("text", "weight").mapInArrow(count_pairs, COUNTS_SCHEMA)
-    return combine_partials(partials, "token", _add_counts)
 
+def context_counts(texts: DataFrame, window: int, common: Broadcast) -> DataFrame:
+    """The exact counts of all pairs of tokens in ``text``, each text counting as often as its ``weight`` says.
 
-def bucket_totals(counts: DataFrame, buckets: int) -> np.ndarray:
-    """How often each bucket is seen as a context, which is as often as its tokens see one."""
-    bucket = F.crc32(F.col("token").cast("binary")) % buckets
-    seen, totals = counts.groupBy(bucket).sum("sightings").toArrow().columns
-    return np.bincount(seen.to_numpy(), totals.to_numpy(), buckets)
+    A context at distance ``d`` adds ``window + 1 - d``, in proportion to the chance that skip-gram's randomly
+    shortened window reaches it. A row holds a ``piece`` of the counts of one ``id``. Pieces from 0 cover a range
+    of the ``common`` tokens each, and every token has piece 0. A negative piece is the id of a single rare context.
+    Pairs are summed inside each batch, so they are never shuffled.
+    """
+    count_pairs = partial(_count_pairs, window=window, common=common)
+    partials = texts.select(tokens("text").alias("tokens"), "weight").mapInArrow(count_pairs, COUNTS_SCHEMA)
+    return combine_partials(partials, "key", _add_counts).drop("key")
 
 
 def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,55 +65,61 @@ def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    distances = np.r_[-window:0, 1 : window + 1]
-    nearness = window + 1 - np.abs(distances)
+def _count_pairs(batches: Iterator[pa.RecordBatch], window: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    # Distance 0 pairs every token with id 0, at no weight, which gives a piece 0 even to one without neighbours.
+    distances = np.arange(-window, window + 1)
+    nearness = (window + 1 - np.abs(distances)) * (distances != 0)
     for batch in _enlarged(batches):
-        lists = token_lists(batch["text"])
-        encoded = lists.flatten().dictionary_encode()
-        token = encoded.indices.to_numpy().astype(np.int64)
-        text = pc.list_parent_indices(lists).to_numpy()
+        encoded = batch["tokens"].flatten().dictionary_encode()
+        ids, numbers = np.unique(np.append(token_ids(encoded.dictionary, common.value), 0), return_inverse=True)
+        token = numbers[encoded.indices.to_numpy()]
+        text = pc.list_parent_indices(batch["tokens"]).to_numpy()
         weight = batch["weight"].to_numpy()[text]
         # Texts are laid out in a line, with gaps between them that no window reaches across.
         slot = np.arange(len(token)) + window * (text + 1)
-        line = np.full(len(token) + window * (len(batch) + 1), _GAP, np.int16)
-        line[slot] = (token_hashes(encoded.dictionary) % buckets)[token]
+        line = np.full(len(token) + window * (len(batch) + 1), _GAP, np.int32)
+        line[slot] = token
 
         sorted_tokens, positions = _sorted_with_positions(token)
         for part in slices(len(token), _POSITIONS_PER_STEP):
             first, at = sorted_tokens[part.start], positions[part]
-            row, around = sorted_tokens[part] - first, line[slot[at, None] + distances]
-            cells = (row[:, None] * MAX_BUCKETS + around)[around != _GAP]
-            amounts = (weight[at, None] * nearness)[around != _GAP]
-            occurrences = np.bincount(row, weight[at])
-            yield _count_rows(encoded.dictionary.slice(first, len(occurrences)), occurrences, cells, amounts)
+            around = line[slot[at, None] + distances]
+            around[:, window] = numbers[-1]
+            cells = ((sorted_tokens[part, None] - first) * len(ids) + around)[around != _GAP]
+            cells, counts = _sum_cells(cells, (weight[at, None] * nearness)[around != _GAP])
+            row, context = np.divmod(cells, len(ids))
+            yield _count_rows(ids[first + row], ids[context], counts)
 
 
 def _add_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
-    encoded = rows["token"].dictionary_encode()
-    token = encoded.indices.to_numpy().astype(np.int64)
-    cell_token = token[pc.list_parent_indices(rows["contexts"]).to_numpy()]
-    cells = cell_token * MAX_BUCKETS + rows["contexts"].flatten().to_numpy()
-    occurrences = np.bincount(token, rows["occurrences"].to_numpy())
-    return _count_rows(encoded.dictionary, occurrences, cells, rows["counts"].flatten().to_numpy())
+    row = rows["key"].dictionary_encode().indices.to_numpy().astype(np.int64)
+    cells = row[pc.list_parent_indices(rows["contexts"]).to_numpy()] << 31 | rows["contexts"].flatten().to_numpy()
+    cells, counts = _sum_cells(cells, rows["counts"].flatten().to_numpy())
+    distinct = rows.select(["key", "id", "piece"]).take(np.unique(row, return_index=True)[1])
+    return _with_cells(distinct, np.searchsorted(cells >> 31, np.arange(len(distinct))), cells % 2**31, counts)
+
+
+def _count_rows(ids: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``COUNTS_SCHEMA`` from cells in the order of their token and context ids."""
+    pieces = np.minimum(contexts // CONTEXTS_PER_PIECE, contexts)
+    starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (pieces[1:] != pieces[:-1])))
+    pairs = np.column_stack([ids[starts], pieces[starts]])
+    keys = pa.Array.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(pairs)]).cast(pa.binary())
+    rows = pa.record_batch({"key": keys, "id": ids[starts], "piece": pieces[starts]})
+    return _with_cells(rows, starts, contexts.clip(min=0), counts)
+
+
+def _with_cells(rows: pa.RecordBatch, starts: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    offsets = np.append(starts, len(counts)).astype(np.int32)
+    with_contexts = rows.append_column("contexts", pa.ListArray.from_arrays(offsets, contexts.astype(np.int32)))
+    return with_contexts.append_column("counts", pa.ListArray.from_arrays(offsets, counts.astype(np.float32)))
 
 
-def _count_rows(tokens: pa.Array, occurrences: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``COUNTS_SCHEMA`` from amounts in cells numbered ``row * MAX_BUCKETS + context``."""
+def _sum_cells(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in ascending order, and the sum of the amounts in each."""
     sorted_cells, positions = _sorted_with_positions(cells)
     starts = np.flatnonzero(np.diff(sorted_cells, prepend=-1) > 0)
-    counts = np.add.reduceat(amounts[positions], starts)
-    row, contexts = np.divmod(sorted_cells[starts], MAX_BUCKETS)
-    offsets = np.searchsorted(row, np.arange(len(tokens) + 1)).astype(np.int32)
-    return pa.record_batch(
-        {
-            "token": tokens,
-            "occurrences": occurrences.astype(np.int64),
-            "sightings": np.bincount(row, counts, len(tokens)).astype(np.float64),
-            "contexts": pa.ListArray.from_arrays(offsets, contexts.astype(np.int16)),
-            "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.float32)),
-        }
-    )
+    return sorted_cells[starts], np.add.reduceat(amounts[positions], starts)
 
 
 def _sorted_with_positions(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,16 +1,15 @@
 """Skip-gram word vectors for a vocabulary of any size.
 
-The objective is skip-gram with negative sampling (Mikolov et al., 2013). It depends on a corpus only
-through its word-context counts (Levy and Goldberg, 2014), so texts are read once and can carry weights
-without being copied. Training then alternates:
+The objective is skip-gram with negative sampling (Mikolov et al., 2013). It depends on a corpus only through its
+word-context counts (Levy and Goldberg, 2014), so texts can carry weights without being copied. Every token has a
+word vector and a context vector. The counts are symmetric, so one kind of step improves either side given the
+other, and the sides take turns until the loss stops falling.
 
-* given the context vectors, each word is a small convex problem of its own, solved where its row lies;
-* the words' gradients are summed by Spark, and the context vectors take one Newton-like step.
-
-Only the context vectors are shared, and their size is fixed by the settings. Spark ML's ``Word2Vec``
-instead holds the vectors of all words in every task, which limits the vocabulary.
+The vectors of the commonest tokens are broadcast up to a byte limit. The others stay in tables and are joined to
+the counts. Spark ML's ``Word2Vec`` instead holds the vectors of all words in every task.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,95 +17,46 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import on_grid, slices, to_lists, to_matrix
+from pagetrail.functions.text import tokens
+from pagetrail.functions.vectors import on_grid, to_lists, to_matrix
 from pagetrail.operators.layout import use_all_cores
-from pagetrail.operators.learning.cooccurrence import MAX_BUCKETS, bucket_totals, context_counts, token_hashes
-from pagetrail.operators.learning.reduction import add_vectors, combine_partials
-from pagetrail.operators.learning.token_vectors import VECTORS_SCHEMA, TokenVectors
-from pagetrail.sources.scratch import scratch_path
+from pagetrail.operators.learning import cooccurrence
+from pagetrail.operators.learning.cooccurrence import context_counts, token_hashes, token_ids
+from pagetrail.operators.learning.reduction import sum_vectors
+from pagetrail.operators.learning.skipgram_step import TOTALS, SkipGram, Step, moment_sums
+from pagetrail.operators.learning.token_vectors import VECTORS_SCHEMA, TokenVectors, least_broadcast_occurrences
+from pagetrail.sources.scratch import ScratchTable, scratch_path
 from pagetrail.sources.tables import write_table
 
-# The context vectors go to every task; with at most MAX_BUCKETS of them they stay within 64 MB.
-MAX_DIMENSIONS = 512
-_CELLS_PER_STEP = 2**16
-# The logistic loss never curves by more than 1/4, so a step that assumes over half of that cannot raise it.
-_CURVATURE = 1 / 7
+log = logging.getLogger(__name__)
+
+# The held vectors of this many cells fit the processor's cache.
+_CELLS_PER_BLOCK = 2**12
+_PROPOSALS = "id bigint, vector array<float>"
+_SUMS = "position int, vector array<double>"
 
 
 @dataclass(frozen=True)
-class SkipGram:
-    """Training settings.
+class _Side:
+    """The word vectors or the context vectors, and the ``step`` that fits the other side to them.
 
-    More ``context_buckets`` tell more contexts apart; the work per word grows with them. ``shrinkage`` pulls
-    a word towards zero as strongly as about that many context sightings pull it away, which keeps rare
-    words from fitting noise.
+    Rows of ``rare`` have an ``id`` and a ``vector`` as :meth:`Step.propose` gives it. ``loss`` is that per
+    sighting before these vectors were improved.
     """
 
-    dimensions: int = 100
-    window: int = 5
-    negatives: int = 5
-    context_buckets: int = 1024
-    context_steps: int = 2
-    word_steps: int = 2
-    shrinkage: float = 100.0
-    seed: int = 42
-
-    def __post_init__(self):
-        if not 0 < self.dimensions <= MAX_DIMENSIONS:
-            raise ValueError(f"dimensions must lie from 1 to {MAX_DIMENSIONS}")
-        if not self.dimensions <= self.context_buckets <= MAX_BUCKETS:
-            raise ValueError(f"context_buckets must lie from dimensions to {MAX_BUCKETS}")
-        if min(self.window, self.negatives, self.word_steps) < 1:
-            raise ValueError("window, negatives and word_steps must be at least 1")
+    common: Broadcast
+    rare: ScratchTable | None
+    step: Step
+    loss: float
 
-
-@dataclass(frozen=True)
-class ContextModel:
-    """The context vectors, and the ``noise`` distribution that negative contexts follow."""
-
-    settings: SkipGram
-    noise: np.ndarray
-    vectors: np.ndarray
-
-    @classmethod
-    def whitened(cls, settings: SkipGram, noise: np.ndarray, vectors: np.ndarray) -> "ContextModel":
-        """The same span in a basis that is orthonormal under the noise, where plain gradients point well."""
-        variances, axes = np.linalg.eigh(np.einsum("ci,cj->ij", vectors * noise[:, None], vectors))
-        whitening = (axes / np.sqrt(variances.clip(1e-12 * variances.max()))) @ axes.T
-        return cls(settings, noise.astype(np.float32), np.einsum("ci,ij->cj", vectors, whitening).astype(np.float32))
-
-    def stepped(self, gradient: np.ndarray, spread: np.ndarray) -> "ContextModel":
-        """The model after one step, given the gradient and the second moment of the word vectors."""
-        damped = spread + (1e-6 * np.trace(spread) + 1e-12) * np.eye(len(spread))
-        step = np.einsum("ci,ij->cj", gradient, np.linalg.inv(damped)) / self.noise[:, None]
-        return self.whitened(self.settings, self.noise, self.vectors + (1 + 1 / self.settings.negatives) * step)
-
-    def fit_words(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Vectors for words, given as rows of context counts, and the part of the counts left unexplained.
-
-        Negative contexts enter by their expected number, not by drawing them, so training is repeatable.
-        """
-        settings = self.settings
-        sightings = seen.sum(axis=1, keepdims=True)
-        # Each word's problem is scaled to size 1, or the cubes of a common word's counts would overflow.
-        size = 1 + sightings
-        hits, shrinkage = seen / size, settings.shrinkage / size
-        trials = hits + settings.negatives * sightings / size * self.noise
-        words = np.zeros((len(seen), settings.dimensions), np.float32)
-        logits = np.full(seen.shape, -np.log(settings.negatives), np.float32)
-        residual = hits - trials / (1 + settings.negatives)
-        for _ in range(settings.word_steps):
-            gradient = residual @ self.vectors - shrinkage * words
-            change = gradient @ self.vectors.T
-            slope = np.vecdot(gradient, gradient, keepdims=True)
-            curvature = _CURVATURE * np.vecdot(trials * change, change, keepdims=True) + shrinkage * slope
-            length = slope / np.maximum(curvature, 1e-30)
-            words += length * gradient
-            logits += length * change
-            residual = hits - trials * (0.5 + 0.5 * np.tanh(0.5 * logits))
-        return words, residual * size
+    def discard(self) -> None:
+        self.common.destroy()
+        if self.rare is not None:
+            self.rare.discard()
 
 
 def learn_word_vectors(
@@ -117,59 +67,185 @@ def learn_word_vectors(
     A ``weight`` column of positive integers makes each text count that often.
     """
     weighted = use_all_cores(texts.selectExpr("text", f"bigint({weight or 1}) AS weight"))
-    counts = context_counts(weighted, settings.window, settings.context_buckets).persist()
-    try:
-        model = fit_contexts(counts, settings)
-        vectors = counts.mapInArrow(partial(_word_vectors, model=model), VECTORS_SCHEMA)
-        stored = write_table(vectors, path or scratch_path(texts.sparkSession, "word-vectors"))
-    finally:
-        counts.unpersist()
+    with Training(weighted, settings) as training:
+        while not training.has_converged():
+            training.improve()
+        log.info("loss per sighting before each step: %s", " ".join(f"{loss:.4f}" for loss in training.losses))
+        stored = write_table(training.vectors(), path or scratch_path(texts.sparkSession, "word-vectors"))
     return TokenVectors(stored, settings.dimensions)
 
 
-def fit_contexts(counts: DataFrame, settings: SkipGram) -> ContextModel:
-    """Train the context vectors on the output of :func:`context_counts`."""
-    buckets, dimensions = settings.context_buckets, settings.dimensions
-    noise = 1.0 + bucket_totals(counts, buckets)
-    start = np.random.default_rng(settings.seed).standard_normal((buckets, dimensions))
-    model = ContextModel.whitened(settings, noise / noise.sum(), start)
-    for _ in range(settings.context_steps):
-        per_task = counts.mapInArrow(partial(_step_sums, model=model), "position int, sums array<double>")
-        summed = combine_partials(per_task, "position", partial(add_vectors, dimensions=dimensions)).toArrow()
-        sums = np.zeros((buckets + dimensions, dimensions))
-        sums[summed["position"].to_numpy()] = to_matrix(summed["sums"], dimensions)
-        model = model.stepped(sums[:buckets], sums[buckets:])
-    return model
-
-
-def _dense_blocks(batch: pa.RecordBatch, settings: SkipGram) -> Iterator[np.ndarray]:
-    """The expected context counts of a batch of words, in blocks that fit the processor's cache."""
-    for part in slices(len(batch), max(16, _CELLS_PER_STEP // settings.context_buckets)):
-        contexts, counts = batch["contexts"][part], batch["counts"][part]
-        seen = np.zeros((len(contexts), settings.context_buckets), np.float32)
-        cells = pc.list_parent_indices(contexts).to_numpy(), contexts.flatten().to_numpy()
-        seen[cells] = counts.flatten().to_numpy() / settings.window
-        yield seen
-
-
-def _step_sums(batches: Iterator[pa.RecordBatch], model: ContextModel) -> Iterator[pa.RecordBatch]:
-    """One task's share of the two matrices that :meth:`ContextModel.stepped` takes, one above the other."""
-    gradient = np.zeros(model.vectors.shape)
-    spread = np.zeros((model.settings.dimensions,) * 2)
+class Training:
+    """The state of training on rows of ``text`` and ``weight``. Leaving its ``with`` block frees that state."""
+
+    def __init__(self, texts: DataFrame, settings: SkipGram):
+        self.losses: list[float] = []
+        self._settings, self._spark = settings, texts.sparkSession
+        occurring = texts.select(F.explode(tokens("text")).alias("token"), "weight").groupBy("token")
+        size = F.sum(F.octet_length("token").cast("long") + 4 * settings.dimensions)
+        self._tokens = ScratchTable(occurring.agg(F.sum("weight").alias("occurrences")), bytes=size)
+        self._has_rare = (self._tokens.metrics["bytes"] or 0) > settings.broadcast_bytes
+        common = self._tokens.rows
+        if self._has_rare:
+            least = least_broadcast_occurrences(common, settings.dimensions, settings.broadcast_bytes)
+            common = common.where(F.col("occurrences") >= least)
+        ranked = common.toArrow().sort_by([("occurrences", "descending"), ("token", "ascending")])
+        self._is_split = self._has_rare or len(ranked) > cooccurrence.CONTEXTS_PER_PIECE
+        self._common = self._spark.sparkContext.broadcast(ranked["token"].combine_chunks())
+        self._counts = context_counts(texts, settings.window, self._common).persist()
+        start = partial(_random_start, common=self._common, settings=settings)
+        self._older, self._newer = None, self._side(self._tokens.rows.mapInArrow(start, _PROPOSALS))
+
+    def __enter__(self) -> "Training":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._counts.unpersist()
+        for side in filter(None, (self._older, self._newer)):
+            side.discard()
+        self._common.destroy()
+        self._tokens.discard()
+
+    def improve(self) -> None:
+        """Take a step on the older side, which thereby becomes the newer. It starts as all zeros."""
+        improved = self._stepped()
+        if self._is_split:
+            # Where tokens have several pieces, one pass finds the direction of the step and another its length.
+            aim, improved = improved, self._stepped(improved)
+            aim.discard()
+        if self._older is not None:
+            self._older.discard()
+        self._older, self._newer = self._newer, improved
+        self.losses.append(improved.loss)
+
+    def has_converged(self) -> bool:
+        """From a random start the gains first grow, so a small one counts only once they are falling."""
+        if len(self.losses) < 3:
+            return False
+        first, second, third = self.losses[-3:]
+        return second - third <= min(max(first - second, 0), self._settings.tolerance * third)
+
+    def vectors(self) -> DataFrame:
+        """The newer side, as the word vectors of all tokens."""
+        common = self._common
+
+        @F.arrow_udf("bigint")
+        def id_of(names: pa.Array) -> pa.Array:
+            return pa.array(token_ids(names, common.value))
+
+        rows = _with_rare(self._tokens.rows.withColumn("id", id_of("token")), "id", self._newer, "own")
+        return rows.mapInArrow(partial(_word_vectors, step=self._older.step, own=self._newer.common), VECTORS_SCHEMA)
+
+    def _stepped(self, aim: _Side | None = None) -> _Side:
+        rows, held = _with_rare(self._counts, "piece", self._newer, "held"), self._newer
+        sides = {name: side for name, side in {"own": self._older, "aim": aim}.items() if side}
+        for name, side in sides.items():
+            rows = _with_rare(rows, "id", side, name)
+        common = {name: side.common for name, side in sides.items()}
+        proposals = rows.mapInArrow(partial(_propose, step=held.step, held=held.common, by_id=common), _PROPOSALS)
+        if self._is_split:
+            proposals = sum_vectors(proposals, "id", self._settings.dimensions + len(TOTALS))
+        return self._side(proposals)
+
+    def _side(self, proposals: DataFrame) -> _Side:
+        dimensions, rare = self._settings.dimensions, None
+        if self._has_rare:
+            rare = ScratchTable(proposals)
+            proposals = rare.rows.where("id >= 0")
+        found = proposals.toArrow()
+        rows = to_matrix(found["vector"], dimensions + len(TOTALS))[np.argsort(found["id"].to_numpy())]
+        sums = _sums(rows)
+        if rare is not None:
+            parts = rare.rows.where("id < 0").mapInArrow(partial(_sum_batches, dimensions=dimensions), _SUMS)
+            summed = sum_vectors(parts, "position", dimensions).toArrow()
+            sums[summed["position"].to_numpy()] += to_matrix(summed["vector"], dimensions)
+        sightings, loss = sums[-2:, 0]
+        common = self._spark.sparkContext.broadcast(_vectors(rows))
+        return _Side(common, rare, Step(self._settings, sums[:-2], sightings), loss / max(sightings, 1))
+
+
+def _with_rare(rows: DataFrame, key: str, side: _Side, name: str) -> DataFrame:
+    """Join a side's rare vectors to the rows whose key is a rare token. None of these is frequent, and so hot."""
+    if side.rare is None:
+        return rows
+    joined = rows.where(F.col(key) < 0).join(side.rare.rows.toDF(key, name), key)
+    return rows.where(F.col(key) >= 0).unionByName(joined, allowMissingColumns=True)
+
+
+def _vectors(proposals: np.ndarray) -> np.ndarray:
+    return (proposals[:, : -len(TOTALS)] / proposals[:, -len(TOTALS), None]).astype(np.float32)
+
+
+def _sums(proposals: np.ndarray) -> np.ndarray:
+    """The :func:`moment_sums` of some tokens, and two more rows that start with their sightings and their loss."""
+    _, sightings, mass, loss = proposals[:, -len(TOTALS) :].astype(np.float64).T
+    sums = np.pad(moment_sums(_vectors(proposals), sightings, mass), [(0, 2), (0, 0)])
+    sums[-2:, 0] = sightings.sum(), loss.sum()
+    return sums
+
+
+def _sum_batches(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = _sums(to_matrix(batch["vector"], dimensions + len(TOTALS)))
+        yield pa.record_batch({"position": np.arange(len(sums), dtype=np.int32), "vector": to_lists(sums)})
+
+
+def _noise(names: pa.Array, settings: SkipGram) -> np.ndarray:
+    """For each token a vector of its own, with components spread evenly from -0.5 to 0.5."""
+    factors = np.random.default_rng(settings.seed).integers(2**64, size=settings.dimensions, dtype=np.uint64)
+    return (np.outer(token_hashes(names).view(np.uint64), factors) >> 40).astype(np.float32) / 2**24 - 0.5
+
+
+def _random_start(batches: Iterator[pa.RecordBatch], common: Broadcast, settings: SkipGram) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sightings, ones = (settings.window + 1.0) * batch["occurrences"].to_numpy(), np.ones(len(batch))
+        totals = [ones, sightings, sightings + settings.shrinkage, ones]
+        rows = np.column_stack([_noise(batch["token"], settings), *totals])
+        yield pa.record_batch([token_ids(batch["token"], common.value), to_lists(np.float32(rows))], ["id", "vector"])
+
+
+def _looked_up(batch: pa.RecordBatch, key: str, common: np.ndarray, name: str) -> np.ndarray:
+    """The vector of each row's key: from the broadcast, or from the column that :func:`_with_rare` joined."""
+    ids = batch[key].to_numpy()
+    vectors = np.zeros((len(ids), common.shape[1]), np.float32)
+    vectors[ids >= 0] = common[ids[ids >= 0]]
+    if (ids < 0).any():
+        vectors[ids < 0] = _vectors(to_matrix(batch[name].drop_null(), common.shape[1] + len(TOTALS)))
+    return vectors
+
+
+def _propose(
+    batches: Iterator[pa.RecordBatch], step: Step, held: Broadcast, by_id: dict[str, Broadcast]
+) -> Iterator[pa.RecordBatch]:
+    dimensions = step.settings.dimensions
+    for batch in batches:
+        vectors = {name: _looked_up(batch, "id", common.value, name) for name, common in by_id.items()}
+        vectors.setdefault("own", np.zeros((len(batch), dimensions), np.float32))
+        is_first = batch["piece"].to_numpy() == 0
+        proposals = np.empty((len(batch), dimensions + len(TOTALS)), np.float32)
+        for rows, contexts, counts in _blocks(batch, held.value):
+            of_rows = {name: matrix[rows] for name, matrix in vectors.items()}
+            proposals[rows] = step.propose(contexts, counts, is_first[rows], **of_rows)
+        yield pa.record_batch({"id": batch["id"], "vector": to_lists(proposals)})
+
+
+def _blocks(batch: pa.RecordBatch, held: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of about equal length, with the vectors and the counts of their contexts, padded by counts of zero."""
+    pieces, lengths = batch["piece"].to_numpy(), pc.list_value_length(batch["counts"]).to_numpy()
+    contexts, counts = batch["contexts"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()
+    starts, rare, waiting = np.cumsum(lengths) - lengths, np.flatnonzero(pieces < 0), np.flatnonzero(pieces >= 0)
+    yield rare, _looked_up(batch.take(rare), "piece", held, "held")[:, None], counts[starts[rare], None]
+    waiting = waiting[np.argsort(-lengths[waiting])]
+    while len(waiting):
+        offsets = np.arange(lengths[waiting[0]])
+        rows, waiting = np.split(waiting, [max(1, _CELLS_PER_BLOCK // len(offsets))])
+        cells = np.minimum(starts[rows, None] + offsets, len(counts) - 1)
+        yield rows, held.take(contexts[cells], axis=0), counts[cells] * (offsets < lengths[rows, None])
+
+
+def _word_vectors(batches: Iterator[pa.RecordBatch], step: Step, own: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for seen in _dense_blocks(batch, model.settings):
-            words, residual = model.fit_words(seen)
-            gradient += residual.T @ words
-            spread += (words.T * seen.sum(axis=1)) @ words
-    sums = np.vstack([gradient, spread])
-    yield pa.record_batch({"position": np.arange(len(sums), dtype=np.int32), "sums": to_lists(sums)})
-
-
-def _word_vectors(batches: Iterator[pa.RecordBatch], model: ContextModel) -> Iterator[pa.RecordBatch]:
-    settings = model.settings
-    scramble = np.random.default_rng(settings.seed).integers(2**32, size=settings.dimensions, dtype=np.uint32)
-    for batch in filter(len, batches):
-        words = np.vstack([model.fit_words(seen)[0] for seen in _dense_blocks(batch, settings)])
+        vectors = step.whitened(_looked_up(batch, "id", own.value, "own"))
         # A faint offset of its own gives a direction even to a token that never has a neighbour.
-        offset = (np.outer(~token_hashes(batch["token"]), scramble) / 2**32 - 0.5) * 1e-3
-        yield batch.select(["token", "occurrences"]).append_column("vector", to_lists(on_grid(words + offset)))
+        vectors += 1e-3 * _noise(batch["token"], step.settings)
+        yield batch.select(["token", "occurrences"]).append_column("vector", to_lists(on_grid(vectors)))

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.text import digest, token_count, token_lists
+from pagetrail.functions.text import digest, token_count, tokens
 from pagetrail.functions.vectors import components_along, slices, to_lists, to_matrix
 from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.operators.layout import use_all_cores
@@ -22,6 +22,17 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 _TOKENS_PER_STEP = 2**10
 
 
+def least_broadcast_occurrences(table: DataFrame, dimensions: int, broadcast_bytes: int) -> int:
+    """The fewest ``occurrences`` such that the vectors of all tokens with as many fit a broadcast; 0 if all fit."""
+    bands = table.groupBy(F.expr("length(bin(occurrences)) AS bits"))
+    used = 0
+    for bits, size in sorted(bands.agg(F.expr(f"sum(octet_length(token) + {4 * dimensions})")).collect(), reverse=True):
+        used += size
+        if used > broadcast_bytes:
+            return 2**bits
+    return 0
+
+
 class TokenVectors:
     """A stored table of ``token``, ``occurrences`` and ``vector``.
 
@@ -42,12 +53,14 @@ class TokenVectors:
         first = table.select(F.size("vector")).first()
         return cls(table, first[0] if first else 1)
 
-    def of_words(self, words: Sequence[str]) -> np.ndarray:
-        """The vectors of a short list of words, in any case; zeros for a word that is not in the table."""
-        wanted = [word.lower() for word in words]
-        found = dict(self.table.where(F.col("token").isin(wanted)).select("token", "vector").collect())
-        vectors = [found.get(word, np.zeros(self.dimensions)) for word in wanted]
-        return np.reshape(vectors, (len(wanted), self.dimensions))
+    def of_words(self, phrases: Sequence[str]) -> np.ndarray:
+        """For a short list of words or phrases, the mean vector of each one's tokens; an unknown token is zeros."""
+        listed = self.table.sparkSession.createDataFrame(pa.table({"text": pa.array(phrases, pa.string())}))
+        split = [names for (names,) in listed.select(tokens("text")).collect()]
+        wanted = F.col("token").isin([name for names in split for name in names])
+        found, zeros = dict(self.table.where(wanted).select("token", "vector").collect()), np.zeros(self.dimensions)
+        means = [np.mean([found.get(name, zeros) for name in names] or [zeros], axis=0) for names in split]
+        return np.reshape(means, (len(phrases), self.dimensions))
 
     def along(self, prototypes: np.ndarray) -> "TokenVectors":
         """The components of every vector along a few others. Fewer dimensions are less to broadcast and add."""
@@ -58,12 +71,15 @@ class TokenVectors:
         """Add ``vector``, the sum over the tokens of ``text``. Unknown tokens count as zeros."""
         texts = use_all_cores(texts)
         if self._rare_below == 0:
-            return texts.withColumn("vector", self._sum_common())
-        keyed = texts.withColumn("text_key", F.base64(digest("text")))
-        summed = keyed.withColumn("vector", self._sum_common())
-        joined = lookup(summed, self._rare_sums(keyed), "text_key", "left", hot=HotKeys(keyed, "text_key"))
-        whole_sum = F.coalesce(F.zip_with("vector", "rare_sum", lambda common, rare: common + rare), "vector")
-        return joined.select(*texts.columns, whole_sum.alias("vector"))
+            return texts.withColumn("vector", self._split_sum()["vector"])
+        keyed = texts.withColumn("text_key", F.base64(digest(F.coalesce("text", F.lit(" ")))))
+        split = materialise(keyed.select("text_key", self._split_sum().alias("sum")).select("text_key", "sum.*"))
+        distinct = split.dropDuplicates(["text_key"])
+        vectors = self.table.where(f"occurrences < {self._rare_below}").select("token", "vector")
+        hot = HotKeys(split.selectExpr("explode(rare) AS token"), "token")
+        rare = lookup(distinct.selectExpr("text_key", "explode(rare) AS token"), vectors, "token", hot=hot)
+        sums = sum_vectors(distinct.drop("rare").unionByName(rare.drop("token")), "text_key", self.dimensions)
+        return lookup(keyed, materialise(sums), "text_key", hot=HotKeys(split, "text_key")).drop("text_key")
 
     def with_mean(self, texts: DataFrame) -> DataFrame:
         """Add ``vector``, the mean over all tokens of ``text`` or zeros without any, and ``token_count``."""
@@ -73,15 +89,7 @@ class TokenVectors:
     @cached_property
     def _rare_below(self) -> int:
         """The least number of occurrences with which a token is broadcast; 0 if all fit."""
-        bands = self.table.groupBy(F.expr("length(bin(occurrences)) AS bits")).agg(
-            F.expr(f"sum(octet_length(token) + {4 * self.dimensions})")
-        )
-        used = 0
-        for bits, size in sorted(bands.collect(), reverse=True):
-            used += size
-            if used > self.broadcast_bytes:
-                return 2**bits
-        return 0
+        return least_broadcast_occurrences(self.table, self.dimensions, self.broadcast_bytes)
 
     @cached_property
     def _common(self) -> Broadcast:
@@ -89,38 +97,23 @@ class TokenVectors:
         shared = common["token"].combine_chunks(), to_matrix(common["vector"], self.dimensions)
         return self.table.sparkSession.sparkContext.broadcast(shared)
 
-    def _sum_common(self) -> Column:
-        """The sum of the vectors of the common tokens of ``text``."""
-        common, dimensions = self._common, self.dimensions
+    def _split_sum(self) -> Column:
+        """The ``vector`` sum of the common tokens of ``text``, and its ``rare`` ones where the table has any."""
+        common, dimensions, has_rare = self._common, self.dimensions, self._rare_below > 0
 
-        @F.arrow_udf("array<double>")
-        def sum_tokens(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf("vector array<double>, rare array<string>")
+        def sum_tokens(lists: pa.Array) -> pa.Array:
             vocabulary, vectors = common.value
-            lists = token_lists(texts)
-            index = pc.index_in(lists.flatten(), vocabulary)
-            text = pc.list_parent_indices(lists).filter(index.is_valid()).to_numpy()
-            index = index.drop_null().to_numpy()
+            index, owner = pc.index_in(lists.flatten(), vocabulary), pc.list_parent_indices(lists).to_numpy()
+            is_common = index.is_valid().to_numpy(zero_copy_only=False)
+            index, text = index.drop_null().to_numpy(), owner[is_common]
             sums = np.zeros((len(lists), dimensions))
             for part in slices(len(index), _TOKENS_PER_STEP):
                 starts = np.flatnonzero(np.diff(text[part], prepend=-1))
                 sums[text[part][starts]] += np.add.reduceat(vectors[index[part]].astype(np.float64), starts)
-            return to_lists(sums)
-
-        return sum_tokens("text")
+            is_rare = ~is_common & has_rare
+            offsets = np.searchsorted(owner[is_rare], np.arange(len(lists) + 1)).astype(np.int32)
+            rare = pa.ListArray.from_arrays(offsets, lists.flatten().filter(is_rare))
+            return pa.StructArray.from_arrays([to_lists(sums), rare], ["vector", "rare"])
 
-    def _rare_sums(self, keyed: DataFrame) -> DataFrame:
-        """Per distinct text, the sum over those of its tokens that are not broadcast."""
-        common = self._common
-
-        @F.arrow_udf("array<string>")
-        def not_common(texts: pa.Array) -> pa.Array:
-            lists = token_lists(texts)
-            rare = pc.invert(pc.is_in(lists.flatten(), common.value[0]))
-            text = pc.list_parent_indices(lists).filter(rare).to_numpy()
-            offsets = np.searchsorted(text, np.arange(len(lists) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, lists.flatten().filter(rare))
-
-        wanted = materialise(keyed.select("text_key", not_common("text").alias("rare")).distinct())
-        vectors = self.table.where(f"occurrences < {self._rare_below}").select("token", "vector")
-        found = lookup(wanted.selectExpr("text_key", "explode(rare) AS token"), vectors, "token")
-        return materialise(sum_vectors(found, "text_key", self.dimensions).toDF("text_key", "rare_sum"))
+        return sum_tokens(tokens("text"))

@@ -71,7 +71,7 @@ def topic_crossings(
     texts = read_input(spark, articles, target).select("id", "text")
     clicked = lookup(texts, reached_pages(links, "edge_count"), "id")
     model = TopicModel(_stored_or_learned(word_vectors, clicked, settings, weight="incoming_edges"), topics)
-    totals = crossings.crossings_by_arrival(links, model.assign(texts))
+    totals = crossings.crossings_by_arrival(links, model.assign(clicked.drop("incoming_edges")))
     return write_table(crossings.heat_map_cells(totals, topics), target)
 
 

@@ -4,7 +4,6 @@ import random
 from datetime import date, datetime
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.ml.feature import Tokenizer
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pagetrail.functions.dates import utc_date, utc_week_start
 from pagetrail.functions.ids import from_page_key, id_digits, is_sound_id, to_page_key
 from pagetrail.functions.json_lines import member_types, parse_object
 from pagetrail.functions.numbers import power_of_two_floor, rounded_mean, usable_count
-from pagetrail.functions.text import token_count, token_lists, tokens, words
+from pagetrail.functions.text import token_count, tokens, words
 from pagetrail.functions.vectors import best_choice, cosine_similarities
 from tests.odd_tables import SOUND_IDS, TEXTS, WORDS
 from tests.support import frame, split_tokens
@@ -73,7 +72,7 @@ def test_tokens_equal_those_of_the_spark_ml_tokenizer(spark):
         frame(spark, [(text,) for text in texts], "text string")
     )
     for text, expected, found, count in tokenised.select("*", tokens("text"), token_count("text")).collect():
-        assert found == expected == split_tokens(text) == token_lists(pa.array([None, text])).flatten().to_pylist()
+        assert found == expected == split_tokens(text)
         assert count == len(expected)
 
 

@@ -1,15 +1,16 @@
 """Learning word vectors and applying them to texts."""
 
-import zlib
-from collections import Counter, defaultdict
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pagetrail.operators.learning import cooccurrence, reduction
-from pagetrail.operators.learning.cooccurrence import bucket_totals, context_counts
-from pagetrail.operators.learning.skipgram import SkipGram, fit_contexts, learn_word_vectors
+from pagetrail.operators.learning.cooccurrence import context_counts, token_ids
+from pagetrail.operators.learning.skipgram import SkipGram, Training, learn_word_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.session import temporary_settings
 from tests.corpus import cosine, mean_vector, themed_articles, vectors_in
@@ -21,32 +22,38 @@ def in_small_pieces(spark, monkeypatch):
     """Makes the rows of a key span several Arrow batches and meet in salted groups first."""
     monkeypatch.setattr(reduction, "TASKS_PER_SALT", 3)
     monkeypatch.setattr(cooccurrence, "_TEXT_BYTES_AT_ONCE", 1000)
+    monkeypatch.setattr(cooccurrence, "CONTEXTS_PER_PIECE", 8)
     with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         yield
 
 
-def count_plainly(texts: list[tuple[str, int]], window: int, buckets: int) -> tuple[Counter, dict[str, Counter]]:
-    occurrences, contexts = Counter(), defaultdict(Counter)
+def count_plainly(texts: list[tuple[str, int]], window: int) -> Counter:
+    counts = Counter()
     for text, weight in texts:
         tokens = split_tokens(text)
-        for token in tokens:
-            occurrences[token] += weight
         for distance in range(1, window + 1):
             for pair in zip(tokens, tokens[distance:]):
                 for token, context in (pair, pair[::-1]):
-                    contexts[token][zlib.crc32(context.encode()) % buckets] += weight * (window + 1 - distance)
-    return occurrences, contexts
+                    counts[token, context] += weight * (window + 1 - distance)
+    return counts
 
 
 def test_context_counts_equal_a_plain_count(spark, in_small_pieces):
     texts = [(text, 1 + int(page) % 3) for page, text, _ in themed_articles()]
-    occurrences, contexts = count_plainly(texts, window=3, buckets=16)
-    counts = context_counts(frame(spark, texts, "text string, weight bigint"), window=3, buckets=16)
-
-    found = {token: (seen, total, dict(zip(*cells))) for token, seen, total, *cells in as_rows(counts)}
-    assert found == {token: (seen, contexts[token].total(), contexts[token]) for token, seen in occurrences.items()}
-    everywhere = sum(contexts.values(), Counter())
-    assert bucket_totals(counts, 16).tolist() == [everywhere[bucket] for bucket in range(16)]
+    names = sorted({token for text, _ in texts for token in split_tokens(text)})
+    common = spark.sparkContext.broadcast(pa.array(names[::2]))
+    name_of = dict(zip(token_ids(pa.array(names), common.value).tolist(), names))
+    rows = as_rows(context_counts(frame(spark, texts, "text string, weight bigint"), 3, common))
+
+    cells = [
+        ((name_of[token], name_of[piece if piece < 0 else context]), count)
+        for token, piece, contexts, counts in rows
+        for context, count in zip(contexts, counts)
+        if count
+    ]
+    assert sorted(cells) == sorted(count_plainly(texts, window=3).items())
+    assert sorted(name_of[token] for token, piece, *_ in rows if piece == 0) == names
+    assert max(len(contexts) for _, _, contexts, _ in rows) == cooccurrence.CONTEXTS_PER_PIECE
 
 
 def test_vectors_are_summed_per_key(spark, in_small_pieces):
@@ -68,19 +75,41 @@ def test_words_of_a_theme_lie_together(corpus_words):
     assert cosine(vectors["m1"], vectors["music"]) > 0.9 > 0.5 > cosine(vectors["m1"], vectors["science"])
 
 
-def test_training_lowers_the_skip_gram_loss(spark):
-    texts = [(text, 1) for _, text, _ in themed_articles()[:90]]
-    contexts = count_plainly(texts, window=5, buckets=64)[1]
-    seen = np.array([[counts[bucket] / 5 for bucket in range(64)] for counts in contexts.values()], np.float32)
-    counts = context_counts(frame(spark, texts, "text string, weight bigint"), window=5, buckets=64)
-
-    def loss(context_steps: int) -> float:
-        model = fit_contexts(counts, SkipGram(dimensions=4, context_buckets=64, context_steps=context_steps))
-        logits = model.fit_words(seen)[0] @ model.vectors.T - np.log(5)
-        negatives = 5 * seen.sum(axis=1, keepdims=True) * model.noise
-        return (seen * np.logaddexp(0, -logits) + negatives * np.logaddexp(0, logits)).sum()
-
-    assert loss(2) < loss(1) < loss(0)
+def test_words_without_a_common_neighbour_are_unlike(spark):
+    contexts = [f"c{number}" for number in range(1100)]
+    texts = [(f"filler{context} {context}",) for context in contexts] + [("alpha c0",), ("beta c517",)] * 50
+    vectors = vectors_in(learn_word_vectors(frame(spark, texts + [("gamma c0",)] * 50, "text string")).table)
+    assert abs(cosine(vectors["alpha"], vectors["beta"])) < 0.3
+    assert cosine(vectors["alpha"], vectors["gamma"]) > 0.99
+
+
+def test_training_stops_only_when_further_steps_gain_little(corpus):
+    settings = SkipGram(dimensions=4)
+    with Training(corpus.selectExpr("text", "1L AS weight"), settings) as training:
+        while not training.has_converged():
+            training.improve()
+        steps = len(training.losses)
+        for _ in range(4):
+            training.improve()
+    first, *_, last = losses = training.losses
+    assert all(later <= earlier + 1e-6 for earlier, later in pairwise(losses))
+    assert first == pytest.approx(np.log(6) + 5 * np.log(1.2))
+    assert losses[steps] - last < 3 * settings.tolerance * last < losses[2] - last
+
+
+def test_joined_and_broadcast_vectors_train_alike(corpus, monkeypatch):
+    def after_three_steps(broadcast_bytes: int) -> tuple[list[float], dict]:
+        settings = SkipGram(dimensions=4, broadcast_bytes=broadcast_bytes)
+        with Training(corpus.selectExpr("text", "1L AS weight"), settings) as training:
+            for _ in range(3):
+                training.improve()
+            return training.losses, vectors_in(training.vectors())
+
+    losses, expected = after_three_steps(10**6)
+    monkeypatch.setattr(cooccurrence, "CONTEXTS_PER_PIECE", 8)
+    joined_losses, found = after_three_steps(500)
+    assert joined_losses == pytest.approx(losses, rel=1e-5) and found.keys() == expected.keys()
+    assert all(np.allclose(found[token], expected[token], atol=1e-3) for token in expected)
 
 
 def test_a_weight_stands_for_copies_of_a_text(spark, corpus_words):
@@ -110,7 +139,7 @@ def test_a_text_is_the_mean_of_all_its_tokens(spark, salted, corpus_words, broad
     assert_rows(means, [(text, mean_vector(text, vectors).tolist(), len(split_tokens(text))) for (text,) in texts])
 
 
-@pytest.mark.parametrize("settings", [{"dimensions": 0}, {"context_buckets": 10}, {"window": 0}])
+@pytest.mark.parametrize("settings", [{"dimensions": 0}, {"tolerance": 0}, {"window": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
         SkipGram(**settings)
