@@ -63,7 +63,6 @@ _ARGUMENTS = {
     "resume": {"action": "store_true", "help": "keep the tables that earlier attempts finished"},
     "files_per_batch": {"type": int, "help": "most files to take into one batch"},
     "interval": {"help": "keep running and look for files this often, e.g. '1 minute'"},
-    "max_disorder": {"help": "how far the feed can run behind, e.g. '2 days'; bounds the state"},
 }
 
 

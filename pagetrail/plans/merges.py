@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetrail.functions.dates import utc_date
 from pagetrail.functions.numbers import usable_count
 from pagetrail.operators.cleaning import clean_revisions
 from pagetrail.operators.feed import distinct_reports
 from pagetrail.operators.revisions import VERSION_SCHEMA, initial_versions, latest_versions, superseding
-from pagetrail.sources.keyed_table import KeyedTable
+from pagetrail.sources.filesystem import create_marker, list_matching
+from pagetrail.sources.keyed_table import KeyedTable, TotalsTable
 from pagetrail.sources.tables import Table, read_input, write_table
 
 _EDGE_KEY = ("prev_id", "curr_id", "type")
@@ -26,43 +28,42 @@ def _next_merge(table: KeyedTable) -> int:
 class ClickTotals:
     """Total clicks per source, target and type.
 
-    Each merge first stores the reports that are new to it and then upserts their totals. Stored reports
-    count as seen only once that upsert is complete, so a stop between the two loses and doubles nothing.
+    Each merge first stores the reports that are new to it and then adds their totals. Stored reports
+    count as seen only once that addition is complete, so a stop between the two loses and doubles nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS_SCHEMA, _EDGE_KEY)
+        self.totals = TotalsTable(spark, f"{path}/totals", _TOTALS_SCHEMA, _EDGE_KEY, greatest=["last_received_at"])
         self._reports_path = f"{path}/reports"
+        self._days_path = f"{path}/batches_by_day"
 
     def start(self, edges: DataFrame) -> None:
         """Write the totals of the silver edges, unless the table has been started already."""
-        self.totals.upsert(0, _edge_totals(edges, "0L AS feed_records", "timestamp(NULL) AS last_received_at"))
+        self.totals.apply(0, _edge_totals(edges, "0L AS feed_records", "timestamp(NULL) AS last_received_at"))
 
     def merge(self, feed: DataFrame) -> None:
         """Add the raw reports whose ``record_id`` has not been merged before."""
         batch = _next_merge(self.totals)
         reports = distinct_reports(feed, *_EDGE_KEY, "n", "received_at")
-        reports = reports.withColumn("arrival", F.unix_micros("received_at"))
-        if batch > 1:
-            reports = reports.join(self._seen_before(batch, feed), "record_id", "left_anti")
+        days = [day for (day,) in feed.select(utc_date("received_at").cast("string")).distinct().collect()]
+        earlier = self._folders_with(days, batch)
+        if earlier:
+            reports = reports.join(self.spark.read.schema("record_id bigint").parquet(*earlier), "record_id", "anti")
         new_reports = write_table(reports, f"{self._reports_path}/batch={batch}")
+        for day in days:
+            create_marker(self.spark, f"{self._days_path}/{day}/{batch}")
         amounts = _edge_totals(new_reports, "count(*) AS feed_records", "max(received_at) AS last_received_at")
-        self.totals.add(batch, amounts, greatest=["last_received_at"])
+        self.totals.apply(batch, amounts)
 
     def read(self) -> DataFrame:
         """The current totals."""
         return self.totals.read()
 
-    def _seen_before(self, batch: int, feed: DataFrame) -> DataFrame:
-        """The merged reports that a feed could repeat.
-
-        A resent report keeps its ``received_at``, so the scan can skip all history outside the feed's span.
-        """
-        first, last = feed.select(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-        earlier = [f"{self._reports_path}/batch={number}" for number in range(1, batch)]
-        merged = self.spark.read.schema("record_id bigint, arrival bigint").parquet(*earlier)
-        return merged.where(F.col("arrival").between(first, last)).select("record_id")
+    def _folders_with(self, days: list[str], before: int) -> list[str]:
+        """The stored reports that a feed of these days could repeat, as a resent report keeps its ``received_at``."""
+        batches = {int(name) for day in days for name in list_matching(self.spark, f"{self._days_path}/{day}", "*")}
+        return [f"{self._reports_path}/batch={batch}" for batch in sorted(batches) if batch < before]
 
 
 def _edge_totals(edges: DataFrame, *further_aggregates: str) -> DataFrame:
@@ -78,13 +79,13 @@ class CurrentArticles:
 
     def start(self, articles: DataFrame) -> None:
         """Write the silver articles, unless the table has been started already."""
-        self.versions.upsert(0, initial_versions(articles))
+        self.versions.apply(0, initial_versions(articles))
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply those raw revisions that are newer than what the table holds."""
         batch = _next_merge(self.versions)
         incoming = latest_versions(clean_revisions(revisions))
-        self.versions.upsert(batch, superseding(incoming, self.versions.read(matching=incoming)).drop("replaces"))
+        self.versions.apply(batch, superseding(incoming, self.versions.read(matching=incoming)).drop("replaces"))
 
     def read(self) -> DataFrame:
         """The articles that exist now; ``revision_id`` is null for those never revised."""

@@ -1,25 +1,27 @@
-"""Upserts on plain Parquet, for tables that batches keep current."""
+"""Upserts and running totals on plain Parquet, for tables that batches keep current."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetrail.session import shuffle_partitions
+from pagetrail.sources.bucketed import read_bucketed, write_bucketed
 from pagetrail.sources.filesystem import create_marker, list_matching
-from pagetrail.sources.scratch import ScratchTable
 from pagetrail.sources.tables import no_rows
 
 _CHANGES = "_CHANGES"
-_WHOLE = "_WHOLE"
+# Followed by the number of buckets.
+_WHOLE = "_WHOLE_"
 
 
 class KeyedTable:
-    """A table with one row per non-null key, to which one writer applies numbered batches.
+    """A table with one row per non-null key, to which one writer applies numbered batches of new rows.
 
-    A batch writes only the rows it changes, to ``batch=<number>``, and counts once its marker file exists;
-    readers take the newest row of each key. So a merge rewrites nothing else, a stop in mid-write is
-    invisible and a batch that comes again is skipped. Every ``compact_every`` batches the whole table is
-    written, which bounds the folders that a reader has to merge.
+    A batch writes only its own rows, to ``batch=<number>``, and counts once its marker file exists. So a stop in
+    mid-write is invisible and a batch that comes again is skipped. The first batch is the base. It is bucketed and
+    sorted by key, so readers fold the later batches into it without ever shuffling it. Every ``compact_every``
+    batches the whole table is written as a new base, which bounds the folders that a reader opens.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 16):
@@ -35,71 +37,94 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose key occurs in ``matching``."""
-        batches = self._live_batches()
-        if not batches:
-            return no_rows(self.spark, self.schema)
-        if matching is not None or len(batches) == 1:
-            return self._newest(batches, matching)
-        # Most rows are in the oldest batch. While the later keys are few, it is only filtered, not shuffled.
-        untouched = self._scan(batches[:1]).join(self._scan(batches[1:]), self.key, "left_anti")
-        return self._newest(batches[1:]).unionByName(untouched.drop("batch"))
-
-    def upsert(self, batch: int, changed: DataFrame) -> None:
-        """Insert or replace rows, given one per key, unless this batch has been applied before."""
-        batches = self._live_batches()
-        if batches and batch <= batches[-1]:
+        live = self._live_batches()
+        return self._current(live, matching) if live else no_rows(self.spark, self.schema)
+
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        """Store a batch's rows, given one per key, unless this batch has been applied before."""
+        live, folder = self._live_batches(), self._folder(batch)
+        if live and batch <= max(live):
             return
-        compact = len(batches) >= self.compact_every
-        if compact:
-            changed = changed.unionByName(self.read().join(changed, self.key, "left_anti"))
-        changed.write.mode("overwrite").parquet(self._folder(batch))
-        create_marker(self.spark, f"{self._folder(batch)}/{_WHOLE if compact else _CHANGES}")
-
-    def add(self, batch: int, amounts: DataFrame, greatest: Sequence[str] = ()) -> None:
-        """Add amounts, given one row per key, to the totals of known keys and insert those of new ones.
-
-        Every column outside the key is summed, unless it is one of which the ``greatest`` value is kept.
-        """
-        if not self._live_batches():
-            self.upsert(batch, amounts)
+        if 0 < len(live) < self.compact_every:
+            rows.write.mode("overwrite").parquet(folder)
+            create_marker(self.spark, f"{folder}/{_CHANGES}")
             return
-        leading = F.col(self.key[0])
-        stored = ScratchTable(amounts, low=F.min(leading), high=F.max(leading))
-        # If the key starts with a date, this range lets the scan skip the history that a batch does not reach.
-        in_reach = leading.between(F.lit(stored.metrics["low"]), F.lit(stored.metrics["high"]))
-        known = self.read(matching=stored.rows).where(in_reach)
-        values = [name for name in amounts.columns if name not in self.key]
-        totals = [(F.max(name) if name in greatest else F.sum(name)).alias(name) for name in values]
-        self.upsert(batch, stored.rows.unionByName(known).groupBy(self.key).agg(*totals))
-        stored.discard()
+        if live:
+            buckets, whole = _buckets(live), self._current(live, pending=rows.withColumn("batch", F.lit(batch)))
+        else:
+            buckets = shuffle_partitions(self.spark)
+            whole = rows.repartition(buckets, *self.key)
+        write_bucketed(whole, folder, self.key, buckets)
+        create_marker(self.spark, f"{folder}/{_WHOLE}{buckets}")
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer open, for the owner of the table to expire."""
+        """Folders that new readers no longer open. The owner of the table may remove them at any time."""
         live = self._live_batches()
         return [self._folder(batch) for batch in self._markers() if batch not in live]
 
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
-
-    def _newest(self, batches: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(batches)
-        if matching is not None:
-            rows = rows.join(matching.select(self.key), self.key, "left_semi")
-        if len(batches) > 1:
-            recency = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("batch")))
-            rows = rows.withColumn("recency", recency).where("recency = 1")
-        return rows.drop("batch", "recency")
+    def _folded(self, name: str) -> Column:
+        """One value of a column from the rows that several batches have for a key."""
+        return F.max_by(name, "batch")
+
+    def _updated(self, name: str) -> Column:
+        """The value of a column, from the base's row and the ``change`` to it. Either may be missing."""
+        return F.when(F.isnull("change"), F.col(name)).otherwise(F.col("change")[name])
+
+    def _current(
+        self, live: dict[int, str], matching: DataFrame | None = None, pending: DataFrame | None = None
+    ) -> DataFrame:
+        (first, *later), buckets = live, _buckets(live)
+        base, changes = read_bucketed(self.spark, self._folder(first), self.schema, self.key, buckets), pending
+        columns, values = base.columns, [name for name in base.columns if name not in self.key]
+        if later:
+            reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
+            changes = reader.parquet(*map(self._folder, later))
+            changes = changes if pending is None else changes.unionByName(pending)
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return rows.join(matching.select(self.key).repartition(buckets, *self.key), self.key, "left_semi")
+
+        if changes is None:
+            return wanted(base).select(columns)
+        by_key = wanted(changes.repartition(buckets, *self.key)).groupBy(self.key)
+        folded = by_key.agg(F.struct(*[self._folded(name).alias(name) for name in values]).alias("change"))
+        merged = wanted(base).join(folded, self.key, "full")
+        return merged.withColumns({name: self._updated(name) for name in values}).select(columns)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
     def _markers(self) -> dict[int, str]:
-        found = list_matching(self.spark, self.path, f"batch=*/{{{_CHANGES},{_WHOLE}}}")
+        found = list_matching(self.spark, self.path, f"batch=*/{{{_CHANGES},{_WHOLE}*}}")
         pairs = (path.removeprefix("batch=").split("/") for path in found)
         return dict(sorted((int(batch), marker) for batch, marker in pairs))
 
-    def _live_batches(self) -> list[int]:
+    def _live_batches(self) -> dict[int, str]:
+        """The markers of the latest base and of the batches after it."""
         markers = self._markers()
-        first = max((batch for batch, marker in markers.items() if marker == _WHOLE), default=0)
-        return [batch for batch in markers if batch >= first]
+        first = max((batch for batch, marker in markers.items() if marker != _CHANGES), default=0)
+        return {batch: marker for batch, marker in markers.items() if batch >= first}
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table to which batches bring amounts to add. A batch reads nothing; readers add the amounts up.
+
+    Every column outside the key is summed, unless it is one of which the ``greatest`` value is kept.
+    """
+
+    def __init__(self, *table, greatest: Sequence[str] = (), **options):
+        super().__init__(*table, **options)
+        self.greatest = greatest
+
+    def _folded(self, name: str) -> Column:
+        return F.max(name) if name in self.greatest else F.sum(name)
+
+    def _updated(self, name: str) -> Column:
+        held, added = F.col(name), F.col("change")[name]
+        return F.greatest(held, added) if name in self.greatest else F.coalesce(held + added, held, added)
+
+
+def _buckets(live: dict[int, str]) -> int:
+    return int(live[min(live)].removeprefix(_WHOLE))

@@ -55,10 +55,9 @@ def stream_frequent_pages(
     output: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep the lists of the most frequent source and target pages current over the click feed."""
-    job = FrequentPages(spark, output, max_disorder=max_disorder)
+    job = FrequentPages(spark, output)
     return _run(job, folder, CLICK_FEED, files_per_batch, interval)
 
 
@@ -68,10 +67,9 @@ def stream_daily_page_clicks(
     output: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep each page's daily clicks current over the click feed, setting late reports aside."""
-    job = DailyPageClicks(spark, output, max_disorder=max_disorder)
+    job = DailyPageClicks(spark, output)
     return _run(job, folder, CLICK_FEED, files_per_batch, interval)
 
 
@@ -82,10 +80,9 @@ def stream_weekly_topic_clicks(
     output: str,
     files_per_batch: int | None = None,
     interval: str | None = None,
-    max_disorder: str | None = None,
 ) -> DataFrame:
     """Keep weekly clicks between editor-given topics current over the click feed."""
-    job = WeeklyTopicClicks(spark, output, spark.read.parquet(labels), max_disorder)
+    job = WeeklyTopicClicks(spark, output, spark.read.parquet(labels))
     return _run(job, folder, CLICK_FEED, files_per_batch, interval)
 
 
@@ -108,8 +105,7 @@ def stream_revision_topics(
     files_per_batch: int | None = None,
     interval: str | None = None,
     topics: Sequence[str] = STANDARD_TOPICS,
-    max_disorder: str | None = None,
 ) -> DataFrame:
     """Give each revision that lands a topic, by stored word vectors."""
-    job = RevisionTopics(spark, output, word_vectors, topics, max_disorder)
+    job = RevisionTopics(spark, output, word_vectors, topics)
     return _run(job, folder, ARTICLE_REVISIONS, files_per_batch, interval)

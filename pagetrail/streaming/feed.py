@@ -11,14 +11,16 @@ from pagetrail.operators.feed import daily_page_clicks, weekly_topic_clicks
 from pagetrail.operators.pages import mention_counts, top_mentions
 from pagetrail.plans.concurrency import run_together
 from pagetrail.sources import schemas
-from pagetrail.sources.keyed_table import KeyedTable
+from pagetrail.sources.keyed_table import KeyedTable, TotalsTable
 from pagetrail.streaming import launch
-from pagetrail.streaming.resends import without_resends
 
 
-def first_reports(feed: DataFrame, max_disorder: str | None) -> DataFrame:
-    """The cleaned reports of a stream, each once; ``max_disorder`` is as for :func:`without_resends`."""
-    return without_resends(clean_reports(feed), "record_id", max_disorder)
+def first_reports(feed: DataFrame) -> DataFrame:
+    """The cleaned reports of a stream, each once.
+
+    Ids are remembered for good. A watermark would bound that state, but drop the reports of any delayed file.
+    """
+    return clean_reports(feed).dropDuplicates(["record_id"])
 
 
 @dataclass(frozen=True)
@@ -28,11 +30,10 @@ class FrequentPages:
     spark: SparkSession
     output: str
     k: int = 10
-    max_disorder: str | None = None
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume refreshing the stored lists."""
-        counts = mention_counts(first_reports(feed, self.max_disorder))
+        counts = mention_counts(first_reports(feed))
         return launch.start_batches(counts, self._refresh, self.output, interval)
 
     def result(self) -> DataFrame:
@@ -48,7 +49,7 @@ class FrequentPages:
         # Counts only grow, so the new leaders are among the old ones and the pages that just changed.
         contenders = changed.unionByName(self.result().drop("place"))
         latest = contenders.groupBy("side", "page_id", "title").agg(F.max("row_count").alias("row_count"))
-        self._lists.upsert(batch, top_mentions(latest, self.k))
+        self._lists.apply(batch, top_mentions(latest, self.k))
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,10 @@ class DailyPageClicks:
     spark: SparkSession
     output: str
     late_after_hours: int = 24
-    max_disorder: str | None = None
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume adding to the stored totals."""
-        reports = first_reports(counted_edges(feed).drop("clicks"), self.max_disorder)
+        reports = first_reports(counted_edges(feed).drop("clicks"))
         return launch.start_batches(reports, self._add, self.output, interval)
 
     def result(self) -> DataFrame:
@@ -78,9 +78,9 @@ class DailyPageClicks:
         return launch.read_appended(self.spark, f"{self.output}/set_aside", schemas.CLICK_FEED)
 
     @property
-    def _totals(self) -> KeyedTable:
+    def _totals(self) -> TotalsTable:
         schema = "click_date date, curr_id string, report_count bigint, total_clicks bigint"
-        return KeyedTable(self.spark, f"{self.output}/totals", schema, ["click_date", "curr_id"])
+        return TotalsTable(self.spark, f"{self.output}/totals", schema, ["click_date", "curr_id"])
 
     def _add(self, reports: DataFrame, batch: int) -> None:
         delay = "unix_micros(received_at) - unix_micros(counted_at)"
@@ -88,7 +88,7 @@ class DailyPageClicks:
         run_together(
             self.spark,
             lambda: launch.append_batch(reports.where(f"NOT {on_time}"), f"{self.output}/set_aside", batch),
-            lambda: self._totals.add(batch, daily_page_clicks(reports.where(on_time))),
+            lambda: self._totals.apply(batch, daily_page_clicks(reports.where(on_time))),
         )
 
 
@@ -99,23 +99,22 @@ class WeeklyTopicClicks:
     spark: SparkSession
     output: str
     labels: DataFrame
-    max_disorder: str | None = None
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume adding to the stored totals."""
-        return launch.start_batches(first_reports(feed, self.max_disorder), self._add, self.output, interval)
+        return launch.start_batches(first_reports(feed), self._add, self.output, interval)
 
     def result(self) -> DataFrame:
         """The weekly totals as they stand."""
         return self._totals.read()
 
     @property
-    def _totals(self) -> KeyedTable:
+    def _totals(self) -> TotalsTable:
         schema = (
             "week_start date, previous_topic string, current_topic string, report_count bigint, total_clicks bigint"
         )
         key = ["week_start", "previous_topic", "current_topic"]
-        return KeyedTable(self.spark, f"{self.output}/totals", schema, key)
+        return TotalsTable(self.spark, f"{self.output}/totals", schema, key)
 
     def _add(self, reports: DataFrame, batch: int) -> None:
-        self._totals.add(batch, weekly_topic_clicks(reports, self.labels))
+        self._totals.apply(batch, weekly_topic_clicks(reports, self.labels))

@@ -13,10 +13,9 @@ from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.learning.topics import TopicModel
 from pagetrail.operators.revisions import VERSION_SCHEMA, latest_versions, superseding
 from pagetrail.operators.vocabulary import word_counts
-from pagetrail.sources.keyed_table import KeyedTable
+from pagetrail.sources.keyed_table import KeyedTable, TotalsTable
 from pagetrail.sources.scratch import materialise
 from pagetrail.streaming import launch
-from pagetrail.streaming.resends import without_resends
 
 
 @dataclass(frozen=True)
@@ -35,8 +34,8 @@ class CurrentWordCounts:
         return self._counts.read().where("word_count > 0")
 
     @property
-    def _counts(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/counts", "word string, word_count bigint", ["word"])
+    def _counts(self) -> TotalsTable:
+        return TotalsTable(self.spark, f"{self.output}/counts", "word string, word_count bigint", ["word"])
 
     def _apply(self, revisions: DataFrame, batch: int) -> None:
         versions = KeyedTable(self.spark, f"{self.output}/versions", VERSION_SCHEMA, ["id"])
@@ -46,8 +45,8 @@ class CurrentWordCounts:
             "stack(2, if(deleted, NULL, text), 1, if(replaces.deleted, NULL, replaces.text), -1) AS (text, sign)"
         )
         # Counts go first: until the versions are stored too, a replay works out the very same changes.
-        self._counts.add(batch, word_counts(added_and_withdrawn, weight="sign").where("word_count != 0"))
-        versions.upsert(batch, changes.drop("replaces"))
+        self._counts.apply(batch, word_counts(added_and_withdrawn, weight="sign").where("word_count != 0"))
+        versions.apply(batch, changes.drop("replaces"))
 
 
 @dataclass(frozen=True)
@@ -58,11 +57,10 @@ class RevisionTopics:
     output: str
     word_vectors: str
     topics: Sequence[str] = STANDARD_TOPICS
-    max_disorder: str | None = None
 
     def start(self, revisions: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume scoring. Deletions are skipped, and a resent revision is not scored again."""
-        edits = without_resends(clean_revisions(revisions).where("NOT deleted"), "revision_id", self.max_disorder)
+        edits = clean_revisions(revisions).where("NOT deleted").dropDuplicates(["revision_id"])
         score = partial(self._score, TopicModel(TokenVectors.load(self.spark, self.word_vectors), self.topics))
         return launch.start_batches(edits, score, self.output, interval)
 

@@ -1,30 +1,47 @@
 """Tables that batches keep current, and what stops and replays do to them."""
 
+import shutil
 from datetime import date, datetime
 
 import pytest
 
 from pagetrail.plans import merges
 from pagetrail.sources import keyed_table, schemas
-from pagetrail.sources.keyed_table import KeyedTable
-from tests.support import Stop, assert_rows, edge_frame, frame, report, revision, stop
+from pagetrail.sources.keyed_table import KeyedTable, TotalsTable
+from tests.support import Stop, assert_rows, edge_frame, frame, plan_of, report, revision, stop
 
 
 def test_a_keyed_table_ignores_replays_and_compacts(spark, tmp_path):
     schema = "day date, total bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["day"], compact_every=3)
+    table = TotalsTable(spark, str(tmp_path), schema, ["day"], compact_every=3)
     first, second, third = (date(2025, 3, day) for day in (3, 4, 5))
     assert_rows(table.read(), [])
     batches = [[(first, 1), (second, 2)], [(second, 10), (third, 20)], [(second, 100)], [], [(first, 1000)]]
     for number in (0, 1, 1, 2, 0):
-        table.add(number, frame(spark, batches[number], schema))
+        table.apply(number, frame(spark, batches[number], schema))
     assert_rows(table.read(), [(first, 1), (second, 112), (third, 20)])
     assert table.superseded_folders() == []
 
     for number in (3, 4):
-        table.add(number, frame(spark, batches[number], schema))
+        table.apply(number, frame(spark, batches[number], schema))
     assert_rows(table.read(), [(first, 1001), (second, 112), (third, 20)])
     assert table.superseded_folders() == [f"{tmp_path}/batch={number}" for number in range(3)]
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder)
+    assert_rows(table.read(), [(first, 1001), (second, 112), (third, 20)])
+
+
+def test_the_stored_base_is_never_shuffled(spark, tmp_path, salted):
+    table = KeyedTable(spark, f"{tmp_path}/it's here", "id bigint, value bigint", ["id"])
+    table.apply(0, spark.range(1000).selectExpr("id", "id AS value"))
+    for batch in (1, 2):
+        table.apply(batch, frame(spark, [(batch, -1), (5, None), (1000, batch)], table.schema))
+    some = spark.range(7)
+    for plan in (plan_of(table.read()), plan_of(table.read(matching=some))):
+        assert "Bucketed: true" in plan and "ENSURE_REQUIREMENTS" not in plan
+    assert_rows(table.read(matching=some), enumerate([0, -1, -1, 3, 4, None, 6]))
+    assert_rows(table.read().where("id > 998"), [(999, 999), (1000, 2)])
+    assert not spark.catalog.listTables(pattern="pagetrail_*")
 
 
 def test_each_report_counts_once_through_a_stop_and_overlapping_batches(spark, tmp_path, monkeypatch):

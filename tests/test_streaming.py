@@ -1,5 +1,6 @@
 """The streaming jobs across restarts and replayed batches. The malformed lines are made up for the tests."""
 
+import re
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -9,11 +10,11 @@ import pytest
 
 from pagetrail.sources import schemas
 from pagetrail.streaming import commands
-from pagetrail.streaming.feed import DailyPageClicks, FrequentPages
+from pagetrail.streaming.feed import DailyPageClicks, FrequentPages, first_reports
 from pagetrail.streaming.files import ArticleFileLoader
 from pagetrail.streaming.launch import read_parquet_stream
 from tests.corpus import THEMES
-from tests.support import arrow_table, assert_rows, frame, report, revision, write_lines
+from tests.support import arrow_table, assert_rows, frame, plan_of, report, revision, write_lines
 
 
 class Stream:
@@ -72,20 +73,27 @@ def test_a_page_outside_the_list_keeps_its_count_and_can_overtake(spark, stream)
     assert_rows(found, [("prev_id", 1, "1", "A", 4), ("curr_id", 1, "4", "B", 2)])
 
 
-@pytest.mark.parametrize("max_disorder", [None, "3 days"])
-def test_daily_clicks_set_late_and_undated_reports_aside(spark, stream, max_disorder):
+def test_daily_clicks_set_late_and_undated_reports_aside(spark, stream):
     first = [report(1, 4, "1", hours_late=24), report(2, 4, "2", hours_late=25), report(3, 4, "4", hours_late=None)]
     second = [*first, report(4, 3, "8"), report(5, 5, "16", hours_late=-30), report(6, 5, "0")]
-
-    def job(landing: str, output: str):
-        return commands.stream_daily_page_clicks(spark, landing, output, max_disorder=max_disorder)
-
-    totals = stream.run(job, [first, second], schemas.CLICK_FEED)
+    totals = stream.run(partial(commands.stream_daily_page_clicks, spark), [first, second], schemas.CLICK_FEED)
     assert_rows(totals, [(date(2025, 3, 3), "2", 2, 9), (date(2025, 3, 6), "2", 1, 16)])
     assert_rows(DailyPageClicks(spark, str(stream.output)).set_aside(), first[1:])
 
 
-def test_a_running_stream_takes_files_one_by_one_and_thins_out_resends(spark, stream):
+def test_a_delayed_file_still_counts(spark, stream):
+    days = (5, 6, 4)
+    deliveries = [[report(day, day, str(day))] for day in days]
+    totals = stream.run(partial(commands.stream_daily_page_clicks, spark), deliveries, schemas.CLICK_FEED)
+    assert_rows(totals, [(date(2025, 3, day), "2", 1, day) for day in days])
+
+
+def test_resends_are_dropped_without_python(spark):
+    reports = first_reports(frame(spark, [report(1, 3)] * 2, schemas.CLICK_FEED))
+    assert not re.search("Python|Arrow|Pandas", plan_of(reports))
+
+
+def test_a_running_stream_takes_files_one_by_one_and_drops_resends(spark, stream):
     for number, reports in enumerate([[report(1, 3, "1")] * 900, [report(1, 3, "1"), report(2, 3, "2")]]):
         pq.write_table(arrow_table(reports, schemas.CLICK_FEED), stream.landing / f"{number}.parquet")
     job = DailyPageClicks(spark, str(stream.output))
@@ -98,7 +106,7 @@ def test_a_running_stream_takes_files_one_by_one_and_thins_out_resends(spark, st
         running.stop()
     assert_rows(job.result(), [(date(2025, 3, 3), "2", 2, 3)])
     states = [batch.stateOperators[0] for batch in running.recentProgress if batch.numInputRows]
-    assert [state.customMetrics["numDroppedDuplicateRows"] for state in states] == [0, 1]
+    assert [state.customMetrics["numDroppedDuplicateRows"] for state in states] == [899, 1]
 
 
 def test_a_late_report_corrects_its_week(spark, stream, tmp_path):
