@@ -16,9 +16,15 @@ def rounded_mean(total: str, count: str) -> Column:
     return F.expr(f"double(round(CAST({total} AS decimal(19, 0)) / CAST({count} AS decimal(19, 0)), 2))")
 
 
-def as_bigint(*totals: str) -> dict[str, Column]:
-    """Decimal totals as 64-bit integers, for ``withColumns``. One that is too large is null, never wrapped."""
-    return {name: F.col(name).try_cast("bigint") for name in totals}
+def as_bigint(*totals: str, stored_at: str) -> dict[str, Column]:
+    """Decimal totals as 64-bit integers, for ``withColumns``. One too large is an error that names the exact table."""
+
+    def narrowed(name: str) -> Column:
+        message = F.format_string("%s is %s, beyond 64 bits; it is stored at %s", F.lit(name), name, F.lit(stored_at))
+        overflows = F.isnotnull(name) & F.isnull(F.col(name).try_cast("bigint"))
+        return F.when(overflows, F.raise_error(message)).otherwise(F.col(name).try_cast("bigint"))
+
+    return {name: narrowed(name) for name in totals}
 
 
 def power_of_two_floor(value: str) -> Column:

@@ -7,13 +7,17 @@ from pagetrail.operators import crossings
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.labels import STANDARD_TOPICS, UNKNOWN_TOPIC, with_label
 from pagetrail.queries.inputs import editor_labels, silver_articles, silver_edges, sql_with
+from pagetrail.sources.scratch import scratch_path
+from pagetrail.sources.tables import write_table
 
 
 def label_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic-to-topic clicks with each edge weighted by the arrivals at its source, as in the heat map."""
     links, ids = crossings.link_totals(silver_edges(spark, data_dir)), silver_articles(spark, data_dir).select("id")
     labelled = with_label(ids, editor_labels(spark, data_dir), name="topic", default=UNKNOWN_TOPIC)
-    return crossings.crossings_by_arrival(links, labelled).withColumns(as_bigint("match_count", "total_n"))
+    path = scratch_path(spark, "crossings")
+    exact = write_table(crossings.crossings_by_arrival(links, labelled), path)
+    return exact.withColumns(as_bigint("match_count", "total_n", stored_at=path))
 
 
 LABEL_CROSSINGS_SQL = f"""{sql_with("edges", "texts")},

@@ -67,19 +67,20 @@ def article_length_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.article_length_by_topic(spark, articles, scratch_path(spark, "gold"), topics)
 
 
-def _gold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _gold_crossings(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     edges, articles = silver_edges(spark, data_dir), silver_articles(spark, data_dir)
-    return gold.topic_crossings(spark, edges, articles, scratch_path(spark, "gold"), topic_words(spark, data_dir))
+    return gold.topic_crossings(spark, edges, articles, path, topic_words(spark, data_dir))
 
 
 def topic_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the heat map of clicks between the learned topics of clicked articles."""
-    return _gold_crossings(spark, data_dir).withColumns(as_bigint("total_n"))
+    path = scratch_path(spark, "gold")
+    return _gold_crossings(spark, data_dir, path).withColumns(as_bigint("total_n", stored_at=path))
 
 
 def topic_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heat map of clicks between learned topics in wide form, with a log-scaled column per topic."""
-    cells, topics = _gold_crossings(spark, data_dir), topic_words(spark, data_dir)
+    cells, topics = _gold_crossings(spark, data_dir, scratch_path(spark, "gold")), topic_words(spark, data_dir)
     return gold.topic_matrix(spark, cells, scratch_path(spark, "gold"), topics, log_scale=True)
 
 
