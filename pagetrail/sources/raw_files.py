@@ -3,8 +3,10 @@
 The parsing readers take ``spark.read`` or ``spark.readStream``, so batch and streaming loads parse alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -26,15 +28,38 @@ def read_click_files(
 ) -> DataFrame:
     """Delimited files as text columns, untrimmed and unconverted.
 
-    Lines of nothing but spaces and control characters are skipped, empty and missing fields are null and surplus
-    fields are dropped. With ``schema=None`` the header line names the columns, for deliveries in another layout.
+    With ``header``, the first line of each file is skipped and no other. Lines are parsed as
+    :func:`parse_click_lines` says. With ``schema=None`` the header names the columns, for deliveries in another layout.
     """
-    if schema is not None:
-        reader = reader.schema(schema)
-    elif not header:
+    if schema is None and not header:
         raise ValueError("files without a header line need a schema")
+    lines = reader.text(folder, recursiveFileLookup=True)
+    if schema is None:
+        schema = reader.csv(folder, sep=delimiter, header=True, escape='"').schema.toDDL()
+    if header:
+        first_split_of = F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path), 0) AS file")
+        lines = lines.select("value", first_split_of).mapInArrow(_without_first_lines, "value string")
+    return parse_click_lines(lines.toDF("line"), delimiter, schema)
+
+
+def parse_click_lines(lines: DataFrame, delimiter: str = "\t", schema: str = schemas.CLICKS) -> DataFrame:
+    """A row for every ``line`` that holds more than spaces and tabs.
+
+    Empty and missing fields are null, and surplus fields are dropped.
+    """
     # Naming the quote as its own escape leaves backslashes in titles alone.
-    return reader.csv(folder, sep=delimiter, header=header, escape='"', recursiveFileLookup=True)
+    fields = F.from_csv("line", schema, {"sep": delimiter, "escape": '"'})
+    # Filters are not pushed through a generator, so they cannot make Spark parse a line again.
+    return lines.where(~is_blank("line")).select(F.inline(F.array(fields)))
+
+
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines arrive split by split and in order, so a file starts wherever a new non-zero ``file`` does."""
+    previous = 0
+    for batch in filter(len, batches):
+        files = batch["file"].to_numpy()
+        yield batch.select(["value"]).filter((files == 0) | (files == np.append(previous, files[:-1])))
+        previous = files[-1]
 
 
 def with_parsed_article(lines: DataFrame, extra_members: Sequence[str] = ()) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pagetrail.plans import bronze
+from pagetrail.session import temporary_settings
 from pagetrail.sources import schemas
+from pagetrail.sources.raw_files import read_click_files
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, write_lines
+from tests.support import assert_rows, plan_of, write_lines
 
 HEADER = "\t".join(schemas.CLICK_COLUMNS)
 EDGE = ("1", "2", "30", "A", "B", "link")
@@ -36,6 +38,20 @@ def test_click_rows_survive_a_round_trip(spark, tmp_path, delimiter, header):
     assert_rows(loaded, [[value or None for value in row] for row in fit_for_a_line])
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_lines_of_control_characters_are_rows_in_any_split(spark, tmp_path, header):
+    lines = ["\x0b", "\x0c", " \x1a", HEADER, "1"] * 20
+    for name in ("a.tsv", "b.tsv", "c.tsv"):
+        write_lines(tmp_path / name, [HEADER] * header + lines)
+    expected = [[*line.split("\t"), *[None] * 5][:6] for line in lines] * 3
+    for split_bytes in ("200", "1g"):
+        settings = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": "1"}
+        with temporary_settings(spark, {**settings, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+            rows = read_click_files(spark.read, str(tmp_path), header=header)
+            assert "Exchange" not in plan_of(rows)
+            assert_rows(rows, expected)
+
+
 def test_the_header_can_name_the_columns(spark, tmp_path):
     write_lines(tmp_path / "raw/a.tsv", ["curr_id\tprev_id\tmonth", "2\t1\t03"])
     loaded = bronze.ingest_clickstream(spark, f"{tmp_path}/raw", f"{tmp_path}/bronze", columns_from_header=True)

@@ -33,8 +33,7 @@ def test_delimited_lines(spark, tmp_path):
     for _ in range(20_000):
         written, values = zip(*(field() for _ in range(rng.randint(1, 8))))
         lines.append("\t".join(written))
-        # Spark's reader takes every control character for blank, not only the tab.
-        if lines[-1].strip(" \t\x0b"):
+        if lines[-1].strip(" \t"):
             expected.append(tuple(value or None for value in (*values, *[""] * 6)[:6]))
     write_lines(tmp_path / "a.tsv", lines)
     assert_same_rows(as_rows(read_click_files(spark.read, str(tmp_path))), expected)
