@@ -15,6 +15,7 @@ from pagetrail.operators.pages import mentions
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
+_KLL_SIZE = 2**15
 _PARTITIONS_PER_MERGE = 512
 
 
@@ -44,18 +45,20 @@ def frequent_pages(edges: DataFrame, share: float = 0.002) -> DataFrame:
     return estimates.where(f"approx_count >= {0.75 * share}D * edges").drop("edges")
 
 
-def click_quantiles(
-    edges: DataFrame, per_mille: Sequence[int] = (250, 500, 900, 990, 999), accuracy: int = 10_000
-) -> DataFrame:
-    """Quantiles of the usable ``n`` per edge type, each within ``1 / accuracy`` of the right rank."""
-    values = edges.select("type", usable_count().alias("n"))
-    summaries = values.groupBy("type").agg(
-        F.count("n").alias("edge_count"),
-        F.percentile_approx("n", [mark / 1000 for mark in per_mille], accuracy).alias("approx_n"),
+def click_quantiles(edges: DataFrame, per_mille: Sequence[int] = (250, 500, 900, 990, 999)) -> DataFrame:
+    """Quantiles of the usable ``n`` per edge type, each within about a 10,000th of the values of the right rank."""
+    values = edges.select("type", usable_count().alias("n")).dropna(subset="n")
+    groups = values.withColumn("merge_group", _merge_group()).groupBy("type", "merge_group")
+    partial = groups.agg(F.kll_sketch_agg_bigint("n", _KLL_SIZE).alias("sketch"))
+    merged = partial.groupBy("type").agg(F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"))
+    marked = merged.select(
+        "type",
+        F.kll_sketch_get_n_bigint("sketch").alias("edge_count"),
+        F.lit(list(per_mille)).alias("per_mille"),
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit([mark / 1000 for mark in per_mille])).alias("approx_n"),
     )
-    marked = summaries.where("edge_count > 0").withColumn("per_mille", F.lit(list(per_mille)))
     quantiles = marked.select("type", "edge_count", F.inline(F.arrays_zip("per_mille", "approx_n")))
-    return quantiles.select("type", "per_mille", "edge_count", "approx_n")
+    return quantiles.selectExpr("type", "per_mille", "edge_count", "int(approx_n) AS approx_n")
 
 
 def _distinct_sketches(rows: DataFrame, by: str, item: Column) -> DataFrame:
