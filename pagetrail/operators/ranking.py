@@ -78,6 +78,21 @@ def with_adjacent(rows: DataFrame, key: str, order: Sequence[str], columns: Sequ
     )
 
 
+def filled_forward(rows: DataFrame, key: str, order: Sequence[str], column: str) -> DataFrame:
+    """Replace each null of a column by the last value before it among the rows of its key, if there is one.
+
+    ``order`` must be unique within a key. Only the last value of each piece is passed across tasks.
+    """
+    pieces = _in_pieces(rows, key, order)
+    earlier_pieces = Window.partitionBy(key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    position = F.when(F.isnotnull(column), F.struct(*order))
+    ends = pieces.groupBy(key, "piece").agg(F.max_by(column, position).alias("last"))
+    carried = ends.select(key, "piece", F.last("last", ignorenulls=True).over(earlier_pieces).alias("carried"))
+    in_piece = F.last(column, ignorenulls=True).over(Window.partitionBy(key, "piece").orderBy(*order))
+    joined = pieces.join(carried.dropna(subset="carried"), [key, "piece"], "left")
+    return joined.withColumn(column, F.coalesce(in_piece, "carried")).select(rows.columns)
+
+
 def _sum_before(column: str, window: WindowSpec) -> Column:
     return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(column)
 

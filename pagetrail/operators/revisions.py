@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.operators.ranking import first_per_group, with_adjacent
+from pagetrail.operators.cleaning import counted_edges
+from pagetrail.operators.ranking import filled_forward, first_per_group, with_adjacent
 
 # The version of an article that is in force. A deletion is kept, so that a late older edit cannot undo it.
 VERSION_SCHEMA = "id string, text string, title string, revision_id bigint, edited_at timestamp, deleted boolean"
@@ -47,3 +48,21 @@ def length_history(revisions: DataFrame) -> DataFrame:
         "text_length",
         "text_length - before.text_length AS length_change",
     )
+
+
+def clicks_by_revision(reports: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Reports and clicks per cleaned revision, each report going to the version that held when it was counted.
+
+    Those counted before any revision of their page get a row without one. This as-of join lays reports and
+    revisions on one timeline per page, so it never pairs a hot page's reports with all its revisions.
+    """
+    versions = revisions.selectExpr("id", "edited_at AS at", "revision_id", "deleted").distinct()
+    state = "if(deleted, 'deleted', 'edited') AS state"
+    changes = versions.selectExpr("*", "false AS is_report", f"struct(revision_id, {state}) AS version").drop("deleted")
+    instants = counted_edges(reports).dropna(subset="counted_at").groupBy("curr_id", "counted_at")
+    counts = instants.agg(F.count("*"), F.sum("clicks"), F.lit(True)).toDF("id", "at", "reports", "clicks", "is_report")
+    timeline = changes.unionByName(counts, allowMissingColumns=True)
+    credited = filled_forward(timeline, "id", ["at", "is_report", "revision_id"], "version")
+    return credited.groupBy("id", "version.revision_id", F.expr("coalesce(version.state, 'unrevised') AS state")).agg(
+        F.expr("coalesce(sum(reports), 0) AS report_count"), F.expr("coalesce(sum(clicks), 0) AS total_clicks")
+    )

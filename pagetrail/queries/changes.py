@@ -1,10 +1,11 @@
-"""Change over time: the click feed and the article revisions."""
+"""Change over time: the click feed, the article revisions and new deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetrail.operators import feed, revisions, sketches
-from pagetrail.operators.cleaning import clean_revisions
-from pagetrail.queries.inputs import sql_with
+from pagetrail.operators import drift, feed, revisions, sketches
+from pagetrail.operators.cleaning import clean_edges, clean_revisions
+from pagetrail.queries.inputs import silver_edges, sql_with
+from pagetrail.sources.raw_files import parse_click_lines
 from pagetrail.sources.tables import load
 
 
@@ -47,3 +48,40 @@ ARTICLE_LENGTH_HISTORY_SQL = f"""{sql_with("revisions")}
     FROM (SELECT *, CASE WHEN NOT deleted THEN length(text)::INTEGER END AS text_length FROM revisions)
     WINDOW history AS (PARTITION BY id ORDER BY edited_at, revision_id)
     QUALIFY NOT deleted"""
+
+
+def clicks_by_revision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks that each version of an article drew while it held, deletions included."""
+    reports = feed.distinct_reports(load(spark, data_dir, "click_feed"), "counted_at", "curr_id", "n")
+    return revisions.clicks_by_revision(reports, clean_revisions(load(spark, data_dir, "article_revisions")))
+
+
+CLICKS_BY_REVISION_SQL = f"""{sql_with("reports", "revisions")},
+    credited AS (
+        SELECT curr_id AS id, revision_id, clicks
+        FROM reports LEFT JOIN revisions ON curr_id = id AND edited_at <= counted_at
+        WHERE clicks > 0 AND counted_at IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY edited_at DESC, revision_id DESC) = 1)
+    SELECT id, revision_id,
+        CASE WHEN deleted THEN 'deleted' WHEN NOT deleted THEN 'edited' ELSE 'unrevised' END AS state,
+        count(clicks) AS report_count, coalesce(sum(clicks), 0)::BIGINT AS total_clicks
+    FROM revisions FULL JOIN credited USING (id, revision_id) GROUP BY ALL"""
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each page's clicks and their sources differ between the loaded edges and a new delivery of click files."""
+    delivered = parse_click_lines(drift.without_headers(load(spark, data_dir, "clickstream_lines")))
+    return drift.source_drift(silver_edges(spark, data_dir), clean_edges(delivered))
+
+
+DELIVERY_DRIFT_SQL = f"""{sql_with("counted", "delivered")},
+    links AS (
+        SELECT curr_id AS page_id, sum(old) AS old, sum(new) AS new FROM (
+            SELECT prev_id, curr_id, clicks AS old, 0 AS new FROM counted
+            UNION ALL SELECT prev_id, curr_id, 0, clicks FROM delivered WHERE clicks > 0)
+        GROUP BY prev_id, curr_id),
+    totals AS (SELECT page_id, sum(old)::BIGINT AS old_clicks, sum(new)::BIGINT AS new_clicks FROM links GROUP BY 1)
+    SELECT page_id, old_clicks, new_clicks, count(*) FILTER (old = 0) AS gained_sources,
+        count(*) FILTER (new = 0) AS lost_sources,
+        sum(least(old / old_clicks, new / new_clicks)) FILTER (old_clicks > 0 AND new_clicks > 0) AS overlap
+    FROM links JOIN totals USING (page_id) GROUP BY 1, 2, 3"""

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetrail.operators.cleaning import clean_articles, clean_edges
 from pagetrail.operators.labels import topic_list
+from pagetrail.sources.schemas import CLICK_COLUMNS
 from pagetrail.sources.tables import load
 
+USABLE_COUNT_SQL = r"try_cast(regexp_extract(n, '^[ \t-\r]*([+-]?[0-9]+)[ \t-\r]*$', 1) AS INTEGER)"
+
 
 def silver_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned click edges."""
@@ -37,13 +40,29 @@ def sound_id_sql(column: str) -> str:
     return f"(try_cast({digits_sql(column)} AS INTEGER) IS NOT NULL)"
 
 
+def parsed_clicks_sql(delimiter: str = "\t") -> str:
+    """SQL for the six fields of every click line after the header, with tabs replaced by the delimiter."""
+    field = f'("[^"]*"|[^{delimiter}]*){delimiter}'
+    columns = ", ".join(
+        f"""nullif(regexp_replace(fields[{number}], '^"(.*)"$', '\\1'), '') AS {name}"""
+        for number, name in enumerate(CLICK_COLUMNS, 1)
+    )
+    return f"""
+        SELECT {columns} FROM (
+            SELECT regexp_extract_all(delimited || '{delimiter}', '{field}', 1) AS fields
+            FROM (
+                SELECT replace(line, '\t', '{delimiter}') AS delimited FROM clickstream_lines
+                QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name))
+            WHERE trim(delimited, ' \t') != '')"""
+
+
 def _clean_edges_sql(table: str) -> str:
-    return rf"""
+    return f"""
         SELECT * REPLACE (
                 {digits_sql("prev_id")} AS prev_id, {digits_sql("curr_id")} AS curr_id, trim(n, ' ') AS n,
                 trim(prev_title, ' ') AS prev_title, trim(curr_title, ' ') AS curr_title,
                 trim(type, ' ') AS type),
-            try_cast(regexp_extract(n, '^[ \t-\r]*([+-]?[0-9]+)[ \t-\r]*$', 1) AS INTEGER) AS clicks,
+            {USABLE_COUNT_SQL} AS clicks,
             prev_id AS raw_prev_id, curr_id AS raw_curr_id
         FROM {table}
         WHERE {sound_id_sql("prev_id")} AND {sound_id_sql("curr_id")}
@@ -55,6 +74,7 @@ _CLEAN_ARTICLE = f"{digits_sql('id')} AS id, trim(text, ' ') AS text, trim(title
 _DEFINITIONS = {
     "edges": _clean_edges_sql("clickstream"),
     "counted": f"SELECT * FROM ({_clean_edges_sql('clickstream')}) WHERE clicks > 0",
+    "delivered": _clean_edges_sql(f"({parsed_clicks_sql()})"),
     "reports": _clean_edges_sql("(SELECT DISTINCT * FROM click_feed)"),
     "texts": f"""
         SELECT {_CLEAN_ARTICLE} FROM articles

@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetrail.operators import traffic
-from pagetrail.queries.inputs import digits_sql, editor_labels, silver_edges, sound_id_sql, sql_with
+from pagetrail.operators import demand, traffic
+from pagetrail.queries.inputs import (
+    USABLE_COUNT_SQL,
+    digits_sql,
+    editor_labels,
+    silver_articles,
+    silver_edges,
+    sound_id_sql,
+    sql_with,
+)
 from pagetrail.sources.tables import load
 
 _WITH_LINKS = f"""{sql_with("counted")},
@@ -96,3 +104,19 @@ OUTSIDE_REFERRERS_SQL = rf"""
     SELECT referrer, coalesce(topic, 'unknown') AS topic, sum(clicks)::BIGINT AS total_clicks,
         count(DISTINCT id) AS page_count, sum(clicks) / sum(sum(clicks)) OVER (PARTITION BY referrer) AS share
     FROM outside LEFT JOIN article_labels USING (id) WHERE clicks > 0 GROUP BY 1, 2"""
+
+
+def missing_page_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that readers try to open without reaching a page, ranked where no article has them."""
+    return demand.missing_page_demand(load(spark, data_dir, "clickstream"), silver_articles(spark, data_dir))
+
+
+MISSING_PAGE_DEMAND_SQL = f"""{sql_with("texts")},
+    asked AS (
+        SELECT trim(replace(curr_title, '_', ' '), ' ') AS title, sum({USABLE_COUNT_SQL})::BIGINT AS total_clicks,
+            count(DISTINCT {digits_sql("prev_id")}) FILTER {sound_id_sql("prev_id")} AS source_count
+        FROM clickstream WHERE curr_id IS NULL AND {USABLE_COUNT_SQL} > 0 AND title != '' GROUP BY 1),
+    written AS (SELECT trim(replace(title, '_', ' '), ' ') AS title, min(id) AS article_id FROM texts GROUP BY 1)
+    SELECT *, CASE WHEN article_id IS NULL
+        THEN rank() OVER (PARTITION BY article_id IS NULL ORDER BY total_clicks DESC) END AS place
+    FROM asked LEFT JOIN written USING (title)"""
