@@ -27,10 +27,11 @@ def test_keys_that_are_hot_on_either_side_are_joined_in_full(spark, salted):
 
 
 def test_the_pairs_of_a_dense_key_are_spread_over_tasks(spark):
-    rows = materialise(spark.range(6000).selectExpr("if(id < 5000, -1, id) AS key", "id"))
-    pairs = join_pairs(rows, rows.toDF("key", "other"), "key")
+    rows = materialise(spark.range(600).selectExpr("if(id < 500, -1, id) AS key", "id"))
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "100"}):
+        pairs = join_pairs(rows, rows.toDF("key", "other"), "key")
     sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(sizes) == 5000**2 + 1000
+    assert sum(sizes) == 500**2 + 100
     assert max(sizes) < sum(sizes) / 3
 
 
