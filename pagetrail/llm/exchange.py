@@ -33,7 +33,8 @@ class Exchange:
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """Parcels grouped by bucket, for a function that calls :func:`unpack` on each group."""
         if self._range_width > 1:
-            in_ranges = parcels.withColumn("lane", F.pmod(F.xxhash64("parcel"), F.lit(self._range_width)))
+            # Unlike a parcel's bytes, its sender's number is the same when a lost task is repeated.
+            in_ranges = parcels.withColumn("lane", F.spark_partition_id() % self._range_width)
             parcels = in_ranges.groupBy("bucket", "lane").applyInArrow(_relay, PARCELS)
         return parcels.groupBy("bucket")
 

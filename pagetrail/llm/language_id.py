@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetrail.llm.arrays import GOLDEN, HashIndex, offsets_of, owners, scramble, text_slices
+from pagetrail.llm.arrays import GOLDEN, HashIndex, owners, scramble, text_slices
 from pagetrail.llm.sharing import share
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.ranking import top_k
-from pagetrail.sources.scratch import ScratchTable, materialise
+from pagetrail.sources.scratch import ScratchTable
 
 UNDETERMINED = "und"
 # A presence matrix has a row per text and a column per n-gram of its batch, so batches are kept small both ways.

@@ -44,7 +44,8 @@ def test_blocks_references_and_white_space():
 def test_no_markup_is_too_broken_or_too_deep():
     rng = random.Random(1)
     tags = "p a b div article li td h1 nav script svg title br body".split()
-    pieces = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), "<", "<![", "<!--", "&#", '"', *["text "] * 9]
+    pieces = [f"<{slash}{tag}>" for tag in tags for slash in ("", "/")]
+    pieces += ["<", "<![", "<!--", "&#", '"', *["text "] * 9]
     for _ in range(2000):
         assert "\n\n" not in main_text("".join(rng.choices(pieces, k=15)))
     assert main_text("<div><b>" * 5000 + "deep") == "deep"
