@@ -30,11 +30,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A new session on the same cluster, with this one's SQL settings but for the given ones."""
-    side = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if side.conf.get(name, None) != value:
-            side.conf.set(name, value)
+    """A copy of a session, with some SQL settings changed for it alone."""
+    side = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        side.conf.set(name, value)
     return side
 
 

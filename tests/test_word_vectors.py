@@ -1,7 +1,7 @@
 """Learning word vectors and applying them to texts."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +139,11 @@ def test_a_text_is_the_mean_of_all_its_tokens(spark, salted, corpus_words, broad
     assert_rows(means, [(text, mean_vector(text, vectors).tolist(), len(split_tokens(text))) for (text,) in texts])
 
 
+def test_a_phrase_is_the_mean_of_its_words(corpus_words):
+    phrases, vectors = ["Art MUSIC", "art unseen", "unseen", " "], vectors_in(corpus_words.table)
+    assert np.allclose(corpus_words.of_words(phrases), [mean_vector(phrase, vectors) for phrase in phrases])
+
+
 @pytest.mark.parametrize("settings", [{"dimensions": 0}, {"tolerance": 0}, {"window": 0}])
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
