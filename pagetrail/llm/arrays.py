@@ -90,6 +90,13 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
     for batch in batches:
         for rows in text_slices(batch["text"], limit):
             yield batch[rows]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would keep its peak through all later jobs."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 class HashIndex:

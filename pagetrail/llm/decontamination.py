@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.llm.arrays import HashIndex, offsets_of, owners, ranges, scramble, text_slices
+from pagetrail.llm.arrays import HashIndex, offsets_of, owners, ranges, release_memory, scramble, text_slices
 from pagetrail.llm.sharing import share
 from pagetrail.llm.shingles import WHITE_SPACE_AND_PUNCTUATION, HashLists, shingles
 from pagetrail.operators.layout import use_all_cores
@@ -82,6 +82,7 @@ def _leaks_of(text: Column, items: DataFrame, settings: LeakSettings) -> Column:
     @F.arrow_udf("array<struct<containment: double, item_id: bigint>>")
     def leaks(texts: pa.Array) -> pa.Array:
         found = [row for rows in text_slices(texts, _BATCH_BYTES) for row in index.value.search(texts[rows])]
+        release_memory()
         return pa.array(found, pa.list_(_LEAK))
 
     return leaks(text)

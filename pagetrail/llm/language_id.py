@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetrail.llm.arrays import GOLDEN, HashIndex, owners, scramble, text_slices
+from pagetrail.llm.arrays import GOLDEN, HashIndex, owners, release_memory, scramble, text_slices
 from pagetrail.llm.sharing import share
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.ranking import top_k
@@ -69,7 +69,9 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double")
         def predicted(texts: pa.Array) -> pa.Array:
-            return shared.value.predict(texts)
+            found = shared.value.predict(texts)
+            release_memory()
+            return found
 
         return predicted
 

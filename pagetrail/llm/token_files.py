@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.llm import range_coder
-from pagetrail.llm.arrays import binary_array, bounded_slices, offsets_of, text_batches
+from pagetrail.llm.arrays import binary_array, bounded_slices, offsets_of, release_memory, text_batches
 from pagetrail.llm.files import INDEX_FOLDER, open_file, part_path, write_parts
 from pagetrail.llm.sharing import share
 from pagetrail.llm.tokenising import TextEncoder
@@ -37,7 +37,7 @@ _MAGIC = b"PTK1"
 _FRAME, _SIZES = "<4sI", "<QI"
 _FRAME_BYTES, _SIZES_BYTES = struct.calcsize(_FRAME), struct.calcsize(_SIZES)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-_BATCH_BYTES = 9 * 2**20
+_BATCH_BYTES = 5 * 2**20
 _INDEX = "offset bigint, n_bytes bigint, tokens_before bigint, n_tokens bigint"
 
 
@@ -57,6 +57,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch], stream: BinaryIO) -> Iterator[pa.RecordBatch]:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        release_memory()
         offset = tokens_before = 0
         for batch in text_batches(batches, _BATCH_BYTES):
             lists = encoder.value.encode(batch["text"])

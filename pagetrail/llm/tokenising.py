@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from pagetrail.llm.arrays import offsets_of, text_bytes
 
-MAX_KNOWN_PIECES = 1_000_000
+MAX_KNOWN_PIECES = 500_000
 _ID_LISTS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 256
 _LATIN_LETTERS = string.ascii_letters + "".join(char for char in map(chr, range(0xC0, 0x100)) if char.isalpha())
