@@ -10,6 +10,7 @@ from pagetrail.functions.ids import from_page_key
 from pagetrail.operators.cleaning import counted_edges
 from pagetrail.operators.graph.links import both_ways, busiest_source, keyed_edges, linked_pages
 from pagetrail.operators.joins import HotKeys, lookup
+from pagetrail.operators.layout import task_count
 from pagetrail.sources.scratch import ScratchTable, materialise
 
 WAVES_PER_PRUNING = 4
@@ -53,19 +54,33 @@ def spread_in_waves(links: DataFrame, seeds: DataFrame, settle: Callable[[DataFr
 
     ``settle`` gets the links that leave the last wave, with that wave's values, and returns one row of new
     values per ``page``. Only the last wave is ever joined. Now and then links to settled pages are removed,
-    so the long thin end of a search reads almost nothing.
+    so the long thin end of a search reads almost nothing, and their waves are folded into a few tables.
     """
     hubs = HotKeys(links, "source")
     wave = ScratchTable(seeds)
-    waves, since_pruning = [wave.rows], [wave.rows]
+    folded, recent = [], {0: wave}
     while wave.count:
-        settled = reduce(DataFrame.union, since_pruning).select("page")
+        settled, number = _numbered(recent).select("page"), max(recent) + 1
         offers = lookup(links, wave.rows.withColumnRenamed("page", "source"), "source", hot=hubs)
         wave = ScratchTable(settle(offers).join(settled, "page", "left_anti"))
-        if wave.count and len(since_pruning) == WAVES_PER_PRUNING:
+        if wave.count and len(recent) == WAVES_PER_PRUNING:
             links = materialise(lookup(links, settled.toDF("target"), "target", "left_anti"))
-            since_pruning = []
-        waves.append(wave.rows)
-        since_pruning.append(wave.rows)
-    numbered = [rows.withColumn("wave", F.lit(number)) for number, rows in enumerate(waves)]
-    return reduce(DataFrame.union, numbered)
+            folded, recent = _fold(folded, recent), {}
+        recent[number] = wave
+    return reduce(DataFrame.union, [table.rows for table in folded], _numbered(recent))
+
+
+def _numbered(waves: dict[int, ScratchTable]) -> DataFrame:
+    return reduce(DataFrame.union, [wave.rows.withColumn("wave", F.lit(number)) for number, wave in waves.items()])
+
+
+def _fold(folded: list[ScratchTable], waves: dict[int, ScratchTable]) -> list[ScratchTable]:
+    """Store waves as one table, with the earlier tables of like size. Each stays over twice as large as the next."""
+    kept, absorbed = list(folded), []
+    while kept and kept[-1].count <= 2 * sum(table.count for table in (*waves.values(), *absorbed)):
+        absorbed.append(kept.pop())
+    rows = reduce(DataFrame.union, [table.rows for table in absorbed], _numbered(waves))
+    kept.append(ScratchTable(rows.coalesce(task_count(rows))))
+    for table in (*waves.values(), *absorbed):
+        table.discard()
+    return kept

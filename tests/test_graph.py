@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from pagetrail.operators.graph import communities, components, link_model, related, suggestions, walks
+from pagetrail.operators.graph import communities, components, link_model, related, suggestions, walks, waves
 from pagetrail.operators.graph.links import pinned_links
 from pagetrail.queries import graph
 from pagetrail.queries.inputs import silver_edges
@@ -68,6 +68,13 @@ def test_click_depth(spark, folder):
     assert_rows(graph.click_depth(spark, folder), graph_search.depths(edges_in(folder)))
 
 
+def test_the_waves_of_a_long_chain_are_folded_into_few_tables(spark):
+    chain = list(pairwise(map(str, range(1, 19))))
+    depths = waves.click_depth(edge_frame(spark, chain))
+    assert_rows(depths, graph_search.depths(chain))
+    assert len({path.rpartition("/")[0] for path in depths.inputFiles()}) <= 6
+
+
 def test_likeliest_routes(spark, folder):
     start = graph_search.busiest_source(edges_in(folder, "counted"))
     assert_rows(graph.likeliest_routes(spark, folder), graph_search.likeliest_routes(clicks_in(folder), start))
