@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 
 # The odd multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST_MIX, _SECOND_MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# Masks that keep the first none to eight bytes of a little-endian integer.
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -6,13 +6,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pagetrail.llm.arrays import GOLDEN, changes, eight_bytes, offsets_of, ranges, scramble, text_bytes
+from pagetrail.llm.arrays import GOLDEN, LOW_BYTES, changes, eight_bytes, offsets_of, ranges, scramble, text_bytes
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WHITE_SPACE_AND_PUNCTUATION = WHITE_SPACE + string.punctuation
 
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-
 
 class HashLists(NamedTuple):
     """A list of hashes for each text, end to end."""
@@ -37,16 +35,20 @@ class HashLists(NamedTuple):
         return HashLists(values[is_new], self.offsets - np.searchsorted(np.flatnonzero(~is_new), self.offsets))
 
 
-def words(texts: pa.Array, separators: str) -> HashLists:
-    """The words of each text: its longest stretches without any of the ASCII ``separators``."""
-    data, offsets = text_bytes(texts)
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of texts start and stop: their longest stretches without any of the ASCII ``separators``."""
     in_word = np.frombuffer(data.tobytes().translate(bytes(chr(byte) not in separators for byte in range(256))), bool)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[1:] & in_word[:-1]
     continues[offsets] = False
-    starts = np.flatnonzero(in_word & ~continues[:-1])
-    lengths = np.flatnonzero(in_word & ~continues[1:]) + 1 - starts
-    return HashLists(_hash_stretches(data, starts, lengths), np.searchsorted(starts, offsets))
+    return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
+
+
+def words(texts: pa.Array, separators: str) -> HashLists:
+    """The hashes of each text's words."""
+    data, offsets = text_bytes(texts)
+    starts, stops = word_spans(data, offsets, separators)
+    return HashLists(_hash_stretches(data, starts, stops - starts), np.searchsorted(starts, offsets))
 
 
 def shingles(texts: pa.Array, width: int, separators: str = WHITE_SPACE) -> HashLists:
@@ -69,7 +71,7 @@ def _hash_stretches(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
     view = eight_bytes(data)
 
     def piece_hashes(positions: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return scramble((view[positions] & _LOW_BYTES.take(left, mode="clip")) ^ (left.view(np.uint64) * GOLDEN))
+        return scramble((view[positions] & LOW_BYTES.take(left, mode="clip")) ^ (left.view(np.uint64) * GOLDEN))
 
     hashes = piece_hashes(starts, lengths)
     long = np.flatnonzero(lengths > 8)

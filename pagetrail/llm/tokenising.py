@@ -1,22 +1,35 @@
 """Token ids from a tokenizer of the ``tokenizers`` library, which is asked about each distinct word only once."""
 
 import json
-import re
 import string
+from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pagetrail.llm.arrays import offsets_of, text_bytes
+from pagetrail.llm.arrays import binary_array, offsets_of, ranges, text_bytes, text_slices
+from pagetrail.llm.shingles import WHITE_SPACE, word_spans
+from pagetrail.llm.word_table import WordTable, word_keys
 
 MAX_KNOWN_PIECES = 500_000
+_SLICE_BYTES = 2**19
 _ID_LISTS = pa.list_(pa.int32())
 _TEXTS_PER_CALL = 256
+_WORDS_PER_CHAIN = 32
+_WORD_END = "</w>"
+# Added to the code point of a word's last character. The model's own characters are all below it.
+_LAST_CHARACTER = 0x1000
 _LATIN_LETTERS = string.ascii_letters + "".join(char for char in map(chr, range(0xC0, 0x100)) if char.isalpha())
-# All ASCII punctuation but that which starts a contraction or a special token.
-_END_MARKS = string.punctuation.replace("'", "").replace("<", "")
+# All ASCII punctuation but that of special tokens.
+_MARKS = set(string.punctuation) - set("<|>")
+_IS_MARK = bytes(chr(byte) in _MARKS for byte in range(256))
+_IS_CAPITAL = np.isin(np.arange(256), list(string.ascii_uppercase.encode()))
+_IS_LETTER = np.isin(np.arange(256), list(_LATIN_LETTERS.encode()))
+# The first of the two bytes of every Latin letter beyond ASCII.
+_LATIN_LEAD = 0xC3
 # The configuration of tokenizers that lower-case their input, drop white space and cut at the end of letters.
 _WORDWISE_NORMALISERS = [
     {"type": "NFC"},
@@ -40,7 +53,16 @@ class TextEncoder:
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
+        self._definition = tokenizer.to_str()
+
+    def __getstate__(self) -> dict:
+        """Cached parts are not shipped to the executors, which make their own."""
+        cached = {name for name in vars(self) if isinstance(getattr(type(self), name, None), cached_property)}
+        return {name: value for name, value in vars(self).items() if name not in cached}
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
 
     @staticmethod
     def from_file(path: str) -> "TextEncoder":
@@ -61,16 +83,17 @@ class TextEncoder:
 class WordEncoder(TextEncoder):
     """For tokenizers whose ids for a text are those of its words in a row. It remembers the words it has seen."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, max_known: int = MAX_KNOWN_PIECES):
         super().__init__(tokenizer)
+        self._max_known = max_known
         # The model sees each byte as a character of its own.
         ((spelled, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(_LATIN_LETTERS)
         self._spelling = np.arange(256, dtype="<u2")
         self._spelling[list(_LATIN_LETTERS.encode())] = list(map(ord, spelled))
-        vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+        self._definition = _with_last_characters(self._definition)
 
     @staticmethod
     def suits(tokenizer: Tokenizer) -> bool:
@@ -79,47 +102,77 @@ class WordEncoder(TextEncoder):
         return (
             (settings["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALISERS
             and (settings["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
-            and settings["model"].get("end_of_word_suffix") == "</w>"
-            and all(token.startswith("<") and token.split() == [token] for token in added)
+            and settings["model"].get("end_of_word_suffix") == _WORD_END
+            and all(token.startswith("<") and _MARKS.isdisjoint(token) and token.split() == [token] for token in added)
         )
 
+    @cached_property
+    def _known(self) -> WordTable:
+        return WordTable(self._max_known)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = self._encode_words(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Each word is two pieces: its lower-cased letters and the marks after them, or else itself and nothing."""
-        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{re.escape(_END_MARKS)}]*$")
-        heads = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _END_MARKS)), words)
-        tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), "")
-        pieces = pa.concat_arrays([heads, tails]).dictionary_encode()
-        ids = self._recall(pieces.dictionary).take(pieces.indices.to_numpy().reshape(2, -1).T.ravel())
-        return pa.ListArray.from_arrays(ids.offsets.to_numpy()[::2], ids.values)
-
-    def _recall(self, pieces: pa.Array) -> pa.ListArray:
-        """The ids of distinct pieces. The many known ones are looked up among these, which needs a smaller table."""
-        found = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
-        places = np.full(len(pieces), -1)
-        places[found[found >= 0]] = np.flatnonzero(found >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new)])
-        self._known, self._known_ids = pa.concat_arrays([self._known, new])[:MAX_KNOWN_PIECES], ids[:MAX_KNOWN_PIECES]
-        return ids.take(places)
+        parts = [self._encode_slice(texts[rows]) for rows in text_slices(texts, _SLICE_BYTES)]
+        return pa.concat_arrays([pa.array([], _ID_LISTS), *parts])
+
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = text_bytes(texts)
+        data, starts, lengths = _pieces(data, offsets)
+        keys = word_keys(data, starts, lengths)
+        numbers = self._known.find(keys)
+        unknown = np.flatnonzero(numbers == 0)
+        if len(unknown):
+            spelled = data[ranges(starts[unknown], lengths[unknown])]
+            new = binary_array(spelled, offsets_of(lengths[unknown])).view(pa.string()).dictionary_encode()
+            encoded, which = self._encode_pieces(new.dictionary), new.indices.to_numpy()
+            new_keys = np.empty_like(keys[: len(encoded)])
+            new_keys[which] = keys[unknown]
+            numbers[unknown] = self._known.add(new_keys, encoded.values.to_numpy(), encoded.offsets.to_numpy())[which]
+        ids, id_offsets = self._known.ids_of(numbers)
+        return pa.ListArray.from_arrays(id_offsets[np.searchsorted(starts, offsets)].astype(np.int32), ids)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         only_letters = pc.match_substring_regex(pieces, f"^[{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
-        parts = [super().encode(pieces.filter(~only_letters)), self._merge(pieces.filter(only_letters))]
+        parts = [super().encode(pieces.filter(~only_letters)), self._merge(pc.utf8_lower(pieces.filter(only_letters)))]
         places = np.where(only_letters, len(parts[0]) + np.cumsum(only_letters), np.cumsum(~only_letters)) - 1
         return pa.concat_arrays(parts).take(places)
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
-        """Lower-case letters go straight to the model. Normalising and splitting would cost twice as much again."""
+        """Words of lower-case letters go straight to the model, run together, which spares most work per word."""
         data, offsets = text_bytes(words)
-        spelled = self._spelling[np.insert(data, offsets[1:], ord(" "))].tobytes().decode("utf-16-le").split(" ")
-        tokenize = self._tokenizer.model.tokenize
-        values = np.array([token.id for word in spelled[:-1] for token in tokenize(word)], np.int32)
+        characters, cuts = self._spelling[data], np.append(offsets[:-1:_WORDS_PER_CHAIN], len(data))
+        characters[offsets[1:] - 1] += _LAST_CHARACTER
+        # The model itself takes the end of a chain for that of a word.
+        characters[cuts[1:] - 1] -= _LAST_CHARACTER
+        spelled, bare_model = characters.tobytes().decode("utf-16-le"), Tokenizer(self._tokenizer.model)
+        chains = bare_model.encode_batch_fast([spelled[start:stop] for start, stop in pairwise(cuts.tolist())])
+        values = np.fromiter(chain.from_iterable(encoding.ids for encoding in chains), np.int32)
         lengths = np.diff(np.flatnonzero(self._ends_word[values]), prepend=-1)
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
+def _with_last_characters(definition: str) -> str:
+    """The same tokenizer, with a second name for each character at the end of a word that holds in any place."""
+    settings = json.loads(definition)
+    vocabulary = settings["model"]["vocab"]
+    last_characters = [token for token in vocabulary if token[1:] == _WORD_END]
+    vocabulary.update({chr(ord(token[0]) + _LAST_CHARACTER): vocabulary[token] for token in last_characters})
+    # Special tokens that the model lacks would be numbered after all these names.
+    vocabulary.update({token["content"]: token["id"] for token in settings["added_tokens"]})
+    return json.dumps(settings)
+
+
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes with the same ids as these, and the starts and lengths of pieces that can be encoded one by one.
+
+    Pieces are words. So that fewer differ, they are cut where a mark follows a letter, and a first letter is
+    put in lower case unless the next character could combine with it.
+    """
+    starts, stops = word_spans(data, offsets, WHITE_SPACE)
+    capitals = starts[_IS_CAPITAL.take(data.take(starts))]
+    lowered = data.copy()
+    lowered[capitals[data.take(capitals + 1, mode="clip") < 0x80]] += ord("a") - ord("A")
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_MARK), bool))
+    last, lead = data.take(marks - 1, mode="clip"), data.take(marks - 2, mode="clip")
+    cuts = marks[_IS_LETTER[last] & ((last < 0x80) | (lead == _LATIN_LEAD))]
+    starts, stops = (np.sort(np.concatenate([ends, cuts]), kind="stable") for ends in (starts, stops))
+    return lowered, starts, stops - starts
