@@ -107,10 +107,9 @@ def encode(ids: np.ndarray) -> bytes:
     lanes, steps = _shape(len(ids))
     occurs = np.zeros(ids.max(initial=0) + 1, bool)
     occurs[ids] = occurs[0] = True
-    symbols = np.zeros(lanes * steps, np.int32)
-    symbols[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
-    alphabet = np.flatnonzero(occurs)
-    words, lengths = _encode_lanes(symbols.reshape(lanes, steps).T.copy(), ContextMixer(len(alphabet), lanes))
+    alphabet, symbol_of = np.flatnonzero(occurs), np.cumsum(occurs, dtype=np.int32) - 1
+    by_lane = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps)
+    words, lengths = _encode_lanes(by_lane, symbol_of, ContextMixer(len(alphabet), lanes))
     tables = zlib.compress(np.concatenate([np.diff(alphabet, prepend=0), lengths]).astype("<u4").tobytes())
     return struct.pack(_HEADER, len(ids), len(alphabet), len(tables)) + tables + words.astype("<u4").tobytes()
 
@@ -121,20 +120,22 @@ def decode(block: bytes) -> np.ndarray:
     tables = np.frombuffer(zlib.decompress(block[_HEADER_BYTES : _HEADER_BYTES + table_bytes]), "<u4")
     words = np.frombuffer(block, "<u4", offset=_HEADER_BYTES + table_bytes).astype(np.uint64)
     lanes, steps = _shape(count)
-    model, symbols = ContextMixer(alphabet_size, lanes), np.empty((steps, lanes), np.int32)
+    model, ids = ContextMixer(alphabet_size, lanes), np.empty((steps, lanes), np.uint32)
+    alphabet = np.cumsum(tables[:alphabet_size], dtype=np.uint32)
     unread = offsets_of(tables[alphabet_size:])[:-1] + 2
     value, span = words[unread - 2] << 32 | words[unread - 1], np.full(lanes, 2**64 - 1, np.uint64)
     for step in range(steps):
         unit = span >> model.bits
-        symbols[step] = model.symbols_at((value // unit).astype(np.int32))
-        start, width = model.interval(symbols[step])
+        symbols = model.symbols_at((value // unit).astype(np.int32))
+        start, width = model.interval(symbols)
         value, span = value - unit * start, unit * width
         narrow = np.flatnonzero(span < _WORD)
         value[narrow] = value[narrow] << 32 | words[unread[narrow]]
         span[narrow] <<= 32
         unread[narrow] += 1
-        model.learn(symbols[step])
-    return np.cumsum(tables[:alphabet_size], dtype=np.uint32)[symbols.T.ravel()[:count]]
+        model.learn(symbols)
+        ids[step] = alphabet.take(symbols)
+    return ids.T.ravel()[:count]
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -143,13 +144,13 @@ def _shape(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
-def _encode_lanes(symbols: np.ndarray, model: ContextMixer) -> tuple[np.ndarray, np.ndarray]:
+def _encode_lanes(ids: np.ndarray, symbol_of: np.ndarray, model: ContextMixer) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit words of all lanes, lane after lane, and the number of them in each."""
-    steps, lanes = symbols.shape
+    lanes, steps = ids.shape
     low, span = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     # Each lane's words go down a column. They are wider than needed, so that a carry can wait in the last one.
     words, free = np.zeros((steps + 2) * lanes, np.uint64), np.arange(lanes)
-    for row in symbols:
+    for row in map(symbol_of.take, ids.T):
         start, width = model.interval(row)
         unit = span >> model.bits
         raised = low + unit * start

@@ -1,9 +1,22 @@
-"""Broadcasting models and indexes to executors that do not have this package."""
+"""Handing models, indexes and rows to the Python workers of executors, which do not have this package."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from pagetrail.session import in_session, side_session
+
+BATCH_BYTES = 4 * 2**20
+
+
+def in_small_batches(rows: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The same rows in a session of their own, which hands Python workers about ``batch_bytes`` at a time.
+
+    A batch lies outside the JVM's heap and again in the worker, and Spark's own limit is many times this one.
+    """
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}
+    return in_session(side_session(rows.sparkSession, settings), rows)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

@@ -18,17 +18,18 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.llm import range_coder
-from pagetrail.llm.arrays import binary_array, bounded_slices, offsets_of, release_memory, text_batches
+from pagetrail.llm.arrays import binary_array, bounded_slices, offsets_of, release_memory
 from pagetrail.llm.files import INDEX_FOLDER, open_file, part_path, write_parts
-from pagetrail.llm.sharing import share
+from pagetrail.llm.sharing import in_small_batches, share
 from pagetrail.llm.tokenising import TextEncoder
 from pagetrail.operators.layout import task_count
 from pagetrail.operators.ranking import with_totals_above
-from pagetrail.session import shuffle_partitions
+from pagetrail.session import in_session, shuffle_partitions
 from pagetrail.sources.filesystem import qualified
 
 SUFFIX = ".tokens"
@@ -37,7 +38,6 @@ _MAGIC = b"PTK1"
 _FRAME, _SIZES = "<4sI", "<QI"
 _FRAME_BYTES, _SIZES_BYTES = struct.calcsize(_FRAME), struct.calcsize(_SIZES)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-_BATCH_BYTES = 5 * 2**20
 _INDEX = "offset bigint, n_bytes bigint, tokens_before bigint, n_tokens bigint"
 
 
@@ -59,19 +59,18 @@ def write_token_files(
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         release_memory()
         offset = tokens_before = 0
-        for batch in text_batches(batches, _BATCH_BYTES):
-            lists = encoder.value.encode(batch["text"])
-            lengths = np.diff(lists.offsets.to_numpy())
-            for rows in bounded_slices(lengths + 1, block_tokens):
-                ids = np.insert(lists[rows].flatten().to_numpy(), np.cumsum(lengths[rows]), end_id)
-                n_bytes = stream.write(encode_block(batch["doc_id"][rows], lengths[rows] + 1, ids))
-                entry = {"offset": offset, "n_bytes": n_bytes, "tokens_before": tokens_before, "n_tokens": len(ids)}
-                yield pa.RecordBatch.from_pylist([entry])
-                offset, tokens_before = offset + n_bytes, tokens_before + len(ids)
-
-    rows, by_id = docs.selectExpr("bigint(doc_id) AS doc_id", "text"), F.col("doc_id").asc_nulls_last()
+        for block in _tokenised_blocks(batches, encoder.value, block_tokens):
+            lengths = pc.list_value_length(block["ids"]).to_numpy()
+            ids = np.insert(np.concatenate(pc.list_flatten(block["ids"]).chunks), np.cumsum(lengths), end_id)
+            n_bytes = stream.write(encode_block(block["doc_id"].combine_chunks(), lengths + 1, ids))
+            entry = {"offset": offset, "n_bytes": n_bytes, "tokens_before": tokens_before, "n_tokens": len(ids)}
+            yield pa.RecordBatch.from_pylist([entry])
+            offset, tokens_before = offset + n_bytes, tokens_before + len(ids)
+
+    rows = in_small_batches(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
+    by_id = F.col("doc_id").asc_nulls_last()
     ordered = rows.repartitionByRange(task_count(rows), by_id).sortWithinPartitions(by_id, "text")
-    return write_parts(ordered, folder, SUFFIX, write, _INDEX)
+    return in_session(docs.sparkSession, write_parts(ordered, folder, SUFFIX, write, _INDEX))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +107,23 @@ def decode_block(block: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]), documents["n_tokens"].astype(np.int64), ids
 
 
+def _tokenised_blocks(batches: Iterator[pa.RecordBatch], encoder: TextEncoder, block_tokens: int) -> Iterator[pa.Table]:
+    """Each document's ``doc_id`` and ``ids``, in groups that fill a block wherever the batches end."""
+    waiting, tokens = [], 0
+    for batch in batches:
+        ids = encoder.encode(batch["text"])
+        waiting.append(pa.record_batch({"doc_id": batch["doc_id"], "ids": ids}))
+        tokens += len(ids.values) + len(ids)
+        if tokens > block_tokens:
+            held = pa.Table.from_batches(waiting)
+            sizes = pc.list_value_length(held["ids"]).to_numpy() + 1
+            *full, rest = bounded_slices(sizes, block_tokens)
+            yield from (held[rows] for rows in full)
+            waiting, tokens = held[rest].to_batches(), sizes[rest].sum()
+    if tokens:
+        yield pa.Table.from_batches(waiting)
+
+
 def _read_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for block in (row for batch in batches for row in batch.to_pylist()):
         path = part_path(folder, block["part"], SUFFIX)
