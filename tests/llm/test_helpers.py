@@ -1,4 +1,4 @@
-"""Shingle hashes and the exchange of packed records."""
+"""Shingle hashes, the exchange of packed records and the size of batches."""
 
 import random
 
@@ -8,6 +8,7 @@ import pytest
 
 from pagetrail.llm.exchange import PARCELS, Exchange, unpack
 from pagetrail.llm.neighbourhoods import shingle_sets
+from pagetrail.llm.sharing import in_small_batches
 from tests.llm.corpora import ODD_TEXTS, shingle_set
 from tests.support import assert_rows
 
@@ -39,3 +40,13 @@ def test_every_record_reaches_its_bucket(spark, direct_buckets):
     delivered = exchange.deliver(spark.range(-500, 500, 1, 3).mapInArrow(send, PARCELS))
     expected = [(bucket, sum(range(bucket - 500, 500, 20))) for bucket in range(20)]
     assert_rows(delivered.applyInArrow(add_up, "bucket long, total long"), expected)
+
+
+def test_small_batches_hold_all_rows_and_leave_the_session_alone(spark):
+    def sizes(batches):
+        yield pa.record_batch({"size": [len(batch) for batch in batches]})
+
+    texts, before = spark.range(0, 1000, 1, 1).selectExpr("lpad(id, 1000) AS text"), spark.conf.getAll
+    batches = in_small_batches(texts, 50_000).mapInArrow(sizes, "size long")
+    assert_rows(batches.selectExpr("sum(size)", "max(size) <= 51"), [(1000, True)])
+    assert spark.conf.getAll == before

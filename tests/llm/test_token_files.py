@@ -1,5 +1,6 @@
 """Range-coded token files, by exact round trips. The damage to a file is made up for the test."""
 
+import pickle
 import random
 import string
 
@@ -10,7 +11,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from pagetrail.llm import range_coder
-from pagetrail.llm.token_files import read_token_files, write_token_files
+from pagetrail.llm.token_files import _tokenised_blocks, read_token_files, write_token_files
 from pagetrail.llm.tokenising import TextEncoder, WordEncoder
 from tests.llm.corpora import ODD_TEXTS, TEXT_SCHEMA, prose, tokenizer_file, with_clashes
 from tests.support import assert_rows, frame
@@ -53,6 +54,29 @@ def test_encoders_give_the_ids_of_the_library(name, by_word):
     assert isinstance(encoder, WordEncoder) == by_word
 
 
+@pytest.mark.parametrize("max_known", [0, 7, 10_000])
+def test_ids_do_not_depend_on_which_words_are_remembered(max_known):
+    path = tokenizer_file("word_bpe_49k.json")
+    rng, library = random.Random(3), Tokenizer.from_file(path)
+    encoder = WordEncoder(Tokenizer.from_file(path), max_known)
+    alike = ["a" * length + end for length in range(1, 30) for end in ("", "b", "\x00", ".", "..", "é.")]
+    alike += ["J\N{COMBINING CARON}", "j\N{COMBINING CARON}", "J", "J.", ".", "It's.", "<|endoftext|>."]
+    for _ in range(3):
+        texts = [" ".join(rng.choices(alike, k=rng.randrange(9))) for _ in range(300)]
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+    assert pickle.loads(pickle.dumps(encoder)).encode(pa.array(texts)).to_pylist() == expected
+    assert encoder.encode(pa.array([None, ""])).to_pylist() == [[], []]
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 100])
+def test_blocks_are_filled_wherever_batches_end(batch_rows):
+    encoder = TextEncoder.from_file(tokenizer_file("word_bpe_49k.json"))
+    docs = pa.table({"doc_id": range(7), "text": ["a " * words for words in (2, 2, 3, 0, 30, 4, 4)]})
+    blocks = _tokenised_blocks(docs.to_batches(batch_rows), encoder, block_tokens=10)
+    assert [block["doc_id"].to_pylist() for block in blocks] == [[0, 1, 2], [3], [4], [5, 6]]
+
+
 def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path):
     rng, path = random.Random(2), tokenizer_file("word_bpe_49k.json")
     docs = list(enumerate([*ODD_TEXTS, *(prose(rng, 20) for _ in range(60)), prose(rng, 20_000)], -5))
