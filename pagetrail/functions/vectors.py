@@ -24,6 +24,32 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of numbers as a column of byte strings, which Spark copies whole and not element by element."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def packed_rows(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix, :func:`packed` in single precision."""
+    return packed(matrix.astype(np.float32, copy=False).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """All the numbers of a :func:`packed` column in one array."""
+    if len(column) == 0:
+        return np.empty(0, dtype)
+    whole = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.binary())
+    _, offsets, values = whole.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[whole.offset, whole.offset + len(whole)]]
+    return np.frombuffer(values[start:end], dtype)
+
+
+def unpacked_rows(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """The matrix that :func:`packed_rows` was given."""
+    return unpacked(column, np.float32).reshape(len(column), dimensions)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1, in double precision. Zero rows stay zero and so are similar to nothing."""
     matrix = matrix.astype(np.float64)

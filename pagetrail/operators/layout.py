@@ -1,6 +1,6 @@
 """How large rows are, and how they are laid out over partitions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.session import shuffle_partitions
@@ -23,6 +23,12 @@ def partition_sizes(rows: DataFrame, partitions: int) -> DataFrame:
     return sizes.select(F.lit(partitions).alias("partition_count"), "*")
 
 
+def partition_keys(spark: SparkSession, partitions: int) -> list[int]:
+    """One bigint key for each of so many hash partitions. Consecutive numbers would leave a third of them empty."""
+    candidates = spark.range(0, 64 * partitions, 1, 1).groupBy(F.pmod(F.hash("id"), F.lit(partitions)))
+    return sorted(key for _, key in candidates.min("id").collect())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return _estimated_bytes(_plan(rows)) <= _sql_settings(rows).autoBroadcastJoinThreshold()

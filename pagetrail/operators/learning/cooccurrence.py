@@ -1,7 +1,7 @@
 """How often each token stands near each other token: all that skip-gram needs to know of a corpus.
 
-The commonest tokens, as many as may be broadcast, have their rank as ``id``. Every other token has a negative id,
-63 bits of its hash. A token's counts are cut into rows of bounded size, however many contexts it has.
+The commonest tokens, as many as may be broadcast by name, have their rank as ``id``. Every other token has a negative
+id, 63 bits of its hash. A token's counts are cut into rows of bounded size, however many contexts it has.
 """
 
 from collections.abc import Iterator
@@ -53,7 +53,8 @@ def context_counts(texts: DataFrame, window: int, common: Broadcast) -> DataFram
     return combine_partials(partials, "key", _add_counts).drop("key")
 
 
-def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches put together, for work that has a large fixed cost per batch."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
@@ -69,7 +70,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], window: int, common: Broadca
     # Distance 0 pairs every token with id 0, at no weight, which gives a piece 0 even to one without neighbours.
     distances = np.arange(-window, window + 1)
     nearness = (window + 1 - np.abs(distances)) * (distances != 0)
-    for batch in _enlarged(batches):
+    for batch in enlarged(batches):
         encoded = batch["tokens"].flatten().dictionary_encode()
         ids, numbers = np.unique(np.append(token_ids(encoded.dictionary, common.value), 0), return_inverse=True)
         token = numbers[encoded.indices.to_numpy()]

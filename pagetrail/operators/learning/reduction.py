@@ -1,6 +1,6 @@
 """Reducing the rows of a key to one in numpy, for values too wide for Spark's own aggregates."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import to_lists, to_matrix
+from pagetrail.functions.vectors import packed_rows, slices, to_lists, to_matrix, unpacked_rows
 from pagetrail.operators.layout import task_count
 
 # Turns a batch into one row per key, in the order in which the keys first occur.
@@ -16,15 +16,26 @@ Combine = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 # Up to this many tasks, the partial rows of even the commonest key are less than a task's fair share.
 TASKS_PER_SALT = 256
+# Work on a batch takes several times its size in memory, which a worker then tends to keep.
+BATCH_BYTES = 4 * 2**20
 
 
-def combine_partials(partials: DataFrame, key: str, combine: Combine) -> DataFrame:
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` at most, none of them empty."""
+    for batch in batches:
+        if batch.nbytes > BATCH_BYTES and len(batch) > 1:
+            yield from small_batches(batch[half] for half in slices(len(batch), (len(batch) + 1) // 2))
+        elif len(batch):
+            yield batch
+
+
+def combine_partials(partials: DataFrame, key: str, combine: Combine, tasks: int | None = None) -> DataFrame:
     """One row per key, from rows that are already combined within each batch.
 
     Sorted rows stream through ``combine``, so no key's rows are ever held at once. On a wide cluster they
     first meet in several salted groups per key.
     """
-    tasks = task_count(partials)
+    tasks = tasks or task_count(partials)
 
     def combined(shuffled: DataFrame) -> DataFrame:
         return shuffled.sortWithinPartitions(key).mapInArrow(partial(_combine_sorted, combine=combine), partials.schema)
@@ -45,14 +56,31 @@ def add_vectors(batch: pa.RecordBatch, dimensions: int) -> pa.RecordBatch:
     """Combine a batch of a key and a vector column by adding the vectors up."""
     keys = batch.column(0).dictionary_encode(null_encoding="encode")
     sums = np.zeros((len(keys.dictionary), dimensions))
-    np.add.at(sums, keys.indices.to_numpy(), to_matrix(batch.column(1), dimensions).astype(np.float64))
+    add_rows(sums, keys.indices.to_numpy(), to_matrix(batch.column(1), dimensions))
     return pa.record_batch([keys.dictionary, to_lists(sums)], batch.schema.names)
 
 
+def sum_packed(partials: DataFrame, key: str, dimensions: int, tasks: int) -> DataFrame:
+    """Per key, the sum of a packed ``vector``, from rows that are already combined within each task."""
+    return combine_partials(partials.select(key, "vector"), key, partial(_add_packed, dimensions=dimensions), tasks)
+
+
+def add_rows(sums: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to those of a contiguous matrix, also to one several times. Numpy is far quicker on a flat view."""
+    elements = at.astype(np.int64)[:, None] * sums.shape[1] + np.arange(sums.shape[1])
+    np.add.at(sums.reshape(-1, copy=False), elements.ravel(), rows.astype(sums.dtype, copy=False).ravel())
+
+
+def _add_packed(batch: pa.RecordBatch, dimensions: int) -> pa.RecordBatch:
+    keys, starts = np.unique(batch.column(0).to_numpy(), return_index=True)
+    sums = np.add.reduceat(unpacked_rows(batch.column(1), dimensions).astype(np.float64), starts)
+    return pa.record_batch([keys, packed_rows(sums)], batch.schema.names)
+
+
 def _combine_sorted(batches: Iterator[pa.RecordBatch], combine: Combine) -> Iterator[pa.RecordBatch]:
     """Combine batch after batch, holding back the last key of each in case it goes on in the next."""
     held = []
-    for batch in batches:
+    for batch in small_batches(batches):
         combined = combine(pa.concat_batches([*held, batch])).cast(batch.schema)
         yield combined[:-1]
         held = [combined[-1:]]

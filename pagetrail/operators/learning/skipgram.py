@@ -5,12 +5,12 @@ word-context counts (Levy and Goldberg, 2014), so texts can carry weights withou
 word vector and a context vector. The counts are symmetric, so one kind of step improves either side given the
 other, and the sides take turns until the loss stops falling.
 
-The vectors of the commonest tokens are broadcast up to a byte limit. The others stay in tables and are joined to
-the counts. Spark ML's ``Word2Vec`` instead holds the vectors of all words in every task.
+The counts stay in place, in shards. The vectors of the commonest tokens are broadcast up to a byte limit, and the
+others are sent to the shards that need them. Spark ML's ``Word2Vec`` instead holds all vectors in every task.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.text import tokens
-from pagetrail.functions.vectors import on_grid, to_lists, to_matrix
+from pagetrail.functions.vectors import on_grid, packed_rows, to_lists, to_matrix, unpacked_rows
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.learning import cooccurrence
 from pagetrail.operators.learning.cooccurrence import context_counts, token_hashes, token_ids
-from pagetrail.operators.learning.reduction import sum_vectors
+from pagetrail.operators.learning.reduction import small_batches, sum_packed, sum_vectors
+from pagetrail.operators.learning.shards import Cells, Shards
 from pagetrail.operators.learning.skipgram_step import TOTALS, SkipGram, Step, moment_sums
 from pagetrail.operators.learning.token_vectors import VECTORS_SCHEMA, TokenVectors, least_broadcast_occurrences
 from pagetrail.sources.scratch import ScratchTable, scratch_path
@@ -34,27 +35,37 @@ from pagetrail.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
-# The held vectors of this many cells fit the processor's cache.
-_CELLS_PER_BLOCK = 2**12
-_PROPOSALS = "id bigint, vector array<float>"
+_COMMON = "id bigint, vector binary"
+_RARE = "id bigint, vector binary, shards array<bigint>"
 _SUMS = "position int, vector array<double>"
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Side:
     """The word vectors or the context vectors, and the ``step`` that fits the other side to them.
 
-    Rows of ``rare`` have an ``id`` and a ``vector`` as :meth:`Step.propose` gives it. ``loss`` is that per
-    sighting before these vectors were improved.
+    Rows of ``rare`` have an ``id``, a packed ``vector`` as :meth:`Step.taken` gives it, and the ``shards`` that need
+    it, its home first. ``loss`` is that per sighting before these vectors were improved.
     """
 
     common: Broadcast
     rare: ScratchTable | None
     step: Step
     loss: float
+    delivered: DataFrame | None = None
+
+    def deliver(self, shards: Shards) -> None:
+        """Send the rare vectors to their shards. Only the copy that stays at home keeps the list of them."""
+        copies = self.rare.rows.select("*", F.posexplode("shards").alias("place", "shard"))
+        self.delivered = shards.pinned(copies.selectExpr("shard", "id", "vector", "if(place = 0, shards, NULL) shards"))
+
+    def at_home(self) -> DataFrame:
+        return self.delivered.where("shards IS NOT NULL")
 
     def discard(self) -> None:
         self.common.destroy()
+        if self.delivered is not None:
+            self.delivered.unpersist()
         if self.rare is not None:
             self.rare.discard()
 
@@ -80,21 +91,26 @@ class Training:
 
     def __init__(self, texts: DataFrame, settings: SkipGram):
         self.losses: list[float] = []
-        self._settings, self._spark = settings, texts.sparkSession
+        self._settings, self._context = settings, texts.sparkSession.sparkContext
         occurring = texts.select(F.explode(tokens("text")).alias("token"), "weight").groupBy("token")
-        size = F.sum(F.octet_length("token").cast("long") + 4 * settings.dimensions)
-        self._tokens = ScratchTable(occurring.agg(F.sum("weight").alias("occurrences")), bytes=size)
-        self._has_rare = (self._tokens.metrics["bytes"] or 0) > settings.broadcast_bytes
-        common = self._tokens.rows
+        counted = occurring.agg(F.sum("weight").alias("occurrences"), F.count("*").alias("uses"))
+        self._tokens = ScratchTable(counted, bytes=F.sum(F.octet_length("token").cast("long") + 4))
+        ranked = _ranked(self._tokens, settings.broadcast_bytes)
+        self._ranked = self._context.broadcast(ranked["token"].combine_chunks())
+        sizes = np.cumsum(pc.binary_length(ranked["token"]).to_numpy() + 4 * settings.dimensions)
+        common = ranked[: min(np.count_nonzero(sizes <= settings.broadcast_bytes), cooccurrence.CONTEXTS_PER_PIECE)]
+        self._has_rare = len(common) < self._tokens.count
+
+        counts = context_counts(texts, settings.window, self._ranked)
         if self._has_rare:
-            least = least_broadcast_occurrences(common, settings.dimensions, settings.broadcast_bytes)
-            common = common.where(F.col("occurrences") >= least)
-        ranked = common.toArrow().sort_by([("occurrences", "descending"), ("token", "ascending")])
-        self._is_split = self._has_rare or len(ranked) > cooccurrence.CONTEXTS_PER_PIECE
-        self._common = self._spark.sparkContext.broadcast(ranked["token"].combine_chunks())
-        self._counts = context_counts(texts, settings.window, self._common).persist()
-        start = partial(_random_start, common=self._common, settings=settings)
-        self._older, self._newer = None, self._side(self._tokens.rows.mapInArrow(start, _PROPOSALS))
+            self._shards = Shards.fitting(counts.persist(), self._tokens.count, len(common), ranked["uses"].to_numpy())
+            self._counts = self._shards.pinned(self._shards.placed(counts))
+            counts.unpersist()
+        else:
+            self._shards = Shards(len(common), bounds=np.zeros(0), keys=np.zeros(1, np.int64))
+            self._counts = self._shards.placed(counts).persist()
+        start = _random_start(common["token"].combine_chunks(), common["occurrences"].to_numpy(), settings)
+        self._older, self._newer = None, self._side(start, self._rare_start() if self._has_rare else None)
 
     def __enter__(self) -> "Training":
         return self
@@ -103,19 +119,22 @@ class Training:
         self._counts.unpersist()
         for side in filter(None, (self._older, self._newer)):
             side.discard()
-        self._common.destroy()
+        self._ranked.destroy()
         self._tokens.discard()
 
     def improve(self) -> None:
         """Take a step on the older side, which thereby becomes the newer. It starts as all zeros."""
-        improved = self._stepped()
-        if self._is_split:
-            # Where tokens have several pieces, one pass finds the direction of the step and another its length.
-            aim, improved = improved, self._stepped(improved)
-            aim.discard()
+        held, own = self._newer, self._older and self._older.common
+        if self._has_rare:
+            held.deliver(self._shards)
+            improved = self._side(self._common_stepped(own), self._rare_stepped())
+        else:
+            # Every token has a single row of counts, so one pass finds both the direction and the length of its step.
+            stepped = self._counts.mapInArrow(partial(_step_rows, step=held.step, held=held.common, own=own), _COMMON)
+            improved = self._side(_gathered(stepped, self._settings.dimensions + len(TOTALS)))
         if self._older is not None:
             self._older.discard()
-        self._older, self._newer = self._newer, improved
+        self._older, self._newer = held, improved
         self.losses.append(improved.loss)
 
     def has_converged(self) -> bool:
@@ -127,66 +146,100 @@ class Training:
 
     def vectors(self) -> DataFrame:
         """The newer side, as the word vectors of all tokens."""
-        common = self._common
-
-        @F.arrow_udf("bigint")
-        def id_of(names: pa.Array) -> pa.Array:
-            return pa.array(token_ids(names, common.value))
-
-        rows = _with_rare(self._tokens.rows.withColumn("id", id_of("token")), "id", self._newer, "own")
+        rows = self._numbered_tokens()
+        if self._has_rare:
+            rows = rows.join(self._newer.rare.rows.drop("shards").hint("merge"), "id", "left")
         return rows.mapInArrow(partial(_word_vectors, step=self._older.step, own=self._newer.common), VECTORS_SCHEMA)
 
-    def _stepped(self, aim: _Side | None = None) -> _Side:
-        rows, held = _with_rare(self._counts, "piece", self._newer, "held"), self._newer
-        sides = {name: side for name, side in {"own": self._older, "aim": aim}.items() if side}
-        for name, side in sides.items():
-            rows = _with_rare(rows, "id", side, name)
-        common = {name: side.common for name, side in sides.items()}
-        proposals = rows.mapInArrow(partial(_propose, step=held.step, held=held.common, by_id=common), _PROPOSALS)
-        if self._is_split:
-            proposals = sum_vectors(proposals, "id", self._settings.dimensions + len(TOTALS))
-        return self._side(proposals)
-
-    def _side(self, proposals: DataFrame) -> _Side:
-        dimensions, rare = self._settings.dimensions, None
-        if self._has_rare:
-            rare = ScratchTable(proposals)
-            proposals = rare.rows.where("id >= 0")
-        found = proposals.toArrow()
-        rows = to_matrix(found["vector"], dimensions + len(TOTALS))[np.argsort(found["id"].to_numpy())]
-        sums = _sums(rows)
+    def _numbered_tokens(self) -> DataFrame:
+        numbered = partial(_numbered, ranked=self._ranked, shards=self._shards)
+        schema = "token string, occurrences bigint, id bigint, home bigint"
+        return self._tokens.rows.drop("uses").mapInArrow(numbered, schema)
+
+    def _rare_start(self) -> DataFrame:
+        rare = self._numbered_tokens().where(~self._shards.is_common())
+        visiting = rare.join(self._shards.visits(self._counts).hint("merge"), "id", "left")
+        routed = visiting.withColumn("shards", F.expr("array_union(array(home), coalesce(shards, array()))"))
+        return routed.mapInArrow(partial(_start_rare, settings=self._settings), _RARE)
+
+    def _common_stepped(self, own: Broadcast | None) -> np.ndarray:
+        """A common token has counts in many shards: one pass finds the direction of its step and another its length."""
+        held = self._newer
+
+        def summed(term: Callable[..., np.ndarray], vectors: Broadcast | None, width: int) -> np.ndarray:
+            add_up = partial(_sum_common, term=term, held=held.common, vectors=vectors, width=width)
+            partials = _per_shard(self._counts.where(self._shards.is_common()), held.at_home(), add_up, _COMMON)
+            return _gathered(sum_packed(partials, "id", width, len(self._shards.keys)), width)
+
+        def curvature(direction: np.ndarray) -> np.ndarray:
+            shared = self._context.broadcast(direction)
+            try:
+                return summed(held.step.curvature, shared, 1)
+            finally:
+                shared.destroy()
+
+        attraction = summed(held.step.attraction, own, self._settings.dimensions + len(TOTALS))
+        return held.step.taken(_or_zeros(own, held.common), attraction, curvature)
+
+    def _rare_stepped(self) -> DataFrame:
+        vectors = self._newer.delivered.withColumn("is_held", F.lit(True))
+        if self._older is not None:
+            vectors = vectors.union(self._older.at_home().withColumn("is_held", F.lit(False)))
+        step = partial(_step_shard, step=self._newer.step, held=self._newer.common)
+        return _per_shard(self._counts.where(~self._shards.is_common()), vectors, step, _RARE)
+
+    def _side(self, common: np.ndarray, rare: DataFrame | None = None) -> _Side:
+        settings, sums, stored = self._settings, _sums(common, self._settings), None
         if rare is not None:
-            parts = rare.rows.where("id < 0").mapInArrow(partial(_sum_batches, dimensions=dimensions), _SUMS)
-            summed = sum_vectors(parts, "position", dimensions).toArrow()
-            sums[summed["position"].to_numpy()] += to_matrix(summed["vector"], dimensions)
+            stored = ScratchTable(rare)
+            parts = stored.rows.select("vector").mapInArrow(partial(_sum_batches, settings=settings), _SUMS)
+            summed = sum_vectors(parts, "position", settings.dimensions).toArrow()
+            sums[summed["position"].to_numpy()] += to_matrix(summed["vector"], settings.dimensions)
         sightings, loss = sums[-2:, 0]
-        common = self._spark.sparkContext.broadcast(_vectors(rows))
-        return _Side(common, rare, Step(self._settings, sums[:-2], sightings), loss / max(sightings, 1))
+        shared = self._context.broadcast(np.ascontiguousarray(common[:, : -len(TOTALS)]))
+        return _Side(shared, stored, Step(settings, sums[:-2], sightings), loss / max(sightings, 1))
 
 
-def _with_rare(rows: DataFrame, key: str, side: _Side, name: str) -> DataFrame:
-    """Join a side's rare vectors to the rows whose key is a rare token. None of these is frequent, and so hot."""
-    if side.rare is None:
-        return rows
-    joined = rows.where(F.col(key) < 0).join(side.rare.rows.toDF(key, name), key)
-    return rows.where(F.col(key) >= 0).unionByName(joined, allowMissingColumns=True)
+def _ranked(counted: ScratchTable, broadcast_bytes: int) -> pa.Table:
+    """The most used tokens, as many as may be broadcast by name, in descending order."""
+    rows = counted.rows
+    if (counted.metrics["bytes"] or 0) > broadcast_bytes:
+        least = least_broadcast_occurrences(rows.selectExpr("token", "uses AS occurrences"), 1, broadcast_bytes)
+        rows = rows.where(F.col("uses") >= least)
+    return rows.toArrow().sort_by([("uses", "descending"), ("token", "ascending")])
+
+
+def _numbered(batches: Iterator[pa.RecordBatch], ranked: Broadcast, shards: Shards) -> Iterator[pa.RecordBatch]:
+    for batch in cooccurrence.enlarged(batches):
+        ids = token_ids(batch["token"], ranked.value)
+        yield pa.record_batch([*batch.columns, ids, shards.home(ids)], [*batch.schema.names, "id", "home"])
+
 
+def _per_shard(counts: DataFrame, vectors: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    return counts.groupBy("shard").cogroup(vectors.groupBy("shard")).applyInArrow(work, schema)
 
-def _vectors(proposals: np.ndarray) -> np.ndarray:
-    return (proposals[:, : -len(TOTALS)] / proposals[:, -len(TOTALS), None]).astype(np.float32)
 
+def _gathered(rows: DataFrame, width: int) -> np.ndarray:
+    """The packed ``vector`` of every common token, by ``id``."""
+    found = rows.toArrow()
+    return unpacked_rows(found["vector"], width)[np.argsort(found["id"].to_numpy())]
 
-def _sums(proposals: np.ndarray) -> np.ndarray:
+
+def _or_zeros(vectors: Broadcast | None, like: Broadcast) -> np.ndarray:
+    return np.zeros_like(like.value) if vectors is None else vectors.value
+
+
+def _sums(rows: np.ndarray, settings: SkipGram) -> np.ndarray:
     """The :func:`moment_sums` of some tokens, and two more rows that start with their sightings and their loss."""
-    _, sightings, mass, loss = proposals[:, -len(TOTALS) :].astype(np.float64).T
-    sums = np.pad(moment_sums(_vectors(proposals), sightings, mass), [(0, 2), (0, 0)])
+    sightings, loss = rows[:, -len(TOTALS) :].astype(np.float64).T
+    sums = np.pad(moment_sums(rows[:, : -len(TOTALS)], sightings, sightings + settings.shrinkage), [(0, 2), (0, 0)])
     sums[-2:, 0] = sightings.sum(), loss.sum()
     return sums
 
 
-def _sum_batches(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+def _sum_batches(batches: Iterator[pa.RecordBatch], settings: SkipGram) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums = _sums(to_matrix(batch["vector"], dimensions + len(TOTALS)))
+        sums = _sums(unpacked_rows(batch["vector"], settings.dimensions + len(TOTALS)), settings)
         yield pa.record_batch({"position": np.arange(len(sums), dtype=np.int32), "vector": to_lists(sums)})
 
 
@@ -196,56 +249,82 @@ def _noise(names: pa.Array, settings: SkipGram) -> np.ndarray:
     return (np.outer(token_hashes(names).view(np.uint64), factors) >> 40).astype(np.float32) / 2**24 - 0.5
 
 
-def _random_start(batches: Iterator[pa.RecordBatch], common: Broadcast, settings: SkipGram) -> Iterator[pa.RecordBatch]:
+def _random_start(names: pa.Array, occurrences: np.ndarray, settings: SkipGram) -> np.ndarray:
+    totals = [(settings.window + 1.0) * occurrences, np.ones(len(names))]
+    return np.column_stack([_noise(names, settings), *totals]).astype(np.float32)
+
+
+def _start_rare(batches: Iterator[pa.RecordBatch], settings: SkipGram) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sightings, ones = (settings.window + 1.0) * batch["occurrences"].to_numpy(), np.ones(len(batch))
-        totals = [ones, sightings, sightings + settings.shrinkage, ones]
-        rows = np.column_stack([_noise(batch["token"], settings), *totals])
-        yield pa.record_batch([token_ids(batch["token"], common.value), to_lists(np.float32(rows))], ["id", "vector"])
+        rows = _random_start(batch["token"], batch["occurrences"].to_numpy(), settings)
+        yield pa.record_batch({"id": batch["id"], "vector": packed_rows(rows), "shards": batch["shards"]})
+
+
+def _cells(counts: pa.Table, common: np.ndarray, rare: pa.Table) -> Iterator[Cells]:
+    """A shard's counts with the held vectors: the ``common`` ones, and the ``rare`` ones that were sent to it."""
+    ids, order = np.unique(rare["id"].to_numpy(), return_index=True)
+    held = np.vstack([common, _rare_vectors(rare, common.shape[1])])
+
+    def row_of(contexts: np.ndarray) -> np.ndarray:
+        rows, is_rare = contexts.astype(np.int32), (contexts < 0) | (contexts >= len(common))
+        rows[is_rare] = len(common) + order.take(np.searchsorted(ids, contexts[is_rare]), mode="clip")
+        return rows
+
+    return (Cells(batch, held, row_of) for batch in small_batches(counts.to_batches()))
+
+
+def _rare_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
+    return unpacked_rows(rows["vector"], dimensions + len(TOTALS))[:, :dimensions]
 
 
-def _looked_up(batch: pa.RecordBatch, key: str, common: np.ndarray, name: str) -> np.ndarray:
-    """The vector of each row's key: from the broadcast, or from the column that :func:`_with_rare` joined."""
-    ids = batch[key].to_numpy()
-    vectors = np.zeros((len(ids), common.shape[1]), np.float32)
-    vectors[ids >= 0] = common[ids[ids >= 0]]
-    if (ids < 0).any():
-        vectors[ids < 0] = _vectors(to_matrix(batch[name].drop_null(), common.shape[1] + len(TOTALS)))
-    return vectors
+def _summed(
+    parts: Iterable[Cells], term: Callable[..., np.ndarray], ids: np.ndarray, vectors: np.ndarray, width: int
+) -> np.ndarray:
+    sums = np.zeros((len(ids), width), np.float32)
+    for cells in parts:
+        cells.add_to(sums, term, ids, vectors)
+    return sums
+
 
+def _stepped(parts: list[Cells], step: Step, ids: np.ndarray, own: np.ndarray) -> pa.Array:
+    """The outcome of a step for tokens of which all counts are at hand."""
+    attraction = _summed(parts, step.attraction, ids, own, own.shape[1] + len(TOTALS))
+    return packed_rows(step.taken(own, attraction, partial(_summed, parts, step.curvature, ids, width=1)))
 
-def _propose(
-    batches: Iterator[pa.RecordBatch], step: Step, held: Broadcast, by_id: dict[str, Broadcast]
+
+def _step_rows(
+    batches: Iterator[pa.RecordBatch], step: Step, held: Broadcast, own: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
-    dimensions = step.settings.dimensions
-    for batch in batches:
-        vectors = {name: _looked_up(batch, "id", common.value, name) for name, common in by_id.items()}
-        vectors.setdefault("own", np.zeros((len(batch), dimensions), np.float32))
-        is_first = batch["piece"].to_numpy() == 0
-        proposals = np.empty((len(batch), dimensions + len(TOTALS)), np.float32)
-        for rows, contexts, counts in _blocks(batch, held.value):
-            of_rows = {name: matrix[rows] for name, matrix in vectors.items()}
-            proposals[rows] = step.propose(contexts, counts, is_first[rows], **of_rows)
-        yield pa.record_batch({"id": batch["id"], "vector": to_lists(proposals)})
-
-
-def _blocks(batch: pa.RecordBatch, held: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of about equal length, with the vectors and the counts of their contexts, padded by counts of zero."""
-    pieces, lengths = batch["piece"].to_numpy(), pc.list_value_length(batch["counts"]).to_numpy()
-    contexts, counts = batch["contexts"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()
-    starts, rare, waiting = np.cumsum(lengths) - lengths, np.flatnonzero(pieces < 0), np.flatnonzero(pieces >= 0)
-    yield rare, _looked_up(batch.take(rare), "piece", held, "held")[:, None], counts[starts[rare], None]
-    waiting = waiting[np.argsort(-lengths[waiting])]
-    while len(waiting):
-        offsets = np.arange(lengths[waiting[0]])
-        rows, waiting = np.split(waiting, [max(1, _CELLS_PER_BLOCK // len(offsets))])
-        cells = np.minimum(starts[rows, None] + offsets, len(counts) - 1)
-        yield rows, held.take(contexts[cells], axis=0), counts[cells] * (offsets < lengths[rows, None])
+    vectors = _or_zeros(own, held)
+    for batch in small_batches(batches):
+        cells = Cells(batch, held.value, row_of=np.asarray)
+        yield pa.record_batch({"id": cells.ids, "vector": _stepped([cells], step, cells.ids, vectors[cells.ids])})
+
+
+def _step_shard(counts: pa.Table, rare: pa.Table, *, step: Step, held: Broadcast) -> pa.Table:
+    is_held, dimensions = pc.field("is_held"), step.settings.dimensions
+    home = rare.drop_columns("vector").filter(is_held & pc.field("shards").is_valid()).sort_by("id")
+    older = rare.filter(~is_held).sort_by("id")
+    own = _rare_vectors(older, dimensions) if len(older) else np.zeros((len(home), dimensions), np.float32)
+    stepped = _stepped(list(_cells(counts, held.value, rare.filter(is_held))), step, home["id"].to_numpy(), own)
+    return pa.table({"id": home["id"], "vector": stepped, "shards": home["shards"]})
+
+
+def _sum_common(
+    counts: pa.Table, rare: pa.Table, *, term: Callable, held: Broadcast, vectors: Broadcast | None, width: int
+) -> pa.Table:
+    ids = np.unique(counts["id"].to_numpy())
+    sums = _summed(_cells(counts, held.value, rare), term, ids, _or_zeros(vectors, held)[ids], width)
+    return pa.table({"id": ids, "vector": packed_rows(sums)})
 
 
 def _word_vectors(batches: Iterator[pa.RecordBatch], step: Step, own: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = step.whitened(_looked_up(batch, "id", own.value, "own"))
+        ids, dimensions = batch["id"].to_numpy(), step.settings.dimensions
+        vectors, is_common = np.empty((len(ids), dimensions), np.float32), (ids >= 0) & (ids < len(own.value))
+        vectors[is_common] = own.value[ids[is_common]]
+        if not is_common.all():
+            vectors[~is_common] = _rare_vectors(batch.filter(~is_common), dimensions)
         # A faint offset of its own gives a direction even to a token that never has a neighbour.
-        vectors += 1e-3 * _noise(batch["token"], step.settings)
+        vectors = step.whitened(vectors) + 1e-3 * _noise(batch["token"], step.settings)
         yield batch.select(["token", "occurrences"]).append_column("vector", to_lists(on_grid(vectors)))

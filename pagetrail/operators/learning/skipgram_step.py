@@ -7,13 +7,14 @@ the mean and the second moment of the held vectors, so nothing is sampled and no
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 MAX_DIMENSIONS = 512
-# What a step returns for a piece of counts, after its proposed vector. All four add up over a token's pieces.
-TOTALS = ("stiffness", "sightings", "mass", "loss")
+# What follows the vector in a row of a step. Both add up over a token's pieces.
+TOTALS = ("sightings", "loss")
 # The logistic loss never curves by more than 1/4, so a step that assumes over half of that cannot raise it.
 _CURVATURE = 1 / 7
 
@@ -24,8 +25,8 @@ class SkipGram:
 
     Training ends once the gains are falling and a step lowers the loss by less than the share ``tolerance``.
     ``shrinkage`` pulls a token towards zero as strongly as about that many context sightings pull it away, which
-    keeps rare words from fitting noise. ``broadcast_bytes`` bounds the vectors of each side that go to every task;
-    it changes the plan, not the model.
+    keeps rare words from fitting noise. ``broadcast_bytes`` bounds the vectors that each step gathers and sends to
+    every task, and likewise the names of the ranked tokens; it changes the plan, not the model.
     """
 
     dimensions: int = 100
@@ -34,7 +35,7 @@ class SkipGram:
     tolerance: float = 2e-3
     shrinkage: float = 100.0
     seed: int = 42
-    broadcast_bytes: int = 64 * 2**20
+    broadcast_bytes: int = 16 * 2**20
 
     def __post_init__(self):
         if not 0 < self.dimensions <= MAX_DIMENSIONS:
@@ -70,31 +71,36 @@ class Step:
         """Fitted vectors in the basis in which their distances are those between the logits that they give."""
         return vectors @ self._root
 
-    def propose(
-        self, held: np.ndarray, counts: np.ndarray, is_first: np.ndarray, own: np.ndarray, aim: np.ndarray | None = None
+    def attraction(self, held: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """How pieces of counts pull their ``own`` vector towards their contexts' ``held`` ones, then ``TOTALS``."""
+        seen = counts / np.float32(self.settings.window)
+        logits = np.matvec(held, own) - np.float32(self._shift)
+        above_half = 0.5 * np.tanh(0.5 * logits)
+        positives = np.vecdot(seen, np.maximum(-logits, 0) - np.log(0.5 + np.abs(above_half)))
+        pull = np.vecmat(seen * (0.5 - above_half), held)
+        return np.column_stack([pull, seen.sum(axis=1), positives])
+
+    def curvature(self, held: np.ndarray, counts: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """How strongly the loss of pieces of counts can curve along their token's ``direction``."""
+        return np.vecdot(counts / np.float32(self.settings.window), np.matvec(held, direction) ** 2)[:, None]
+
+    def taken(
+        self, own: np.ndarray, attraction: np.ndarray, curvature: Callable[[np.ndarray], np.ndarray]
     ) -> np.ndarray:
-        """For pieces with their ``own`` vector and their contexts' ``held`` ones: a better vector, then ``TOTALS``.
+        """For tokens with their ``own`` vector: a better one, then ``TOTALS``.
 
-        The vector is multiplied by the stiffness, so that the sum over a token's pieces, divided by the summed
-        stiffness, is a step along the token's whole gradient. Its first piece carries a token's shrinkage. The
-        stiffness depends on the direction, which one of several pieces can only know from an earlier try, ``aim``.
+        The :meth:`attraction`, summed over all pieces of a token, gives the direction of its step. The length
+        follows from the :meth:`curvature` in that direction, which ``curvature`` must sum likewise.
         """
-        seen = counts / np.float32(self.settings.window)
-        sightings = seen.sum(axis=1)
-        mass = sightings + np.float32(self.settings.shrinkage) * is_first
-        # Each problem is scaled to size 1, or the cubes of a common word's counts would overflow.
-        shares, seen_share = seen / mass[:, None], sightings / mass
-        logits = np.matvec(held, own) - np.float32(self._shift)
+        sightings, positives = attraction[:, -len(TOTALS) :].T
+        mass = sightings + np.float32(self.settings.shrinkage)
         resistance = np.float32(self._bend) * (own @ self._second)
-        gradient = np.vecmat(shares * (0.5 - 0.5 * np.tanh(0.5 * logits)), held)
-        gradient -= seen_share[:, None] * self._pull + resistance
+        # Each problem is scaled to size 1, or the cubes of a common word's counts would overflow.
+        gradient = (attraction[:, : -len(TOTALS)] - sightings[:, None] * self._pull) / mass[:, None] - resistance
         direction = gradient @ self._inverse
-        heading = direction if aim is None else aim - own
-        extent = np.maximum(np.vecdot(heading, heading @ self._second), 1e-30)
-        stiffness = self._bend + _CURVATURE * np.vecdot(shares, np.matvec(held, heading) ** 2) / extent
+        extent = np.maximum(np.vecdot(direction, direction @ self._second), 1e-30)
+        stiffness = self._bend + _CURVATURE * (curvature(direction)[:, 0] / mass) / extent
 
         at_zero = self.settings.negatives * math.log1p(1 / self.settings.negatives)
-        positives = np.vecdot(shares, np.maximum(-logits, 0) + np.log1p(np.exp(-np.abs(logits))))
-        loss = positives + seen_share * (at_zero + own @ self._pull) + np.vecdot(own, resistance) / 2
-        proposal = (stiffness[:, None] * own + direction) * mass[:, None]
-        return np.column_stack([proposal, stiffness * mass, sightings, mass, loss * mass])
+        loss = positives + sightings * (at_zero + own @ self._pull) + mass * np.vecdot(own, resistance) / 2
+        return np.column_stack([own + direction / stiffness[:, None], sightings, loss])

@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pagetrail.operators.learning import cooccurrence, reduction
+from pagetrail.operators.layout import partition_keys
+from pagetrail.operators.learning import cooccurrence, reduction, shards
 from pagetrail.operators.learning.cooccurrence import context_counts, token_ids
 from pagetrail.operators.learning.skipgram import SkipGram, Training, learn_word_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.session import temporary_settings
 from tests.corpus import cosine, mean_vector, themed_articles, vectors_in
-from tests.support import as_rows, assert_rows, frame, split_tokens
+from tests.support import as_rows, assert_rows, frame, plan_of, split_tokens
 
 
 @pytest.fixture
@@ -112,6 +113,37 @@ def test_joined_and_broadcast_vectors_train_alike(corpus, monkeypatch):
     assert all(np.allclose(found[token], expected[token], atol=1e-3) for token in expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 150], ids=["all hashed", "some ranked"])
+def test_tokens_without_a_rank_train_alike(corpus, monkeypatch, broadcast_bytes):
+    def after_two_steps(broadcast_bytes: int) -> tuple[list[float], dict]:
+        settings = SkipGram(dimensions=4, broadcast_bytes=broadcast_bytes)
+        with Training(corpus.selectExpr("text", "1L + length(text) % 3 AS weight"), settings) as training:
+            training.improve()
+            training.improve()
+            return training.losses, vectors_in(training.vectors())
+
+    losses, expected = after_two_steps(10**6)
+    monkeypatch.setattr(shards, "TOKENS_PER_SHARD", 4)
+    sharded_losses, found = after_two_steps(broadcast_bytes)
+    assert sharded_losses == pytest.approx(losses, rel=1e-5) and found.keys() == expected.keys()
+    assert all(np.allclose(found[token], expected[token], atol=1e-3) for token in expected)
+
+
+def test_a_rare_vector_travels_once_per_shard_and_the_counts_stay_in_place(spark):
+    texts = spark.range(2000).selectExpr("concat('a', id % 200, ' b', id DIV 200) AS text", "1L AS weight")
+    with Training(texts, SkipGram(dimensions=4, broadcast_bytes=0)) as training:
+        training.improve()
+        sent = as_rows(training._older.delivered.select("id", "shard"))
+        assert len(dict(sent)) == 210 and len(sent) == len(set(sent)) < 4000
+        training._newer.deliver(training._shards)
+        assert "ENSURE_REQUIREMENTS" not in plan_of(training._rare_stepped())
+
+
+def test_partition_keys_fill_every_partition(spark):
+    keys = frame(spark, [(key,) for key in partition_keys(spark, 24)], "key bigint").repartition(24, "key")
+    assert_rows(keys.select(F.spark_partition_id()), [(number,) for number in range(24)])
+
+
 def test_a_weight_stands_for_copies_of_a_text(spark, corpus_words):
     weighted = Counter(text for _, text, _ in themed_articles())
     texts = frame(spark, list(weighted.items()), "text string, copies bigint")
