@@ -68,18 +68,20 @@ class TokenVectors:
         return TokenVectors(table, len(prototypes), self.broadcast_bytes)
 
     def with_sum(self, texts: DataFrame) -> DataFrame:
-        """Add ``vector``, the sum over the tokens of ``text``. Unknown tokens count as zeros."""
+        """Add ``vector``, the sum over the tokens of ``text``. Unknown tokens count as zeros.
+
+        Only texts with a token that is not broadcast take part in a join.
+        """
         texts = use_all_cores(texts)
         if self._rare_below == 0:
             return texts.withColumn("vector", self._split_sum()["vector"])
-        keyed = texts.withColumn("text_key", F.base64(digest(F.coalesce("text", F.lit(" ")))))
-        split = materialise(keyed.select("text_key", self._split_sum().alias("sum")).select("text_key", "sum.*"))
-        distinct = split.dropDuplicates(["text_key"])
-        vectors = self.table.where(f"occurrences < {self._rare_below}").select("token", "vector")
-        hot = HotKeys(split.selectExpr("explode(rare) AS token"), "token")
-        rare = lookup(distinct.selectExpr("text_key", "explode(rare) AS token"), vectors, "token", hot=hot)
-        sums = sum_vectors(distinct.drop("rare").unionByName(rare.drop("token")), "text_key", self.dimensions)
-        return lookup(keyed, materialise(sums), "text_key", hot=HotKeys(split, "text_key")).drop("text_key")
+        split = materialise(texts.withColumn("sum", self._split_sum()))
+        has_rare = F.size("sum.rare") > 0
+        keyed = split.where(has_rare).withColumn("text_key", F.base64(digest("text")))
+        joined = lookup(keyed, self._rare_sums(keyed.select("text_key", "sum.rare")), "text_key", "left")
+        added = F.expr("coalesce(zip_with(sum.vector, rare_sum, (common, rare) -> common + rare), sum.vector)")
+        complete = split.where(~has_rare).withColumn("vector", F.col("sum.vector"))
+        return complete.unionByName(joined.withColumn("vector", added).drop("text_key", "rare_sum")).drop("sum")
 
     def with_mean(self, texts: DataFrame) -> DataFrame:
         """Add ``vector``, the mean over all tokens of ``text`` or zeros without any, and ``token_count``."""
@@ -97,6 +99,13 @@ class TokenVectors:
         shared = common["token"].combine_chunks(), to_matrix(common["vector"], self.dimensions)
         return self.table.sparkSession.sparkContext.broadcast(shared)
 
+    def _rare_sums(self, lists: DataFrame) -> DataFrame:
+        """For each ``text_key``, the ``rare_sum`` of the vectors of its ``rare`` tokens, if any of them has one."""
+        vectors = self.table.where(f"occurrences < {self._rare_below}").select("token", "vector")
+        hot = HotKeys(lists.selectExpr("explode(rare) AS token"), "token")
+        rare = lookup(lists.distinct().selectExpr("text_key", "explode(rare) AS token"), vectors, "token", hot=hot)
+        return materialise(sum_vectors(rare, "text_key", self.dimensions)).toDF("text_key", "rare_sum")
+
     def _split_sum(self) -> Column:
         """The ``vector`` sum of the common tokens of ``text``, and its ``rare`` ones where the table has any."""
         common, dimensions, has_rare = self._common, self.dimensions, self._rare_below > 0

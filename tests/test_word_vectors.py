@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetrail.operators.layout import partition_keys
-from pagetrail.operators.learning import cooccurrence, reduction, shards
+from pagetrail.operators.learning import cooccurrence, reduction, shards, token_vectors
 from pagetrail.operators.learning.cooccurrence import context_counts, token_ids
 from pagetrail.operators.learning.skipgram import SkipGram, Training, learn_word_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
@@ -171,6 +171,21 @@ def test_a_text_is_the_mean_of_all_its_tokens(spark, salted, corpus_words, broad
     assert_rows(means, [(text, mean_vector(text, vectors).tolist(), len(split_tokens(text))) for (text,) in texts])
 
 
+def test_only_texts_with_a_rare_token_are_joined(spark, monkeypatch):
+    summed = []
+
+    def recorded(rows, *arguments):
+        summed.extend(as_rows(rows.select("vector")))
+        return reduction.sum_vectors(rows, *arguments)
+
+    monkeypatch.setattr(token_vectors, "sum_vectors", recorded)
+    table = frame(spark, [("a", 100, [1.0]), ("seldom", 1, [0.25])], token_vectors.VECTORS_SCHEMA)
+    sums = [("a", [1.0]), ("a a", [2.0]), ("a seldom", [1.25]), ("a seldom", [1.25]), ("a new", [1.0]), (None, [0.0])]
+    texts = frame(spark, [(text,) for text, _ in sums], "text string")
+    assert_rows(TokenVectors(table, 1, broadcast_bytes=8).with_sum(texts), sums)
+    assert len(summed) == 1
+
+
 def test_a_phrase_is_the_mean_of_its_words(corpus_words):
     phrases, vectors = ["Art MUSIC", "art unseen", "unseen", " "], vectors_in(corpus_words.table)
     assert np.allclose(corpus_words.of_words(phrases), [mean_vector(phrase, vectors) for phrase in phrases])
