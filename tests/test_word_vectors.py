@@ -139,6 +139,20 @@ def test_a_rare_vector_travels_once_per_shard_and_the_counts_stay_in_place(spark
         assert "ENSURE_REQUIREMENTS" not in plan_of(training._rare_stepped())
 
 
+def test_a_step_gathers_the_common_vectors_only_once(spark, monkeypatch):
+    texts = spark.range(400).selectExpr("concat('w', id, ' w', id % 7) AS text", "1L AS weight")
+    settings, to_arrow, gathered = SkipGram(broadcast_bytes=100_000), type(texts).toArrow, []
+
+    def recorded(rows):
+        gathered.append(to_arrow(rows))
+        return gathered[-1]
+
+    with Training(texts.union(texts.limit(200)), settings) as training:
+        monkeypatch.setattr(type(texts), "toArrow", recorded)
+        training.improve()
+    assert 0 < sum(table.nbytes for table in gathered if "id" in table.column_names) < 1.2 * settings.broadcast_bytes
+
+
 def test_partition_keys_fill_every_partition(spark):
     keys = frame(spark, [(key,) for key in partition_keys(spark, 24)], "key bigint").repartition(24, "key")
     assert_rows(keys.select(F.spark_partition_id()), [(number,) for number in range(24)])
