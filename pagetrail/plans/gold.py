@@ -14,7 +14,7 @@ from pagetrail.operators.layout import task_count, use_all_cores
 from pagetrail.operators.learning.skipgram import SkipGram, learn_word_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.learning.topics import TopicModel
-from pagetrail.sources.scratch import ScratchTable
+from pagetrail.sources.scratch import ScratchTable, materialise
 from pagetrail.sources.tables import Table, read_input, write_table
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def topic_crossings(
     """
     links = crossings.link_totals(read_input(spark, clickstream, target))
     texts = read_input(spark, articles, target).select("id", "text")
-    clicked = lookup(texts, reached_pages(links, "edge_count"), "id")
+    clicked = materialise(lookup(texts, reached_pages(links, "edge_count"), "id"))
     model = TopicModel(_stored_or_learned(word_vectors, clicked, settings, weight="incoming_edges"), topics)
     totals = crossings.crossings_by_arrival(links, model.assign(clicked.drop("incoming_edges")))
     return write_table(crossings.heat_map_cells(totals, topics), target)

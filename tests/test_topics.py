@@ -7,12 +7,12 @@ import pytest
 
 from pagetrail.operators.learning import classifier, clusters, neighbours, prototypes
 from pagetrail.operators.learning.topics import TopicModel
-from pagetrail.plans import models
+from pagetrail.plans import gold, models
 from pagetrail.queries.topics import NEAREST_PROTOTYPE_SQL
 from pagetrail.sources import schemas
 from pagetrail.sources.tables import load
 from tests.corpus import THEMES, cosine, mean_vector, nearest_topic, themed_articles, vectors_in
-from tests.support import as_rows, assert_matches_sql, assert_rows, frame, split_tokens
+from tests.support import as_rows, assert_matches_sql, assert_rows, edge_frame, frame, plan_of, split_tokens
 
 TOPICS = ["science", "absent", "Art", "music"]
 
@@ -49,6 +49,19 @@ def test_stored_assignments_hold_the_similarities(spark, corpus, corpus_words_pa
         assert topic == TOPICS[np.argmax(similarities)]
 
 
+def test_clicked_texts_are_joined_once_for_all_passes(spark, corpus, corpus_words, monkeypatch, tmp_path):
+    plans = []
+
+    def learn(texts, **_):
+        plans.append(plan_of(texts))
+        return corpus_words
+
+    monkeypatch.setattr(gold, "learn_word_vectors", learn)
+    cells = gold.topic_crossings(spark, edge_frame(spark, [(9, 100, 7)]), corpus, f"{tmp_path}/cells", TOPICS)
+    assert_rows(cells.selectExpr("previous_topic", "current_topic", "int(total_n)"), [(None, "Art", 7)])
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_a_page_takes_the_earliest_topic_of_its_articles(corpus, model):
     assert_rows(model.page_topics(corpus.where("id IN (101, 102)")), [("101", "music"), ("102", "science")])
 
