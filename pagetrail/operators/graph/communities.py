@@ -34,7 +34,7 @@ def page_communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     levels = _levels(inside, hubs, 2 * pairs.count, tolerance) if pairs.count else []
     if levels:
         # A link between communities becomes a self-link, so that its page stays even if it has no other.
-        inside = with_end_groups(inside, composed(levels), hubs).selectExpr(
+        inside = both_ways(with_end_groups(pairs.rows, composed(levels), hubs)).selectExpr(
             "source", "if(source_group = target_group, target, source) AS target"
         )
     return named_groups(connected_groups(inside), "community")
@@ -80,7 +80,7 @@ def _move_nodes(links: DataFrame, nodes: DataFrame, hubs: HotKeys, total_degree:
     with pinned_links(ties) as leaving:
         for sweep in itertools.count():
             offers = leaving(_with_volumes(members) if sweep else members.withColumnRenamed("degree", "volume"))
-            choices = _choose(offers, total_degree, sweep)
+            choices = _choose(offers, hubs, total_degree, sweep)
             chosen = ScratchTable(choices, restless=F.count_if("restless"), modularity=F.sum("held_share"))
             idle = 0 if chosen.metrics["modularity"] > highest + tolerance else idle + 1
             if chosen.metrics["modularity"] > highest:
@@ -96,7 +96,7 @@ def _with_volumes(members: DataFrame) -> DataFrame:
     return lookup(members.drop("degree"), volumes, "group")
 
 
-def _choose(offers: DataFrame, total_degree: int, sweep: int) -> DataFrame:
+def _choose(offers: DataFrame, hubs: HotKeys, total_degree: int, sweep: int) -> DataFrame:
     """The ``group`` that each node takes from those its neighbours are in, and whether it wanted to move.
 
     ``held_share`` is what the node added to modularity before it moved, apart from its link to itself.
@@ -106,16 +106,35 @@ def _choose(offers: DataFrame, total_degree: int, sweep: int) -> DataFrame:
         offers, moves = offers.where("hash(group) >= hash(target)"), F.lit(True)
     else:
         moves = F.pmod(F.xxhash64("page"), F.lit(_RESTING)) != sweep % _RESTING
-    per_group = offers.groupBy(F.col("target").alias("page"), "degree", "group", "volume").agg(
-        F.sum("weight").alias("weight"), F.expr("any(source = target) AS present")
+    offers, place = _at_targets(offers, hubs)
+    per_group = offers.groupBy(*place, "degree", "group", "volume").agg(
+        F.sum("weight").alias("weight"), F.expr("any(weight = 0) AS present")
     )
     others_volume = F.expr("volume - if(present, degree, 0)")
     gain = F.col("weight") - F.col("degree") / total_degree * others_volume
     favour = F.when(F.col("present"), 1.0).otherwise(F.hash("group") / 2**32 + 0.5)
-    choices = per_group.groupBy("page", "degree").agg(
-        F.max_by("group", gain + _FAVOUR * favour * F.abs(gain)).alias("best"),
-        F.max_by("group", "present").alias("held"),
+    appeal = gain + _FAVOUR * favour * F.abs(gain)
+    choices = per_group.groupBy(*place, "degree").agg(
+        F.max_by("group", appeal).alias("best"),
+        F.max(appeal).alias("appeal"),
+        F.expr("max(if(present, group, NULL)) AS held"),
         F.expr(f"sum(if(present, weight - degree / {total_degree} * volume, 0)) / {total_degree} AS held_share"),
     )
+    if hubs.salts:
+        choices = choices.groupBy("page", "degree").agg(
+            F.max_by("best", "appeal").alias("best"), F.expr("max(held) AS held"), F.expr("sum(held_share) held_share")
+        )
     group = F.when(moves, F.col("best")).otherwise(F.col("held"))
     return choices.select("page", group.alias("group"), "degree", "held_share", F.expr("best != held AS restless"))
+
+
+def _at_targets(offers: DataFrame, hubs: HotKeys) -> tuple[DataFrame, list[str]]:
+    """Offers partitioned by the ``page`` that they are made to, and the columns of that partitioning.
+
+    A page can then add up its offers and compare them without a second shuffle. Those of a hub are salted by group.
+    """
+    offers = offers.selectExpr("target AS page", "degree", "group", "volume", "weight")
+    place = ["page", "salt"] if hubs.salts else ["page"]
+    if hubs.salts:
+        offers = hubs.salted_by(offers, "page", "group")
+    return offers.repartition(*place), place

@@ -59,6 +59,10 @@ class HotKeys:
         scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), self._salt_count(key))
         return rows.withColumn(salt, self._if_hot(key, scatter))
 
+    def salted_by(self, rows: DataFrame, key: str, column: str) -> DataFrame:
+        """Like :meth:`salted`, but rows of a key that agree in ``column`` stay together."""
+        return rows.withColumn("salt", self._if_hot(key, F.pmod(F.xxhash64(column), self._salt_count(key))))
+
     def copied_per_salt(self, table: DataFrame, key: str, salt: str = "salt") -> DataFrame:
         """A table with each row once for every ``salt`` that its key can have."""
         last_salt = self._if_hot(key, self._salt_count(key) - 1)

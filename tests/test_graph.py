@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 
 from pagetrail.operators.graph import communities, components, link_model, related, suggestions, walks, waves
 from pagetrail.operators.graph.links import pinned_links
+from pagetrail.operators.joins import HotKeys
 from pagetrail.queries import graph
 from pagetrail.queries.inputs import silver_edges
 from tests import graph_search
 from tests.odd_tables import odd_tables
-from tests.support import as_rows, assert_rows, cleaned, data_dir, edge_frame, labels_by_page, write_tables
+from tests.support import (
+    as_rows,
+    assert_rows,
+    cleaned,
+    data_dir,
+    edge_frame,
+    frame,
+    labels_by_page,
+    plan_of,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -105,6 +116,15 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     assert_rows(communities.page_communities(edges), expected)
 
 
+def test_offers_are_shuffled_once_and_a_hub_still_takes_the_best(spark, either_join):
+    rows = [(1, 0, 12, 1, 12)] + [(1, 1, 12, group, 5) for group in [*range(2, 12), 7, 7]]
+    offers = frame(spark, rows, "target bigint, weight bigint, degree bigint, group bigint, volume bigint")
+    hubs = HotKeys(offers, "target")
+    choices = [communities._choose(offers, hubs, 100, sweep) for sweep in (1, 2)]
+    assert (1, 7, 12, pytest.approx(-0.0144), True) in as_rows(choices[0].union(choices[1]))
+    assert plan_of(choices[0]).count("hashpartitioning") == 1 + bool(hubs.salts)
+
+
 def test_a_star_is_one_community(spark):
     found = communities.page_communities(edge_frame(spark, [(1, leaf) for leaf in range(2, 30)]))
     assert_rows(found.select("community_id", "community_size").distinct(), [("1", 29)])
