@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from pagetrail.functions.text import tokens
 from pagetrail.functions.vectors import slices
-from pagetrail.operators.learning.reduction import combine_partials
+from pagetrail.operators.learning.reduction import combine_partials, release_memory
 
 COUNTS_SCHEMA = "key binary, id bigint, piece bigint, contexts array<int>, counts array<float>"
 CONTEXTS_PER_PIECE = 2**16
@@ -67,29 +67,35 @@ def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], window: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in enlarged(batches):
+        yield from _count_batch(batch, window, common)
+        del batch
+        release_memory()
+
+
+def _count_batch(batch: pa.RecordBatch, window: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
     # Distance 0 pairs every token with id 0, at no weight, which gives a piece 0 even to one without neighbours.
     distances = np.arange(-window, window + 1)
     nearness = (window + 1 - np.abs(distances)) * (distances != 0)
-    for batch in enlarged(batches):
-        encoded = batch["tokens"].flatten().dictionary_encode()
-        ids, numbers = np.unique(np.append(token_ids(encoded.dictionary, common.value), 0), return_inverse=True)
-        token = numbers[encoded.indices.to_numpy()]
-        text = pc.list_parent_indices(batch["tokens"]).to_numpy()
-        weight = batch["weight"].to_numpy()[text]
-        # Texts are laid out in a line, with gaps between them that no window reaches across.
-        slot = np.arange(len(token)) + window * (text + 1)
-        line = np.full(len(token) + window * (len(batch) + 1), _GAP, np.int32)
-        line[slot] = token
-
-        sorted_tokens, positions = _sorted_with_positions(token)
-        for part in slices(len(token), _POSITIONS_PER_STEP):
-            first, at = sorted_tokens[part.start], positions[part]
-            around = line[slot[at, None] + distances]
-            around[:, window] = numbers[-1]
-            cells = ((sorted_tokens[part, None] - first) * len(ids) + around)[around != _GAP]
-            cells, counts = _sum_cells(cells, (weight[at, None] * nearness)[around != _GAP])
-            row, context = np.divmod(cells, len(ids))
-            yield _count_rows(ids[first + row], ids[context], counts)
+    encoded = batch["tokens"].flatten().dictionary_encode()
+    ids, numbers = np.unique(np.append(token_ids(encoded.dictionary, common.value), 0), return_inverse=True)
+    token = numbers[encoded.indices.to_numpy()]
+    text = pc.list_parent_indices(batch["tokens"]).to_numpy()
+    weight = batch["weight"].to_numpy()
+    # Texts are laid out in a line, with gaps between them that no window reaches across.
+    slot = np.arange(len(token)) + window * (text + 1)
+    line = np.full(len(token) + window * (len(batch) + 1), _GAP, np.int32)
+    line[slot] = token
+
+    sorted_tokens, positions = _sorted_with_positions(token)
+    for part in slices(len(token), _POSITIONS_PER_STEP):
+        first, at = sorted_tokens[part.start], positions[part]
+        around = line[slot[at, None] + distances]
+        around[:, window] = numbers[-1]
+        cells = ((sorted_tokens[part, None] - first) * len(ids) + around)[around != _GAP]
+        cells, counts = _sum_cells(cells, (weight[text[at], None] * nearness)[around != _GAP])
+        row, context = np.divmod(cells, len(ids))
+        yield _count_rows(ids[first + row], ids[context], counts)
 
 
 def _add_counts(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -29,6 +29,12 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield batch
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would keep its peak while it is idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def combine_partials(partials: DataFrame, key: str, combine: Combine, tasks: int | None = None) -> DataFrame:
     """One row per key, from rows that are already combined within each batch.
 
@@ -85,3 +91,4 @@ def _combine_sorted(batches: Iterator[pa.RecordBatch], combine: Combine) -> Iter
         yield combined[:-1]
         held = [combined[-1:]]
     yield from held
+    release_memory()

@@ -26,7 +26,7 @@ from pagetrail.functions.vectors import on_grid, packed_rows, to_lists, to_matri
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.learning import cooccurrence
 from pagetrail.operators.learning.cooccurrence import context_counts, token_hashes, token_ids
-from pagetrail.operators.learning.reduction import small_batches, sum_packed, sum_vectors
+from pagetrail.operators.learning.reduction import release_memory, small_batches, sum_packed, sum_vectors
 from pagetrail.operators.learning.shards import Cells, Shards
 from pagetrail.operators.learning.skipgram_step import TOTALS, SkipGram, Step, moment_sums
 from pagetrail.operators.learning.token_vectors import VECTORS_SCHEMA, TokenVectors, least_broadcast_occurrences
@@ -216,7 +216,12 @@ def _numbered(batches: Iterator[pa.RecordBatch], ranked: Broadcast, shards: Shar
 
 
 def _per_shard(counts: DataFrame, vectors: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
-    return counts.groupBy("shard").cogroup(vectors.groupBy("shard")).applyInArrow(work, schema)
+    def work_and_release(own_counts: pa.Table, own_vectors: pa.Table) -> pa.Table:
+        result = work(own_counts, own_vectors)
+        release_memory()
+        return result
+
+    return counts.groupBy("shard").cogroup(vectors.groupBy("shard")).applyInArrow(work_and_release, schema)
 
 
 def _gathered(rows: DataFrame, width: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from pagetrail.functions.text import digest, token_count, tokens
 from pagetrail.functions.vectors import components_along, slices, to_lists, to_matrix
 from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.operators.layout import use_all_cores
-from pagetrail.operators.learning.reduction import sum_vectors
+from pagetrail.operators.learning.reduction import release_memory, sum_vectors
 from pagetrail.sources.scratch import materialise
 
 VECTORS_SCHEMA = "token string, occurrences bigint, vector array<float>"
@@ -113,6 +113,7 @@ class TokenVectors:
         @F.arrow_udf("vector array<double>, rare array<string>")
         def sum_tokens(lists: pa.Array) -> pa.Array:
             vocabulary, vectors = common.value
+            release_memory()
             index, owner = pc.index_in(lists.flatten(), vocabulary), pc.list_parent_indices(lists).to_numpy()
             is_common = index.is_valid().to_numpy(zero_copy_only=False)
             index, text = index.drop_null().to_numpy(), owner[is_common]

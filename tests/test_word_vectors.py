@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pagetrail.functions.vectors import to_lists, to_matrix
 from pagetrail.operators.layout import partition_keys
 from pagetrail.operators.learning import cooccurrence, reduction, shards, token_vectors
 from pagetrail.operators.learning.cooccurrence import context_counts, token_ids
@@ -63,6 +64,18 @@ def test_vectors_are_summed_per_key(spark, in_small_pieces):
     assert_rows(sums, [("hot", [50.0, 25.0]), (None, [14.0, 0.0]), ("", [0.0, -1.0])])
 
 
+def test_wide_rows_are_combined_in_batches_of_bounded_size():
+    batch, sizes = pa.record_batch({"key": np.arange(6000) // 7, "vector": to_lists(np.ones((6000, 500)))}), []
+
+    def add(rows):
+        sizes.append(rows.nbytes)
+        return reduction.add_vectors(rows, 500)
+
+    sums = pa.Table.from_batches(reduction._combine_sorted([batch], add))
+    assert max(sizes) < 1.1 * reduction.BATCH_BYTES < batch.nbytes
+    assert to_matrix(sums["vector"], 500)[:, -1].tolist() == [7] * 857 + [1]
+
+
 def test_every_token_of_every_whole_text_gets_a_vector(corpus_words):
     occurrences = Counter(token for _, text, _ in themed_articles() for token in split_tokens(text))
     assert {"", "finale", "one"} <= set(occurrences)
