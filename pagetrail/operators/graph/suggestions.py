@@ -2,7 +2,8 @@
 
 The score of a route is one term for its first leg plus one for its second. So each page's second legs can be
 ranked once, and a page that arrives there follows them only while the next could still enter its list. That
-makes the top ``k`` exact without pairing up all the neighbours of a hub.
+makes the top ``k`` exact without pairing up all the neighbours of a hub. A route below the ``k``-th score that its
+page is already known to reach is dropped before it is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ from pagetrail.sources.scratch import ScratchTable, materialise
 _LEGS_PER_BLOCK = 8
 # Each pass reaches this many times as far down the second legs as the one before.
 _GROWTH = 8
+# The routes over so many first legs of a page set the first bar for all its others.
+_SCOUTS = 3
+_COULD_ENTER = "kth IS NULL OR first_leg - cost >= kth"
 
 
 def suggest_links(edges: DataFrame, k: int = 5, routes_per_tie: int = ROUTES_PER_TIE) -> DataFrame:
@@ -48,27 +52,35 @@ def likeliest_missing_links(ties: DataFrame, k: int) -> DataFrame:
     )
     best = ties.where("sent = 0").selectExpr("source", "target", "target AS via", "returned AS score")
     hubs, followed = HotKeys(ties, "source"), 0
+    openings = second_legs.where(f"position = {k}").selectExpr("middle AS via", "cost")
+    first_legs = materialise(lookup(first_legs, openings, "via", "left", hubs))
+    scouts = top_k(first_legs, ["source"], [F.expr("first_leg - cost").desc(), "via"], _SCOUTS)
+    scouted = _best_missing(_routes(materialise(scouts.drop("cost")), second_legs, 0, _LEGS_PER_BLOCK), ties, k)
+    first_legs = materialise(lookup(first_legs.drop("cost"), materialise(_kth(scouted, k)), "source", "left", hubs))
     while True:
         reach = max(_LEGS_PER_BLOCK, _GROWTH * followed)
-        routes = _routes(first_legs, second_legs, followed, reach)
+        routes = _routes(first_legs, second_legs, followed, reach, _COULD_ENTER)
         best = materialise(_best_missing(routes.unionByName(best.drop("place")), ties, k))
         next_legs = second_legs.where(f"position = {reach + 1}").selectExpr("middle AS via", "cost")
-        kth = best.where(f"place = {k}").selectExpr("source", "score AS kth")
-        unfinished = lookup(first_legs.where(f"needed > {reach}"), next_legs, "via", hot=hubs)
-        promising = lookup(unfinished, kth, "source", "left", hubs).where("kth IS NULL OR first_leg - cost >= kth")
+        unfinished = lookup(first_legs.where(f"needed > {reach}"), next_legs, "via", hot=hubs).where(_COULD_ENTER)
+        promising = lookup(unfinished.drop("kth"), _kth(best, k), "source", "left", hubs).where(_COULD_ENTER)
         remaining = ScratchTable(promising.select(first_legs.columns))
         if not remaining.count:
             return best
         first_legs, followed = use_all_cores(remaining.rows), reach
 
 
-def _routes(first_legs: DataFrame, second_legs: DataFrame, followed: int, reach: int) -> DataFrame:
+def _kth(best: DataFrame, k: int) -> DataFrame:
+    return best.where(f"place = {k}").selectExpr("source", "score AS kth")
+
+
+def _routes(first_legs: DataFrame, second_legs: DataFrame, followed: int, reach: int, kept: str = "true") -> DataFrame:
     """Each first leg continued by the second legs that it needs after position ``followed``, up to ``reach``."""
     last = f"(least(needed, {reach}) - 1) DIV {_LEGS_PER_BLOCK}"
     blocks = first_legs.withColumn("block", F.expr(f"explode(sequence({followed // _LEGS_PER_BLOCK}, {last}))"))
     return (
         lookup(blocks.withColumn("block", F.xxhash64("via", "block")), second_legs, "block")
-        .where("middle = via AND position <= needed AND target != source")
+        .where(f"middle = via AND position <= needed AND target != source AND ({kept})")
         .selectExpr("source", "target", "via", "first_leg - cost AS score")
     )
 

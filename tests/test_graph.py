@@ -167,6 +167,22 @@ def test_suggestions_equal_those_from_scoring_every_route(spark, odd_graph_dir,
     assert_rows(suggestions.likeliest_missing_links(ties, 3), expected)
 
 
+def test_routes_that_cannot_win_are_not_shuffled(spark, monkeypatch):
+    rng, best_missing, listed = random.Random(3), suggestions._best_missing, []
+    edges = edge_frame(spark, [(page, other) for page in range(1, 301) for other in rng.sample(range(1, 301), 15)])
+    roles = ("first_leg", "second_leg", "returned")
+    draws = {role: F.xxhash64(F.lit(role), "source", "target") / 2.0**63 for role in roles}
+    ties = link_model.page_ties(edges).withColumns(draws)
+
+    def counted(routes, *arguments):
+        listed.append(routes.count())
+        return best_missing(routes, *arguments)
+
+    monkeypatch.setattr(suggestions, "_best_missing", counted)
+    assert suggestions.likeliest_missing_links(ties, 3).count() == 900
+    assert sum(listed) < 3 * ties.count()
+
+
 def test_suggestions_find_hidden_links_far_more_often_than_popular_pages_do(spark):
     clicks, rng = clicks_in(data_dir("sf0.01")), random.Random(2)
     hidden = {pair for pair in sorted(clicks) if pair[0] != pair[1] and rng.random() < 0.1}
