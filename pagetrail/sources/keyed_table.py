@@ -88,9 +88,10 @@ class KeyedTable:
 
         if changes is None:
             return wanted(base).select(columns)
-        by_key = wanted(changes.repartition(buckets, *self.key)).groupBy(self.key)
+        by_key = changes.repartition(buckets, *self.key).groupBy(self.key)
         folded = by_key.agg(F.struct(*[self._folded(name).alias(name) for name in values]).alias("change"))
-        merged = wanted(base).join(folded, self.key, "full")
+        # Before the aggregate, Spark would push the semi-join below the repartition and shuffle the changes twice.
+        merged = wanted(base).join(wanted(folded), self.key, "full")
         return merged.withColumns({name: self._updated(name) for name in values}).select(columns)
 
     def _folder(self, batch: int) -> str:
