@@ -91,9 +91,15 @@ def _in_tiles(visitors: DataFrame, members: DataFrame, tile_rows: int) -> tuple[
 def _search_tile(visitors: pa.Table, members: pa.Table, *, dimensions: int, k: int) -> pa.Table:
     members = members.sort_by("id")
     queries, candidates = to_matrix(visitors["query"], dimensions), to_matrix(members["vector"], dimensions)
-    best = best_matches(queries, candidates, k)
+    # Single-precision products can swap equal or nearly equal candidates, so a longer list is ranked again.
+    listed = best_matches(queries, candidates, 2 * k)
     # Worked out again term by term, a pair's similarity is the same from either side.
-    similarity = (unit_rows(queries)[:, None] * unit_rows(candidates)[best]).sum(axis=2)
+    queries, candidates = unit_rows(queries), unit_rows(candidates)
+    exact = np.empty(listed.shape)
+    for place, rows in enumerate(listed.T):
+        exact[:, place] = (queries * candidates[rows]).sum(axis=1)
+    order = np.lexsort((listed, -exact))[:, :k]
+    best, similarity = np.take_along_axis(listed, order, 1), np.take_along_axis(exact, order, 1)
     return pa.table(
         {
             "twins": visitors["twins"].take(np.repeat(np.arange(len(visitors)), best.shape[1])),
