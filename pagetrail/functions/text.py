@@ -1,5 +1,7 @@
 """Splitting text into words and tokens."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,14 +20,22 @@ def tokens(text: str) -> Column:
     Text is lower-cased and split at each ASCII whitespace character. Empty tokens stay, except at the end;
     an empty text gives one empty token, a text of only whitespace none.
     """
-    # Lower-casing under the root collation does not depend on the locale of the executors.
-    lowered = F.expr(f"lower({text} COLLATE UNICODE) COLLATE UTF8_BINARY")
-    return F.when(_is_only_whitespace(text), F.array()).otherwise(_split_at_whitespace(lowered))
+    return F.when(_is_only_whitespace(text), F.array()).otherwise(F.split(_spaced(_lowered(text)), " "))
+
+
+def token_line(text: str) -> Column:
+    """The :func:`tokens` joined by spaces, or null without any. One string reaches a task far sooner than a list."""
+    return F.when(~_is_only_whitespace(text), _spaced(_lowered(text)))
+
+
+def line_tokens(lines: pa.Array) -> pa.Array:
+    """Within a task, the list of tokens of each :func:`token_line`."""
+    return pc.split_pattern(lines.cast(pa.string()), " ")
 
 
 def token_count(text: str) -> Column:
     """The number of :func:`tokens` of a text."""
-    return F.when(_is_only_whitespace(text), 0).otherwise(F.size(_split_at_whitespace(F.col(text)))).cast("bigint")
+    return F.when(_is_only_whitespace(text), 0).otherwise(F.size(F.split(_spaced(F.col(text)), " "))).cast("bigint")
 
 
 def is_blank(line: Column | str) -> Column:
@@ -42,8 +52,13 @@ def _is_only_whitespace(text: str) -> Column:
     return (F.col(text) < "!") & F.col(text).rlike(r"\A\s++\z")
 
 
-def _split_at_whitespace(text: Column) -> Column:
+def _lowered(text: str) -> Column:
+    # Lower-casing under the root collation does not depend on the locale of the executors.
+    return F.expr(f"lower({text} COLLATE UNICODE) COLLATE UTF8_BINARY")
+
+
+def _spaced(text: Column) -> Column:
     # A split at one fixed character needs no regular expression, which more than pays for the replacing.
     for separator in _OTHER_WHITESPACE:
         text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.split(F.rtrim(text), " ")
+    return F.rtrim(text)

@@ -11,20 +11,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from pagetrail.functions.text import tokens
-from pagetrail.functions.vectors import slices
+from pagetrail.functions.text import line_tokens, token_line
+from pagetrail.functions.vectors import packed, slices, unpacked
 from pagetrail.operators.learning.reduction import combine_partials, release_memory
 
-COUNTS_SCHEMA = "key binary, id bigint, piece bigint, contexts array<int>, counts array<float>"
+COUNTS_SCHEMA = "id bigint, piece bigint, contexts array<int>, counts array<float>"
+_PARTIALS_SCHEMA = "key binary, contexts binary, counts binary"
 CONTEXTS_PER_PIECE = 2**16
 # The more text is counted at once, the fewer partial rows are shuffled. It takes about ten times this in memory.
 _TEXT_BYTES_AT_ONCE = 24 * 2**20
 # Few enough for the pairs of a step to stay in the processor's cache.
 _POSITIONS_PER_STEP = 2**14
-_GAP = -1
 
 
 def token_hashes(names: pa.Array) -> np.ndarray:
@@ -49,8 +50,8 @@ def context_counts(texts: DataFrame, window: int, common: Broadcast) -> DataFram
     Pairs are summed inside each batch, so they are never shuffled.
     """
     count_pairs = partial(_count_pairs, window=window, common=common)
-    partials = texts.select(tokens("text").alias("tokens"), "weight").mapInArrow(count_pairs, COUNTS_SCHEMA)
-    return combine_partials(partials, "key", _add_counts).drop("key")
+    partials = texts.select(token_line("text").alias("line"), "weight").mapInArrow(count_pairs, _PARTIALS_SCHEMA)
+    return combine_partials(partials, "key", _add_counts).mapInArrow(partial(map, _spelled_out), COUNTS_SCHEMA)
 
 
 def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,49 +78,67 @@ def _count_batch(batch: pa.RecordBatch, window: int, common: Broadcast) -> Itera
     # Distance 0 pairs every token with id 0, at no weight, which gives a piece 0 even to one without neighbours.
     distances = np.arange(-window, window + 1)
     nearness = (window + 1 - np.abs(distances)) * (distances != 0)
-    encoded = batch["tokens"].flatten().dictionary_encode()
-    ids, numbers = np.unique(np.append(token_ids(encoded.dictionary, common.value), 0), return_inverse=True)
-    token = numbers[encoded.indices.to_numpy()]
-    text = pc.list_parent_indices(batch["tokens"]).to_numpy()
+    names, indices, text = _encoded(batch["line"])
+    ids, numbers = np.unique(np.append(token_ids(names, common.value), 0), return_inverse=True)
     weight = batch["weight"].to_numpy()
     # Texts are laid out in a line, with gaps between them that no window reaches across.
-    slot = np.arange(len(token)) + window * (text + 1)
-    line = np.full(len(token) + window * (len(batch) + 1), _GAP, np.int32)
-    line[slot] = token
-
-    sorted_tokens, positions = _sorted_with_positions(token)
-    for part in slices(len(token), _POSITIONS_PER_STEP):
-        first, at = sorted_tokens[part.start], positions[part]
-        around = line[slot[at, None] + distances]
+    gap, bits = len(ids), len(ids).bit_length()
+    line = np.full(len(text) + window * (len(batch) + 2) + 1, gap, np.int32)
+    line[np.arange(len(text)) + window * (text + 1)] = numbers[indices]
+    windows = sliding_window_view(line, len(distances))
+
+    sorted_tokens, positions = _sorted_with_positions(numbers[indices])
+    for part in slices(len(text), _POSITIONS_PER_STEP):
+        first, owner = sorted_tokens[part.start], text[positions[part]]
+        around = windows[positions[part] + window * owner]
         around[:, window] = numbers[-1]
-        cells = ((sorted_tokens[part, None] - first) * len(ids) + around)[around != _GAP]
-        cells, counts = _sum_cells(cells, (weight[text[at], None] * nearness)[around != _GAP])
-        row, context = np.divmod(cells, len(ids))
-        yield _count_rows(ids[first + row], ids[context], counts)
+        cells = (sorted_tokens[part, None] - first) << bits | around
+        cells, counts = _sum_cells(cells.ravel(), np.outer(weight[owner], nearness).ravel())
+        row, context = cells >> bits, cells & (2**bits - 1)
+        real = context != gap
+        yield _count_rows(ids[first + row[real]], ids[context[real]], counts[real])
+
+
+def _encoded(lines: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct tokens of some lines, and for every use of one its index among them and that of its line."""
+    lists = line_tokens(lines)
+    encoded = lists.flatten().dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
 
 
 def _add_counts(rows: pa.RecordBatch) -> pa.RecordBatch:
-    row = rows["key"].dictionary_encode().indices.to_numpy().astype(np.int64)
-    cells = row[pc.list_parent_indices(rows["contexts"]).to_numpy()] << 31 | rows["contexts"].flatten().to_numpy()
-    cells, counts = _sum_cells(cells, rows["counts"].flatten().to_numpy())
-    distinct = rows.select(["key", "id", "piece"]).take(np.unique(row, return_index=True)[1])
-    return _with_cells(distinct, np.searchsorted(cells >> 31, np.arange(len(distinct))), cells % 2**31, counts)
+    keys = rows["key"].dictionary_encode()
+    row = np.repeat(keys.indices.to_numpy().astype(np.int64), _cells_per_row(rows))
+    cells, counts = _sum_cells(row << 31 | unpacked(rows["contexts"], np.int32), unpacked(rows["counts"], np.float32))
+    starts = np.searchsorted(cells, np.arange(len(keys.dictionary)) << 31)
+    return _with_cells(keys.dictionary, starts, cells & (2**31 - 1), counts)
 
 
 def _count_rows(ids: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``COUNTS_SCHEMA`` from cells in the order of their token and context ids."""
+    """Partial rows from cells in the order of their token and context ids. A ``key`` packs an id and a piece."""
     pieces = np.minimum(contexts // CONTEXTS_PER_PIECE, contexts)
     starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (pieces[1:] != pieces[:-1])))
-    pairs = np.column_stack([ids[starts], pieces[starts]])
-    keys = pa.Array.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(pairs)]).cast(pa.binary())
-    rows = pa.record_batch({"key": keys, "id": ids[starts], "piece": pieces[starts]})
-    return _with_cells(rows, starts, contexts.clip(min=0), counts)
+    keys = packed(np.column_stack([ids[starts], pieces[starts]]).ravel(), 2 * np.arange(len(starts) + 1))
+    return _with_cells(keys, starts, contexts.clip(min=0), counts)
+
+
+def _with_cells(keys: pa.Array, starts: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    offsets = np.append(starts, len(counts))
+    cells = [packed(contexts.astype(np.int32), offsets), packed(counts.astype(np.float32), offsets)]
+    return pa.record_batch([keys, *cells], ["key", "contexts", "counts"])
+
+
+def _cells_per_row(rows: pa.RecordBatch) -> np.ndarray:
+    return pc.binary_length(rows["counts"]).to_numpy() // 4
 
 
-def _with_cells(rows: pa.RecordBatch, starts: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    offsets = np.append(starts, len(counts)).astype(np.int32)
-    with_contexts = rows.append_column("contexts", pa.ListArray.from_arrays(offsets, contexts.astype(np.int32)))
-    return with_contexts.append_column("counts", pa.ListArray.from_arrays(offsets, counts.astype(np.float32)))
+def _spelled_out(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Packed rows as those of ``COUNTS_SCHEMA``."""
+    ids, pieces = unpacked(rows["key"], np.int64).reshape(-1, 2).T
+    offsets = np.append(0, np.cumsum(_cells_per_row(rows))).astype(np.int32)
+    contexts = pa.ListArray.from_arrays(offsets, unpacked(rows["contexts"], np.int32))
+    counts = pa.ListArray.from_arrays(offsets, unpacked(rows["counts"], np.float32))
+    return pa.record_batch({"id": ids, "piece": pieces, "contexts": contexts, "counts": counts})
 
 
 def _sum_cells(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -222,3 +222,17 @@ def test_a_phrase_is_the_mean_of_its_words(corpus_words):
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError, match=next(iter(settings))):
         SkipGram(**settings)
+
+
+def test_partial_counts_are_shuffled_as_byte_strings(spark, monkeypatch):
+    shuffled = []
+
+    def recorded(partials, *arguments):
+        shuffled.extend(kind for _, kind in partials.dtypes)
+        return reduction.combine_partials(partials, *arguments)
+
+    monkeypatch.setattr(cooccurrence, "combine_partials", recorded)
+    texts = frame(spark, [("A b", 3), ("\t", 1), (None, 1)], "text string, weight bigint")
+    counts = context_counts(texts, 1, spark.sparkContext.broadcast(pa.array(["a", "b"])))
+    assert_rows(counts, [(0, 0, [0, 1], [0.0, 3.0]), (1, 0, [0], [3.0])])
+    assert set(shuffled) == {"binary"}
