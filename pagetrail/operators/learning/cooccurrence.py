@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagetrail.functions.text import line_tokens, token_line
 from pagetrail.functions.vectors import packed, slices, unpacked
@@ -41,6 +42,13 @@ def token_ids(names: pa.Array, common: pa.Array) -> np.ndarray:
     return ids
 
 
+def token_counts(texts: DataFrame) -> DataFrame:
+    """For every ``token`` of ``text``, its ``uses``, and its ``occurrences``: each use times its text's ``weight``."""
+    lines = texts.select(token_line("text").alias("line"), "weight")
+    partials = lines.mapInArrow(_count_tokens, "token string, occurrences bigint, uses bigint")
+    return partials.groupBy("token").agg(F.sum("occurrences").alias("occurrences"), F.sum("uses").alias("uses"))
+
+
 def context_counts(texts: DataFrame, window: int, common: Broadcast) -> DataFrame:
     """The exact counts of all pairs of tokens in ``text``, each text counting as often as its ``weight`` says.
 
@@ -67,6 +75,16 @@ def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in enlarged(batches):
+        names, indices, text = _encoded(batch["line"])
+        occurrences = np.zeros(len(names), np.int64)
+        np.add.at(occurrences, indices, batch["weight"].to_numpy()[text])
+        yield pa.record_batch({"token": names, "occurrences": occurrences, "uses": np.bincount(indices)})
+        del batch, indices, text
+        release_memory()
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch], window: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in enlarged(batches):
         yield from _count_batch(batch, window, common)

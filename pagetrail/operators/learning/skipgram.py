@@ -21,11 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.text import tokens
 from pagetrail.functions.vectors import on_grid, packed_rows, to_lists, to_matrix, unpacked_rows
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.learning import cooccurrence
-from pagetrail.operators.learning.cooccurrence import context_counts, token_hashes, token_ids
+from pagetrail.operators.learning.cooccurrence import context_counts, token_counts, token_hashes, token_ids
 from pagetrail.operators.learning.reduction import release_memory, small_batches, sum_packed, sum_vectors
 from pagetrail.operators.learning.shards import Cells, Shards
 from pagetrail.operators.learning.skipgram_step import TOTALS, SkipGram, Step, moment_sums
@@ -92,9 +91,7 @@ class Training:
     def __init__(self, texts: DataFrame, settings: SkipGram):
         self.losses: list[float] = []
         self._settings, self._context = settings, texts.sparkSession.sparkContext
-        occurring = texts.select(F.explode(tokens("text")).alias("token"), "weight").groupBy("token")
-        counted = occurring.agg(F.sum("weight").alias("occurrences"), F.count("*").alias("uses"))
-        self._tokens = ScratchTable(counted, bytes=F.sum(F.octet_length("token").cast("long") + 4))
+        self._tokens = ScratchTable(token_counts(texts), bytes=F.sum(F.octet_length("token").cast("long") + 4))
         ranked = _ranked(self._tokens, settings.broadcast_bytes)
         self._ranked = self._context.broadcast(ranked["token"].combine_chunks())
         sizes = np.cumsum(pc.binary_length(ranked["token"]).to_numpy() + 4 * settings.dimensions)

@@ -236,3 +236,10 @@ def test_partial_counts_are_shuffled_as_byte_strings(spark, monkeypatch):
     counts = context_counts(texts, 1, spark.sparkContext.broadcast(pa.array(["a", "b"])))
     assert_rows(counts, [(0, 0, [0, 1], [0.0, 3.0]), (1, 0, [0], [3.0])])
     assert set(shuffled) == {"binary"}
+
+
+def test_tokens_are_counted_without_a_row_for_each_use(spark, in_small_pieces):
+    texts = [("a  B\ta ", 2), ("ΟΔΟΣ\nb", 2**60 + 1), ("", 5), (" \r", 7), (None, 9)]
+    counted = cooccurrence.token_counts(frame(spark, texts, "text string, weight bigint"))
+    assert_rows(counted, [("a", 4, 2), ("b", 2**60 + 3, 2), ("οδος", 2**60 + 1, 1), ("", 7, 2)])
+    assert "Generate" not in plan_of(counted)
