@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.text import digest, token_count, tokens
+from pagetrail.functions.text import digest, line_tokens, token_count, token_line, tokens
 from pagetrail.functions.vectors import components_along, slices, to_lists, to_matrix
 from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.operators.layout import use_all_cores
@@ -111,9 +111,10 @@ class TokenVectors:
         common, dimensions, has_rare = self._common, self.dimensions, self._rare_below > 0
 
         @F.arrow_udf("vector array<double>, rare array<string>")
-        def sum_tokens(lists: pa.Array) -> pa.Array:
+        def sum_tokens(lines: pa.Array) -> pa.Array:
             vocabulary, vectors = common.value
             release_memory()
+            lists = line_tokens(lines)
             index, owner = pc.index_in(lists.flatten(), vocabulary), pc.list_parent_indices(lists).to_numpy()
             is_common = index.is_valid().to_numpy(zero_copy_only=False)
             index, text = index.drop_null().to_numpy(), owner[is_common]
@@ -126,4 +127,4 @@ class TokenVectors:
             rare = pa.ListArray.from_arrays(offsets, lists.flatten().filter(is_rare))
             return pa.StructArray.from_arrays([to_lists(sums), rare], ["vector", "rare"])
 
-        return sum_tokens(tokens("text"))
+        return sum_tokens(token_line("text"))

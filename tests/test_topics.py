@@ -160,3 +160,9 @@ def test_labels_may_be_scored_in_several_passes(corpus):
 def test_a_classifier_without_examples_predicts_nothing(spark):
     untrained = classifier.train_classifier(frame(spark, [], "label string, text string"))
     assert_rows(untrained.predict(frame(spark, [("art",)], "text string")), [("art", None, 0.0)])
+
+
+def test_pages_are_scored_from_whole_lines(spark, model):
+    articles = spark.range(3).selectExpr("string(id) AS id", "repeat('MUSIC\\t', int(id) + 1) AS text")
+    assert "split(" not in plan_of(model.page_topics(articles))
+    assert_rows(model.page_topics(articles), [(page, "music") for page in "012"])
