@@ -9,6 +9,7 @@ from pagetrail.functions.vectors import best_choice, cosine_similarities
 from pagetrail.operators.labels import with_label
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.ranking import top_k
+from pagetrail.sources.scratch import materialise
 
 
 class TopicModel:
@@ -71,7 +72,9 @@ class TopicModel:
 
     def label_agreement(self, articles: DataFrame, labels: DataFrame) -> DataFrame:
         """The confusion table of editors' labels and assigned topics, over the labelled articles."""
-        labelled = with_label(articles, labels).where("label IS NOT NULL").select("label", "text")
-        cells = self.assign(labelled).groupBy("label", "topic").agg(F.expr("count(*) AS article_count"))
+        # Scoring comes first, so that the join moves topics and not texts.
+        assigned = materialise(self.assign(articles.select("id", "text")).drop("text"))
+        labelled = with_label(assigned, labels).where("label IS NOT NULL")
+        cells = labelled.groupBy("label", "topic").agg(F.expr("count(*) AS article_count"))
         with_that_label = F.sum("article_count").over(Window.partitionBy("label"))
         return cells.withColumn("share", F.col("article_count") / with_that_label)

@@ -166,3 +166,11 @@ def test_pages_are_scored_from_whole_lines(spark, model):
     articles = spark.range(3).selectExpr("string(id) AS id", "repeat('MUSIC\\t', int(id) + 1) AS text")
     assert "split(" not in plan_of(model.page_topics(articles))
     assert_rows(model.page_topics(articles), [(page, "music") for page in "012"])
+
+
+def test_texts_are_not_shuffled_to_meet_their_labels(spark, model, salted):
+    articles = frame(spark, [("1", "music"), ("1", "music"), ("2", "art"), ("3", "art")], "id string, text string")
+    labels = frame(spark, [("1", "music"), ("2", "music")], "id string, topic string")
+    agreement = model.label_agreement(articles, labels)
+    assert "text#" not in plan_of(agreement)
+    assert_rows(agreement, [("music", "music", 2, 2 / 3), ("music", "Art", 1, 1 / 3)])
