@@ -70,14 +70,14 @@ class TokenVectors:
     def with_sum(self, texts: DataFrame) -> DataFrame:
         """Add ``vector``, the sum over the tokens of ``text``. Unknown tokens count as zeros.
 
-        Only texts with a token that is not broadcast take part in a join.
+        Only texts with a token that is not broadcast take part in a join, and only those tokens make its key.
         """
         texts = use_all_cores(texts)
         if self._rare_below == 0:
             return texts.withColumn("vector", self._split_sum()["vector"])
         split = materialise(texts.withColumn("sum", self._split_sum()))
         has_rare = F.size("sum.rare") > 0
-        keyed = split.where(has_rare).withColumn("text_key", F.base64(digest("text")))
+        keyed = split.where(has_rare).withColumn("text_key", F.base64(digest(F.concat_ws(" ", "sum.rare"))))
         joined = lookup(keyed, self._rare_sums(keyed.select("text_key", "sum.rare")), "text_key", "left")
         added = F.expr("coalesce(zip_with(sum.vector, rare_sum, (common, rare) -> common + rare), sum.vector)")
         complete = split.where(~has_rare).withColumn("vector", F.col("sum.vector"))

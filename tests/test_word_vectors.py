@@ -243,3 +243,18 @@ def test_tokens_are_counted_without_a_row_for_each_use(spark, in_small_pieces):
     counted = cooccurrence.token_counts(frame(spark, texts, "text string, weight bigint"))
     assert_rows(counted, [("a", 4, 2), ("b", 2**60 + 3, 2), ("οδος", 2**60 + 1, 1), ("", 7, 2)])
     assert "Generate" not in plan_of(counted)
+
+
+def test_texts_with_the_same_rare_tokens_share_one_sum(spark, monkeypatch):
+    summed = []
+
+    def recorded(rows, *arguments):
+        summed.append(rows.count())
+        return reduction.sum_vectors(rows, *arguments)
+
+    monkeypatch.setattr(token_vectors, "sum_vectors", recorded)
+    table = frame(spark, [("a", 100, [1.0]), ("seldom", 1, [0.25])], token_vectors.VECTORS_SCHEMA)
+    sums = [("a " * count + "seldom", [count + 0.25]) for count in range(4)]
+    texts = frame(spark, [(text,) for text, _ in sums], "text string")
+    assert_rows(TokenVectors(table, 1, broadcast_bytes=8).with_sum(texts), sums)
+    assert summed == [1]
