@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetrail.functions.text import digest, line_tokens, token_count, token_line, tokens
+from pagetrail.functions.text import digest, line_tokens, token_line, tokens
 from pagetrail.functions.vectors import components_along, slices, to_lists, to_matrix
 from pagetrail.operators.joins import HotKeys, lookup
 from pagetrail.operators.layout import use_all_cores
@@ -72,22 +72,30 @@ class TokenVectors:
 
         Only texts with a token that is not broadcast take part in a join, and only those tokens make its key.
         """
-        texts = use_all_cores(texts)
-        if self._rare_below == 0:
-            return texts.withColumn("vector", self._split_sum()["vector"])
-        split = materialise(texts.withColumn("sum", self._split_sum()))
-        has_rare = F.size("sum.rare") > 0
-        keyed = split.where(has_rare).withColumn("text_key", F.base64(digest(F.concat_ws(" ", "sum.rare"))))
-        joined = lookup(keyed, self._rare_sums(keyed.select("text_key", "sum.rare")), "text_key", "left")
-        added = F.expr("coalesce(zip_with(sum.vector, rare_sum, (common, rare) -> common + rare), sum.vector)")
-        complete = split.where(~has_rare).withColumn("vector", F.col("sum.vector"))
-        return complete.unionByName(joined.withColumn("vector", added).drop("text_key", "rare_sum")).drop("sum")
+        return self._summed(texts)
 
     def with_mean(self, texts: DataFrame) -> DataFrame:
         """Add ``vector``, the mean over all tokens of ``text`` or zeros without any, and ``token_count``."""
-        summed = self.with_sum(texts).withColumn("token_count", token_count("text"))
+        summed = self._summed(texts, "token_count")
         return summed.withColumn("vector", F.expr("transform(vector, x -> x / greatest(token_count, 1))"))
 
+    def _summed(self, texts: DataFrame, *fields: str) -> DataFrame:
+        """Texts with their whole ``vector`` sum, and further ``fields`` of :meth:`_split_sum`."""
+
+        def with_fields(rows: DataFrame, sums: Column) -> DataFrame:
+            return rows.withColumns({name: sums[name] for name in ("vector", *fields)})
+
+        texts = use_all_cores(texts)
+        if self._rare_below == 0:
+            return with_fields(texts, self._split_sum())
+        split = with_fields(materialise(texts.withColumn("sum", self._split_sum())), F.col("sum"))
+        has_rare = F.size("sum.rare") > 0
+        keyed = split.where(has_rare).withColumn("text_key", F.base64(digest(F.concat_ws(" ", "sum.rare"))))
+        joined = lookup(keyed.drop("sum"), self._rare_sums(keyed.select("text_key", "sum.rare")), "text_key", "left")
+        added = F.expr("coalesce(zip_with(vector, rare_sum, (common, rare) -> common + rare), vector)")
+        complete = split.where(~has_rare).drop("sum")
+        return complete.unionByName(joined.withColumn("vector", added).drop("text_key", "rare_sum"))
+
     @cached_property
     def _rare_below(self) -> int:
         """The least number of occurrences with which a token is broadcast; 0 if all fit."""
@@ -107,11 +115,11 @@ class TokenVectors:
         return materialise(sum_vectors(rare, "text_key", self.dimensions)).toDF("text_key", "rare_sum")
 
     def _split_sum(self) -> Column:
-        """The ``vector`` sum of the common tokens of ``text``, and its ``rare`` ones where the table has any."""
+        """The ``vector`` sum of a text's common tokens, its ``rare`` ones if the table has any, and a count of all."""
         common, dimensions, has_rare = self._common, self.dimensions, self._rare_below > 0
 
-        @F.arrow_udf("vector array<double>, rare array<string>")
-        def sum_tokens(lines: pa.Array) -> pa.Array:
+        @F.arrow_udf("vector array<double>, rare array<string>, token_count bigint")
+        def sum_tokens(lines: pa.Array, is_missing: pa.Array) -> pa.Array:
             vocabulary, vectors = common.value
             release_memory()
             lists = line_tokens(lines)
@@ -125,6 +133,7 @@ class TokenVectors:
             is_rare = ~is_common & has_rare
             offsets = np.searchsorted(owner[is_rare], np.arange(len(lists) + 1)).astype(np.int32)
             rare = pa.ListArray.from_arrays(offsets, lists.flatten().filter(is_rare))
-            return pa.StructArray.from_arrays([to_lists(sums), rare], ["vector", "rare"])
+            counts = pc.if_else(is_missing, None, pc.list_value_length(lists).fill_null(0).cast(pa.int64()))
+            return pa.StructArray.from_arrays([to_lists(sums), rare, counts], ["vector", "rare", "token_count"])
 
-        return sum_tokens(token_line("text"))
+        return sum_tokens(token_line("text"), F.isnull("text"))

@@ -258,3 +258,13 @@ def test_texts_with_the_same_rare_tokens_share_one_sum(spark, monkeypatch):
     texts = frame(spark, [(text,) for text, _ in sums], "text string")
     assert_rows(TokenVectors(table, 1, broadcast_bytes=8).with_sum(texts), sums)
     assert summed == [1]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [8, 100], ids=["some joined", "all broadcast"])
+def test_a_mean_counts_tokens_while_it_sums_them(spark, broadcast_bytes):
+    table = frame(spark, [("a", 100, [1.0]), ("seldom", 1, [0.5])], token_vectors.VECTORS_SCHEMA)
+    expected = [("a  seldom ", [0.5], 3), ("", [0.0], 1), ("\t", [0.0], 0), (None, [0.0], None)]
+    texts = frame(spark, [(text,) for text, *_ in expected], "text string")
+    means = TokenVectors(table, 1, broadcast_bytes).with_mean(texts)
+    assert "split(" not in plan_of(means)
+    assert_rows(means, expected)
