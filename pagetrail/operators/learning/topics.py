@@ -1,11 +1,14 @@
 """Topics without labels: a text takes the topic word whose vector is nearest to its own."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import best_choice, cosine_similarities
+from pagetrail.functions.vectors import best_choice, cosine_similarities, to_matrix
 from pagetrail.operators.labels import with_label
 from pagetrail.operators.learning.token_vectors import TokenVectors
 from pagetrail.operators.ranking import top_k
@@ -53,8 +56,11 @@ class TopicModel:
         """For each topic word that has a vector, the ``k`` other non-empty tokens most similar to it."""
         known = [topic if vector.any() else None for topic, vector in zip(self.topics, self.prototypes)]
         similarities = cosine_similarities("vector", self.prototypes)
+        # Two more than k are kept, as the empty token and the topic word may be among them.
+        leaders = partial(_leaders, is_known=self.prototypes.any(axis=1), count=k + 2)
         scored = (
-            self.words.table.select("token", F.posexplode(similarities).alias("position", "similarity"))
+            self.words.table.select("token", similarities.alias("similarities"))
+            .mapInArrow(leaders, "token string, position int, similarity double")
             .withColumn("topic", F.get(F.lit(known).cast("array<string>"), "position"))
             .where("token != '' AND token != lower(topic)")
         )
@@ -78,3 +84,13 @@ class TopicModel:
         cells = labelled.groupBy("label", "topic").agg(F.expr("count(*) AS article_count"))
         with_that_label = F.sum("article_count").over(Window.partitionBy("label"))
         return cells.withColumn("share", F.col("article_count") / with_that_label)
+
+
+def _leaders(batches: Iterator[pa.RecordBatch], is_known: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
+    """Per batch and known topic, the ``count`` most similar tokens and all that tie with the last of them."""
+    for batch in filter(len, batches):
+        similarities = to_matrix(batch["similarities"], len(is_known))
+        least = np.sort(similarities, axis=0)[-count:][0]
+        row, position = np.nonzero((similarities >= least) & is_known)
+        columns = [batch["token"].take(row), position.astype(np.int32), similarities[row, position]]
+        yield pa.record_batch(columns, ["token", "position", "similarity"])

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from pagetrail.operators.learning import classifier, clusters, neighbours, prototypes
+from pagetrail.operators.learning.token_vectors import VECTORS_SCHEMA, TokenVectors
 from pagetrail.operators.learning.topics import TopicModel
+from pagetrail.operators.ranking import top_k
 from pagetrail.plans import gold, models
 from pagetrail.queries.topics import NEAREST_PROTOTYPE_SQL
 from pagetrail.sources import schemas
@@ -174,3 +176,18 @@ def test_texts_are_not_shuffled_to_meet_their_labels(spark, model, salted):
     agreement = model.label_agreement(articles, labels)
     assert "text#" not in plan_of(agreement)
     assert_rows(agreement, [("music", "music", 2, 2 / 3), ("music", "Art", 1, 1 / 3)])
+
+
+def test_only_leading_words_and_their_ties_are_ranked(spark, monkeypatch):
+    ranked = []
+
+    def recorded(rows, *arguments):
+        ranked.append(rows.count())
+        return top_k(rows, *arguments)
+
+    monkeypatch.setattr("pagetrail.operators.learning.topics.top_k", recorded)
+    slopes = {"art": 0, "": 0, "c": 1, "b": 1, "a": 1, **{f"far{slope}": slope for slope in range(2, 200)}}
+    table = frame(spark, [(token, 1, [1.0, float(slope)]) for token, slope in slopes.items()], VECTORS_SCHEMA)
+    nearest = TopicModel(TokenVectors(table.coalesce(1), 2), ["absent", "art"]).nearest_words(2)
+    assert_rows(nearest.drop("similarity"), [("art", 1, "a"), ("art", 2, "b")])
+    assert ranked == [3]
