@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import to_page_key
@@ -73,12 +73,9 @@ def link_chances(links: DataFrame) -> DataFrame:
     return lookup(links, totals, "source").selectExpr("source", "target", "clicks / leaving AS chance")
 
 
-def reader_steps(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """The :func:`link_chances`, and a step of no chance from every ``page`` to itself.
-
-    That step keeps the page in the aggregate that collects what its neighbours send, even if it has none.
-    """
-    return link_chances(links).unionByName(pages.selectExpr("page AS source", "page AS target", "0D AS chance"))
+def stepping_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A copy of a session for many steps of the same plan, each in so many tasks."""
+    return side_session(spark, {**_REPEATED_PLAN_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)})
 
 
 @contextmanager
@@ -92,8 +89,7 @@ def pinned_links(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]
     Steps run in a session of their own, whose settings reach no other job. Hand results back with ``in_session``.
     """
     stored = ScratchTable(links)
-    settings = {**_REPEATED_PLAN_SETTINGS, "spark.sql.shuffle.partitions": str(tasks_for(stored))}
-    rows, key = in_session(side_session(links.sparkSession, settings), stored.rows), ["source"]
+    rows, key = in_session(stepping_session(links.sparkSession, tasks_for(stored)), stored.rows), ["source"]
     # Salts cost a second shuffle in every step, which pays only for a hub that would double a task's work.
     hubs = HotKeys(stored.rows, "source", tolerated=1, count=stored.count)
     if hubs.salts:

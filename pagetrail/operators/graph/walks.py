@@ -1,20 +1,27 @@
 """PageRank, with links weighted by their clicks."""
 
-from itertools import combinations_with_replacement
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetrail.functions.ids import from_page_key
-from pagetrail.operators.graph.links import clicked_links, linked_pages, pinned_links, reader_steps
+from pagetrail.functions.vectors import unpacked
+from pagetrail.operators.graph.blocks import MESSAGES, Block, LinkBlocks, link_blocks, packed_whole
+from pagetrail.operators.graph.links import clicked_links, link_chances
 from pagetrail.session import in_session
-from pagetrail.sources.scratch import ScratchTable
+from pagetrail.sources.scratch import ScratchTable, materialise
+from pagetrail.sources.tables import no_rows
 
 # So many steps run as one job before their result is written and checked.
 STEPS_PER_CYCLE = 8
-# A page keeps the ``results`` of so many cycles and the ``changes`` that they made, newest first.
+# The ``result`` of so many cycles is kept, with the ``change`` that each of them made.
 CYCLES_KEPT = 4
+_CYCLE = "block bigint, result binary, change binary, unsettled bigint, total double, products array<double>"
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-7) -> DataFrame:
@@ -30,55 +37,89 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-7)
     """
     if not (0 <= damping < 1 and tolerance >= 1e-12):
         raise ValueError("the damping must be at least 0 and below 1, and the tolerance at least 1e-12")
-    links = clicked_links(edges)
-    arriving = F.expr(f"1 + {damping}D * sum(chance * visits)")
     shrink = damping**STEPS_PER_CYCLE
-    unsettled = F.expr(f"count_if(abs(changes[0]) * {shrink / (1 - shrink)}D > {tolerance}D * results[0])")
-
-    nothing_yet = f"array_repeat(0D, {CYCLES_KEPT})"
-    start = linked_pages(links).selectExpr("page", f"{nothing_yet} AS results", f"{nothing_yet} AS changes")
-    cycle = ScratchTable(start, unsettled=unsettled, products=_change_products(), total=F.expr("sum(results[0])"))
-    pages = cycle.rows.withColumn("visits", F.lit(1.0))
-    with pinned_links(reader_steps(links, pages)) as leaving:
-        while cycle.count:
-            walked = pages.select("page", "visits")
-            for _ in range(STEPS_PER_CYCLE):
-                walked = leaving(walked).groupBy("target").agg(arriving).toDF("page", "visits")
-            cycle = cycle.replaced_by(_with_result(pages, walked))
-            if not cycle.metrics["unsettled"]:
+    conclude = partial(_concluded, to_come=shrink / (1 - shrink), tolerance=tolerance)
+    products = F.array(*(F.sum(F.col("products")[pair]) for pair in range(CYCLES_KEPT**2)))
+    cycles, weights = [], np.zeros(0)
+    with link_blocks(link_chances(clicked_links(edges))) as blocks:
+        while True:
+            walked = _cycle(blocks, cycles, weights, damping, conclude)
+            newest = ScratchTable(walked, unsettled=F.sum("unsettled"), products=products, total=F.sum("total"))
+            cycles.insert(0, newest)
+            if len(cycles) > CYCLES_KEPT:
+                cycles.pop().discard()
+            if not newest.metrics["unsettled"]:
                 break
-            pages = cycle.rows.withColumn("visits", _best_blend(cycle.metrics["products"]))
+            weights = _best_blend(newest.metrics["products"])
+        visits = materialise(blocks.given(newest.rows.select("block", "result"), _listed, "page bigint, visits double"))
+    for cycle in cycles:
+        cycle.discard()
 
-    score = F.col("results")[0] / F.lit(cycle.metrics["total"])
-    ranked = in_session(edges.sparkSession, cycle.rows)
+    score = F.col("visits") / F.lit(newest.metrics["total"])
+    ranked = in_session(edges.sparkSession, visits)
     return ranked.select(from_page_key("page").alias("page_id"), score.alias("score"))
 
 
-def _with_result(pages: DataFrame, walked: DataFrame) -> DataFrame:
-    """Each page's history with the outcome of one more cycle in front."""
-    results = walked.toDF("page", "result").hint("shuffle_hash")
-    return results.join(pages, "page").selectExpr(
-        "page",
-        f"array(result) || slice(results, 1, {CYCLES_KEPT - 1}) AS results",
-        f"array(result - visits) || slice(changes, 1, {CYCLES_KEPT - 1}) AS changes",
+def _cycle(
+    blocks: LinkBlocks, earlier: list[ScratchTable], weights: np.ndarray, damping: float, conclude: Callable
+) -> DataFrame:
+    """The outcome of one more cycle, started from a blend of the ``earlier`` ones, which come newest first."""
+
+    def start(block: Block, history: pa.Table) -> np.ndarray:
+        return weights @ _by_age(block, history, "result") if len(weights) else np.ones(len(block.pages))
+
+    def visits(block: Block, messages: pa.Table) -> np.ndarray:
+        return 1.0 + damping * block.received(messages)
+
+    def end(block: Block, rows: pa.Table) -> pa.Table:
+        history, messages = rows.filter(pc.field("age").is_valid()), rows.filter(pc.field("age").is_null())
+        return conclude(block, start(block, history), visits(block, messages), _by_age(block, history, "change"))
+
+    if earlier:
+        aged = [cycle.rows.withColumn("age", F.lit(age)) for age, cycle in enumerate(earlier)]
+        kept = reduce(DataFrame.union, aged).select("block", "age", "result", "change")
+        sent = blocks.given(kept.drop("change"), lambda block, history: block.send(start(block, history)), MESSAGES)
+    else:
+        kept = no_rows(blocks.rows.sparkSession, "block bigint, age int, result binary, change binary")
+        sent = blocks.each(lambda block: block.send(np.ones(len(block.pages))), MESSAGES)
+    for _ in range(STEPS_PER_CYCLE - 1):
+        sent = blocks.given(sent, lambda block, messages: block.send(visits(block, messages)), MESSAGES)
+    return blocks.given(sent.unionByName(kept, allowMissingColumns=True), end, _CYCLE)
+
+
+def _by_age(block: Block, history: pa.Table, column: str) -> np.ndarray:
+    """A row of values for each cycle that may be kept, newest first; zeros for those that have yet to run."""
+    values = unpacked(history.sort_by("age")[column], np.float64).reshape(len(history), len(block.pages))
+    return np.pad(values, [(0, CYCLES_KEPT - len(history)), (0, 0)])
+
+
+def _concluded(
+    block: Block, start: np.ndarray, result: np.ndarray, earlier_changes: np.ndarray, to_come: float, tolerance: float
+) -> pa.Table:
+    """A block's row of a cycle. Weighted by 1 / visits, as in the ``products``, each step shrinks a change."""
+    visits, changes = result[block.is_own], np.vstack([result - start, earlier_changes[:-1]])[:, block.is_own]
+    return pa.table(
+        {
+            "block": [block.key],
+            "result": packed_whole(result),
+            "change": packed_whole(result - start),
+            "unsettled": [np.count_nonzero(np.abs(changes[0]) * to_come > tolerance * visits)],
+            "total": [visits.sum()],
+            "products": [((changes / np.maximum(visits, 1)) @ changes.T).ravel()],
+        }
     )
 
 
-def _change_products() -> Column:
-    """The inner product of every two changes. Weighted by 1 / visits, as here, each step shrinks a change."""
-    pairs = combinations_with_replacement(range(CYCLES_KEPT), 2)
-    sums = ", ".join(f"sum(changes[{one}] * changes[{other}] / greatest(results[0], 1))" for one, other in pairs)
-    return F.expr(f"array({sums})")
+def _listed(block: Block, cycle: pa.Table) -> pa.Table:
+    return pa.table({"page": block.pages, "visits": unpacked(cycle["result"], np.float64)}).filter(block.is_own)
 
 
-def _best_blend(change_products: list[float]) -> Column:
-    """The blend of a page's results, with weights that sum to 1, under which all changes cancel out best."""
-    products = np.zeros((CYCLES_KEPT, CYCLES_KEPT))
-    products[np.triu_indices(CYCLES_KEPT)] = change_products
-    products += np.triu(products, 1).T
+def _best_blend(change_products: list[float]) -> np.ndarray:
+    """The weights for the kept results, with a sum of 1, under which all their changes cancel out best."""
+    products = np.reshape(change_products, (CYCLES_KEPT, CYCLES_KEPT))
     ages = np.flatnonzero(np.diag(products))
     # Changes shrink fast and point nearly the same way, so the system is scaled and slightly damped.
     scale = 1 / np.sqrt(np.diag(products)[ages])
     scaled = products[np.ix_(ages, ages)] * np.outer(scale, scale) + 1e-12 * np.eye(len(ages))
     weights = scale * np.linalg.solve(scaled, scale)
-    return F.expr(" + ".join(f"{weight}D * results[{age}]" for weight, age in zip(weights / weights.sum(), ages)))
+    return np.bincount(ages, weights / weights.sum(), CYCLES_KEPT)

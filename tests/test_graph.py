@@ -4,10 +4,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pagetrail.operators.graph import communities, components, link_model, related, suggestions, walks, waves
+from pagetrail.operators.graph.blocks import MESSAGES, link_blocks
 from pagetrail.operators.graph.links import pinned_links
 from pagetrail.operators.joins import HotKeys
 from pagetrail.queries import graph
@@ -66,6 +69,29 @@ def test_page_rank_of_a_graph_that_settles_at_once(spark):
     assert_rows(walks.page_rank(edges, damping=0.5), graph_search.page_rank(clicks, damping=0.5))
 
 
+def test_a_step_sends_one_bare_number_per_block_and_target(spark):
+    links = spark.range(3000).selectExpr("id DIV 3 AS source", "id % 3 AS target", "0.25D AS chance")
+    with link_blocks(links) as blocks:
+        sent = blocks.each(lambda block: block.send(np.ones(len(block.pages))), MESSAGES)
+        numbers = np.frombuffer(b"".join(row.numbers for row in sent.collect()))
+        assert len(numbers) == 3 * blocks.rows.count() and numbers.sum() == 750
+
+
+def test_the_links_of_a_hub_are_spread_over_all_blocks(spark, salted):
+    star = spark.range(1, 2001).selectExpr("stack(2, -5L, id, id, -5L) AS (source, target)", "1D AS chance")
+
+    def listed(block, messages):
+        return pa.table({"page": block.pages, "sum": block.received(messages)}).filter(block.is_own)
+
+    with link_blocks(star) as blocks:
+        sizes = [size for (size,) in as_rows(blocks.rows.select(F.length("chances")))]
+        assert max(sizes) < 1.2 * min(sizes)
+        sent = blocks.each(lambda block: block.send(np.ones(len(block.pages))), MESSAGES)
+        sent = blocks.given(sent, lambda block, messages: block.send(block.received(messages)), MESSAGES)
+        sums = blocks.given(sent, listed, "page bigint, sum double")
+        assert_rows(sums, [(page, 2000.0) for page in (-5, *range(1, 2001))])
+
+
 def test_components(spark, folder):
     assert_rows(graph.page_components(spark, folder), graph_search.components(edges_in(folder)))
 
