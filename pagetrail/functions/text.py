@@ -24,13 +24,17 @@ def tokens(text: str) -> Column:
 
 
 def token_line(text: str) -> Column:
-    """The :func:`tokens` joined by spaces, or null without any. One string reaches a task far sooner than a list."""
-    return F.when(~_is_only_whitespace(text), _spaced(_lowered(text)))
+    """A text as :func:`line_tokens` takes it. One string reaches a task far sooner than a list."""
+    return _lowered(text)
 
 
 def line_tokens(lines: pa.Array) -> pa.Array:
-    """Within a task, the list of tokens of each :func:`token_line`."""
-    return pc.split_pattern(lines.cast(pa.string()), " ")
+    """Within a task, the :func:`tokens` of each :func:`token_line`, or null without any."""
+    spaced = pc.ascii_rtrim(lines.cast(pa.string()), " " + _OTHER_WHITESPACE)
+    for separator in _OTHER_WHITESPACE:
+        spaced = pc.replace_substring(spaced, separator, " ")
+    is_only_whitespace = pc.and_(pc.equal(spaced, ""), pc.not_equal(lines, ""))
+    return pc.split_pattern(pc.if_else(is_only_whitespace, None, spaced), " ")
 
 
 def token_count(text: str) -> Column:

@@ -11,7 +11,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pagetrail.functions.vectors import packed, slices, unpacked
 from pagetrail.operators.learning.reduction import combine_partials, release_memory
 
 COUNTS_SCHEMA = "id bigint, piece bigint, contexts array<int>, counts array<float>"
+_PACKED_SCHEMA = "id bigint, piece bigint, contexts binary, counts binary"
 _PARTIALS_SCHEMA = "key binary, contexts binary, counts binary"
 CONTEXTS_PER_PIECE = 2**16
 # The more text is counted at once, the fewer partial rows are shuffled. It takes about ten times this in memory.
@@ -49,17 +49,19 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return partials.groupBy("token").agg(F.sum("occurrences").alias("occurrences"), F.sum("uses").alias("uses"))
 
 
-def context_counts(texts: DataFrame, window: int, common: Broadcast) -> DataFrame:
+def context_counts(texts: DataFrame, window: int, common: Broadcast, keep_packed: bool = False) -> DataFrame:
     """The exact counts of all pairs of tokens in ``text``, each text counting as often as its ``weight`` says.
 
     A context at distance ``d`` adds ``window + 1 - d``, in proportion to the chance that skip-gram's randomly
     shortened window reaches it. A row holds a ``piece`` of the counts of one ``id``. Pieces from 0 cover a range
     of the ``common`` tokens each, and every token has piece 0. A negative piece is the id of a single rare context.
-    Pairs are summed inside each batch, so they are never shuffled.
+    Pairs are summed inside each batch, so they are never shuffled. With ``keep_packed``, ``contexts`` and ``counts``
+    are :func:`packed`, which is quicker to cache and to hand on.
     """
     count_pairs = partial(_count_pairs, window=window, common=common)
     partials = texts.select(token_line("text").alias("line"), "weight").mapInArrow(count_pairs, _PARTIALS_SCHEMA)
-    return combine_partials(partials, "key", _add_counts).mapInArrow(partial(map, _spelled_out), COUNTS_SCHEMA)
+    finish, schema = (_with_ids, _PACKED_SCHEMA) if keep_packed else (_spelled_out, COUNTS_SCHEMA)
+    return combine_partials(partials, "key", _add_counts).mapInArrow(partial(map, finish), schema)
 
 
 def enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,24 +96,28 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], window: int, common: Broadca
 
 def _count_batch(batch: pa.RecordBatch, window: int, common: Broadcast) -> Iterator[pa.RecordBatch]:
     # Distance 0 pairs every token with id 0, at no weight, which gives a piece 0 even to one without neighbours.
-    distances = np.arange(-window, window + 1)
+    distances = np.arange(-window, window + 1)[:, None]
     nearness = (window + 1 - np.abs(distances)) * (distances != 0)
     names, indices, text = _encoded(batch["line"])
     ids, numbers = np.unique(np.append(token_ids(names, common.value), 0), return_inverse=True)
     weight = batch["weight"].to_numpy()
     # Texts are laid out in a line, with gaps between them that no window reaches across.
     gap, bits = len(ids), len(ids).bit_length()
-    line = np.full(len(text) + window * (len(batch) + 2) + 1, gap, np.int32)
-    line[np.arange(len(text)) + window * (text + 1)] = numbers[indices]
-    windows = sliding_window_view(line, len(distances))
-
-    sorted_tokens, positions = _sorted_with_positions(numbers[indices])
-    for part in slices(len(text), _POSITIONS_PER_STEP):
-        first, owner = sorted_tokens[part.start], text[positions[part]]
-        around = windows[positions[part] + window * owner]
-        around[:, window] = numbers[-1]
-        cells = (sorted_tokens[part, None] - first) << bits | around
-        cells, counts = _sum_cells(cells.ravel(), np.outer(weight[owner], nearness).ravel())
+    places = np.arange(len(text)) + window * (text + 1)
+    line = np.full(len(text) + window * (len(batch) + 1), gap, np.uint32)
+    line[places] = numbers[indices]
+    weight_at = None
+    if (weight != 1).any():
+        weight_at = np.zeros(len(line), np.int64)
+        weight_at[places] = weight[text]
+    del indices, text, places
+
+    sorted_tokens, positions = sorted_with_positions(line.astype(np.int64))
+    for part in slices(np.searchsorted(sorted_tokens, gap), _POSITIONS_PER_STEP):
+        first, around = sorted_tokens[part.start], line.take(positions[part] + distances)
+        around[window] = numbers[-1]
+        amounts = nearness if weight_at is None else nearness * weight_at[positions[part]]
+        cells, counts = _sum_pairs((sorted_tokens[part] - first) << bits, around, amounts)
         row, context = cells >> bits, cells & (2**bits - 1)
         real = context != gap
         yield _count_rows(ids[first + row[real]], ids[context[real]], counts[real])
@@ -150,23 +156,42 @@ def _cells_per_row(rows: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(rows["counts"]).to_numpy() // 4
 
 
+def _with_ids(rows: pa.RecordBatch) -> pa.RecordBatch:
+    ids, pieces = unpacked(rows["key"], np.int64).reshape(-1, 2).T
+    return pa.record_batch({"id": ids, "piece": pieces, "contexts": rows["contexts"], "counts": rows["counts"]})
+
+
 def _spelled_out(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Packed rows as those of ``COUNTS_SCHEMA``."""
-    ids, pieces = unpacked(rows["key"], np.int64).reshape(-1, 2).T
+    ids, pieces, *_ = _with_ids(rows).columns
     offsets = np.append(0, np.cumsum(_cells_per_row(rows))).astype(np.int32)
     contexts = pa.ListArray.from_arrays(offsets, unpacked(rows["contexts"], np.int32))
     counts = pa.ListArray.from_arrays(offsets, unpacked(rows["counts"], np.float32))
     return pa.record_batch({"id": ids, "piece": pieces, "contexts": contexts, "counts": counts})
 
 
+def _sum_pairs(high: np.ndarray, low: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_sum_cells` for whole amounts, and cells that are given as their ``high`` and their ``low`` bits."""
+    bits = int(amounts.max()).bit_length()
+    width = int(high.max() | low.max()).bit_length() + bits
+    if width > 63:
+        return _sum_cells((high | low).ravel(), np.broadcast_to(amounts, low.shape).ravel())
+    # An amount that is sorted as part of its cell need not be fetched afterwards, and narrow numbers sort sooner.
+    kind = np.uint32 if width <= 32 else np.int64
+    pairs = np.sort((high.astype(kind) | low) << bits | amounts.astype(kind), axis=None)
+    cells = pairs >> bits
+    starts = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
+    return cells[starts], np.add.reduceat(pairs & (2**bits - 1), starts, dtype=np.int64)
+
+
 def _sum_cells(cells: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct cells in ascending order, and the sum of the amounts in each."""
-    sorted_cells, positions = _sorted_with_positions(cells)
+    sorted_cells, positions = sorted_with_positions(cells)
     starts = np.flatnonzero(np.diff(sorted_cells, prepend=-1) > 0)
     return sorted_cells[starts], np.add.reduceat(amounts[positions], starts)
 
 
-def _sorted_with_positions(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def sorted_with_positions(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers in ascending order, and where each of them stood."""
     bits = len(values).bit_length()
     if values.max(initial=0) >= 2 ** (63 - bits):

@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 
 from pagetrail.functions.vectors import packed, unpacked
 from pagetrail.operators.layout import partition_keys
+from pagetrail.operators.learning.cooccurrence import sorted_with_positions
 from pagetrail.operators.learning.reduction import add_rows, small_batches
 
 CELLS_PER_SHARD = 2**23
 TOKENS_PER_SHARD = 2**16
-# The held vectors of this many cells fit the processor's cache.
-_CELLS_PER_BLOCK = 2**12
+_BAND_BITS = 6
+_ROWS_PER_BAND = 2**_BAND_BITS
+# The held vectors of this many contexts fit the processor's cache.
+_CONTEXTS_PER_TILE = 2**10
 # A token's vectors take about as much room as the counts of this many of its uses.
 _USES_PER_VECTOR = 10
 _SCHEMA = "shard bigint, id bigint, piece bigint, contexts binary, counts binary"
@@ -39,8 +43,8 @@ class Shards:
 
     @classmethod
     def fitting(cls, counts: DataFrame, tokens: int, common: int, uses: np.ndarray) -> "Shards":
-        """Shards of bounded size for the counts of so many ``tokens``, given the ``uses`` of each rank."""
-        (cells,) = counts.selectExpr("coalesce(sum(size(counts)), 0)").first()
+        """Shards of bounded size for the packed counts of so many ``tokens``, given the ``uses`` of each rank."""
+        (cells,) = counts.selectExpr("coalesce(sum(octet_length(counts) DIV 4), 0)").first()
         cores = counts.sparkSession.sparkContext.defaultParallelism
         count = cores * math.ceil(max(cells / CELLS_PER_SHARD, tokens / TOKENS_PER_SHARD, 1) / cores)
         room = np.cumsum(uses[common:] + _USES_PER_VECTOR)
@@ -64,7 +68,7 @@ class Shards:
         return held
 
     def placed(self, counts: DataFrame) -> DataFrame:
-        """Rows of :func:`context_counts`, cut where their cells belong to different shards, with packed arrays."""
+        """Packed rows of :func:`context_counts`, cut where their cells belong to different shards."""
         return counts.mapInArrow(partial(_placed, shards=self), _SCHEMA)
 
     def visits(self, placed: DataFrame) -> DataFrame:
@@ -73,57 +77,82 @@ class Shards:
         return found.groupBy("id").agg(F.collect_set("shard").alias("shards"))
 
 
+@dataclass(frozen=True)
+class Tile:
+    """A grid of some contexts' ``held`` vectors by a band of tokens, with ``counts`` at the flat ``places``."""
+
+    held: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+
+    def products(self, vectors: np.ndarray) -> np.ndarray:
+        """For each cell, its token's vector times its context's."""
+        return (self.held @ vectors.T).take(self.places)
+
+    def combined(self, weights: np.ndarray) -> np.ndarray:
+        """For each token, the sum of its contexts' vectors, given a weight for each cell."""
+        grid = np.zeros(len(self.held) * _ROWS_PER_BAND, np.float32)
+        grid[self.places] = weights
+        return grid.reshape(-1, _ROWS_PER_BAND).T @ self.held
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each token, the sum of its cells' values."""
+        return np.bincount(self.places & (_ROWS_PER_BAND - 1), values, _ROWS_PER_BAND)
+
+
 class Cells:
-    """Rows of placed counts within a task, with the ``held`` vectors, among which ``row_of`` finds those of ids."""
+    """Rows of placed counts within a task, with the ``held`` vectors, among which ``row_of`` finds those of ids.
+
+    Fetching a vector costs far more than multiplying it. So rows are taken in bands, and a band fetches each of its
+    contexts once. The larger the corpus, the more contexts the rows of a band share.
+    """
 
     def __init__(self, rows: pa.RecordBatch, held: np.ndarray, row_of: Callable[[np.ndarray], np.ndarray]):
         contexts, lengths = _contexts(rows)
-        self._held, self._contexts, self._counts = held, row_of(contexts), unpacked(rows["counts"], np.float32)
+        # Rows that start at the commonest token cover other contexts than those that were cut off them.
+        order = np.lexsort((lengths, contexts[np.cumsum(lengths) - lengths] == 0))
+        band, lane = np.divmod(np.argsort(order), _ROWS_PER_BAND)
+        keys = np.repeat(band * len(held) << _BAND_BITS | lane, lengths)
+        keys, positions = sorted_with_positions(keys + row_of(contexts) * np.int64(_ROWS_PER_BAND))
+        opens_context = np.diff(keys >> _BAND_BITS, prepend=-1) > 0
+        self._starts = np.append(np.flatnonzero(opens_context), len(keys))
+        bands, self._contexts = np.divmod(keys[self._starts[:-1]] >> _BAND_BITS, len(held))
+        self._bands = np.searchsorted(bands, np.arange(bands[-1] + 2))
+        self._places = (np.cumsum(opens_context) - 1) << _BAND_BITS | keys & (_ROWS_PER_BAND - 1)
+        self._held, self._counts = held, unpacked(rows["counts"], np.float32)[positions]
         self.ids, owners = np.unique(rows["id"].to_numpy(), return_inverse=True)
-        parts, ends = -(-lengths // _CELLS_PER_BLOCK), np.cumsum(lengths)
-        row = np.repeat(np.arange(len(rows)), parts)
-        starts = (ends - lengths)[row] + _CELLS_PER_BLOCK * (np.arange(len(row)) - (np.cumsum(parts) - parts)[row])
-        lengths = np.minimum(ends[row] - starts, _CELLS_PER_BLOCK)
-        order = np.argsort(-lengths, kind="stable")
-        self._owners, self._starts, self._lengths = owners[row[order]], starts[order], lengths[order]
+        # The last band is filled up with rows that have no cells.
+        self._owners = np.resize(owners[order], (len(self._bands) - 1, _ROWS_PER_BAND))
 
     def add_to(self, sums: np.ndarray, term: Callable[..., np.ndarray], ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Add ``term(held, counts, vectors)`` to ``sums``. Both have a row for each of the ascending ``ids``.
+        """Add ``term(tile, vectors)`` of every tile to ``sums``. Both have a row for each of the ascending ``ids``."""
+        for owners, (first, end) in zip(np.searchsorted(ids, self.ids)[self._owners], pairwise(self._bands)):
+            own = vectors[owners]
+            add_rows(sums, owners, sum(term(tile, own) for tile in self._tiles(first, end)))
 
-        Parts of about equal length are taken together, padded by counts of zero.
-        """
-        owners, first = np.searchsorted(ids, self.ids)[self._owners], 0
-        while first < len(owners):
-            offsets = np.arange(self._lengths[first])
-            block = slice(first, first + _CELLS_PER_BLOCK // len(offsets))
-            cells = self._starts[block, None] + offsets
-            held = self._held.take(self._contexts.take(cells, mode="clip"), axis=0, mode="clip")
-            counts = self._counts.take(cells, mode="clip") * (offsets < self._lengths[block, None])
-            add_rows(sums, owners[block], term(held, counts, vectors[owners[block]]))
-            first = block.stop
+    def _tiles(self, first: int, end: int) -> Iterator[Tile]:
+        for start, stop in pairwise([*range(first, end, _CONTEXTS_PER_TILE), end]):
+            cells = slice(self._starts[start], self._starts[stop])
+            held = self._held.take(self._contexts[start:stop], axis=0, mode="clip")
+            yield Tile(held, self._places[cells] - start * _ROWS_PER_BAND, self._counts[cells])
 
 
 def _contexts(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The id of every cell's context in rows of placed counts, and the number of cells in each row."""
     lengths = pc.binary_length(rows["contexts"]).to_numpy() // 4
-    return _context_ids(rows, unpacked(rows["contexts"], np.int32), lengths), lengths
-
-
-def _context_ids(rows: pa.RecordBatch, ranks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    hashes = rows["piece"].to_numpy().clip(max=0)
-    return ranks + np.repeat(hashes, lengths) if hashes.any() else ranks
+    ranks, hashes = unpacked(rows["contexts"], np.int32), rows["piece"].to_numpy().clip(max=0)
+    return ranks + np.repeat(hashes, lengths) if hashes.any() else ranks, lengths
 
 
 def _placed(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        ids, ranks = batch["id"].to_numpy(), batch["contexts"].flatten().to_numpy()
-        lengths = pc.list_value_length(batch["contexts"]).to_numpy()
-        row, contexts = np.repeat(np.arange(len(batch)), lengths), _context_ids(batch, ranks, lengths)
+        contexts, lengths = _contexts(batch)
+        ids, row = batch["id"].to_numpy(), np.repeat(np.arange(len(batch)), lengths)
         shard, moves = shards.home(ids)[row], shards.are_rare(contexts) & ~shards.are_rare(ids)[row]
         shard[moves] = shards.home(contexts[moves])
         starts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (shard[1:] != shard[:-1])))
         offsets, keys = np.append(starts, len(row)), batch.select(["id", "piece"]).take(row[starts])
-        cells = [packed(values, offsets) for values in (ranks, batch["counts"].flatten().to_numpy())]
+        cells = [packed(unpacked(batch[name], np.int32), offsets) for name in ("contexts", "counts")]
         yield pa.record_batch([shard[starts], *keys.columns, *cells], ["shard", *batch.schema.names])
 
 

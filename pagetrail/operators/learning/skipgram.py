@@ -98,7 +98,7 @@ class Training:
         common = ranked[: min(np.count_nonzero(sizes <= settings.broadcast_bytes), cooccurrence.CONTEXTS_PER_PIECE)]
         self._has_rare = len(common) < self._tokens.count
 
-        counts = context_counts(texts, settings.window, self._ranked)
+        counts = context_counts(texts, settings.window, self._ranked, keep_packed=True)
         if self._has_rare:
             self._shards = Shards.fitting(counts.persist(), self._tokens.count, len(common), ranked["uses"].to_numpy())
             self._counts = self._shards.pinned(self._shards.placed(counts))
@@ -266,10 +266,12 @@ def _cells(counts: pa.Table, common: np.ndarray, rare: pa.Table) -> Iterator[Cel
     """A shard's counts with the held vectors: the ``common`` ones, and the ``rare`` ones that were sent to it."""
     ids, order = np.unique(rare["id"].to_numpy(), return_index=True)
     held = np.vstack([common, _rare_vectors(rare, common.shape[1])])
+    by_rank = np.arange(max(len(common), ids.max(initial=0) + 1), dtype=np.int32)
+    by_rank[ids[ids >= 0]] = len(common) + order[ids >= 0]
 
     def row_of(contexts: np.ndarray) -> np.ndarray:
-        rows, is_rare = contexts.astype(np.int32), (contexts < 0) | (contexts >= len(common))
-        rows[is_rare] = len(common) + order.take(np.searchsorted(ids, contexts[is_rare]), mode="clip")
+        rows, hashed = by_rank.take(contexts, mode="clip"), np.flatnonzero(contexts < 0)
+        rows[hashed] = len(common) + order.take(np.searchsorted(ids, contexts[hashed]), mode="clip")
         return rows
 
     return (Cells(batch, held, row_of) for batch in small_batches(counts.to_batches()))

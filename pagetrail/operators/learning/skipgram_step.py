@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from pagetrail.operators.learning.shards import Tile
+
 MAX_DIMENSIONS = 512
 # What follows the vector in a row of a step. Both add up over a token's pieces.
 TOTALS = ("sightings", "loss")
@@ -71,18 +73,17 @@ class Step:
         """Fitted vectors in the basis in which their distances are those between the logits that they give."""
         return vectors @ self._root
 
-    def attraction(self, held: np.ndarray, counts: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """How pieces of counts pull their ``own`` vector towards their contexts' ``held`` ones, then ``TOTALS``."""
-        seen = counts / np.float32(self.settings.window)
-        logits = np.matvec(held, own) - np.float32(self._shift)
+    def attraction(self, tile: Tile, own: np.ndarray) -> np.ndarray:
+        """How a tile of counts pulls its tokens' ``own`` vectors towards their contexts', then ``TOTALS``."""
+        seen = tile.counts / np.float32(self.settings.window)
+        logits = tile.products(own) - np.float32(self._shift)
         above_half = 0.5 * np.tanh(0.5 * logits)
-        positives = np.vecdot(seen, np.maximum(-logits, 0) - np.log(0.5 + np.abs(above_half)))
-        pull = np.vecmat(seen * (0.5 - above_half), held)
-        return np.column_stack([pull, seen.sum(axis=1), positives])
+        positives = tile.totals(seen * (np.maximum(-logits, 0) - np.log(0.5 + np.abs(above_half))))
+        return np.column_stack([tile.combined(seen * (0.5 - above_half)), tile.totals(seen), positives])
 
-    def curvature(self, held: np.ndarray, counts: np.ndarray, direction: np.ndarray) -> np.ndarray:
-        """How strongly the loss of pieces of counts can curve along their token's ``direction``."""
-        return np.vecdot(counts / np.float32(self.settings.window), np.matvec(held, direction) ** 2)[:, None]
+    def curvature(self, tile: Tile, direction: np.ndarray) -> np.ndarray:
+        """How strongly the loss of a tile of counts can curve along each token's ``direction``."""
+        return tile.totals(tile.counts / np.float32(self.settings.window) * tile.products(direction) ** 2)[:, None]
 
     def taken(
         self, own: np.ndarray, attraction: np.ndarray, curvature: Callable[[np.ndarray], np.ndarray]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import to_lists, to_matrix
+from pagetrail.functions.vectors import packed, to_lists, to_matrix
 from pagetrail.operators.layout import partition_keys
 from pagetrail.operators.learning import cooccurrence, reduction, shards, token_vectors
 from pagetrail.operators.learning.cooccurrence import context_counts, token_ids
@@ -58,6 +58,16 @@ def test_context_counts_equal_a_plain_count(spark, in_small_pieces):
     assert max(len(contexts) for _, _, contexts, _ in rows) == cooccurrence.CONTEXTS_PER_PIECE
 
 
+@pytest.mark.parametrize("weight", [1, 2**20, 2**50], ids=["32 bits", "64 bits", "wider"])
+def test_pairs_are_summed_exactly_at_any_width(weight):
+    rng, expected = np.random.default_rng(0), Counter()
+    high, low = rng.integers(9, size=500) << 20, rng.integers(2**20 - 9, 2**20, (3, 500), np.uint32)
+    amounts = weight * rng.integers(6, size=low.shape)
+    for cell, amount in zip((high | low).flat, amounts.flat):
+        expected[cell] += amount
+    assert list(zip(*cooccurrence._sum_pairs(high, low, amounts))) == sorted(expected.items())
+
+
 def test_vectors_are_summed_per_key(spark, in_small_pieces):
     rows = [("hot", [1.0, 0.5])] * 50 + [(None, [2.0, 0.0])] * 7 + [("", [0.0, -1.0])]
     sums = reduction.sum_vectors(frame(spark, rows, "key string, vector array<float>"), "key", 2)
@@ -166,6 +176,25 @@ def test_a_step_gathers_the_common_vectors_only_once(spark, monkeypatch):
     assert 0 < sum(table.nbytes for table in gathered if "id" in table.column_names) < 1.2 * settings.broadcast_bytes
 
 
+def test_tokens_that_share_a_context_fetch_its_vector_together():
+    rng, fetched = np.random.default_rng(0), []
+    counts = rng.poisson(np.linspace(0.05, 1, 150)[:, None], (150, 3000)).astype(np.float32)
+    held, own = rng.random((3000, 4), np.float32), rng.random((75, 4), np.float32)
+    row, context = np.nonzero(counts)
+    offsets = np.searchsorted(row, np.arange(151))
+    cells = {"contexts": packed(context.astype(np.int32), offsets), "counts": packed(counts[row, context], offsets)}
+    rows = pa.record_batch({"id": np.arange(150) % 75, "piece": np.zeros(150, np.int64), **cells})
+
+    def term(tile, vectors):
+        fetched.append(len(tile.held))
+        return np.column_stack([tile.combined(tile.counts), tile.totals(tile.counts * tile.products(vectors))])
+
+    sums, pull = np.zeros((75, 5), np.float32), (counts[:75] + counts[75:]) @ held
+    shards.Cells(rows, held, np.asarray).add_to(sums, term, np.arange(75), own)
+    assert np.allclose(sums, np.column_stack([pull, np.vecdot(pull, own)]))
+    assert sum(fetched) < len(row) / 10
+
+
 def test_partition_keys_fill_every_partition(spark):
     keys = frame(spark, [(key,) for key in partition_keys(spark, 24)], "key bigint").repartition(24, "key")
     assert_rows(keys.select(F.spark_partition_id()), [(number,) for number in range(24)])
