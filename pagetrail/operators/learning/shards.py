@@ -1,8 +1,8 @@
 """Word-context counts laid out so that they stay in place while vectors come to them.
 
-The vectors of the common tokens are broadcast. Every other token is rare and has a home shard, which holds all
-its own counts and those that common tokens have with it. So a rare vector travels once to its home and once to
-each shard in which a rare token has it as context, and not once for every pair that it is part of.
+The vectors of the common tokens go to every shard, in blocks. Every other token is rare and has a home shard, which
+holds all its own counts and those that common tokens have with it. So a rare vector travels once to its home and once
+to each shard in which a rare token has it as context, and not once for every pair that it is part of.
 """
 
 import math
@@ -17,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import packed, unpacked
+from pagetrail.functions.vectors import packed, packed_rows, unpacked
 from pagetrail.operators.layout import partition_keys
 from pagetrail.operators.learning.cooccurrence import sorted_with_positions
 from pagetrail.operators.learning.reduction import add_rows, small_batches
 
 CELLS_PER_SHARD = 2**23
 TOKENS_PER_SHARD = 2**16
+TOKENS_PER_BLOCK = 2**7
 _BAND_BITS = 6
 _ROWS_PER_BAND = 2**_BAND_BITS
 # The held vectors of this many contexts fit the processor's cache.
@@ -40,6 +41,7 @@ class Shards:
     common: int
     bounds: np.ndarray
     keys: np.ndarray
+    block: int = TOKENS_PER_BLOCK
 
     @classmethod
     def fitting(cls, counts: DataFrame, tokens: int, common: int, uses: np.ndarray) -> "Shards":
@@ -49,7 +51,7 @@ class Shards:
         count = cores * math.ceil(max(cells / CELLS_PER_SHARD, tokens / TOKENS_PER_SHARD, 1) / cores)
         room = np.cumsum(uses[common:] + _USES_PER_VECTOR)
         bounds = common + np.searchsorted(room, room.max(initial=0) / count * np.arange(1, count))
-        return cls(common, bounds, np.array(partition_keys(counts.sparkSession, count)))
+        return cls(common, bounds, np.array(partition_keys(counts.sparkSession, count)), TOKENS_PER_BLOCK)
 
     def is_common(self) -> Column:
         """Whether ``id`` is that of a common token."""
@@ -61,6 +63,22 @@ class Shards:
     def home(self, ids: np.ndarray) -> np.ndarray:
         return self.keys[np.where(ids < self.common, ids % len(self.keys), np.searchsorted(self.bounds, ids))]
 
+    def every_key(self) -> Column:
+        return F.lit(self.keys)
+
+    def to_blocks(self, matrix: np.ndarray) -> pa.Table:
+        """A row for each common token, packed into blocks that go by their first ``id``. Zeros fill up the last."""
+        ids = np.arange(0, self.common, self.block)
+        padded = np.pad(matrix, [(0, -self.common % self.block), (0, 0)])
+        return pa.table({"id": ids, "vector": packed_rows(padded.reshape(len(ids), self.block * matrix.shape[1]))})
+
+    def from_blocks(self, rows: pa.Table, width: int) -> np.ndarray:
+        """The matrix that :meth:`to_blocks` was given, with zeros for the blocks that are not among the rows."""
+        matrix = np.zeros((self.common + self.block, width), np.float32)
+        for first, block in zip(rows["id"].to_pylist(), rows["vector"]):
+            matrix[first : first + self.block] = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, width)
+        return matrix[: self.common]
+
     def pinned(self, rows: DataFrame) -> DataFrame:
         """Rows cached by ``shard``, so that any two such tables are cogrouped without a shuffle."""
         held = rows.repartition(len(self.keys), "shard").sortWithinPartitions("shard", "id").persist()

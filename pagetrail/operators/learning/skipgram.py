@@ -5,8 +5,9 @@ word-context counts (Levy and Goldberg, 2014), so texts can carry weights withou
 word vector and a context vector. The counts are symmetric, so one kind of step improves either side given the
 other, and the sides take turns until the loss stops falling.
 
-The counts stay in place, in shards. The vectors of the commonest tokens are broadcast up to a byte limit, and the
-others are sent to the shards that need them. Spark ML's ``Word2Vec`` instead holds all vectors in every task.
+The counts stay in place, in shards. The vectors of the commonest tokens, up to a byte limit, are shuffled to every
+shard, and the others to the shards that need them, so that a step collects only their moments. Only a vocabulary that
+is wholly within that limit is broadcast. Spark ML's ``Word2Vec`` instead holds all vectors in every task.
 """
 
 import logging
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetrail.functions.vectors import on_grid, packed_rows, to_lists, to_matrix, unpacked_rows
+from pagetrail.functions.vectors import on_grid, packed_rows, to_lists, to_matrix, unpacked, unpacked_rows
 from pagetrail.operators.layout import use_all_cores
 from pagetrail.operators.learning import cooccurrence
 from pagetrail.operators.learning.cooccurrence import context_counts, token_counts, token_hashes, token_ids
@@ -43,30 +44,33 @@ _SUMS = "position int, vector array<double>"
 class _Side:
     """The word vectors or the context vectors, and the ``step`` that fits the other side to them.
 
-    Rows of ``rare`` have an ``id``, a packed ``vector`` as :meth:`Step.taken` gives it, and the ``shards`` that need
-    it, its home first. ``loss`` is that per sighting before these vectors were improved.
+    A small vocabulary is ``shared`` whole, and any other is ``stored``. A stored row has an ``id`` and a packed
+    ``vector`` as :meth:`Step.taken` gives it. It is either a block of common tokens, or a rare token with the
+    ``shards`` that need it, its home first. ``loss`` is that per sighting before these vectors were improved.
     """
 
-    common: Broadcast
-    rare: ScratchTable | None
+    shared: Broadcast | None
+    stored: ScratchTable | None
     step: Step
     loss: float
     delivered: DataFrame | None = None
 
     def deliver(self, shards: Shards) -> None:
-        """Send the rare vectors to their shards. Only the copy that stays at home keeps the list of them."""
-        copies = self.rare.rows.select("*", F.posexplode("shards").alias("place", "shard"))
+        """Send the vectors to their shards. Only the copy of a rare one that stays at home keeps the list of them."""
+        targets = F.coalesce("shards", shards.every_key())
+        copies = self.stored.rows.select("*", F.posexplode(targets).alias("place", "shard"))
         self.delivered = shards.pinned(copies.selectExpr("shard", "id", "vector", "if(place = 0, shards, NULL) shards"))
 
     def at_home(self) -> DataFrame:
         return self.delivered.where("shards IS NOT NULL")
 
     def discard(self) -> None:
-        self.common.destroy()
+        if self.shared is not None:
+            self.shared.destroy()
         if self.delivered is not None:
             self.delivered.unpersist()
-        if self.rare is not None:
-            self.rare.discard()
+        if self.stored is not None:
+            self.stored.discard()
 
 
 def learn_word_vectors(
@@ -107,7 +111,7 @@ class Training:
             self._shards = Shards(len(common), bounds=np.zeros(0), keys=np.zeros(1, np.int64))
             self._counts = self._shards.placed(counts).persist()
         start = _random_start(common["token"].combine_chunks(), common["occurrences"].to_numpy(), settings)
-        self._older, self._newer = None, self._side(start, self._rare_start() if self._has_rare else None)
+        self._older, self._newer = None, self._stored_start(start) if self._has_rare else self._shared_side(start)
 
     def __enter__(self) -> "Training":
         return self
@@ -121,14 +125,19 @@ class Training:
 
     def improve(self) -> None:
         """Take a step on the older side, which thereby becomes the newer. It starts as all zeros."""
-        held, own = self._newer, self._older and self._older.common
+        held = self._newer
         if self._has_rare:
             held.deliver(self._shards)
-            improved = self._side(self._common_stepped(own), self._rare_stepped())
+            attraction = ScratchTable(self._common_attraction())
+            try:
+                improved = self._stored_side(self._common_stepped(attraction.rows), self._rare_stepped())
+            finally:
+                attraction.discard()
         else:
             # Every token has a single row of counts, so one pass finds both the direction and the length of its step.
-            stepped = self._counts.mapInArrow(partial(_step_rows, step=held.step, held=held.common, own=own), _COMMON)
-            improved = self._side(_gathered(stepped, self._settings.dimensions + len(TOTALS)))
+            own = self._older and self._older.shared
+            stepped = self._counts.mapInArrow(partial(_step_rows, step=held.step, held=held.shared, own=own), _COMMON)
+            improved = self._shared_side(_gathered(stepped, self._settings.dimensions + len(TOTALS)))
         if self._older is not None:
             self._older.discard()
         self._older, self._newer = held, improved
@@ -145,56 +154,67 @@ class Training:
         """The newer side, as the word vectors of all tokens."""
         rows = self._numbered_tokens()
         if self._has_rare:
-            rows = rows.join(self._newer.rare.rows.drop("shards").hint("merge"), "id", "left")
-        return rows.mapInArrow(partial(_word_vectors, step=self._older.step, own=self._newer.common), VECTORS_SCHEMA)
+            vectors = self._newer.stored.rows.drop("shards").mapInArrow(partial(_singly, shards=self._shards), _COMMON)
+            rows = rows.join(vectors.hint("merge"), "id", "left")
+        return rows.mapInArrow(partial(_word_vectors, step=self._older.step, own=self._newer.shared), VECTORS_SCHEMA)
 
     def _numbered_tokens(self) -> DataFrame:
         numbered = partial(_numbered, ranked=self._ranked, shards=self._shards)
         schema = "token string, occurrences bigint, id bigint, home bigint"
         return self._tokens.rows.drop("uses").mapInArrow(numbered, schema)
 
-    def _rare_start(self) -> DataFrame:
+    def _stored_start(self, common: np.ndarray) -> _Side:
+        blocks = self._counts.sparkSession.createDataFrame(self._shards.to_blocks(common))
         rare = self._numbered_tokens().where(~self._shards.is_common())
         visiting = rare.join(self._shards.visits(self._counts).hint("merge"), "id", "left")
         routed = visiting.withColumn("shards", F.expr("array_union(array(home), coalesce(shards, array()))"))
-        return routed.mapInArrow(partial(_start_rare, settings=self._settings), _RARE)
+        return self._stored_side(blocks, routed.mapInArrow(partial(_start_rare, settings=self._settings), _RARE))
 
-    def _common_stepped(self, own: Broadcast | None) -> np.ndarray:
-        """A common token has counts in many shards: one pass finds the direction of its step and another its length."""
-        held = self._newer
-
-        def summed(term: Callable[..., np.ndarray], vectors: Broadcast | None, width: int) -> np.ndarray:
-            add_up = partial(_sum_common, term=term, held=held.common, vectors=vectors, width=width)
-            partials = _per_shard(self._counts.where(self._shards.is_common()), held.at_home(), add_up, _COMMON)
-            return _gathered(sum_packed(partials, "id", width, len(self._shards.keys)), width)
+    def _common_attraction(self) -> DataFrame:
+        width = self._shards.block * (self._settings.dimensions + len(TOTALS))
+        return sum_packed(self._common_partials(), "id", width, self._context.defaultParallelism)
 
-        def curvature(direction: np.ndarray) -> np.ndarray:
-            shared = self._context.broadcast(direction)
-            try:
-                return summed(held.step.curvature, shared, 1)
-            finally:
-                shared.destroy()
-
-        attraction = summed(held.step.attraction, own, self._settings.dimensions + len(TOTALS))
-        return held.step.taken(_or_zeros(own, held.common), attraction, curvature)
+    def _common_stepped(self, attraction: DataFrame) -> DataFrame:
+        """A common token has counts in many shards: one pass finds its attraction, and another its step's length."""
+        parts = _as_role(attraction, "attraction").union(_as_role(self._common_partials(attraction), "curvature"))
+        if self._older is not None:
+            parts = parts.union(_as_role(self._older.stored.rows.where(self._shards.is_common()).drop("shards"), "own"))
+        step, blocks = self._newer.step, parts.repartition(self._context.defaultParallelism, "id").groupBy("id")
+        return blocks.applyInArrow(lambda block: _step_block(block, step), _COMMON)
+
+    def _common_partials(self, attraction: DataFrame | None = None) -> DataFrame:
+        """Each shard's part of the common tokens' attraction or, once that is known, of their curvature."""
+        shards = self._shards
+        vectors = _as_role(self._newer.delivered.where(shards.is_common() | F.isnotnull("shards")), "held")
+        if self._older is not None:
+            vectors = vectors.union(_as_role(self._older.delivered.where(shards.is_common()), "own"))
+        vectors = vectors.drop("shards")
+        if attraction is not None:
+            copies = attraction.select(F.explode(shards.every_key()).alias("shard"), "*")
+            vectors = vectors.union(_as_role(copies.repartition(len(shards.keys), "shard"), "attraction"))
+        add_up = partial(_sum_common, step=self._newer.step, shards=shards)
+        return _per_shard(self._counts.where(shards.is_common()), vectors, add_up, _COMMON)
 
     def _rare_stepped(self) -> DataFrame:
-        vectors = self._newer.delivered.withColumn("is_held", F.lit(True))
+        vectors = _as_role(self._newer.delivered, "held")
         if self._older is not None:
-            vectors = vectors.union(self._older.at_home().withColumn("is_held", F.lit(False)))
-        step = partial(_step_shard, step=self._newer.step, held=self._newer.common)
+            vectors = vectors.union(_as_role(self._older.at_home(), "own"))
+        step = partial(_step_shard, step=self._newer.step, shards=self._shards)
         return _per_shard(self._counts.where(~self._shards.is_common()), vectors, step, _RARE)
 
-    def _side(self, common: np.ndarray, rare: DataFrame | None = None) -> _Side:
-        settings, sums, stored = self._settings, _sums(common, self._settings), None
-        if rare is not None:
-            stored = ScratchTable(rare)
-            parts = stored.rows.select("vector").mapInArrow(partial(_sum_batches, settings=settings), _SUMS)
-            summed = sum_vectors(parts, "position", settings.dimensions).toArrow()
-            sums[summed["position"].to_numpy()] += to_matrix(summed["vector"], settings.dimensions)
+    def _shared_side(self, rows: np.ndarray) -> _Side:
+        shared = self._context.broadcast(np.ascontiguousarray(rows[:, : -len(TOTALS)]))
+        return self._side(shared, None, _sums(rows, self._settings))
+
+    def _stored_side(self, blocks: DataFrame, rare: DataFrame) -> _Side:
+        settings, stored = self._settings, ScratchTable(rare.unionByName(blocks, allowMissingColumns=True))
+        parts = stored.rows.select("vector").mapInArrow(partial(_sum_batches, settings=settings), _SUMS)
+        summed = sum_vectors(parts, "position", settings.dimensions).toArrow().sort_by("position")
+        return self._side(None, stored, to_matrix(summed["vector"], settings.dimensions))
+
+    def _side(self, shared: Broadcast | None, stored: ScratchTable | None, sums: np.ndarray) -> _Side:
         sightings, loss = sums[-2:, 0]
-        shared = self._context.broadcast(np.ascontiguousarray(common[:, : -len(TOTALS)]))
-        return _Side(shared, stored, Step(settings, sums[:-2], sightings), loss / max(sightings, 1))
+        return _Side(shared, stored, Step(self._settings, sums[:-2], sightings), loss / max(sightings, 1))
 
 
 def _ranked(counted: ScratchTable, broadcast_bytes: int) -> pa.Table:
@@ -212,6 +232,10 @@ def _numbered(batches: Iterator[pa.RecordBatch], ranked: Broadcast, shards: Shar
         yield pa.record_batch([*batch.columns, ids, shards.home(ids)], [*batch.schema.names, "id", "home"])
 
 
+def _as_role(vectors: DataFrame, role: str) -> DataFrame:
+    return vectors.withColumn("role", F.lit(role))
+
+
 def _per_shard(counts: DataFrame, vectors: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
     def work_and_release(own_counts: pa.Table, own_vectors: pa.Table) -> pa.Table:
         result = work(own_counts, own_vectors)
@@ -241,7 +265,7 @@ def _sums(rows: np.ndarray, settings: SkipGram) -> np.ndarray:
 
 def _sum_batches(batches: Iterator[pa.RecordBatch], settings: SkipGram) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sums = _sums(unpacked_rows(batch["vector"], settings.dimensions + len(TOTALS)), settings)
+        sums = _sums(unpacked(batch["vector"], np.float32).reshape(-1, settings.dimensions + len(TOTALS)), settings)
         yield pa.record_batch({"position": np.arange(len(sums), dtype=np.int32), "vector": to_lists(sums)})
 
 
@@ -265,7 +289,7 @@ def _start_rare(batches: Iterator[pa.RecordBatch], settings: SkipGram) -> Iterat
 def _cells(counts: pa.Table, common: np.ndarray, rare: pa.Table) -> Iterator[Cells]:
     """A shard's counts with the held vectors: the ``common`` ones, and the ``rare`` ones that were sent to it."""
     ids, order = np.unique(rare["id"].to_numpy(), return_index=True)
-    held = np.vstack([common, _rare_vectors(rare, common.shape[1])])
+    held = np.vstack([common, _stored_vectors(rare, common.shape[1])])
     by_rank = np.arange(max(len(common), ids.max(initial=0) + 1), dtype=np.int32)
     by_rank[ids[ids >= 0]] = len(common) + order[ids >= 0]
 
@@ -277,7 +301,7 @@ def _cells(counts: pa.Table, common: np.ndarray, rare: pa.Table) -> Iterator[Cel
     return (Cells(batch, held, row_of) for batch in small_batches(counts.to_batches()))
 
 
-def _rare_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
+def _stored_vectors(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
     return unpacked_rows(rows["vector"], dimensions + len(TOTALS))[:, :dimensions]
 
 
@@ -305,30 +329,60 @@ def _step_rows(
         yield pa.record_batch({"id": cells.ids, "vector": _stepped([cells], step, cells.ids, vectors[cells.ids])})
 
 
-def _step_shard(counts: pa.Table, rare: pa.Table, *, step: Step, held: Broadcast) -> pa.Table:
-    is_held, dimensions = pc.field("is_held"), step.settings.dimensions
-    home = rare.drop_columns("vector").filter(is_held & pc.field("shards").is_valid()).sort_by("id")
-    older = rare.filter(~is_held).sort_by("id")
-    own = _rare_vectors(older, dimensions) if len(older) else np.zeros((len(home), dimensions), np.float32)
-    stepped = _stepped(list(_cells(counts, held.value, rare.filter(is_held))), step, home["id"].to_numpy(), own)
+def _received(vectors: pa.Table, role: str, shards: Shards, dimensions: int) -> tuple[np.ndarray, pa.Table]:
+    """What a shard was sent in one ``role``: the matrix of the common vectors, and the rows of rare ones."""
+    in_role, is_rare = pc.equal(vectors["role"], role).to_numpy(), shards.are_rare(vectors["id"].to_numpy())
+    common = shards.from_blocks(vectors.filter(in_role & ~is_rare), dimensions + len(TOTALS))
+    return common[:, :dimensions], vectors.filter(in_role & is_rare)
+
+
+def _step_shard(counts: pa.Table, vectors: pa.Table, *, step: Step, shards: Shards) -> pa.Table:
+    dimensions = step.settings.dimensions
+    common, rare = _received(vectors, "held", shards, dimensions)
+    home = rare.drop_columns("vector").filter(pc.field("shards").is_valid()).sort_by("id")
+    older = vectors.filter(pc.field("role") == "own").sort_by("id")
+    own = _stored_vectors(older, dimensions) if len(older) else np.zeros((len(home), dimensions), np.float32)
+    stepped = _stepped(list(_cells(counts, common, rare)), step, home["id"].to_numpy(), own)
     return pa.table({"id": home["id"], "vector": stepped, "shards": home["shards"]})
 
 
-def _sum_common(
-    counts: pa.Table, rare: pa.Table, *, term: Callable, held: Broadcast, vectors: Broadcast | None, width: int
-) -> pa.Table:
-    ids = np.unique(counts["id"].to_numpy())
-    sums = _summed(_cells(counts, held.value, rare), term, ids, _or_zeros(vectors, held)[ids], width)
-    return pa.table({"id": ids, "vector": packed_rows(sums)})
+def _sum_common(counts: pa.Table, vectors: pa.Table, *, step: Step, shards: Shards) -> pa.Table:
+    dimensions, ids = step.settings.dimensions, np.arange(shards.common)
+    parts = _cells(counts, *_received(vectors, "held", shards, dimensions))
+    own, _ = _received(vectors, "own", shards, dimensions)
+    attraction = vectors.filter(pc.equal(vectors["role"], "attraction"))
+    if len(attraction) == 0:
+        return shards.to_blocks(_summed(parts, step.attraction, ids, own, dimensions + len(TOTALS)))
+    direction = step.direction(own, shards.from_blocks(attraction, dimensions + len(TOTALS)))
+    return shards.to_blocks(_summed(parts, step.curvature, ids, direction, 1))
+
+
+def _step_block(parts: pa.Table, step: Step) -> pa.Table:
+    def in_role(role: str) -> np.ndarray:
+        return unpacked(parts["vector"].filter(pc.equal(parts["role"], role)), np.float32)
+
+    attraction, older = in_role("attraction").reshape(-1, step.settings.dimensions + len(TOTALS)), in_role("own")
+    own = older.reshape(attraction.shape) if len(older) else np.zeros_like(attraction)
+    curvature = in_role("curvature").reshape(-1, len(own), 1).sum(axis=0, dtype=np.float64).astype(np.float32)
+    stepped = step.taken(own[:, : -len(TOTALS)], attraction, lambda _: curvature)
+    return pa.table({"id": parts["id"][:1], "vector": packed_rows(stepped.reshape(1, -1))})
+
+
+def _singly(batches: Iterator[pa.RecordBatch], shards: Shards) -> Iterator[pa.RecordBatch]:
+    """Stored vectors with a row for each token, also for those in blocks."""
+    for batch in batches:
+        is_rare = shards.are_rare(batch["id"].to_numpy())
+        yield batch.filter(is_rare)
+        if not is_rare.all():
+            blocks = batch.filter(~is_rare)
+            ids = (blocks["id"].to_numpy()[:, None] + np.arange(shards.block)).ravel()
+            vectors = packed_rows(unpacked(blocks["vector"], np.float32).reshape(len(ids), -1))
+            yield pa.record_batch({"id": ids, "vector": vectors}).filter(ids < shards.common)
 
 
-def _word_vectors(batches: Iterator[pa.RecordBatch], step: Step, own: Broadcast) -> Iterator[pa.RecordBatch]:
+def _word_vectors(batches: Iterator[pa.RecordBatch], step: Step, own: Broadcast | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, dimensions = batch["id"].to_numpy(), step.settings.dimensions
-        vectors, is_common = np.empty((len(ids), dimensions), np.float32), (ids >= 0) & (ids < len(own.value))
-        vectors[is_common] = own.value[ids[is_common]]
-        if not is_common.all():
-            vectors[~is_common] = _rare_vectors(batch.filter(~is_common), dimensions)
+        vectors = _stored_vectors(batch, step.settings.dimensions) if own is None else own.value[batch["id"].to_numpy()]
         # A faint offset of its own gives a direction even to a token that never has a neighbour.
         vectors = step.whitened(vectors) + 1e-3 * _noise(batch["token"], step.settings)
         yield batch.select(["token", "occurrences"]).append_column("vector", to_lists(on_grid(vectors)))

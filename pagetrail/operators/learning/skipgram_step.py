@@ -27,8 +27,8 @@ class SkipGram:
 
     Training ends once the gains are falling and a step lowers the loss by less than the share ``tolerance``.
     ``shrinkage`` pulls a token towards zero as strongly as about that many context sightings pull it away, which
-    keeps rare words from fitting noise. ``broadcast_bytes`` bounds the vectors that each step gathers and sends to
-    every task, and likewise the names of the ranked tokens; it changes the plan, not the model.
+    keeps rare words from fitting noise. ``broadcast_bytes`` bounds the vectors that each step sends to every task,
+    and likewise the names of the ranked tokens; it changes the plan, not the model.
     """
 
     dimensions: int = 100
@@ -85,6 +85,14 @@ class Step:
         """How strongly the loss of a tile of counts can curve along each token's ``direction``."""
         return tile.totals(tile.counts / np.float32(self.settings.window) * tile.products(direction) ** 2)[:, None]
 
+    def direction(self, own: np.ndarray, attraction: np.ndarray) -> np.ndarray:
+        """Where tokens step from their ``own`` vector, given their :meth:`attraction` summed over all tiles."""
+        sightings = attraction[:, -len(TOTALS), None]
+        mass = sightings + np.float32(self.settings.shrinkage)
+        # Each problem is scaled to size 1, or the cubes of a common word's counts would overflow.
+        gradient = (attraction[:, : -len(TOTALS)] - sightings * self._pull) / mass - self._resistance(own)
+        return gradient @ self._inverse
+
     def taken(
         self, own: np.ndarray, attraction: np.ndarray, curvature: Callable[[np.ndarray], np.ndarray]
     ) -> np.ndarray:
@@ -95,13 +103,13 @@ class Step:
         """
         sightings, positives = attraction[:, -len(TOTALS) :].T
         mass = sightings + np.float32(self.settings.shrinkage)
-        resistance = np.float32(self._bend) * (own @ self._second)
-        # Each problem is scaled to size 1, or the cubes of a common word's counts would overflow.
-        gradient = (attraction[:, : -len(TOTALS)] - sightings[:, None] * self._pull) / mass[:, None] - resistance
-        direction = gradient @ self._inverse
+        resistance, direction = self._resistance(own), self.direction(own, attraction)
         extent = np.maximum(np.vecdot(direction, direction @ self._second), 1e-30)
         stiffness = self._bend + _CURVATURE * (curvature(direction)[:, 0] / mass) / extent
 
         at_zero = self.settings.negatives * math.log1p(1 / self.settings.negatives)
         loss = positives + sightings * (at_zero + own @ self._pull) + mass * np.vecdot(own, resistance) / 2
         return np.column_stack([own + direction / stiffness[:, None], sightings, loss])
+
+    def _resistance(self, own: np.ndarray) -> np.ndarray:
+        return np.float32(self._bend) * (own @ self._second)

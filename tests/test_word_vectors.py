@@ -173,7 +173,34 @@ def test_a_step_gathers_the_common_vectors_only_once(spark, monkeypatch):
     with Training(texts.union(texts.limit(200)), settings) as training:
         monkeypatch.setattr(type(texts), "toArrow", recorded)
         training.improve()
-    assert 0 < sum(table.nbytes for table in gathered if "id" in table.column_names) < 1.2 * settings.broadcast_bytes
+    assert gathered and sum(table.nbytes for table in gathered if "id" in table.column_names) == 0
+
+
+def test_common_vectors_in_several_blocks_train_alike_without_being_collected(corpus, monkeypatch):
+    texts, to_arrow, gathered = corpus.selectExpr("text", "1L AS weight"), type(corpus).toArrow, []
+
+    def recorded(rows):
+        gathered.append(to_arrow(rows))
+        return gathered[-1]
+
+    with Training(texts, SkipGram(dimensions=4)) as whole:
+        for _ in range(3):
+            whole.improve()
+        expected = vectors_in(whole.vectors())
+    monkeypatch.setattr(shards, "TOKENS_PER_BLOCK", 7)
+    with Training(texts, SkipGram(dimensions=4, broadcast_bytes=500)) as training:
+        assert training._shards.common > 14 and training._shards.common % 7
+        monkeypatch.setattr(type(texts), "toArrow", recorded)
+        for _ in range(3):
+            training.improve()
+        assert [table.column_names for table in gathered] == [["position", "vector"]] * 3
+        training._newer.deliver(training._shards)
+        attraction = frame(corpus.sparkSession, [(0, b"")], "id bigint, vector binary")
+        assert "ENSURE_REQUIREMENTS" not in plan_of(training._common_stepped(attraction))
+        assert training.vectors().count() == len(expected)
+        found = vectors_in(training.vectors())
+    assert training.losses == pytest.approx(whole.losses, rel=1e-5)
+    assert all(np.allclose(found[token], expected[token], atol=1e-3) for token in expected)
 
 
 def test_tokens_that_share_a_context_fetch_its_vector_together():
