@@ -10,6 +10,7 @@ from statistics import mean
 import pytest
 
 from pagetrail.operators.crossings import crossings_by_arrival, heat_map_cells
+from pagetrail.operators.learning.skipgram import SkipGram, Training, learn_word_vectors
 from pagetrail.plans import gold, medallion, silver
 from pagetrail.sources import schemas
 from tests.corpus import THEMES, themed_articles
@@ -74,6 +75,25 @@ def test_control_totals(totals):
     ]
 
 
+def test_a_run_collects_vectors_once_per_model_and_not_per_step(spark, source, totals, tmp_path, monkeypatch):
+    frames, gathered = type(spark.range(0)), []
+    to_arrow = frames.toArrow
+
+    def recorded(rows):
+        gathered.append(rows.columns)
+        return to_arrow(rows)
+
+    def learn_as_if_large(texts, weight, settings):
+        return learn_word_vectors(texts, weight=weight, settings=SkipGram(dimensions=4, broadcast_bytes=500))
+
+    monkeypatch.setattr(frames, "toArrow", recorded)
+    monkeypatch.setattr(gold, "learn_word_vectors", learn_as_if_large)
+    monkeypatch.setattr(Training, "has_converged", lambda training: len(training.losses) == 2)
+    assert as_rows(medallion.run_medallion(spark, source, str(tmp_path), TOPICS)) == totals
+    vectors = [columns for columns in gathered if "vector" in columns and "position" not in columns]
+    assert vectors == [["token", "vector"]] * 2
+
+
 def test_lengths_by_topic_are_stored_largest_topic_first(spark, totals, output):
     lengths = defaultdict(list)
     for _, text, theme in ARTICLES:
