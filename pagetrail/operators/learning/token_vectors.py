@@ -19,16 +19,25 @@ from pagetrail.sources.scratch import materialise
 
 VECTORS_SCHEMA = "token string, occurrences bigint, vector array<float>"
 MAX_BROADCAST_BYTES = 128 * 2**20
+# A broadcast up to this size costs less than the jobs of a join.
+_CHEAP_BROADCAST_BYTES = 8 * 2**20
+# Joined vectors that come to this much for each token of a corpus weigh well under its text.
+_JOINED_BYTES_PER_TOKEN = 2
 _TOKENS_PER_STEP = 2**10
 
 
-def least_broadcast_occurrences(table: DataFrame, dimensions: int, broadcast_bytes: int) -> int:
-    """The fewest ``occurrences`` such that the vectors of all tokens with as many fit a broadcast; 0 if all fit."""
-    bands = table.groupBy(F.expr("length(bin(occurrences)) AS bits"))
-    used = 0
-    for bits, size in sorted(bands.agg(F.expr(f"sum(octet_length(token) + {4 * dimensions})")).collect(), reverse=True):
+def least_broadcast_occurrences(table: DataFrame, dimensions: int, broadcast_bytes: int, tail_share: float = 0) -> int:
+    """The fewest ``occurrences`` such that the vectors of all tokens with as many fit a broadcast; 0 if all fit.
+
+    Unless the broadcast is cheap, it also leaves out the rarest tokens, up to ``tail_share`` of all occurrences.
+    """
+    totals = F.expr(f"sum(octet_length(token) + {4 * dimensions})"), F.expr("coalesce(sum(double(occurrences)), 0)")
+    bands = sorted(table.groupBy(F.expr("length(bin(occurrences)) AS bits")).agg(*totals).collect(), reverse=True)
+    used, occurrences = 0, [count for *_, count in bands]
+    for place, (bits, size, _) in enumerate(bands):
         used += size
-        if used > broadcast_bytes:
+        is_tail = sum(occurrences[place:]) < tail_share * sum(occurrences)
+        if used > broadcast_bytes or (is_tail and used > _CHEAP_BROADCAST_BYTES):
             return 2**bits
     return 0
 
@@ -38,7 +47,8 @@ class TokenVectors:
 
     The commonest tokens, as many as fit in ``broadcast_bytes``, go to every task and are looked up without
     a shuffle. They make up most of any text and would be the hot keys of a join. The other tokens, however
-    many, are joined; the result does not depend on where the line falls.
+    many, are joined; the result does not depend on where the line falls. A long tail that makes up little of
+    the text is joined even if it fits, so that what is collected does not keep growing with the vocabulary.
     """
 
     def __init__(self, table: DataFrame, dimensions: int, broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -98,8 +108,9 @@ class TokenVectors:
 
     @cached_property
     def _rare_below(self) -> int:
-        """The least number of occurrences with which a token is broadcast; 0 if all fit."""
-        return least_broadcast_occurrences(self.table, self.dimensions, self.broadcast_bytes)
+        """The least number of occurrences with which a token is broadcast; 0 if all are."""
+        tail_share = _JOINED_BYTES_PER_TOKEN / (4 * self.dimensions)
+        return least_broadcast_occurrences(self.table, self.dimensions, self.broadcast_bytes, tail_share)
 
     @cached_property
     def _common(self) -> Broadcast:

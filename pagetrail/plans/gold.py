@@ -48,7 +48,8 @@ def article_length_by_topic(
     """
     texts = read_input(spark, articles, target).select("text")
     model = TopicModel(_stored_or_learned(word_vectors, texts, settings), topics)
-    stats = length_stats(model.assign(texts).withColumn("length", F.length("text")))
+    # Lengths come first, so that the join for rare words moves them and not the texts.
+    stats = length_stats(model.assign(texts.withColumn("length", F.length("text"))))
     # There is one row per topic, so a single file can hold them in order.
     return write_table(stats.repartition(1).sortWithinPartitions(F.desc("article_count"), "topic"), target)
 

@@ -14,9 +14,13 @@ from pagetrail.operators.learning import cooccurrence, reduction, shards, token_
 from pagetrail.operators.learning.cooccurrence import context_counts, token_ids
 from pagetrail.operators.learning.skipgram import SkipGram, Training, learn_word_vectors
 from pagetrail.operators.learning.token_vectors import TokenVectors
+from pagetrail.operators.learning.topics import TopicModel
 from pagetrail.session import temporary_settings
+from pagetrail.sources import schemas
+from pagetrail.streaming.launch import read_parquet_stream
+from pagetrail.streaming.revisions import RevisionTopics
 from tests.corpus import cosine, mean_vector, themed_articles, vectors_in
-from tests.support import as_rows, assert_rows, frame, plan_of, split_tokens
+from tests.support import as_rows, assert_rows, frame, plan_of, revision, split_tokens
 
 
 @pytest.fixture
@@ -269,6 +273,46 @@ def test_only_texts_with_a_rare_token_are_joined(spark, monkeypatch):
     assert len(summed) == 1
 
 
+def long_tailed_vocabulary(spark, tail: int, occurrences: int):
+    """The words w0 to w19 on an axis each, then a ``tail`` of words that occur once and take those axes in turn."""
+    return spark.range(20 + tail).selectExpr(
+        "concat('w', id) AS token",
+        f"if(id < 20, {occurrences}L, 1L) AS occurrences",
+        "transform(sequence(0, 19), axis -> float(axis = id % 20)) AS vector",
+    )
+
+
+@pytest.mark.parametrize("tail, occurrences", [(110_000, 10**6), (330_000, 2**62)])
+def test_a_long_tail_decides_topics_without_being_collected(spark, monkeypatch, tail, occurrences):
+    table = long_tailed_vocabulary(spark, tail, occurrences)
+    to_arrow, gathered = type(table).toArrow, []
+
+    def recorded(rows):
+        gathered.append(to_arrow(rows))
+        return gathered[-1]
+
+    monkeypatch.setattr(type(table), "toArrow", recorded)
+    model = TopicModel(TokenVectors(table, 20), [f"w{axis}" for axis in range(20)])
+    expected = [("w3", "w3"), ("w3 w107 w100007", "w7"), ("w9 w25", "w5"), ("w9 w25", "w5"), ("x", "w0"), (None, "w0")]
+    assert_rows(model.assign(frame(spark, [(text,) for text, _ in expected], "text string")), expected)
+    assert [len(rows) for rows in gathered if "vector" in rows.column_names] == [20]
+
+
+@pytest.mark.parametrize("tail, occurrences", [(1000, 10**6), (110_000, 1000)], ids=["small", "much of the text"])
+def test_a_tail_that_is_not_worth_a_join_is_broadcast(spark, tail, occurrences):
+    words = TokenVectors(long_tailed_vocabulary(spark, tail, occurrences), 20)
+    assert "Join" not in plan_of(words.with_sum(frame(spark, [("w3 w107",)], "text string")))
+
+
+def test_a_stream_of_edits_is_scored_with_the_long_tail_too(spark, tmp_path):
+    words, source, schema = f"{tmp_path}/words", f"{tmp_path}/edits", schemas.TABLES["article_revisions"]
+    long_tailed_vocabulary(spark, 110_000, 10**6).write.parquet(words)
+    frame(spark, [revision(1, "7", 3, "w3"), revision(2, "8", 3, "w3 w107 w100007")], schema).write.parquet(source)
+    job = RevisionTopics(spark, f"{tmp_path}/output", words, [f"w{axis}" for axis in range(20)])
+    job.start(read_parquet_stream(spark, source, schema)).awaitTermination()
+    assert_rows(job.result(), [(1, "7", "w3"), (2, "8", "w7")])
+
+
 def test_a_phrase_is_the_mean_of_its_words(corpus_words):
     phrases, vectors = ["Art MUSIC", "art unseen", "unseen", " "], vectors_in(corpus_words.table)
     assert np.allclose(corpus_words.of_words(phrases), [mean_vector(phrase, vectors) for phrase in phrases])
